@@ -1,52 +1,78 @@
 """Products that go together, because the same users view or buy them."""
 
 import math
+from collections.abc import Callable
 from functools import reduce
 from operator import mul
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.operators.staging import is_type, known
 from cartwake.plans.baskets import Baskets
 from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.ranking import top_per_group
+from cartwake.plans.set_similarity import find_similar
 from cartwake.schema import ORDER, VIEW
 
+# How alike two audiences are, from the users they share, the first one's size and the second's.
+# A measure must rise with the shared users and never exceed their share of the first audience.
+Measure = Callable[[Column, Column, Column], Column]
 
-def user_skus(events: DataFrame, event_type: str) -> DataFrame:
-    """The distinct users, as ``owner``, and SKUs, as ``item``, of one type of event."""
-    chosen = known(events.where(is_type(event_type)), "user_id", "sku")
-    return materialize(chosen.selectExpr("user_id AS owner", "sku AS item").distinct())
 
+def jaccard(shared: Column, audience: Column, other_audience: Column) -> Column:
+    """The users of both SKUs, as a share of the users of either."""
+    return shared / (audience + other_audience - shared)
 
-def also_viewed_skus(
-    events: DataFrame, n: int = 5, min_shared: int = 2, narrow_limit: int = 256
+
+def confidence(shared: Column, audience: Column, _other_audience: Column) -> Column:
+    """The share of a SKU's users who also use the other."""
+    return shared / audience
+
+
+def user_skus(events: DataFrame) -> DataFrame:
+    """The distinct users, as ``owner``, and SKUs, as ``item``, computed once."""
+    pairs = known(events, "user_id", "sku").selectExpr("user_id AS owner", "sku AS item")
+    return materialize(pairs.distinct())
+
+
+def also_viewed_skus(events: DataFrame, n: int = 5) -> DataFrame:
+    """For each SKU, the ``n`` others whose viewers are most like its own."""
+    return related_skus(user_skus(events.where(is_type(VIEW))), n, jaccard)
+
+
+def similar_shoppers(events: DataFrame, threshold: float = 0.4, min_skus: int = 3) -> DataFrame:
+    """For each user, a look-alike whose viewed SKUs reach a Jaccard similarity, if there is one."""
+    matches = find_similar(user_skus(events.where(is_type(VIEW))), threshold, min_skus)
+    return matches.toDF("user_id", "skus", "match_user_id", "similarity")
+
+
+def related_skus(
+    pairs: DataFrame, n: int, measure: Measure, min_shared: int = 2, narrow_limit: int = 256
 ) -> DataFrame:
-    """For each SKU, the ``n`` others with the most similar audience (exact Jaccard similarity).
+    """For each SKU in ``user_skus`` pairs, exactly the ``n`` others that a measure rates highest.
 
     Candidates come from users with at most ``narrow_limit`` SKUs, and broader users are then added
     to their counts. A pair that only broad users share is looked for only where it could still
     make a SKU's list. The limit therefore changes the cost, never the result.
     """
-    viewed = user_skus(events, VIEW)
-    audiences = lookup(viewed.groupBy("item").agg(F.count("*").alias("audience")))
-    baskets = Baskets(viewed, narrow_limit)
+    audiences = lookup(pairs.groupBy("item").agg(F.count("*").alias("audience")))
+    baskets = Baskets(pairs, narrow_limit)
+    similarity = measure(F.col("shared_users"), F.col("audience"), F.col("other_audience"))
 
-    def best_of(pairs: DataFrame) -> DataFrame:
-        either = F.col("audience") + F.col("other_audience") - F.col("shared_users")
+    def best_of(candidates: DataFrame) -> DataFrame:
         scored = (
-            pairs.where(F.col("shared_users") >= min_shared)
+            candidates.where(F.col("shared_users") >= min_shared)
             .join(audiences.toDF("sku", "audience"), "sku")
             .join(audiences.toDF("other_sku", "other_audience"), "other_sku")
-            .withColumn("similarity", F.col("shared_users") / either)
+            .withColumn("similarity", similarity)
         )
         ranked = top_per_group(scored, "sku", [F.desc("similarity"), "other_sku"], n)
         return ranked.select("sku", "place", "other_sku", "shared_users", "similarity")
 
-    pairs = baskets.with_wide_count(baskets.narrow_sets(["a", "b"]), ["a", "b"])
+    counted = baskets.with_wide_count(baskets.narrow_sets(["a", "b"]), ["a", "b"])
     both_ways = "stack(2, a, b, b, a) AS (sku, other_sku)"
-    best = materialize(best_of(pairs.selectExpr(both_ways, "narrow + wide AS shared_users")))
+    best = materialize(best_of(counted.selectExpr(both_ways, "narrow + wide AS shared_users")))
 
     to_beat = best.where(F.col("place") == n).selectExpr("sku AS item", "similarity")
     unsettled = materialize(
@@ -71,7 +97,7 @@ def bought_together_sets(events: DataFrame, one_in: int = 2000, narrow_limit: in
     A frequent set is either in some basket of at most ``narrow_limit`` frequent SKUs, or frequent
     among the wider baskets alone. Both kinds are searched, so the limit changes only the cost.
     """
-    bought = user_skus(events, ORDER)
+    bought = user_skus(events.where(is_type(ORDER)))
     buyers = bought.select("owner").distinct().count()
     support = max(2, math.ceil(buyers / one_in))
     frequent = lookup(bought.groupBy("item").count().where(F.col("count") >= support))

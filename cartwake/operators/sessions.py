@@ -32,6 +32,11 @@ def activity() -> list[Column]:
     ]
 
 
+def first_time(step: str) -> Column:
+    """The aggregate over events that gives the time of the first one of a type."""
+    return F.min(F.when(is_type(step), F.col("event_at")))
+
+
 def session_facts(events: DataFrame) -> DataFrame:
     """One row per session: its user (the smallest id, if several), span, steps and revenue."""
     return (
@@ -49,7 +54,7 @@ def session_facts(events: DataFrame) -> DataFrame:
 def session_integrity_audit(events: DataFrame) -> DataFrame:
     """The sessions that break a sender's rules: one user, one SKU, one price, steps in order."""
     viewed, added, ordered = (F.max(is_type(step)) for step in EVENT_TYPES)
-    view_at, add_at, order_at = (_first_time(step) for step in EVENT_TYPES)
+    view_at, add_at, order_at = (first_time(step) for step in EVENT_TYPES)
     faults = {
         "mixed_users": F.min("user_id") != F.max("user_id"),
         "mixed_skus": F.min("sku") != F.max("sku"),
@@ -98,11 +103,7 @@ def session_paths(events: DataFrame) -> DataFrame:
     return paths.withColumn("share_pct", percent(F.col("sessions"), all_sessions))
 
 
-def _first_time(step: str) -> Column:
-    return F.min(F.when(is_type(step), F.col("event_at")))
-
-
 def _first_times(events: DataFrame) -> DataFrame:
     """Per session, a column named after each step with the time it was first reached."""
     timed = known(events, "session_id", "event_at")
-    return timed.groupBy("session_id").agg(*(_first_time(step).alias(step) for step in EVENT_TYPES))
+    return timed.groupBy("session_id").agg(*(first_time(step).alias(step) for step in EVENT_TYPES))

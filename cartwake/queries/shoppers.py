@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators import identity, sessions, users
+from cartwake.operators import affinity, identity, sessions, users
 from cartwake.queries._inputs import history
 
 
@@ -44,3 +44,8 @@ def burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """User ids joined through shared sessions, so that a person or household counts once."""
     return identity.identity_clusters(history(spark, data_dir))
+
+
+def similar_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each shopper, a look-alike who views much the same products, if there is one."""
+    return affinity.similar_shoppers(history(spark, data_dir))
