@@ -14,10 +14,10 @@ _SHARED = ("history", "raw_fields", "staged", "message_objects", "verdicts")
 def statements() -> dict[str, str]:
     """Each statement, complete in itself, under the name of its query."""
     sources = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): _completed(entry.read_text()) for entry in sources}
+    return {entry.name.removesuffix(".sql"): completed(entry.read_text()) for entry in sources}
 
 
-def _completed(statement: str) -> str:
+def completed(statement: str) -> str:
     definitions: list[str] = []
     for name in reversed(_SHARED):
         if re.search(rf"\b(FROM|JOIN) {name}\b", "\n".join([statement, *definitions])):
