@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_AMOUNT = "decimal(28,6)"
+# Just wide enough for any price, so that its product with a count is still exact.
+_AMOUNT = "decimal(22,6)"
+_COUNT = "decimal(15,0)"
 TOTAL = "decimal(38,6)"
 
 
-def exact_total(price: Column) -> Column:
-    """The sum of prices at six decimals, or 0 if there is none."""
-    return F.coalesce(F.sum(price.cast(_AMOUNT)), F.lit(0).cast(TOTAL))
+def exact_total(price: Column, times: Column | None = None) -> Column:
+    """The sum of prices at six decimals, each taken once or so many ``times``; 0 without any."""
+    amount = price.cast(_AMOUNT)
+    if times is not None:
+        amount *= times.cast(_COUNT)
+    return F.coalesce(F.sum(amount.cast(TOTAL)), F.lit(0).cast(TOTAL))
 
 
 def to_cents(total: Column) -> Column:

@@ -88,3 +88,8 @@ def event_json() -> Column:
         F.unix_micros("event_at") % micros(SECOND) == 0,
         F.to_json(event, {**options, "timestampFormat": _WIRE_TIME_WHOLE}),
     ).otherwise(F.to_json(event, {**options, "timestampFormat": _WIRE_TIME}))
+
+
+def digest(payload: Column | str) -> Column:
+    """The 32 bytes of a payload's SHA-256, which stand in for it wherever texts are compared."""
+    return F.unhex(F.sha2(payload, 256))

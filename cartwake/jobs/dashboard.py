@@ -30,22 +30,11 @@ def dashboard_table(warehouse: Warehouse) -> VersionedTable:
 
 def refresh_dashboard(warehouse: Warehouse, raw: RawTable, as_of: datetime | None) -> Snapshot:
     """Compute all panels from one listing of the raw table, and replace the previous refresh."""
-    rows = raw.raw_events()
-    events = typed_events(rows, ["user_id", "event_type", "event_at"]).drop("ingested_at").persist()
-    try:
-        panels = {
-            "funnel": dashboard.headline(events).drop("total_events"),
-            "hourly": dashboard.counts_per_hour(dashboard.trailing(events, as_of)),
-            "top_skus": dashboard.top_skus(rows),
-            "recent": dashboard.latest_arrivals(rows),
-            "total_events": dashboard.total_events(rows),
-        }
-        labelled = (panel.withColumn("panel", F.lit(name)) for name, panel in panels.items())
-        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
-        columns = {name: panel.columns for name, panel in panels.items()}
-        return dashboard_table(warehouse).snapshot().replace(together, {"columns": columns})
-    finally:
-        events.unpersist()
+    panels = dashboard.all_panels(raw.raw_events(), as_of)
+    labelled = (panel.withColumn("panel", F.lit(name)) for name, panel in panels.items())
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+    columns = {name: panel.columns for name, panel in panels.items()}
+    return dashboard_table(warehouse).snapshot().replace(together, {"columns": columns})
 
 
 def read_panel(refresh: Snapshot, name: str) -> DataFrame:
@@ -62,9 +51,8 @@ def read_panel(refresh: Snapshot, name: str) -> DataFrame:
 
 def describe_refresh(refresh: Snapshot) -> DataFrame:
     """Each panel's stored ``row_count`` and control ``total``, which are 0 for an empty one."""
-    amount = F.coalesce(
-        *(F.when(F.col("panel") == name, F.expr(sql).cast("double")) for name, sql in PANELS.items())
-    )
+    amounts = (F.when(F.col("panel") == name, F.expr(sql)) for name, sql in PANELS.items())
+    amount = F.coalesce(*amounts).cast("double")
     stored = refresh.read().select("panel", F.lit(1).alias("rows"), amount.alias("amount"))
     names = refresh.table.spark.tvf.explode(F.lit(list(PANELS)))
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.payloads import digest
 from cartwake.operators.delivery import saved_positions
 from cartwake.operators.validation import is_repairable, repaired_payload, validate_events
 from cartwake.plans.lineage import literal_rows, lookup, materialize
@@ -11,7 +12,6 @@ from cartwake.sources.versioned import ADDED
 
 INGEST_GROUP = "raw-writer"
 REPLAY_ORIGIN = "replay"
-REDRIVE_ORIGIN = "redrive"
 
 
 def resume_from_offsets(
@@ -62,9 +62,9 @@ def merge_replay(landing: Landing, messages: DataFrame) -> DataFrame:
     topic, so it is compared by SHA-256 digest and its payloads are never shuffled.
     """
     target = landing.stored()
-    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
-    present = target.read().select(F.col("event_json").alias("payload")).select(digest).distinct()
-    unseen = messages.select("payload", digest).distinct().join(present, "digest", "left_anti")
+    present = target.read().select(digest("event_json").alias("digest")).distinct()
+    replayed = messages.select("payload", digest("payload").alias("digest")).distinct()
+    unseen = replayed.join(present, "digest", "left_anti")
     accepted = validate_events(unseen).where(F.col("reject_reason").isNull())
     rows = landing.rows_for_messages(accepted, F.lit(REPLAY_ORIGIN))
 
@@ -91,7 +91,7 @@ def redrive_quarantine(landing: Landing) -> DataFrame:
     affected = quarantine.touched_by(recovered.select("original.*"))
     dates = [partition["ingest_date"] for partition in affected.partitions()]
     remaining = retried.where(F.col("ingest_date").isin(dates) & ~passes).select("original.*")
-    rows = landing.rows_for_messages(recovered, F.lit(REDRIVE_ORIGIN)).unionByName(remaining)
+    rows = landing.rows_for_messages(recovered, F.col("original.origin")).unionByName(remaining)
     with landing.draft(rows, ADDED) as draft:
         landing.commit(draft, quarantine, replaces=affected.folders)
     return recovered.drop("original")

@@ -10,7 +10,7 @@ from cartwake.learning.classifier import Classifier
 from cartwake.operators.sessions import first_time
 from cartwake.operators.staging import is_type, known
 from cartwake.plans.lineage import materialize
-from cartwake.plans.timelines import Running, with_running
+from cartwake.plans.timelines import Running, along_timelines
 from cartwake.schema import ADD, ORDER, VIEW
 from cartwake.sources.warehouse import Warehouse
 
@@ -20,7 +20,9 @@ MODEL = "order_propensity"
 _RECORD = {VIEW: "earlier_sessions", ADD: "earlier_carts", ORDER: "earlier_orders"}
 
 
-def session_order_propensity(warehouse: Warehouse, events: DataFrame, cutoff: datetime) -> DataFrame:
+def session_order_propensity(
+    warehouse: Warehouse, events: DataFrame, cutoff: datetime
+) -> DataFrame:
     """Learn from sessions that start before ``cutoff``; score, and report on, those after it."""
     sessions = materialize(sessions_at_start(events))
     is_earlier = F.col("started_at") < instant(cutoff)
@@ -48,18 +50,24 @@ def sessions_at_start(events: DataFrame) -> DataFrame:
         .where(F.isnotnull("opening"))
         .select("session_id", "opening.user_id", "opening.price", *_RECORD)
     )
-    steps = sessions.withColumn("opened", F.col(VIEW)).unpivot(
-        ["user_id", "opened"], list(_RECORD), "event_type", "reached"
+    # A session travels along its user's timeline with its first view, so no join is needed.
+    session = F.struct("session_id", "price", F.isnotnull(ORDER).alias("ordered"))
+    steps = sessions.withColumns({"opened": F.col(VIEW), "session": session}).unpivot(
+        ["user_id", "opened", "session"], list(_RECORD), "event_type", "reached"
     )
-    moments = (
-        known(steps, "reached")
-        .groupBy("user_id", F.greatest("opened", "reached").alias("started_at"))
-        .agg(*(F.count_if(is_type(step)).alias(step) for step in _RECORD))
+    steps = known(steps, "reached").select(
+        "user_id",
+        "event_type",
+        F.greatest("opened", "reached").alias("started_at"),
+        F.when(is_type(VIEW), F.col("session")).alias("session"),
     )
-    counts = {name: Running("sum", F.col(step), strict=True) for step, name in _RECORD.items()}
-    records = with_running(moments, ["user_id"], "started_at", **counts).drop(*_RECORD)
-    outcomes = sessions.withColumns({"started_at": F.col(VIEW), "ordered": F.isnotnull(ORDER)})
-    return outcomes.drop(*_RECORD).join(records, ["user_id", "started_at"]).fillna(0, list(counts))
+    counts = {
+        name: Running("sum", F.when(is_type(step), F.col("copies")), strict=True)
+        for step, name in _RECORD.items()
+    }
+    records = along_timelines(steps, ["user_id"], "started_at", **counts)
+    starts = known(records, "session").select("session.*", "user_id", "started_at", *counts)
+    return starts.fillna(0, list(counts))
 
 
 def _features() -> list[Column]:

@@ -9,7 +9,7 @@ from cartwake.functions.times import instant
 from cartwake.learning.reports import report_quality
 from cartwake.operators.affinity import confidence, related_skus, user_skus
 from cartwake.operators.staging import known
-from cartwake.plans.lineage import lookup
+from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.ranking import rank_all, top_per_group
 from cartwake.sources.warehouse import Warehouse
 
@@ -32,30 +32,33 @@ def recommend_skus(
     seen = pairs.toDF("user_id", "sku")
     audiences = seen.groupBy("sku").count()
     ranks = lookup(rank_all(audiences, [F.desc("count"), "sku"], "count").select("sku", "place"))
-    related = related_skus(pairs, neighbours, confidence).select("sku", "other_sku", "similarity")
+    related = lookup(related_skus(pairs, neighbours, confidence).drop("place", "shared_users"))
 
-    # Of the n + k most popular SKUs, a user who has seen k cannot have seen more than k.
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("place")
-    popular = (
-        seen.groupBy("user_id")
-        .count()
-        .select("user_id", places)
-        .join(ranks, "place")
-        .select("user_id", "sku", (_POPULARITY_WEIGHT / F.col("place")).alias("vote"))
-    )
-    votes = seen.join(lookup(related), "sku").select("user_id", "other_sku", "similarity")
-    stored = warehouse.table(MODEL).replace(_best_unseen(popular.union(votes), seen, n))
+    # A user's SKUs, at most the catalog, come together before they fan out into many more votes.
+    by_user = seen.repartition("user_id")
+    votes = by_user.join(related, "sku").select("user_id", "other_sku", "similarity")
+    votes = _popular_votes(by_user, ranks, n).union(votes)
+    stored = warehouse.table(MODEL).replace(_best_unseen(votes, by_user, n))
 
     later = known(events.where(~is_earlier), "user_id").select("user_id", "sku").distinct()
-    discoveries = (
+    discoveries = materialize(
         later.join(ranks, "sku", "left_semi")
         .join(seen, ["user_id", "sku"], "left_anti")
         .join(seen.select("user_id").distinct(), "user_id", "left_semi")
     )
-    _report(warehouse, discoveries, hit_rate=stored, popular_hit_rate=_best_unseen(popular, seen, n))
+    judged = seen.join(discoveries, "user_id", "left_semi")
+    baseline = _best_unseen(_popular_votes(judged, ranks, n), judged, n)
+    _report(warehouse, discoveries, hit_rate=stored, popular_hit_rate=baseline)
     return stored
 
 
+def _popular_votes(seen: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
+    """Of the n + k most popular SKUs, at least n are new to a user who has seen k."""
+    places = F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("place")
+    offered = seen.groupBy("user_id").count().select("user_id", places).join(ranks, "place")
+    return offered.select("user_id", "sku", (_POPULARITY_WEIGHT / F.col("place")).alias("vote"))
+
+
 def _best_unseen(votes: DataFrame, seen: DataFrame, n: int) -> DataFrame:
     tally = (
         votes.unionByName(seen, allowMissingColumns=True)
@@ -71,6 +74,7 @@ def _report(warehouse: Warehouse, discoveries: DataFrame, **lists: DataFrame) ->
     for name, offered in lists.items():
         marks = offered.select("user_id", "sku", F.lit(1).alias(name))
         discoveries = discoveries.join(marks, ["user_id", "sku"], "left")
-    users = discoveries.fillna(0).groupBy("user_id").agg(*(F.max(name).alias(name) for name in lists))
+    hits = (F.max(name).alias(name) for name in lists)
+    users = discoveries.fillna(0).groupBy("user_id").agg(*hits)
     rates = users.agg(F.count("*").alias("users"), *(F.avg(name).alias(name) for name in lists))
     report_quality(warehouse, MODEL, **rates.first().asDict())

@@ -5,26 +5,35 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.times import shifted
 from cartwake.operators.staging import is_type, known
 from cartwake.operators.visits import VISIT_GAP
 from cartwake.plans.communities import find_communities
 from cartwake.plans.fixed_point import solve_fixed_point
 from cartwake.plans.lineage import materialize
-from cartwake.plans.timelines import with_next
+from cartwake.plans.timelines import Following, along_timelines
 from cartwake.schema import ORDER, VIEW
 
 
-def browsing_moves(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """One row for each time a user's next view, within ``gap``, was of another SKU."""
-    columns = ("user_id", "event_at", "sku")
-    views = known(events.where(is_type(VIEW)), *columns).select(*columns).distinct()
-    steps = with_next(views, "user_id", "event_at", ["sku"], gap).where("next.sku != sku")
-    return steps.selectExpr("user_id", "event_at", "sku AS from_sku", "next.sku AS to_sku")
+def browsing_steps(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Each distinct view with the user's ``next`` event, which is null after a pause over ``gap``.
+
+    Events at one time go views first, then by SKU.
+    """
+    order = ("event_at", "is_order", "sku")
+    events = known(events, "user_id", "event_at", "sku").withColumn("is_order", is_type(ORDER))
+    events = events.select("user_id", *order)
+    steps = along_timelines(events, ["user_id"], "event_at", next=Following(order))
+    is_last_copy = ~F.col("next").eqNullSafe(F.struct(*order))
+    in_time = F.col("next.event_at") <= shifted("event_at", gap)
+    views = steps.where(is_last_copy & ~F.col("is_order"))
+    return views.select("sku", F.when(in_time, F.col("next")).alias("next"))
 
 
 def move_graph(events: DataFrame) -> DataFrame:
-    """The number of ``moves`` from each SKU to each other, computed once."""
-    pairs = browsing_moves(events).groupBy("from_sku", "to_sku")
+    """The number of ``moves`` from viewing each SKU to viewing each other, computed once."""
+    moves = browsing_steps(events.where(is_type(VIEW))).where("next.sku != sku")
+    pairs = moves.groupBy(F.col("sku").alias("from_sku"), F.col("next.sku").alias("to_sku"))
     return materialize(pairs.agg(F.count("*").alias("moves")))
 
 
@@ -55,17 +64,13 @@ def sku_order_absorption(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataF
     Browsing is a Markov chain in which a view leads to an order, to another view or, after a pause
     of more than ``gap``, to an exit.
     """
-    columns = ("user_id", "event_at", "event_type", "sku")
-    steps = known(events.where(is_type(VIEW, ORDER)), *columns).select(*columns).distinct()
-    next_type = F.col("next.event_type")
     outcomes = materialize(
-        with_next(steps, "user_id", "event_at", [is_type(ORDER), "sku"], gap)
-        .where(is_type(VIEW))
+        browsing_steps(events.where(is_type(VIEW, ORDER)), gap)
         .groupBy(
             F.col("sku").alias("node"),
-            F.when(next_type == VIEW, F.col("next.sku")).alias("neighbour"),
+            F.when(~F.col("next.is_order"), F.col("next.sku")).alias("neighbour"),
         )
-        .agg(F.count("*").alias("times"), F.count_if(next_type == ORDER).alias("orders"))
+        .agg(F.count("*").alias("times"), F.count_if("next.is_order").alias("orders"))
     )
     skus = materialize(
         outcomes.groupBy("node").agg(

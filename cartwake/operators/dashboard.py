@@ -10,7 +10,8 @@ from cartwake.functions.money import exact_total, to_cents
 from cartwake.functions.payloads import event_sql, price_sql
 from cartwake.functions.times import instant, shifted, utc_hour
 from cartwake.operators.funnels import STEP_TOTALS, step_flags, step_totals, with_rates
-from cartwake.operators.staging import is_type, may_be_of_type, typed_events
+from cartwake.operators.staging import is_type, known, may_be_of_type, typed_events
+from cartwake.plans.lineage import materialize
 from cartwake.schema import EVENT_FIELDS, ORDER
 
 # How much the dashboard shows unless told otherwise.
@@ -66,41 +67,42 @@ def counts_per_hour(events: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("event_count"))
 
 
-def trailing(events: DataFrame, as_of: datetime | None, hours: int = TRAILING_HOURS) -> DataFrame:
-    """The events dated at most ``hours`` before ``as_of`` (default: now), or any time after it."""
-    return events.where(F.col("event_at") >= shifted(instant(as_of), -timedelta(hours=hours)))
+def is_trailing(as_of: datetime | None, hours: int = TRAILING_HOURS) -> Column:
+    """Whether an event is dated at most ``hours`` before ``as_of`` (default: now), or after it."""
+    return F.col("event_at") >= shifted(instant(as_of), -timedelta(hours=hours))
 
 
 def hourly_event_counts(
     raw: DataFrame, as_of: datetime | None = None, hours: int = TRAILING_HOURS
 ) -> DataFrame:
     """The trailing series of events per hour and type. Its first hour is a partial one."""
-    events = trailing(typed_events(raw, ["event_type", "event_at"]), as_of, hours)
+    events = typed_events(raw, ["event_type", "event_at"]).where(is_trailing(as_of, hours))
     return counts_per_hour(events).orderBy("hour", "event_type")
 
 
-def best_sellers(events: DataFrame, n: int = TOP_SKUS) -> DataFrame:
-    """The ``n`` SKUs with the highest order revenue among typed events; ties go by SKU."""
+def top_skus(raw: DataFrame, n: int = TOP_SKUS) -> DataFrame:
+    """The best sellers among raw rows, in a batch or a stream. Only likely orders are parsed."""
+    events = typed_events(may_be_of_type(raw, ORDER), ["event_type", "sku", "price"])
+    by_sku = events.where(is_type(ORDER)).groupBy("sku")
+    sales = by_sku.agg(F.count("*").alias("orders"), exact_total(F.col("price")).alias("total"))
+    return best_sellers(sales, n)
+
+
+def best_sellers(sales: DataFrame, n: int = TOP_SKUS) -> DataFrame:
+    """From each SKU's ``orders`` and exact ``total``, the ``n`` highest revenues; ties by SKU."""
+    revenue = to_cents(F.col("total"))
     return (
-        events.where(is_type(ORDER))
-        .groupBy("sku")
-        .agg(F.count("*").alias("orders"), to_cents(exact_total(F.col("price"))).alias("exact"))
-        .orderBy(F.desc("exact"), "sku")
+        sales.orderBy(revenue.desc(), "sku")
         .limit(n)
         .select(
             "sku",
             "orders",
-            F.col("exact").cast("double").alias("revenue"),
-            dollar_label(F.col("exact")).alias("revenue_label"),
+            revenue.cast("double").alias("revenue"),
+            dollar_label(revenue).alias("revenue_label"),
         )
     )
 
 
-def top_skus(raw: DataFrame, n: int = TOP_SKUS) -> DataFrame:
-    """The best sellers among raw rows, in a batch or a stream. Only likely orders are parsed."""
-    return best_sellers(typed_events(may_be_of_type(raw, ORDER), ["event_type", "sku", "price"]), n)
-
-
 def latest_arrivals(raw: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
     """The feed rows of the ``n`` latest arrivals, with their ``ingested_at``.
 
@@ -140,3 +142,25 @@ def newest_first(feed: DataFrame, n: int) -> DataFrame:
 def recent_events(raw: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
     """The feed of the ``n`` latest arrivals, with event times left as the sender wrote them."""
     return latest_arrivals(raw, n).select(*FEED_COLUMNS)
+
+
+def all_panels(raw: DataFrame, as_of: datetime | None = None) -> dict[str, DataFrame]:
+    """The five panels by name. The three that need every payload share one pass over them."""
+    is_order = is_type(ORDER)
+    hour = F.when(is_trailing(as_of), utc_hour("event_at")).alias("hour")
+    total = exact_total(F.when(is_order, F.col("price"))).alias("total")
+    summary = materialize(
+        typed_events(raw, ["user_id", "event_type", "sku", "price", "event_at"])
+        .groupBy("user_id", "event_type", hour, F.when(is_order, F.col("sku")).alias("sku"))
+        .agg(F.count("*").alias("events"), total)
+    )
+    by_hour = known(summary, "hour").groupBy("hour", "event_type")
+    by_sku = summary.where(is_order).groupBy("sku")
+    sales = by_sku.agg(F.sum("events").alias("orders"), F.sum("total").alias("total"))
+    return {
+        "funnel": headline(summary).drop("total_events"),
+        "hourly": by_hour.agg(F.sum("events").alias("event_count")),
+        "top_skus": best_sellers(sales),
+        "recent": latest_arrivals(raw),
+        "total_events": total_events(raw),
+    }

@@ -20,7 +20,7 @@ from cartwake.functions.times import (
 from cartwake.operators.staging import EVENT_COLUMNS, known, typed_events
 from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.quantiles import exact_quantiles
-from cartwake.plans.timelines import Running, with_running
+from cartwake.plans.timelines import Running, along_timelines, in_chunks
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:
@@ -119,25 +119,17 @@ def ingest_latency(raw: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
 
 def arrival_disorder(events: DataFrame) -> DataFrame:
     """Per arrival date, the events that arrived after a later event of their own session."""
-    events = known(events, "session_id", "event_at").select("session_id", "event_at", "ingested_at")
-    arrivals = events.groupBy("session_id", "ingested_at").agg(
-        F.min("event_at").alias("earliest"), F.max("event_at").alias("latest")
+    arrivals = along_timelines(
+        known(events, "session_id", "event_at").select("session_id", "ingested_at", "event_at"),
+        ["session_id"],
+        "ingested_at",
+        seen_before=Running("max", F.col("event_at"), strict=True),
     )
-    before = Running("max", F.col("latest"), strict=True)
-    overtaken_arrivals = (
-        with_running(arrivals, ["session_id"], "ingested_at", seen_before=before)
-        .where("seen_before > earliest")
-        .select("session_id", "ingested_at", "seen_before")
-    )
-    lag = micros_between("event_at", "seen_before")
-    return (
-        events.join(lookup(overtaken_arrivals), ["session_id", "ingested_at"], "left")
-        .groupBy(utc_date("ingested_at").alias("ingest_date"))
-        .agg(
-            F.count("*").alias("events"),
-            F.count_if(lag > 0).alias("overtaken"),
-            as_seconds(F.max(F.when(lag > 0, lag))).alias("max_lag_seconds"),
-        )
+    lag, copies = micros_between("event_at", "seen_before"), F.col("copies")
+    return arrivals.groupBy(utc_date("ingested_at").alias("ingest_date")).agg(
+        F.sum(copies).alias("events"),
+        F.sum(F.when(lag > 0, copies).otherwise(0)).alias("overtaken"),
+        as_seconds(F.max(F.when(lag > 0, lag))).alias("max_lag_seconds"),
     )
 
 
@@ -147,13 +139,12 @@ def ingest_outages(rows: DataFrame, longer_than: timedelta = 15 * MINUTE) -> Dat
     No gap fits inside a slot as long as the threshold, so only each slot's first and last arrival
     is put in order. Rows meet the gaps of their own day, not all gaps.
     """
-    slots = rows.groupBy(slot("ingested_at", longer_than).alias("slot")).agg(
-        F.min("ingested_at").alias("gap_end"), F.max("ingested_at").alias("last")
-    )
+    bounds = F.min("ingested_at").alias("gap_end"), F.max("ingested_at").alias("last")
+    slots = materialize(rows.groupBy(slot("ingested_at", longer_than).alias("slot")).agg(*bounds))
     previous = Running("max", F.col("last"), strict=True)
     days = F.sequence(slot("gap_start", DAY), slot("gap_end", DAY))
     gap_days = lookup(
-        with_running(slots, [], "gap_end", chunk=30 * DAY, gap_start=previous)
+        in_chunks(slots, [], "gap_end", 30 * DAY, gap_start=previous)
         .where(F.col("gap_end") > shifted("gap_start", longer_than))
         .select("gap_start", "gap_end", F.explode(days).alias("day"))
     )

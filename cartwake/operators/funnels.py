@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.rates import percent, step_rates
 from cartwake.functions.times import DAY, shifted, utc_date
 from cartwake.operators.staging import is_type, known
-from cartwake.plans.timelines import Running, with_running
+from cartwake.plans.timelines import Running, along_timelines
 from cartwake.schema import EVENT_TYPES
 
 # What each step is called as a flag, as a total and in a chart.
@@ -127,14 +127,10 @@ def ordered_funnel(events: DataFrame, within: timedelta = DAY) -> DataFrame:
     The best chain through an add uses the last view before it and the first order after it, so
     looking once in each direction replaces a three-way self-join.
     """
-    viewed, added, ordered = (F.col(flag) == 1 for flag in STEP_FLAGS)
-    moments = (
-        known(events, "user_id", "sku", "event_at")
-        .groupBy("user_id", "sku", "event_at")
-        .agg(*step_flags())
-    )
-    chains = with_running(
-        moments,
+    viewed, added, ordered = (is_type(step) for step in EVENT_TYPES)
+    columns = ("user_id", "sku", "event_at", "event_type")
+    chains = along_timelines(
+        known(events, *columns).select(*columns),
         ["user_id", "sku"],
         "event_at",
         viewed_at=Running("max", F.when(viewed, F.col("event_at"))),

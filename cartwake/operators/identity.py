@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.plans.components import connected_components
-from cartwake.plans.lineage import lookup
+from cartwake.plans.lineage import lookup, materialize
 
 
 def identity_clusters(events: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def identity_clusters(events: DataFrame) -> DataFrame:
     )
     links = identified.join(lookup(shared_sessions), "session_id").select("user_id", "first_user")
     linked = connected_components(links).toDF("user_id", "cluster_id")
-    sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
+    sizes = materialize(linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size")))
     roots = sizes.withColumn("user_id", F.col("cluster_id"))
     clustered = linked.join(sizes, "cluster_id").unionByName(roots)
     return (

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.money import dollars, exact_total, to_cents
-from cartwake.functions.times import DAY, WEEK, monday_of, shifted, utc_date
+from cartwake.functions.money import dollars, exact_total, revenue, to_cents
+from cartwake.functions.times import DAY, WEEK, monday_of, shifted, slot, utc_date
 from cartwake.operators.staging import is_type, known
+from cartwake.plans.lineage import lookup
 from cartwake.plans.ranking import rank_all
-from cartwake.plans.timelines import Running, with_running
+from cartwake.plans.timelines import Running, along_timelines
 from cartwake.schema import ADD, ORDER, VIEW
 
 # The grains of the rollup, by Spark's grouping id for a cube over week and SKU.
@@ -94,61 +95,60 @@ def order_attribution(events: DataFrame, lookback: timedelta = DAY) -> DataFrame
     events = known(events.where(is_type(VIEW, ORDER)), "user_id", "sku", "event_at")
     is_order = is_type(ORDER)
     at = F.when(is_order, shifted("event_at", -lookback)).otherwise(F.col("event_at"))
-    moments = events.groupBy("user_id", at.alias("at"), "sku").agg(
-        F.max(~is_order).alias("has_view"),
-        F.count_if(is_order).alias("orders"),
-        exact_total(F.when(is_order, F.col("price"))).alias("total"),
-    )
-    first_view = Running("min", F.when(F.col("has_view"), F.struct("at", "sku")), ahead=True)
+    price = F.when(is_order, F.col("price")).alias("price")
+    placed = events.select("user_id", at.alias("at"), "sku", "event_type", price)
+    first_view = Running("min", F.when(~is_order, F.struct("at", "sku")), ahead=True)
     entry_sku = F.when(F.col("entry.at") <= shifted("at", lookback), F.col("entry.sku"))
-    same_sku = F.when(F.col("sku") == F.col("entry_sku"), F.col("orders")).otherwise(0)
+    same_sku = F.when(F.col("sku") == F.col("entry_sku"), F.col("copies")).otherwise(0)
     return (
-        with_running(moments, ["user_id"], "at", entry=first_view)
-        .where("orders > 0")
+        along_timelines(placed, ["user_id"], "at", entry=first_view)
+        .where(is_order)
         .withColumn("entry_sku", entry_sku)
         .groupBy("entry_sku")
         .agg(
-            F.sum("orders").alias("orders"),
+            F.sum("copies").alias("orders"),
             F.sum(same_sku).alias("same_sku_orders"),
-            dollars(F.sum("total")).alias("revenue"),
+            dollars(exact_total(F.col("price"), times=F.col("copies"))).alias("revenue"),
         )
     )
 
 
 def cart_recovery(events: DataFrame, within: timedelta = WEEK) -> DataFrame:
-    """Per SKU: carts, those left unordered and their value, and those ordered in a later session."""
-    keys = ("user_id", "sku")
-    sessions = (
-        known(events.where(is_type(ADD, ORDER)), *keys, "session_id", "event_at")
-        .groupBy(*keys, "session_id")
-        .agg(
-            F.min(F.when(is_type(ADD), F.struct("event_at", "price"))).alias("cart"),
-            F.max(is_type(ORDER)).alias("ordered"),
-        )
+    """Per SKU: carts, those left unordered and their value, and those ordered in a later session.
+
+    Time is cut into slots as long as ``within``. An order follows a cart in time exactly if the
+    last order of the cart's slot is not before it, or the first of the next slot is not too late.
+    So a cart meets one summary row instead of each of its user's orders.
+    """
+    keys, at = ("user_id", "sku"), F.col("event_at")
+    events = known(events.where(is_type(ADD, ORDER)), *keys, "session_id", "event_at")
+    sessions = events.groupBy(*keys, "session_id").agg(
+        F.min(F.when(is_type(ADD), F.struct("event_at", "price"))).alias("cart"),
+        F.min(is_type(ADD)).alias("is_left"),
     )
-    carts = known(sessions, "cart").select(*keys, "cart.*", (~F.col("ordered")).alias("is_left"))
-    orders = known(events.where(is_type(ORDER)), *keys, "session_id", "event_at")
-    moments = (
-        carts.unionByName(orders.select(*keys, "event_at"), allowMissingColumns=True)
-        .groupBy(*keys, "event_at")
+    carts = known(sessions, "cart").select(*keys, "cart.*", "is_left")
+
+    back = F.col("slots_back")
+    orders = (
+        events.where(is_type(ORDER))
+        .withColumn("slots_back", F.explode(F.lit([0, 1])))
+        .groupBy(*keys, (slot(at, within) - back).alias("slot"))
         .agg(
-            F.max(F.isnull("is_left")).alias("has_order"),
-            F.count("is_left").alias("carts"),
-            F.count_if("is_left").alias("abandoned"),
-            exact_total(F.when(F.col("is_left"), F.col("price"))).alias("value"),
+            F.max(F.when(back == 0, at)).alias("last_order"),
+            F.min(F.when(back == 1, at)).alias("next_order"),
         )
     )
     # An abandoned cart's own session has no order, so any order found is from another one.
-    next_order = Running("min", F.when(F.col("has_order"), F.col("event_at")), ahead=True)
-    in_time = F.col("next_order") <= shifted("event_at", within)
+    in_time = (F.col("last_order") >= at) | (F.col("next_order") <= shifted(at, within))
+    is_left = F.col("is_left")
     return (
-        with_running(moments, keys, "event_at", next_order=next_order)
-        .where("carts > 0")
+        carts.withColumn("slot", slot(at, within))
+        .join(lookup(orders), [*keys, "slot"], "left")
         .groupBy("sku")
         .agg(
-            F.sum("carts").alias("carts"),
-            F.sum("abandoned").alias("abandoned"),
-            F.sum(F.when(in_time, F.col("abandoned")).otherwise(0)).alias("recovered"),
-            dollars(F.sum("value")).alias("abandoned_value"),
+            F.count("*").alias("carts"),
+            F.count_if(is_left).alias("abandoned"),
+            F.count_if(is_left & in_time).alias("recovered"),
+            revenue(F.when(is_left, F.col("price"))).alias("abandoned_value"),
         )
     )

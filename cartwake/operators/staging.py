@@ -19,7 +19,8 @@ _COLUMNS = {
 }
 EVENT_COLUMNS = tuple(_COLUMNS)
 
-_USABLE = f"event_type IN {EVENT_TYPES} AND price > 0 AND price < {PRICE_LIMIT:e}"
+# The staging filter. A price that is read from JSON is already below the limit, or else null.
+_STAGED = f"event_type IN {EVENT_TYPES} AND price > 0"
 
 
 def typed_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
@@ -35,7 +36,7 @@ def typed_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> Data
 def stage_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """The typed events that models may use: those of a known type with a positive price."""
     needed = [name for name in EVENT_COLUMNS if name in {*columns, "event_type", "price"}]
-    return usable(typed_events(raw, needed)).select(*columns, "ingested_at")
+    return typed_events(raw, needed).where(_STAGED).select(*columns, "ingested_at")
 
 
 def staging_view_sql(raw_table: str) -> str:
@@ -44,13 +45,13 @@ def staging_view_sql(raw_table: str) -> str:
     return f"""
         WITH decoded AS (SELECT {event} AS event, ingested_at FROM {raw_table}),
         typed AS (SELECT {", ".join(_projections(EVENT_COLUMNS))}, ingested_at FROM decoded)
-        SELECT * FROM typed WHERE {_USABLE}
+        SELECT * FROM typed WHERE {_STAGED}
     """
 
 
 def is_usable() -> Column:
     """Whether a typed event passes the staging filter."""
-    return F.expr(_USABLE)
+    return F.expr(_STAGED) & (F.col("price") < PRICE_LIMIT)
 
 
 def usable(events: DataFrame) -> DataFrame:

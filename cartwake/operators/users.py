@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.money import exact_total, to_cents
 from cartwake.functions.rates import percent
-from cartwake.functions.times import MINUTE, micros, monday_of, utc_date
+from cartwake.functions.times import MINUTE, monday_of, shifted, utc_date
 from cartwake.operators.staging import is_type, known
 from cartwake.plans.lineage import materialize
 from cartwake.plans.quantiles import exact_quantiles
-from cartwake.plans.timelines import overlapping_chunks
+from cartwake.plans.timelines import Running, along_timelines
 from cartwake.schema import ORDER
 
 
@@ -102,29 +102,27 @@ def buyer_rfm(events: DataFrame) -> DataFrame:
 
 
 def peak_pace(events: DataFrame, span: timedelta = MINUTE) -> DataFrame:
-    """Per user: distinct ``events``, the most within any ``span``, and when that was first reached.
+    """Per user: distinct ``events``, the most within any ``span``, and when that first happened.
 
-    The count is a difference of two growing sums. A sliding frame would be added up anew for each
-    row, which is quadratic for exactly the users of interest.
+    An event enters a running sum when it happens and leaves it ``span`` later. A sliding frame
+    would be added up anew for each row, which is quadratic for exactly the users of interest.
     """
     identity = ("user_id", "session_id", "event_type", "sku", "event_at")
-    distinct = known(events, "user_id", "event_at").select(*identity).distinct()
-    moments = distinct.groupBy("user_id", "event_at").count()
-    in_order = Window.partitionBy("user_id", "chunk").orderBy("micros")
+    change = F.col("change")
+    at = F.when(change > 0, F.col("event_at")).otherwise(shifted("event_at", span))
 
-    def events_up_to(offset: int) -> Column:
-        frame = in_order.rangeBetween(Window.unboundedPreceding, offset)
-        return F.zeroifnull(F.sum("count").over(frame))
+    def changes(rows: DataFrame) -> DataFrame:
+        both = rows.select(*identity).distinct().withColumn("change", F.explode(F.lit([1, -1])))
+        return both.select("user_id", at.alias("at"), change)
 
-    peak = F.max(F.struct("pace", (-F.col("micros")).alias("earliness")))
+    timed = known(events, "user_id", "event_at").select(*identity)
+    peak = F.max(F.struct("pace", (-F.unix_micros("at")).alias("earliness")))
     return (
-        overlapping_chunks(moments, "event_at", -span)
-        .withColumn("micros", F.unix_micros("event_at"))
-        .withColumn("pace", events_up_to(0) - events_up_to(-micros(span)))
-        .where("is_own")
+        along_timelines(timed, ["user_id"], "at", changes, pace=Running("sum", change))
+        .where(change > 0)
         .groupBy("user_id")
         .agg(
-            F.sum("count").alias("events"),
+            F.sum(change).alias("events"),
             peak["pace"].alias("peak_events"),
             F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
         )

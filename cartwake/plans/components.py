@@ -2,13 +2,14 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
 takes a logarithmic number of passes, the number of edges never grows, and a hub's neighbours are
-only ever aggregated or joined, never gathered.
+only ever aggregated or joined, never gathered. Each aggregate is materialized before its join, as
+adaptive execution splits a hot key only between two plain shuffles.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.plans.lineage import write_out
+from cartwake.plans.lineage import materialize, write_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,31 +20,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = write_out(edges.where("node != root").distinct())
-    while not _are_stars(edges):
-        edges = write_out(_small_star(_large_star(edges)))
-    return edges
+    while True:
+        nodes = _nodes(edges)
+        # The edges form stars once every node that has a root has no other edge.
+        if nodes.where("smallest IS NOT NULL AND edges > 1").isEmpty():
+            return edges
+        edges = write_out(_small_star(_large_star(edges, nodes)))
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``id``, its number of ``edges`` and its ``smallest`` neighbour below itself."""
+    ends = edges.selectExpr("stack(2, node, root, root, NULL) AS (id, below)").groupBy("id")
+    return materialize(ends.agg(F.count("*").alias("edges"), F.min("below").alias("smallest")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that end's smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = edges.join(nodes.withColumnRenamed("id", "root"), "root")
     return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
+    smallest = materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
     upper = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    linked = edges.join(_smallest_neighbours(edges), "node")
+    linked = edges.join(smallest, "node")
     return linked.select(upper.alias("node"), F.col("smallest").alias("root")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a root has no other edge."""
-    ends = edges.unpivot([], ["node", "root"], "role", "id").groupBy("id")
-    roles = ends.agg(F.count("*").alias("edges"), F.max(F.col("role") == "node").alias("has_root"))
-    return roles.where("has_root AND edges > 1").isEmpty()

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from cartwake.session import scratch_folder, shared_folder
+from cartwake.session import BROADCAST_BYTES, scratch_folder, shared_folder
 
-BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_VALUE = 16
 
 
@@ -29,21 +28,21 @@ def write_out(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def lookup(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def lookup(rows: DataFrame) -> DataFrame:
     """Rows made ready for joining to a large table: broadcast only if they are measured as small.
 
     Spark overestimates the size of an aggregate, and by the time adaptive execution knows better,
-    the large side has been shuffled. Beyond ``max_bytes`` the join is an ordinary shuffled one,
-    in which adaptive execution splits hot keys.
+    the large side has been shuffled. Beyond the limit the join is an ordinary shuffled one, in
+    which adaptive execution splits hot keys.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure rows whose columns are scalars or arrays of numbers against a size limit."""
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows whose columns are scalars or arrays of numbers against the broadcast limit."""
     size = rows.agg(F.sum(sum(_bytes_of(field) for field in rows.schema))).first()[0]
-    return (size or 0) <= max_bytes
+    return (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

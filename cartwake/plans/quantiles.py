@@ -6,18 +6,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.plans.lineage import lookup
+from cartwake.session import HOT_KEY_ROWS
 
 _BINS_PER_E_FOLD = 32
 _BINS_PER_RANGE = 4096
 
 
-def exact_quantiles(
-    rows: DataFrame, key: str, value: str, percents: Sequence[int], sort_limit: int = 200_000
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, key: str, value: str, percents: Sequence[int]) -> DataFrame:
     """One row per key, with a column ``p<percent>`` for each percent: its nearest-rank value.
 
     A histogram shows which narrow range of values holds each wanted rank. Ranges are split again
-    until each has one distinct value or at most ``sort_limit`` rows, and only those are sorted.
+    until each has one distinct value or few enough rows for a task, and only those are sorted.
     ``rows`` is read once per pass, so it should be materialized. Keys and values must not be null,
     and values must be integers or decimals.
     """
@@ -30,7 +29,7 @@ def exact_quantiles(
         .withColumn("percent", F.explode(F.lit(list(percents))))
         .withColumn("rank", F.expr("(total * percent + 99) div 100"))
     )
-    crowded = True
+    crowded, sort_limit = True, HOT_KEY_ROWS.of(rows.sparkSession)
     while crowded:
         ranges = lookup(_bin_holding_rank(bins, key))
         crowded = not ranges.where((F.col("rows") > sort_limit) & (low < high)).isEmpty()

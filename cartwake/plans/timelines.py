@@ -1,20 +1,21 @@
-"""Windows over a key's events in time order that never give one task the whole key.
+"""Windows over each key's rows in time order that never give one task a hot key.
 
-A window partitioned by user alone sorts all rows of a crawler in one task. Both plans here cut
-each key's timeline into chunks of time, and differ in how a chunk learns about its neighbours.
-Keys and times must not be null. Callers aggregate rows that share a key and a time beforehand.
+A window partitioned by user alone sorts all rows of a crawler in one task. Here only ordinary keys
+take that plain window, behind a single shuffle. A hot key's timeline is cut into chunks of time,
+and each chunk learns about the others from one summary row apiece. Keys and times must not be null.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import HOUR, shifted, slot
+from cartwake.functions.times import MINUTE, slot
+from cartwake.plans.skew import split_hot
 
-_CHUNKS_PER_REACH = 4
+HOT_CHUNK = 10 * MINUTE
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -27,7 +28,7 @@ _KINDS = {"min": (F.min, F.least), "max": (F.max, F.greatest), "sum": (F.sum, _a
 
 @dataclass(frozen=True)
 class Running:
-    """The min, max or sum of a value over a key's rows up to the current row's time.
+    """The min, max or sum of a value over a key's rows up to this row's time; null if none counts.
 
     ``ahead`` takes the rows from that time on instead. ``strict`` leaves that time itself out.
     """
@@ -37,56 +38,81 @@ class Running:
     ahead: bool = False
     strict: bool = False
 
+    def summary(self) -> Column:
+        return _KINDS[self.kind][0](self.value)
 
-def with_running(
-    rows: DataFrame, keys: Sequence[str], at: str, chunk: timedelta = HOUR, **values: Running
-) -> DataFrame:
-    """Add running values over each key's whole timeline; they are null where no row counts.
+    def over(self, keys: Sequence[str], position: Column) -> Column:
+        # Looking ahead reverses the order, as Spark recomputes a shrinking frame for every row.
+        ordered = Window.partitionBy(*keys).orderBy(position.desc() if self.ahead else position)
+        last = -1 if self.strict else Window.currentRow
+        return self.summary().over(ordered.rangeBetween(Window.unboundedPreceding, last))
 
-    Each chunk is scanned by itself. What the other chunks contribute comes from a second window
-    over one summary row per chunk, whose size per key is bounded by the calendar.
-    """
-    chunk_key = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", slot(at, chunk))
-    summaries, carried, results = [], [], {}
-    for name, running in values.items():
-        aggregate, combine = _KINDS[running.kind]
-        across = _frame(keys, F.col("_chunk"), running.ahead, strict=True)
-        within = _frame(chunk_key, F.col("_micros"), running.ahead, running.strict)
-        summaries.append(aggregate(running.value).alias(f"_{name}"))
-        carried.append(aggregate(f"_{name}").over(across).alias(f"_{name}"))
-        results[name] = combine(aggregate(running.value).over(within), F.col(f"_{name}"))
-
-    carry = chunked.groupBy(chunk_key).agg(*summaries).select(*chunk_key, *carried)
-    carry = carry.dropna(how="all", subset=[f"_{name}" for name in values])
-    joined = chunked.join(carry, chunk_key, "left").withColumn("_micros", F.unix_micros(at))
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
-
-
-def overlapping_chunks(rows: DataFrame, at: str, reach: timedelta) -> DataFrame:
-    """Rows with a ``chunk`` number, for windows that look no further than ``reach``.
-
-    A negative reach looks back. A row near a border is copied into the chunk that needs to see it.
-    Partition by key and ``chunk``, then keep the rows for which ``is_own`` holds.
-    """
-    width = abs(reach) * _CHUNKS_PER_REACH
-    own, seen_from = slot(at, width), slot(shifted(at, -reach), width)
-    copies = rows.withColumn("chunk", F.explode(F.sequence(own, seen_from)))
-    return copies.withColumn("is_own", F.col("chunk") == own)
+    def carried(self, summary: Column, keys: Sequence[str], chunk: Column) -> Column:
+        return replace(self, value=summary, strict=True).over(keys, chunk)
+
+    def merged(self, own: Column, carried: Column) -> Column:
+        return _KINDS[self.kind][1](own, carried)
+
+
+@dataclass(frozen=True)
+class Following:
+    """A key's next row in the ``order`` of some columns, time first, as a struct of those."""
+
+    order: Sequence[str]
+
+    def summary(self) -> Column:
+        return F.min(F.struct(*self.order))
 
+    def over(self, keys: Sequence[str], position: Column) -> Column:
+        ordered = Window.partitionBy(*keys).orderBy(position, *self.order[1:])
+        return F.lead(F.struct(*self.order)).over(ordered)
 
-def with_next(
-    rows: DataFrame, key: str, at: str, ties: Sequence[Column | str], within: timedelta
+    def carried(self, summary: Column, keys: Sequence[str], chunk: Column) -> Column:
+        return F.lead(summary).over(Window.partitionBy(*keys).orderBy(chunk))
+
+    def merged(self, own: Column, carried: Column) -> Column:
+        return F.coalesce(own, carried)
+
+
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    **values: Running | Following,
 ) -> DataFrame:
-    """Add ``next``: the key's following row as a struct, or null if none comes ``within`` time."""
-    in_order = Window.partitionBy(key, "chunk").orderBy(at, *ties)
-    following = F.lead(F.struct(*(name for name in rows.columns if name != key))).over(in_order)
-    paired = overlapping_chunks(rows, at, within).withColumn("next", following).where("is_own")
-    in_time = F.col("next")[at] <= shifted(at, within)
-    return paired.select(*rows.columns, F.when(in_time, F.col("next")).alias("next"))
-
-
-def _frame(keys: Sequence[str], position: Column, ahead: bool, strict: bool) -> WindowSpec:
-    """Looking ahead reverses the order, as Spark recomputes a shrinking frame for every row."""
-    ordered = Window.partitionBy(*keys).orderBy(position.desc() if ahead else position)
-    return ordered.rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+    """Add to each row the named values from its key's whole timeline, and its number of ``copies``.
+
+    Equal rows of a hot key become one before anything is sorted, so count by ``copies``.
+    ``prepare`` is a last step before the windows; what it groups within a key needs no new shuffle.
+    """
+    ordinary, hot = split_hot(rows, keys)
+    whole = prepare(ordinary.repartition(*keys).withColumn("copies", F.lit(1).cast("long")))
+    windows = {name: value.over(keys, F.col("_micros")) for name, value in values.items()}
+    result = whole.withColumn("_micros", F.unix_micros(at)).withColumns(windows).drop("_micros")
+    if hot is None:
+        return result
+    counted = hot.groupBy(hot.columns).agg(F.count("*").alias("copies"))
+    return result.union(in_chunks(prepare(counted), keys, at, HOT_CHUNK, **values))
+
+
+def in_chunks(
+    rows: DataFrame, keys: Sequence[str], at: str, width: timedelta, **values: Running | Following
+) -> DataFrame:
+    """Add the named values, sorting no more of a key's timeline than ``width`` in one place.
+
+    What the other chunks contribute comes from a window over their summaries, whose size per key
+    is bounded by the calendar. Without keys, the whole table is one timeline.
+    """
+    chunk_key = [*keys, "_chunk"]
+    chunked = rows.withColumns({"_chunk": slot(at, width), "_micros": F.unix_micros(at)})
+    summaries, carried, results = [], [], []
+    for name, value in values.items():
+        carry = f"_{name}"
+        own = value.over(chunk_key, F.col("_micros"))
+        summaries.append(value.summary().alias(carry))
+        carried.append(value.carried(F.col(carry), keys, F.col("_chunk")).alias(carry))
+        results.append(value.merged(own, F.col(carry)).alias(name))
+
+    from_others = chunked.groupBy(chunk_key).agg(*summaries).select(*chunk_key, *carried)
+    return chunked.join(from_others, chunk_key).select(*rows.columns, *results)

@@ -1,8 +1,9 @@
-"""The Spark session of the command line, and the shared folder for intermediate results."""
+"""The Spark session of the command line, and the settings that the library reads from any."""
 
 import tempfile
 import uuid
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,22 @@ _SETTINGS = {
 }
 
 
+class Limit(NamedTuple):
+    """A session setting that chooses between two plans. It changes costs, never results."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# A join side is broadcast only if it is measured at no more than this.
+BROADCAST_BYTES = Limit("spark.cartwake.broadcastBytes", 32 * 2**20)
+# A key with no more rows than this may be sorted by one task.
+HOT_KEY_ROWS = Limit("spark.cartwake.hotKeyRows", 50_000)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to spark-submit."""
     builder = SparkSession.builder.appName("cartwake")

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -118,6 +120,8 @@ class LiveTable(StreamJob):
     name: str
     schema: str
     partition_by: Sequence[str] = ()
+    # What the stream must carry: topic messages, raw rows, or typed events.
+    reads: Literal["messages", "raw", "events"] = "raw"
 
     # Readers have this many batches to finish with a version before the job removes it.
     versions_kept = 360

@@ -9,7 +9,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import MINUTE, as_seconds, micros_between, shifted, slot, utc_date
+from cartwake.functions.times import (
+    DAY,
+    MINUTE,
+    as_seconds,
+    micros_between,
+    shifted,
+    slot,
+    utc_date,
+)
 from cartwake.operators.staging import is_type, is_usable, known, usable
 from cartwake.operators.visits import VISIT_GAP, fuse_visits, visit_fragments
 from cartwake.plans.lineage import lookup, materialize
@@ -22,9 +30,14 @@ TIME_TO_ORDER = 30 * MINUTE
 
 
 class LiveVisits(LiveTable):
-    """Each user's events grouped into visits by inactivity. A late row may fuse two visits."""
+    """Each user's events grouped into visits by inactivity. A late row may fuse two visits.
+
+    A visit is filed under the date on which it ends, or under none if it has lasted over a day. So
+    a batch finds all visits that it can extend by reading the dates around its own events.
+    """
 
     name = "live_visits"
+    reads = "events"
     schema = (
         "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, orders BIGINT, "
         "end_date DATE"
@@ -39,23 +52,33 @@ class LiveVisits(LiveTable):
         return usable(stream).select("user_id", "event_type", "event_at")
 
     def apply(self, batch: Batch, snapshot: Snapshot) -> None:
-        end_date = utc_date("ended_at").alias("end_date")
-        fragments = materialize(visit_fragments(batch.rows, self.gap))
-        spans = fragments.groupBy("user_id").agg(
-            shifted(F.min("started_at"), -self.gap).alias("reaches_from"),
-            shifted(F.max("ended_at"), self.gap).alias("reaches_to"),
-        )
-        stored = snapshot.read().join(spans, "user_id")
-        near = stored.where("ended_at >= reaches_from AND started_at <= reaches_to")
-
-        # A fused visit ends when one of its parts does, so it stays within these partitions.
-        affected = snapshot.touched_by(near.select(end_date).union(fragments.select(end_date)))
-        visits = fuse_visits(affected.read().drop("end_date").unionByName(fragments), self.gap)
-        affected.replace(self.table.clustered(visits.select("*", end_date)), batch.progress())
+        is_short = F.col("ended_at") <= shifted("started_at", DAY)
+        end_date = F.when(is_short, utc_date("ended_at"))
+        fragments = visit_fragments(batch.rows, self.gap).withColumn("end_date", end_date)
+        if snapshot.folders:
+            fragments = materialize(fragments)
+            snapshot = snapshot.touched_by(self._extended(snapshot, fragments).union(fragments))
+        visits = fuse_visits(snapshot.read().union(fragments), self.gap)
+        filed = self.table.clustered(visits.withColumn("end_date", end_date))
+        snapshot.replace(filed, batch.progress())
 
     def read(self) -> DataFrame:
         return super().read().drop("end_date")
 
+    def _extended(self, snapshot: Snapshot, fragments: DataFrame) -> DataFrame:
+        """The stored visits that lie within reach of their user's new events."""
+        reach = fragments.select(
+            "user_id",
+            shifted("started_at", -self.gap).alias("first"),
+            shifted("ended_at", self.gap).alias("last"),
+        )
+        dates = F.array_append(F.sequence(utc_date("first"), utc_date("last") + 1), F.lit(None))
+        nearby = snapshot.touched_by(reach.select(F.explode(dates).alias("end_date"))).read()
+        by_user = reach.groupBy("user_id")
+        spans = by_user.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        near = nearby.join(spans, "user_id").where("ended_at >= first AND started_at <= last")
+        return near.select(nearby.columns)
+
 
 class LiveAbandonedCarts(LiveTable):
     """Sessions whose first cart was not ordered in time, by a clock that is the latest arrival.
@@ -66,6 +89,7 @@ class LiveAbandonedCarts(LiveTable):
     """
 
     name = "live_abandoned_carts"
+    reads = "events"
     schema = (
         "session_id STRING, user_id STRING, sku STRING, price DOUBLE, added_at TIMESTAMP, "
         "unordered BOOLEAN, cart_date DATE"
@@ -148,6 +172,7 @@ class LiveViewToOrder(LiveTable):
     """
 
     name = "live_view_to_order"
+    reads = "events"
     schema = (
         "session_id STRING, sku STRING, viewed_at TIMESTAMP, ordered_at TIMESTAMP, seconds DOUBLE"
     )

@@ -5,13 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.payloads import digest
 from cartwake.functions.rates import percent
 from cartwake.functions.times import DAY, HOUR, MINUTE, shifted, slot, slot_start, utc_hour
 from cartwake.operators.staging import is_type, known, typed_events
 from cartwake.operators.validation import validate_events
 from cartwake.plans.lineage import materialize
 from cartwake.plans.ranking import top_per_group
-from cartwake.plans.timelines import Running, with_running
+from cartwake.plans.timelines import Running, in_chunks
 from cartwake.schema import RAW_EVENTS, VIEW
 from cartwake.sources.versioned import ADDED, Snapshot
 from cartwake.sources.warehouse import Warehouse
@@ -22,6 +23,7 @@ class LiveRejectRates(LiveTable):
     """Stored and skipped messages per hour on the topic, where a bad release shows at once."""
 
     name = "live_reject_rates"
+    reads = "messages"
     schema = "hour TIMESTAMP, stored BIGINT, skipped BIGINT, skipped_pct DOUBLE"
     output_mode = "complete"
 
@@ -42,7 +44,10 @@ class LiveRejectRates(LiveTable):
 
 
 class LiveDeduplicate(LiveTable):
-    """Each distinct payload text of a raw stream once, however far apart its copies arrive."""
+    """Each distinct payload text of a raw stream once, however far apart its copies arrive.
+
+    The stream's state holds digests, never payloads. The batch's rows travel beside it.
+    """
 
     name = "live_deduplicate"
     schema = RAW_EVENTS
@@ -50,11 +55,14 @@ class LiveDeduplicate(LiveTable):
     has_large_state = True
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        seen = sightings(stream, ["event_json"], F.min("ingested_at").alias("ingested_at"))
-        return seen.where("is_new").drop("is_new")
+        copies = stream.withColumn("digest", digest("event_json"))
+        new_digests = sightings(copies, ["digest"]).where("is_new")
+        return copies.unionByName(new_digests, allowMissingColumns=True)
 
     def apply(self, batch: Batch, snapshot: Snapshot) -> None:
-        snapshot.append(batch.rows, batch.progress())
+        columns = (F.min(name).alias(name) for name in ("event_json", "ingested_at", "is_new"))
+        new = batch.rows.groupBy("digest").agg(*columns).where("is_new")
+        snapshot.append(new.select("event_json", "ingested_at"), batch.progress())
 
 
 class LiveTrendingSkus(LiveTable):
@@ -132,7 +140,7 @@ class FinalHourlyCounts(LiveTable):
             .when(closes_at <= F.greatest("earlier", before), "late")
             .otherwise("open")
         )
-        judged = with_running(arrivals, [], "minute", earlier=earlier).select(
+        judged = in_chunks(arrivals, [], "minute", DAY, earlier=earlier).select(
             "hour", "event_type", on_arrival.alias("status"), "event_count"
         )
 
