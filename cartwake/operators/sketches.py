@@ -112,17 +112,16 @@ def heavy_hitter_keys(
     """
     error = share / 10
     counters, most = int(4 / error), int(1 / (share - 2 * error)) + 1
-    lanes = _in_lanes(rows).groupBy("lane").agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in fields),
-    )
-    merged = lanes.agg(
-        F.sum("rows").alias("rows"),
-        *(F.expr(f"approx_top_k_combine({name}, {counters}) AS {name}") for name in fields),
-    )
+    sketches = (F.expr(f"approx_top_k_accumulate({name}, {counters}) AS {name}") for name in fields)
+    merged = F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})"))
     return (
-        merged.unpivot("rows", list(fields), "field_name", "sketch")
+        _in_lanes(rows)
+        .groupBy("lane")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .unpivot("rows", list(fields), "field_name", "sketch")
+        .groupBy("field_name")
+        .agg(F.sum("rows").alias("rows"), merged)
         .select("rows", "field_name", leaders.alias("field_value", "events"))
         .where(F.isnotnull("field_value") & (F.col("events") > F.col("rows") * (share - error)))
         .drop("rows")

@@ -15,9 +15,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """An input table as a stream of its present and future files."""
-    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
+    return stream_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name], **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

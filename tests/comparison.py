@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -48,6 +50,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     assert_rows(rows_of(actual), rows_of(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pyarrow.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
