@@ -38,7 +38,9 @@ def shopper_segments(
     if variation:
         features = array_to_vector(F.array(*point))
         points = materialize(users.groupBy(*MEASURES).count().withColumn("features", features))
-        fits = [KMeans(k=k, weightCol="count", seed=seed, tol=0.01).fit(points) for seed in range(attempts)]
+        # Spark's k-means fails unless its seeding finds k distinct points.
+        kmeans = KMeans(k=min(k, points.count()), initSteps=k - 1, weightCol="count", tol=0.01)
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
         model = min(fits, key=lambda fit: fit.summary.trainingCost)
         unexplained = model.summary.trainingCost / variation
 

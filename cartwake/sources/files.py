@@ -3,11 +3,15 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_PATTERN_CHARACTERS = frozenset("*?[]{}\\")
+
 
 class Files:
     """The file system that holds ``root``, reached with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if _PATTERN_CHARACTERS.intersection(root):
+            raise ValueError(f"Spark would read {root} as a pattern. Choose a plainer path.")
         self._gateway = spark.sparkContext._gateway
         self._hadoop = self._gateway.jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path

@@ -118,4 +118,6 @@ def test_a_long_run_merges_its_small_files_and_drops_its_old_versions(spark, tmp
     live.batches_per_merge, live.versions_kept = 2, 1
     stream = stream_table(spark, str(tmp_path), "event_history", maxFilesPerTrigger="1")
     assert_rows(live.refreshed(stream).select("session_id"), [(f"s{n}",) for n in range(4)])
-    assert len(list(Path(warehouse.path(live.name)).glob("*/version=*"))) == 2
+    for table in ("result", "seen"):
+        left = {path.name for path in Path(warehouse.path(live.name), table).iterdir()}
+        assert left == {"version=3", "version=6"}, "only the two merges should remain"

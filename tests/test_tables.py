@@ -22,7 +22,7 @@ def rows(*values):
 
 @pytest.fixture
 def folder(tmp_path):
-    return tmp_path / "a table [of] 100% {odd} names"
+    return tmp_path / "a table of 100% odd names"
 
 
 @pytest.fixture
@@ -38,6 +38,11 @@ def test_only_a_table_with_a_declared_layout_reads_as_empty_before_it_is_written
     assert warehouse.table("written").replace(rows()).columns == ["name", "day"]
 
 
+def test_a_path_that_spark_would_read_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="pattern"):
+        VersionedTable(spark, str(tmp_path / "a table [of] {odd} names"))
+
+
 def test_replacing_some_partitions_leaves_the_others_and_earlier_snapshots_alone(table):
     first = table.snapshot().append(rows(("a", 1), ("b", 2), ("c", None)))
     changes = rows(("B", 2), ("C", None), ("D", 3))
