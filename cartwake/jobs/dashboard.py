@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.money import revenue
 from cartwake.operators import dashboard
-from cartwake.operators.staging import typed_events
 from cartwake.sources.raw import RawTable
 from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse

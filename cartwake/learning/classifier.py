@@ -31,7 +31,8 @@ class Classifier:
         weighted = examples.select(self._vector(), F.col(self.label).cast("double"), F.lit(1.0))
         # A faint example of each outcome keeps the fit defined for a shop without history.
         blank = array_to_vector(F.array_repeat(F.lit(0.0), len(self.features)))
-        prior = self.warehouse.spark.range(2, numPartitions=1).select(blank, "id", F.lit(_PRIOR_WEIGHT))
+        outcomes = self.warehouse.spark.range(2, numPartitions=1)
+        prior = outcomes.select(blank, "id", F.lit(_PRIOR_WEIGHT))
         regression = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
         model = regression.fit(weighted.union(prior).toDF("features", "label", "weight"))
 

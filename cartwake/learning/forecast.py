@@ -32,6 +32,7 @@ def hourly_traffic_forecast(
 
     past = counts.where(offset < 0)
     per_hour = past.groupBy(F.pmod(offset, F.lit(_HOURS_PER_WEEK)).alias("offset"))
+    per_type = past.groupBy("event_type")
     total, first = past.agg(F.sum(count), F.min(offset)).first()
     # A younger shop has not seen every hour of the week as often as ``weeks``.
     times_seen = F.greatest(F.floor((offset - (first or 0)) / _HOURS_PER_WEEK), F.lit(1))
@@ -39,9 +40,10 @@ def hourly_traffic_forecast(
 
     week = materialize(
         events.sparkSession.range(_HOURS_PER_WEEK, numPartitions=1)
-        .select(F.col("id").alias("offset"), F.explode(F.lit(list(EVENT_TYPES))).alias("event_type"))
+        .toDF("offset")
+        .withColumn("event_type", F.explode(F.lit(list(EVENT_TYPES))))
         .join(per_hour.agg(F.sum(count).alias("hour_total")), "offset", "left")
-        .join(past.groupBy("event_type").agg(F.sum(count).alias("type_total")), "event_type", "left")
+        .join(per_type.agg(F.sum(count).alias("type_total")), "event_type", "left")
         .join(counts, ["offset", "event_type"], "left")
         .fillna(0)
         .select(

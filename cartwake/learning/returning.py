@@ -54,5 +54,5 @@ def _habits(user_days: DataFrame, horizon_days: int) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    counts = ("active_days", "recent_days", "days_since_last", "days_since_first", "events", "orders")
-    return [F.log1p(name) for name in counts]
+    days = ("active_days", "recent_days", "days_since_last", "days_since_first")
+    return [F.log1p(name) for name in (*days, "events", "orders")]

@@ -91,8 +91,10 @@ def related_skus(
     return best_of(contenders.groupBy("sku", "other_sku").agg(shared_users))
 
 
-def bought_together_sets(events: DataFrame, one_in: int = 2000, narrow_limit: int = 48) -> DataFrame:
-    """The pairs and triples of SKUs bought by at least two and ``one_in`` so many buyers, with lift.
+def bought_together_sets(
+    events: DataFrame, one_in: int = 2000, narrow_limit: int = 48
+) -> DataFrame:
+    """The pairs and triples of SKUs that at least two and ``one_in`` so many buyers own, with lift.
 
     A frequent set is either in some basket of at most ``narrow_limit`` frequent SKUs, or frequent
     among the wider baskets alone. Both kinds are searched, so the limit changes only the cost.

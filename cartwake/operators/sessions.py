@@ -89,7 +89,7 @@ def step_durations(events: DataFrame) -> DataFrame:
 
 
 def session_paths(events: DataFrame) -> DataFrame:
-    """How many sessions first reach their steps in each order, such as ``page_view>add_to_cart``."""
+    """How many sessions reach their steps in each order, such as ``page_view>add_to_cart``."""
     steps = F.array(
         *(
             F.struct(F.col(step).alias("at"), F.lit(rank).alias("rank"), F.lit(step).alias("step"))

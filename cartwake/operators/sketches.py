@@ -83,7 +83,7 @@ def approx_audience_overlap(events: DataFrame, n: int = 20, bits: int = AUDIENCE
 def approx_latency_quantiles(
     rows: DataFrame, percents: Sequence[int] = (50, 90, 95, 99), rank_error: float = 0.0005
 ) -> DataFrame:
-    """Per arrival date, quantiles of the delay to storage, off by at most ``rank_error`` in rank."""
+    """Per arrival date, quantiles of the delay to storage, within ``rank_error`` in rank."""
     delay = micros_between("event_at", "ingested_at")
     quantiles = F.percentile_approx(delay, [p / 100 for p in percents], int(1 / rank_error))
     return (

@@ -56,7 +56,7 @@ class Baskets:
     def wide_extensions(
         self, sets: DataFrame, members: Sequence[str], added: str, at_least: int
     ) -> DataFrame:
-        """Sets grown by any other item, ``added``, that ``at_least`` wide baskets hold with them."""
+        """Sets grown by any ``added`` item that ``at_least`` wide baskets hold with them."""
         holders = self._holders(sets.select(*members), members).repartition(*members, "word")
         shared = F.bit_count(F.col("holders").bitwiseAND(F.col("mask")))
         return (

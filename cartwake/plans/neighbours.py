@@ -12,7 +12,9 @@ _LINKS_PER_TASK = 250_000
 
 
 @contextmanager
-def neighbour_join(links: DataFrame, values: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def neighbour_join(
+    links: DataFrame, values: DataFrame
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins links (``node``, ``neighbour``) to a row per node on ``neighbour``.
 
     The links are cached once, partitioned by ``node``. If ``values``, a specimen of the rows to be

@@ -21,7 +21,8 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], weight: str) -> Dat
     A window without partitions would run in one task. Here the table is cut into sorted ranges,
     and each range starts from the totals of those before it; one row per range is collected.
     """
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
     totals = sorted(ranges.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect())
     numbers, counts, weights = zip(*totals or [(0, 0, 0)], strict=True)
 

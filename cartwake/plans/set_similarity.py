@@ -39,7 +39,8 @@ def find_similar(
     alone = _bucket_entries(sets.join(easy, "owner", "left_anti"), threshold - _SLACK, pair_limit)
     matches = easy.union(_matches(sets, alone, entries, threshold))
     best = matches.groupBy("owner").agg(F.max("found").alias("found"))
-    return sets.join(best, "owner", "left").select("owner", "size", "found.match", "found.similarity")
+    everyone = sets.join(best, "owner", "left")
+    return everyone.select("owner", "size", "found.match", "found.similarity")
 
 
 def _sets(contents: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def _sets(contents: DataFrame) -> DataFrame:
     )
     items = F.sort_array(F.collect_list(entry))["item"].alias("items")
     per_owner = contents.join(shared, "item", "left").groupBy("owner")
-    return per_owner.agg(F.xxhash64("owner").alias("id"), F.count("*").alias("size"), items, *prints)
+    sets = per_owner.agg(F.count("*").alias("size"), items, *prints)
+    return sets.withColumn("id", F.monotonically_increasing_id())
 
 
 def _bucket_entries(sets: DataFrame, threshold: float, pair_limit: int) -> DataFrame:

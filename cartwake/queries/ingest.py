@@ -90,8 +90,9 @@ def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic, then recover the rejects that two known sender mistakes had spoiled."""
     ingest = Ingest(Warehouse.scratch(spark))
     ingest.run(topic(data_dir).stream(spark))
-    recovered = recovery.redrive_quarantine(ingest.table)
-    return recovered.select("partition_id", "message_offset", "event.event_type", "event.sku", "price")
+    return recovery.redrive_quarantine(ingest.table).select(
+        "partition_id", "message_offset", "event.event_type", "event.sku", "price"
+    )
 
 
 def topic_to_funnel_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from cartwake.sources.warehouse import Warehouse
 def session_order_propensity(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """For each session from the cutoff on, the chance at its first view that it ends in an order."""
+    """For each session from the cutoff on, its chance, at the first view, to end in an order."""
     events = history(spark, data_dir)
     return propensity.session_order_propensity(Warehouse.scratch(spark), events, cutoff)
 

@@ -64,5 +64,5 @@ def sku_order_absorption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of products that are browsed together, in place of the categories the catalog lacks."""
+    """Groups of products that are browsed together, as the catalog has no categories."""
     return browsing.sku_communities(history(spark, data_dir))

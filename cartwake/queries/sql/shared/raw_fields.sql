@@ -27,7 +27,8 @@ WITH objects AS (
                 THEN try_cast(price_text AS DOUBLE) END AS number,
            regexp_extract(
                event_time,
-               '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?$',
+               '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?'
+                   || '(Z|[+-]\d\d(?::?\d\d)?)?$',
                ['minutes', 'seconds', 'zone']) AS t
     FROM fields
 )

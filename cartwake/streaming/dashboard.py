@@ -45,8 +45,8 @@ class LiveFunnel(LiveTable):
             *(F.when(F.col("is_new") & is_type(step), 1).otherwise(0) for step in EVENT_TYPES),
         )
         totals = (F.sum(name).alias(name) for name in STEP_TOTALS)
-        updated = snapshot.read().union(new).agg(F.max("total_events").alias("total_events"), *totals)
-        snapshot.replace(updated, batch.progress())
+        events = F.max("total_events").alias("total_events")
+        snapshot.replace(snapshot.read().union(new).agg(events, *totals), batch.progress())
 
     def read(self) -> DataFrame:
         """One row, even before the first batch: no events and null totals."""

@@ -157,7 +157,8 @@ class FinalHourlyCounts(LiveTable):
             self.table.commit(draft, snapshot, still_open.folders, batch.progress(event_time=now))
 
     def _counts_per_arrival_minute(self, raw: DataFrame) -> DataFrame:
-        is_plausible = (F.col("event_at") <= shifted("ingested_at", self.max_ahead)).eqNullSafe(True)
+        latest_plausible = shifted("ingested_at", self.max_ahead)
+        is_plausible = (F.col("event_at") <= latest_plausible).eqNullSafe(True)
         return (
             typed_events(raw, ["event_type", "event_at"])
             .groupBy(

@@ -109,13 +109,14 @@ def test_best_sellers_need_an_order_and_ties_go_by_sku(raw):
 def test_the_feed_goes_by_arrival_and_shows_prices_half_up_as_written(raw):
     assert [row.user_id for row in dashboard.recent_events(raw, 3).collect()] == ["u2", "u6", "u5"]
     tied = raw_rows(payload(price=price) for price in ("abc", 1.005, "-2.675", "1e2", 1.005))
-    assert [row.price for row in dashboard.recent_events(tied, 4).collect()] == [-2.68, 1.01, 1.01, 100]
+    feed = dashboard.recent_events(tied, 4).collect()
+    assert [row.price for row in feed] == [-2.68, 1.01, 1.01, 100]
 
 
 def test_rates_go_half_up_and_labels_are_for_display():
     counts = frame("part LONG, whole LONG", [(201, 20_000), (2, 5), (1_234_567, 0)])
-    rate = percent(counts.part, counts.whole)
-    labels = counts.select(percent_label(rate), count_label(counts.part), dollar_label(counts.part / 2))
+    rate, amount = percent(counts.part, counts.whole), counts.part / 2
+    labels = counts.select(percent_label(rate), count_label(counts.part), dollar_label(amount))
     assert rows_of(labels) == [
         ("1.01%", "201", "$100.50"),
         ("40.0%", "2", "$1.00"),

@@ -77,7 +77,8 @@ def test_a_ranking_continues_from_range_to_range(configure):
     rows = [(n, Decimal(n * 37 % 50) / 4) for n in range(300)]
     in_order = sorted(rows, key=lambda row: (-row[1], row[0]))
     running = list(accumulate(weight for _, weight in in_order))
-    ranked = rank_all(frame("id INT, weight DECIMAL(9, 2)", rows), [F.desc("weight"), "id"], "weight")
+    table = frame("id INT, weight DECIMAL(9, 2)", rows)
+    ranked = rank_all(table, [F.desc("weight"), "id"], "weight")
     expected = [(*row, n + 1, running[n], running[-1]) for n, row in enumerate(in_order)]
     assert sorted(rows_of(ranked)) == sorted(expected)
 

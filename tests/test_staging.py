@@ -40,9 +40,9 @@ def test_ids_stay_as_sent_and_repeats_stay():
 
 
 def test_only_known_types_with_a_positive_price_are_staged():
-    # The last text is cut off on purpose.
+    cut_off = payload()[:-1]
     prices = [payload(price=price) for price in (0, -1, "NaN", None, 1e15)]
-    raw = raw_rows([payload(price="1.005e1"), payload(event_type="refund"), *prices, payload()[:-1]])
+    raw = raw_rows([payload(price="1.005e1"), payload(event_type="refund"), *prices, cut_off])
     assert_rows(stage_events(raw), [Event(price=10.05)])
     assert_rows(stage_events(raw, ["sku"]), [("SKU-1", at("10:01"))])
     types = typed_events(raw).groupBy("event_type").count()
