@@ -17,16 +17,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.jobs import backfill, compaction, dashboard, incremental, models, publish, recovery
 from cartwake.jobs.full_run import topic_to_funnel
-from cartwake.operators.staging import typed_events
+from cartwake.operators.staging import typed_events, usable
 from cartwake.queries import all_queries
-from cartwake.schema import OFFSET_COMMITS, SENT_EVENTS
+from cartwake.schema import OFFSET_COMMITS, SENT_EVENTS, STAGED_EVENTS
 from cartwake.session import build_session
 from cartwake.sources.raw import ParquetRawTable, RawTable
 from cartwake.sources.tables import stream_parquet
 from cartwake.sources.topics import Topic, TopicArchive, topic_at
 from cartwake.sources.versioned import ConcurrentChangeError, MissingTableError
 from cartwake.sources.warehouse import Warehouse
-from cartwake.streaming.batches import REFRESH_INTERVAL, Interval
+from cartwake.streaming.batches import REFRESH_INTERVAL, Interval, LostCheckpointError
 from cartwake.streaming.ingest import Ingest
 from cartwake.streaming.registry import LIVE_TABLES
 
@@ -66,6 +66,7 @@ _ARGUMENTS = {
     "--group": {"default": recovery.INGEST_GROUP, "help": "default: %(default)s"},
     "--files": {"required": True, "help": "a folder of file_date=YYYY-MM-DD folders"},
     "--until": {**_MOMENT, "help": "take arrivals before this (default: 15 minutes ago)"},
+    "--increment": {"required": True, "help": "a name for this delivery, such as its date"},
     "--as-of": {**_MOMENT, "help": "the end of the trailing day (default: now)"},
     "--data": {"required": True, "help": "a folder of input tables, each named TABLE.parquet"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
@@ -139,6 +140,15 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     return incremental.describe_staging(incremental.stage_new_arrivals(warehouse, raw, until))
 
 
+def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a delivery of typed events, once, into the user journeys and the daily sales."""
+    warehouse = Warehouse(spark, args.warehouse)
+    events = usable(spark.read.schema(STAGED_EVENTS).parquet(args.events))
+    incremental.upsert_user_journeys(warehouse, events)
+    sales = incremental.upsert_daily_sku_sales(warehouse, events, args.increment)
+    return incremental.describe_sales(sales).groupBy("change").count()
+
+
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the staging view and rebuild the funnel table."""
     return models.build_models(Warehouse(spark, args.warehouse), _raw(spark, args))
@@ -211,6 +221,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | int | None], Seq
     _redrive: ("--warehouse",),
     _compact: ("--warehouse", "--rows"),
     _stage: ("--warehouse", "--raw", "--until", "--rows"),
+    _merge: ("--warehouse", "--events", "--increment", "--rows"),
     _build: ("--warehouse", "--raw", "--rows"),
     _check: ("--warehouse", "--raw"),
     _run: ("--warehouse", *_TOPIC),
@@ -234,7 +245,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cartwake").setLevel(logging.INFO)
     try:
         outcome = args.run(build_session(dict(args.conf)), args)
-    except (UsageError, MissingTableError, ConcurrentChangeError) as error:
+    except (UsageError, MissingTableError, ConcurrentChangeError, LostCheckpointError) as error:
         print(f"cartwake {args.command}: {error}", file=sys.stderr)
         return CANNOT_RUN
     if isinstance(outcome, DataFrame):

@@ -3,18 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Just wide enough for any price, so that its product with a count is still exact.
-_AMOUNT = "decimal(22,6)"
-_COUNT = "decimal(15,0)"
 TOTAL = "decimal(38,6)"
 
+# Just wide enough for any price and any count, so that their product is an exact total.
+_PRICE = "decimal(22,6)"
+_COUNT = "decimal(15,0)"
+
 
 def exact_total(price: Column, times: Column | None = None) -> Column:
     """The sum of prices at six decimals, each taken once or so many ``times``; 0 without any."""
-    amount = price.cast(_AMOUNT)
-    if times is not None:
-        amount *= times.cast(_COUNT)
-    return F.coalesce(F.sum(amount.cast(TOTAL)), F.lit(0).cast(TOTAL))
+    amount = price.cast(TOTAL) if times is None else price.cast(_PRICE) * times.cast(_COUNT)
+    return F.coalesce(F.sum(amount), F.lit(0).cast(TOTAL))
 
 
 def to_cents(total: Column) -> Column:

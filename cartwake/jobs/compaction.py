@@ -18,8 +18,10 @@ def compact_raw_events(landing: Landing, bytes_per_file: int = PAYLOAD_BYTES_PER
     """Rewrite each date that has had arrivals since it was last compacted, and describe the table.
 
     A date gets one file per started ``bytes_per_file`` of payload. The new files take over in one
-    commit, once their row counts are verified; the ingest may go on appending meanwhile.
+    commit, once their row counts are verified; the ingest may go on appending meanwhile. The
+    quarantine's small files are merged as well.
     """
+    landing.rejected().merge_small_files()
     before = landing.stored()
     dates = {part["ingest_date"] for part in before.partitions() if part["kind"] != RESTATED}
     after = before

@@ -28,7 +28,8 @@ def build_models(warehouse: Warehouse, raw: RawTable) -> DataFrame:
     staged = warehouse.spark.table(publish_staging_view(warehouse, raw))
     built = warehouse.table(FUNNEL_TABLE).snapshot().replace(conversion_funnel(staged))
     catalog.create_namespace(warehouse.spark, MARTS_NAMESPACE, warehouse.path(MARTS_NAMESPACE))
-    catalog.register_snapshot(f"{MARTS_NAMESPACE}.{FUNNEL_TABLE}", built)
+    name, folder = f"{MARTS_NAMESPACE}.{FUNNEL_TABLE}", f"{built.table.path}/{built.folders[0]}"
+    catalog.register_parquet(warehouse.spark, name, folder, built.schema)
     return built.read()
 
 

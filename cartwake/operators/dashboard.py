@@ -12,6 +12,7 @@ from cartwake.functions.times import instant, shifted, utc_hour
 from cartwake.operators.funnels import STEP_TOTALS, step_flags, step_totals, with_rates
 from cartwake.operators.staging import is_type, known, may_be_of_type, typed_events
 from cartwake.plans.lineage import materialize
+from cartwake.plans.skew import spread
 from cartwake.schema import EVENT_FIELDS, ORDER
 
 # How much the dashboard shows unless told otherwise.
@@ -150,7 +151,7 @@ def all_panels(raw: DataFrame, as_of: datetime | None = None) -> dict[str, DataF
     hour = F.when(is_trailing(as_of), utc_hour("event_at")).alias("hour")
     total = exact_total(F.when(is_order, F.col("price"))).alias("total")
     summary = materialize(
-        typed_events(raw, ["user_id", "event_type", "sku", "price", "event_at"])
+        typed_events(spread(raw), ["user_id", "event_type", "sku", "price", "event_at"])
         .groupBy("user_id", "event_type", hour, F.when(is_order, F.col("sku")).alias("sku"))
         .agg(F.count("*").alias("events"), total)
     )

@@ -17,10 +17,12 @@ class Baskets:
     """Baskets given as materialized, distinct ``owner`` and ``item`` rows."""
 
     def __init__(self, contents: DataFrame, narrow_limit: int):
+        # Numbers start afresh in each partition, so full partitions keep the masks dense.
         wide_owners = lookup(
             contents.groupBy("owner")
             .count()
             .where(F.col("count") > narrow_limit)
+            .hint("rebalance")
             .select("owner", F.monotonically_increasing_id().alias("number"))
         )
         self._narrow = (

@@ -55,7 +55,7 @@ def _sets(contents: DataFrame) -> DataFrame:
     items = F.sort_array(F.collect_list(entry))["item"].alias("items")
     per_owner = contents.join(shared, "item", "left").groupBy("owner")
     sets = per_owner.agg(F.count("*").alias("size"), items, *prints)
-    return sets.withColumn("id", F.monotonically_increasing_id())
+    return sets.withColumn("id", F.xxhash64("owner"))
 
 
 def _bucket_entries(sets: DataFrame, threshold: float, pair_limit: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Telling the few keys that would overload a task from all the others."""
+"""Keeping work from piling up in one task: hot keys, and inputs of very few files."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from cartwake.session import HOT_KEY_ROWS
 
 _BUCKETS = 2**16
 _TIMES_THE_MEAN = 4
+_SPREAD = 4
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -27,3 +28,13 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     if not hot:
         return rows, None
     return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan that leaves most cores idle, dealt out to more tasks ahead of costly work per row.
+
+    Spark reads a few megabytes in one task, though they may unpack to seconds of JSON parsing. A
+    table that already keeps the cluster busy is not shuffled.
+    """
+    tasks = scan.rdd.getNumPartitions() * _SPREAD
+    return scan.repartition(tasks) if 0 < tasks <= scan.rdd.context.defaultParallelism else scan

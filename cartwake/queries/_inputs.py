@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators.staging import usable
+from cartwake.plans.skew import spread
 from cartwake.sources.raw import ParquetRawTable
 from cartwake.sources.tables import read_table, table_path
 from cartwake.sources.topics import TopicArchive
@@ -22,6 +23,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_table(spark, data_dir, "event_history"))
 
 
+def payloads(spark: SparkSession, data_dir: str, table: str = "raw_events") -> DataFrame:
+    """A table of JSON payloads, for a query that parses all of them."""
+    return spread(read_table(spark, data_dir, table))
+
+
 def raw_table(spark: SparkSession, data_dir: str) -> ParquetRawTable:
     return ParquetRawTable(spark, table_path(data_dir, "raw_events"))
 

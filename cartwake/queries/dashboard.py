@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.jobs.dashboard import describe_refresh, refresh_dashboard
 from cartwake.operators import dashboard, funnels
-from cartwake.queries._inputs import DASHBOARD_AS_OF, raw_table
+from cartwake.queries._inputs import DASHBOARD_AS_OF, payloads, raw_table
 from cartwake.sources.tables import read_table
 from cartwake.sources.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ def total_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user funnel over all raw rows, without the staging filter."""
-    return dashboard.raw_funnel(read_table(spark, data_dir, "raw_events"))
+    return dashboard.raw_funnel(payloads(spark, data_dir))
 
 
 def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def hourly_event_counts(
     spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_AS_OF
 ) -> DataFrame:
     """Events per hour and type, from 24 hours before ``as_of`` on."""
-    return dashboard.hourly_event_counts(read_table(spark, data_dir, "raw_events"), as_of)
+    return dashboard.hourly_event_counts(payloads(spark, data_dir), as_of)
 
 
 def top_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline row: event count, funnel, display labels and whether there is any data."""
-    return dashboard.kpi_summary(read_table(spark, data_dir, "raw_events"))
+    return dashboard.kpi_summary(payloads(spark, data_dir))
 
 
 def dashboard_refresh(

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.operators import anomalies, delivery
-from cartwake.queries._inputs import history, topic
+from cartwake.queries._inputs import history, payloads, topic
 from cartwake.sources.tables import read_table
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many of a storefront's events were lost, stored once or stored repeatedly."""
     sent = read_table(spark, data_dir, "sent_events")
-    return delivery.delivery_reconciliation(sent, read_table(spark, data_dir, "raw_events"))
+    return delivery.delivery_reconciliation(sent, payloads(spark, data_dir))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay from event to storage, as exact quantiles per hour of arrival."""
-    return delivery.ingest_latency(read_table(spark, data_dir, "raw_events"))
+    return delivery.ingest_latency(payloads(spark, data_dir))
 
 
 def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:

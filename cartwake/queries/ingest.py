@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwake.jobs import publish, recovery
 from cartwake.jobs.full_run import topic_to_funnel
 from cartwake.operators import validation
-from cartwake.queries._inputs import topic
+from cartwake.queries._inputs import payloads, topic
 from cartwake.sources.tables import read_table
 from cartwake.sources.topics import LineFolder
 from cartwake.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic message's verdict: null if accepted, else the first rule that it breaks."""
-    validated = validation.validate_events(topic(data_dir).read(spark))
+    validated = validation.validate_events(payloads(spark, data_dir, "topic_messages"))
     return validated.select("partition_id", "message_offset", "reject_reason")
 
 
@@ -56,12 +56,12 @@ def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many topic messages would be stored, and how many skipped for each reason."""
-    return validation.ingest_summary(validation.validate_events(topic(data_dir).read(spark)))
+    return validation.ingest_summary(validate_events(spark, data_dir))
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which keys and JSON types senders use and since when, to catch format changes early."""
-    return validation.payload_key_drift(topic(data_dir).read(spark))
+    return validation.payload_key_drift(payloads(spark, data_dir, "topic_messages"))
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.jobs import incremental, models
 from cartwake.operators import delivery, funnels, prices, quality, sessions, staging
-from cartwake.queries._inputs import FIRST_LOAD_UNTIL, history, raw_table
+from cartwake.queries._inputs import FIRST_LOAD_UNTIL, history, payloads, raw_table
 from cartwake.schema import ORDER
 from cartwake.sources.tables import read_table
 from cartwake.sources.warehouse import Warehouse
@@ -14,7 +14,7 @@ from cartwake.sources.warehouse import Warehouse
 
 def stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows as typed, filtered events, published as the session's view ``stg_events``."""
-    staged = staging.stage_events(read_table(spark, data_dir, "raw_events"))
+    staged = staging.stage_events(payloads(spark, data_dir))
     staged.createOrReplaceTempView(quality.STAGING_VIEW)
     return spark.table(quality.STAGING_VIEW)
 
@@ -26,7 +26,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared data check on the staged events and on their funnel."""
-    raw = read_table(spark, data_dir, "raw_events")
+    raw = payloads(spark, data_dir)
     funnel = funnels.conversion_funnel(staging.stage_events(raw, ["user_id", "event_type"]))
     tables = {quality.STAGING_VIEW: staging.stage_events(raw), quality.FUNNEL_TABLE: funnel}
     return quality.quality_report(tables)
@@ -43,7 +43,7 @@ def incremental_staging(
 
 def upsert_user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's funnel flags from the history, then merge the raw events into them."""
-    warehouse, raw = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_events")
+    warehouse, raw = Warehouse.scratch(spark), payloads(spark, data_dir)
     incremental.upsert_user_journeys(warehouse, history(spark, data_dir))
     new_events = staging.stage_events(raw, ["user_id", "event_type"])
     return incremental.upsert_user_journeys(warehouse, new_events)

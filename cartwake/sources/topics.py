@@ -16,6 +16,9 @@ from cartwake.sources.tables import stream_parquet
 
 DEFAULT_TOPIC = "ecommerce_events"
 
+# A backlog is cut into tasks of this size, however few partitions the topic has.
+_MESSAGES_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -33,6 +36,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **self.options,
         }
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.plans.lineage import materialize, no_rows
-from cartwake.sources.versioned import ADDED, Snapshot, VersionedTable
+from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse
 
 REFRESH_INTERVAL = timedelta(seconds=10)
@@ -31,6 +31,10 @@ _STATE_ON_DISK = {
 }
 
 
+class LostCheckpointError(RuntimeError):
+    """A live table has rows, but its stream no longer knows how far it has read."""
+
+
 def trigger(every: Interval) -> dict[str, str | bool]:
     """The arguments for ``DataStreamWriter.trigger``."""
     if every is None:
@@ -134,6 +138,14 @@ class LiveTable(StreamJob):
         result = self.own_table("result", self.schema, self.partition_by)
         super().__init__(result, warehouse.path(f"{self.name}/checkpoint"))
 
+    def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
+        if self.table.snapshot().version and not self.table.files.exists(self.checkpoint):
+            raise LostCheckpointError(
+                f"{self.checkpoint} is gone, so every row would count twice. "
+                "Rebuild the result in an empty folder."
+            )
+        return super().start(stream, every)
+
     def read(self) -> DataFrame:
         """The current result. Any process can call this, whether or not the job is running."""
         return self.table.read()
@@ -153,9 +165,7 @@ class LiveTable(StreamJob):
         super()._take(rows, number)
         for table in self._tables:
             if (number + 1) % self.batches_per_merge == 0:
-                appended = table.snapshot().only(lambda partition: partition["kind"] == ADDED)
-                if appended.folders:
-                    appended.replace(table.clustered(appended.read()))
+                table.snapshot().merge_small_files()
             table.discard_own_versions(self.versions_kept)
 
 

@@ -13,6 +13,7 @@ from cartwake.operators import dashboard
 from cartwake.operators.funnels import STEP_TOTALS
 from cartwake.operators.staging import is_type, typed_events
 from cartwake.plans.lineage import materialize
+from cartwake.plans.skew import spread
 from cartwake.schema import EVENT_TYPES
 from cartwake.sources.versioned import ADDED, Snapshot
 from cartwake.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ class LiveHourlyCounts(LiveTable):
         edge = clock - micros(self.window)
         edge_hour = edge // micros(HOUR)
         in_window = F.col("event_at") >= F.timestamp_micros(F.lit(edge))
-        events = typed_events(batch.rows, ["event_type", "event_at"]).where(in_window)
+        events = typed_events(spread(batch.rows), ["event_type", "event_at"]).where(in_window)
         hour_number = slot("event_at", HOUR).alias("hour_number")
         events = materialize(events.select("event_type", "event_at", hour_number))
 

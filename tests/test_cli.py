@@ -11,7 +11,7 @@ from cartwake import cli
 from cartwake.queries import all_queries
 from cartwake.schema import ORDER, VIEW
 from cartwake.streaming.ingest import Ingest
-from tests.builders import add_file, at, message_rows, payload
+from tests.builders import Event, add_file, at, message_rows, payload
 
 
 @pytest.fixture
@@ -54,6 +54,21 @@ def test_a_publisher_with_a_checkpoint_sends_only_new_files(run, tmp_path):
     assert [run("publish", *words) for _ in range(2)] == ["Sent 2 messages\n", "Sent 0 messages\n"]
 
 
+def test_other_ways_into_the_warehouse(run, home, tmp_path):
+    topic = add_file(tmp_path, "topic_messages", message_rows([payload()] * 2, first=4710))
+    commits = add_file(tmp_path, "offset_commits", [("export", 0, 4711, at("10:00"))])
+    printed = run("resume", *home, "--topic", topic, "--commits", commits, "--group", "export")
+    assert printed.count("4711") == 2
+
+    folder = tmp_path / "files" / "file_date=2025-04-01"
+    folder.mkdir(parents=True)
+    (folder / "events.jsonl").write_text(payload())
+    assert "2025-04-01" in run("backfill", *home, "--files", folder.parent)
+
+    events = add_file(tmp_path, "event_history", [Event(event_type=ORDER)])
+    assert "inserted" in run("merge", *home, "--events", events, "--increment", "2025-05-01")
+
+
 def test_failed_checks_show_in_the_exit_status(run, home, tmp_path):
     topic = add_file(tmp_path, "topic_messages", message_rows([payload(sku=None)]))
     assert "false" in run("run", *home, "--topic", topic, status=cli.CHECKS_FAILED)

@@ -165,7 +165,7 @@ def test_models_are_published_by_name_and_rebuilt_in_full(spark, warehouse, land
 
     import_raw_events(landing, raw_rows([payload(user_id="u7")]), "more")
     models.build_models(warehouse, landing)
-    assert_rows(spark.sql("SELECT total_visitors FROM marts.fct_conversion_funnel"), [(4,)])
+    assert_rows(spark.table("marts.fct_conversion_funnel"), [(4, 2, 4, 50.0, 200.0, 100.0)])
 
 
 def test_every_check_can_fail_and_none_stops_the_others():

@@ -51,7 +51,8 @@ def test_a_streaming_publisher_feeds_the_ingest_each_event_once(spark, tmp_path,
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement():
     topic = topic_at("kafka://one:9092,two:9092/clicks", {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "kafka.security.protocol": "SSL"}
-    assert topic.source_options() == shared | {"subscribe": "clicks", "startingOffsets": "earliest"}
+    reading = {"startingOffsets": "earliest", "maxRecordsPerPartition": "500000"}
+    assert topic.source_options() == shared | {"subscribe": "clicks", **reading}
     assert topic.sink_options() == shared | {"topic": "clicks", "kafka.acks": "all"}
     layout = "key BINARY, value BINARY, partition INT, offset LONG, timestamp TIMESTAMP"
     records = frame(layout, [(None, b"{}", 2, 7, at("10:00"))])

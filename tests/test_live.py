@@ -10,6 +10,7 @@ from cartwake.functions.times import MINUTE
 from cartwake.queries.sql import statements
 from cartwake.schema import ADD, ORDER, VIEW
 from cartwake.sources.tables import stream_table
+from cartwake.streaming.batches import LostCheckpointError
 from cartwake.streaming.dashboard import LiveHourlyCounts, LiveTopSkus
 from cartwake.streaming.registry import LIVE_TABLES
 from cartwake.streaming.shoppers import LiveAbandonedCarts, LiveViewToOrder, LiveVisits
@@ -96,6 +97,14 @@ def test_an_hour_becomes_final_once_and_a_wrong_clock_closes_nothing(feed):
     assert_rows(arrive("13:01", "10:30"), [(*hour, "final", 2), (*hour, "late", 1)])
 
 
+def test_a_result_whose_checkpoint_is_lost_is_not_counted_up_again(spark, feed, odd_dir, warehouse):
+    feed(LiveVisits, [Event()])
+    live = LiveVisits(warehouse)
+    live.checkpoint = warehouse.path("nowhere")
+    with pytest.raises(LostCheckpointError):
+        live.run(stream_table(spark, odd_dir, "event_history"))
+
+
 def test_a_running_job_publishes_on_its_interval(spark, tmp_path, warehouse):
     order = (payload(event_type=ORDER), at("10:00"))
     add_file(tmp_path, "raw_events", [])

@@ -122,6 +122,16 @@ def test_compaction_spreads_a_large_date_even_if_its_rows_are_copies(spark, land
     assert_rows(report, [(MAY_1, 60_000, 1, size, 1, 3)])
 
 
+def test_compaction_merges_the_quarantine_too(landing):
+    rejects = landing.rows_for_messages(validate_events(messages(["{", None])), F.lit("topic"))
+    for _ in range(2):
+        landing.snapshot().append(rejects.withColumn("ingest_date", F.lit(MAY_1)))
+    before = rows_of(landing.quarantine())
+    compact_raw_events(landing)
+    assert_rows(landing.quarantine(), before)
+    assert len(landing.quarantine().inputFiles()) == 1
+
+
 def test_compaction_that_loses_a_row_replaces_nothing(landing):
     land_hours(landing, "10:00", "11:00")
     before, read = landing.snapshot(), Draft.read

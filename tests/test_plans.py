@@ -10,13 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwake.functions.times import MINUTE
+from cartwake.operators.staging import stage_events
+from cartwake.operators.validation import validate_events
 from cartwake.plans.lineage import lookup
 from cartwake.plans.quantiles import exact_quantiles
 from cartwake.plans.ranking import rank_all
-from cartwake.plans.skew import split_hot
+from cartwake.plans.skew import split_hot, spread
 from cartwake.plans.timelines import Running, along_timelines
 from cartwake.queries import all_queries
 from cartwake.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from cartwake.sources.tables import read_table
 from tests.builders import at, frame
 from tests.comparison import assert_rows, plan_of, rows_of
 
@@ -106,9 +109,18 @@ def test_the_funnel_reads_three_filtered_columns_and_combines_before_it_shuffles
     assert "partial_max" in funnel and "Expand" not in funnel and shuffles(funnel) == 2
 
 
-@pytest.mark.parametrize("name", ["validate_events", "stage_events"])
-def test_a_payload_is_parsed_once_and_never_shuffled(plan, name):
-    assert plan(name).count("from_json(") == 1 and shuffles(plan(name)) == 0
+@pytest.mark.parametrize(
+    ("operator", "table"), [(validate_events, "topic_messages"), (stage_events, "raw_events")]
+)
+def test_a_payload_is_parsed_once_and_never_shuffled(spark, sample_dir, operator, table):
+    plan = plan_of(operator(read_table(spark, sample_dir, table)))
+    assert plan.count("from_json(") == 1 and shuffles(plan) == 0
+
+
+def test_a_scan_that_keeps_the_cores_busy_is_not_spread(spark):
+    busy = spark.range(1000)
+    assert spread(busy) is busy
+    assert_rows(spread(busy.coalesce(1)), rows_of(busy))
 
 
 @pytest.mark.parametrize("name", ["top_skus", "recent_events"])
