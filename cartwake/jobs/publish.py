@@ -1,12 +1,14 @@
 """Publishing typed events to the topic as JSON messages."""
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.payloads import event_json
 from cartwake.sources.topics import WritableTopic
-from cartwake.streaming.batches import Interval, trigger
+from cartwake.streaming.batches import Batch, Interval, for_each_batch
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -15,13 +17,10 @@ def encode_events(events: DataFrame) -> DataFrame:
 
 
 def publish_events(events: DataFrame, topic: WritableTopic) -> int:
-    """Send every event, wait until all are acknowledged or written, and return their number.
-
-    A folder gets each event once. Kafka gets a task's events again if that task is retried.
-    """
+    """Send every event, wait until all are acknowledged or written, and return their number."""
     sent = Observation()
     messages = encode_events(events).observe(sent, F.count("*").alias("messages"))
-    messages.write.format(topic.sink_format).options(**topic.sink_options()).mode("append").save()
+    topic.send(messages, uuid.uuid4().hex)
     return sent.get["messages"]
 
 
@@ -29,5 +28,8 @@ def start_publishing(
     events: DataFrame, topic: WritableTopic, checkpoint: str, every: Interval = None
 ) -> StreamingQuery:
     """Send a stream of events. The query's progress reports how many went out in each batch."""
-    writer = encode_events(events).writeStream.format(topic.sink_format).trigger(**trigger(every))
-    return writer.options(checkpointLocation=checkpoint, **topic.sink_options()).start()
+
+    def send(batch: Batch) -> None:
+        topic.send(batch.rows, f"{batch.stream_id}-{batch.number}")
+
+    return for_each_batch(encode_events(events), send, checkpoint, every).start()

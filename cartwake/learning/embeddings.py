@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.browsing import move_graph
 from cartwake.plans.lineage import materialize
-from cartwake.plans.ranking import rank_all
 
 _PAIRS_PER_BLOCK = 200_000
 
@@ -18,20 +17,15 @@ def sku_embeddings(events: DataFrame, dimensions: int = 16, iterations: int = 8)
     the counts of moves between SKUs, so training grows with the catalog and not with traffic, as
     it would over each shopper's sequence. Counts enter as logarithms, which mutes any one crawler.
     """
-    both_ways = "stack(2, from_sku, to_sku, to_sku, from_sku) AS (sku, neighbour)"
-    pairs = move_graph(events).selectExpr(both_ways, "moves").groupBy("sku", "neighbour")
-    pairs = materialize(pairs.agg(F.sum("moves").alias("moves")))
-    skus = pairs.groupBy("sku").agg(F.sum("moves").alias("moves"))
-    size = pairs.count()
+    graph = move_graph(events)
+    skus = graph.skus.selectExpr("sku", "moves_in + moves_out AS moves", "node AS id")
+    both_ways = "stack(2, node, neighbour, neighbour, node) AS (item, user)"
+    pairs = graph.links.selectExpr(both_ways, "moves").groupBy("item", "user")
+    ratings = materialize(pairs.agg(F.log1p(F.sum("moves")).alias("rating")))
+    size = ratings.count()
     if not size:
-        return skus.withColumn("embedding", F.lit(None).cast("array<float>"))
-
-    skus = materialize(rank_all(skus, ["sku"], "moves").selectExpr("sku", "moves", "place AS id"))
-    ratings = (
-        pairs.join(skus.selectExpr("sku", "id AS item"), "sku")
-        .join(skus.selectExpr("sku AS neighbour", "id AS user"), "neighbour")
-        .withColumn("rating", F.log1p("moves"))
-    )
+        return skus.select("sku", "moves", F.lit(None).cast("array<float>").alias("embedding"))
+
     als = ALS(rank=dimensions, maxIter=iterations, implicitPrefs=True, alpha=10.0, seed=0)
     factors = als.setNumBlocks(size // _PAIRS_PER_BLOCK + 2).fit(ratings).itemFactors
     unit = F.transform("features", lambda x: F.try_divide(x, "length").cast("float"))

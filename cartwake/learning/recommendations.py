@@ -31,7 +31,7 @@ def recommend_skus(
     pairs = user_skus(events.where(is_earlier))
     seen = pairs.toDF("user_id", "sku")
     audiences = seen.groupBy("sku").count()
-    ranks = lookup(rank_all(audiences, [F.desc("count"), "sku"], "count").select("sku", "place"))
+    ranks = lookup(rank_all(audiences, [F.desc("count"), "sku"]).select("sku", "place"))
     related = lookup(related_skus(pairs, neighbours, confidence).drop("place", "shared_users"))
 
     # A user's SKUs, at most the catalog, come together before they fan out into many more votes.

@@ -1,6 +1,7 @@
 """The graph of shoppers' moves from product to product, and what it says about each product."""
 
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cartwake.operators.visits import VISIT_GAP
 from cartwake.plans.communities import find_communities
 from cartwake.plans.fixed_point import solve_fixed_point
 from cartwake.plans.lineage import materialize
+from cartwake.plans.ranking import rank_all
 from cartwake.plans.timelines import Following, along_timelines
 from cartwake.schema import ORDER, VIEW
 
@@ -30,11 +32,28 @@ def browsing_steps(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     return views.select("sku", F.when(in_time, F.col("next")).alias("next"))
 
 
-def move_graph(events: DataFrame) -> DataFrame:
-    """The number of ``moves`` from viewing each SKU to viewing each other, computed once."""
-    moves = browsing_steps(events.where(is_type(VIEW))).where("next.sku != sku")
-    pairs = moves.groupBy(F.col("sku").alias("from_sku"), F.col("next.sku").alias("to_sku"))
-    return materialize(pairs.agg(F.count("*").alias("moves")))
+class MoveGraph(NamedTuple):
+    """SKUs as numbered nodes, and how often shoppers moved from viewing one to viewing another.
+
+    ``skus`` has ``sku``, ``node``, ``moves_in`` and ``moves_out``. ``links`` adds to those of a
+    move's start the ``neighbour`` that it led to, and the number of such ``moves``.
+    """
+
+    skus: DataFrame
+    links: DataFrame
+
+
+def move_graph(events: DataFrame) -> MoveGraph:
+    """The graph of all moves, computed once."""
+    moves = materialize(
+        browsing_steps(events.where(is_type(VIEW)))
+        .where("next.sku != sku")
+        .groupBy("sku", F.col("next.sku").alias("next_sku"))
+        .agg(F.count("*").alias("moves"))
+    )
+    ends = moves.selectExpr("stack(2, next_sku, moves, 0L, sku, 0L, moves) AS (sku, came, left)")
+    totals = F.sum("came").alias("moves_in"), F.sum("left").alias("moves_out")
+    return MoveGraph(*_numbered(ends.groupBy("sku").agg(*totals), moves))
 
 
 def sku_browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -43,19 +62,15 @@ def sku_browse_rank(events: DataFrame, damping: float = 0.85) -> DataFrame:
     Dead ends hand their score to all SKUs evenly, as restarts do. That only rescales the solution,
     so they are left out of the equations and the scores are normalized at the end.
     """
-    graph = move_graph(events)
-    ends = graph.selectExpr("stack(2, to_sku, moves, from_sku, 0L) AS (node, moves)")
-    skus = materialize(ends.groupBy("node").agg(F.sum("moves").alias("moves_in")))
-    moves_out = graph.groupBy("from_sku").agg(F.sum("moves").alias("moves_out"))
-    links = graph.join(moves_out, "from_sku").select(
-        F.col("to_sku").alias("node"),
-        F.col("from_sku").alias("neighbour"),
+    skus, links = move_graph(events)
+    inflows = links.select(
+        F.col("neighbour").alias("node"),
+        F.col("node").alias("neighbour"),
         (F.col("moves") / F.col("moves_out") * damping).alias("weight"),
     )
-    solved = materialize(solve_fixed_point(skus.withColumn("constant", F.lit(1.0)), links))
+    solved = solve_fixed_point(skus.withColumn("constant", F.lit(1.0)), inflows)
     score = F.col("value") / solved.agg(F.sum("value")).scalar()
-    scores = solved.select("node", score.alias("score"))
-    return skus.join(scores, "node").withColumnRenamed("node", "sku")
+    return skus.join(solved, "node").select("sku", "moves_in", score.alias("score"))
 
 
 def sku_order_absorption(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
@@ -66,31 +81,31 @@ def sku_order_absorption(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataF
     """
     outcomes = materialize(
         browsing_steps(events.where(is_type(VIEW, ORDER)), gap)
-        .groupBy(
-            F.col("sku").alias("node"),
-            F.when(~F.col("next.is_order"), F.col("next.sku")).alias("neighbour"),
-        )
+        .groupBy("sku", F.when(~F.col("next.is_order"), F.col("next.sku")).alias("next_sku"))
         .agg(F.count("*").alias("times"), F.count_if("next.is_order").alias("orders"))
     )
-    skus = materialize(
-        outcomes.groupBy("node").agg(
-            F.sum("times").alias("views"), (F.sum("orders") / F.sum("times")).alias("constant")
-        )
-    )
-    links = known(outcomes, "neighbour").join(skus, "node")
+    totals = F.sum("times").alias("views"), (F.sum("orders") / F.sum("times")).alias("constant")
+    skus, links = _numbered(outcomes.groupBy("sku").agg(*totals), outcomes)
     solved = solve_fixed_point(skus, links.withColumn("weight", F.expr("times / views")))
     chance = F.least(F.greatest("value", F.lit(0.0)), F.lit(1.0))
-    return skus.join(solved, "node").select(
-        F.col("node").alias("sku"), "views", chance.alias("order_chance")
-    )
+    return skus.join(solved, "node").select("sku", "views", chance.alias("order_chance"))
 
 
 def sku_communities(events: DataFrame) -> DataFrame:
     """Groups of SKUs that are browsed together, each named after its smallest SKU."""
-    graph = move_graph(events)
-    ends = graph.select(F.explode(F.array("from_sku", "to_sku")).alias("node"), "moves")
-    moves = ends.groupBy("node").agg(F.sum("moves").alias("moves"))
-    members = materialize(find_communities(graph.toDF("node", "neighbour", "weight")))
-    names = members.groupBy("community").agg(F.min("node").alias("name"))
-    named = members.join(names, "community").join(moves, "node")
-    return named.selectExpr("node AS sku", "moves", "name AS community")
+    skus, links = move_graph(events)
+    found = find_communities(links.withColumnRenamed("moves", "weight"))
+    members = materialize(skus.join(found, "node"))
+    names = members.groupBy("community").agg(F.min("sku").alias("name"))
+    named = members.join(names, "community")
+    return named.selectExpr("sku", "moves_in + moves_out AS moves", "name AS community")
+
+
+def _numbered(skus: DataFrame, steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each SKU a ``node`` number, and each step to a ``next_sku`` that SKU's as ``neighbour``.
+
+    Graph methods join on these many times over, and numbers join faster than text.
+    """
+    skus = materialize(rank_all(skus, ["sku"]).select(*skus.columns, F.col("place").alias("node")))
+    targets = skus.selectExpr("sku AS next_sku", "node AS neighbour")
+    return skus, steps.join(skus, "sku").join(targets, "next_sku")

@@ -15,15 +15,17 @@ def top_per_group(rows: DataFrame, key: str, order: Sequence[Column | str], n: i
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
-def rank_all(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
+def rank_all(rows: DataFrame, order: Sequence[Column | str], weight: str = "1") -> DataFrame:
     """Add each row's ``place`` in the whole table, ``running_weight`` and ``total_weight``.
 
-    A window without partitions would run in one task. Here the table is cut into sorted ranges,
-    and each range starts from the totals of those before it; one row per range is collected.
+    ``weight`` is a column's name or other SQL. A window without partitions would run in one task.
+    Here the table is cut into sorted ranges, and each range starts from the totals of those before
+    it; one row per range is collected.
     """
     in_ranges = rows.repartitionByRange(*order)
     ranges = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
-    totals = sorted(ranges.groupBy("_range").agg(F.count("*"), F.sum(weight)).collect())
+    weighed = F.sum(F.expr(weight))
+    totals = sorted(ranges.groupBy("_range").agg(F.count("*"), weighed).collect())
     numbers, counts, weights = zip(*totals or [(0, 0, 0)], strict=True)
 
     def before_range(amounts: Sequence) -> Column:
@@ -34,6 +36,6 @@ def rank_all(rows: DataFrame, order: Sequence[Column | str], weight: str) -> Dat
     return ranges.select(
         *rows.columns,
         (before_range(counts) + F.row_number().over(within)).alias("place"),
-        (before_range(weights) + F.sum(weight).over(within)).alias("running_weight"),
+        (before_range(weights) + weighed.over(within)).alias("running_weight"),
         F.lit(sum(weights)).alias("total_weight"),
     )

@@ -26,3 +26,13 @@ def completed(statement: str) -> str:
     if not definitions:
         return statement
     return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})"
+
+
+# Two queries stamp rows with the time of the run. These statements give everything but that time.
+ACCEPTED_PAYLOADS = completed("SELECT text AS event_json FROM verdicts WHERE reject_reason IS NULL")
+RAW_TABLE_AFTER_REPLAY = completed("""
+    SELECT event_json, false AS inserted, ingested_at FROM raw_events
+    UNION ALL
+    SELECT DISTINCT text, true, NULL FROM verdicts
+    WHERE reject_reason IS NULL AND text NOT IN (SELECT event_json FROM raw_events)
+""")

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no column statistics, so filters on time could not skip any data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The ingest writes to two partitions at once; this spares it sorting the payloads first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,9 @@
 """The few file operations that Spark has no call for, on any file system that Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -64,6 +68,15 @@ class Files:
             raise
         return True
 
+    @contextmanager
+    def hidden_folder(self, parent: str) -> Iterator[str]:
+        """A new path that readers of ``parent`` ignore. What the block leaves there is removed."""
+        path = f"{parent}/_draft-{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self.remove(path)
+
     def remove(self, path: str) -> None:
-        """Remove a folder that the caller has itself just made."""
+        """Remove a folder that the caller has itself made in this run."""
         self._system.delete(self._path(path), True)

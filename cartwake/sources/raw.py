@@ -45,7 +45,8 @@ class Landing(VersionedTable):
     def raw_stream(self, **options: str) -> DataFrame:
         """The raw table as a stream. Compaction does not make a row appear again."""
         arrivals = f"{self.path}/version=*/kind={ADDED}/outcome={STORED}"
-        options = {"recursiveFileLookup": "true", **options}
+        # Files here are committed soon after they are written, so old ones can be forgotten.
+        options = {"recursiveFileLookup": "true", "maxFileAge": "7d", **options}
         return stream_parquet(self.spark, arrivals, RAW_EVENTS, **options)
 
     def register(self, name: str) -> None:

@@ -1,9 +1,12 @@
 """Input tables: ``<name>.parquet`` in a data folder, as one file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartwake.schema import INPUT_TABLES
 
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
@@ -26,4 +29,16 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
     The file source takes a folder or a pattern, so the path is given as a pattern matching itself.
     """
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent}{slash}{{{name}}}")
+    reader = file_stream_reader(spark, **options).schema(schema)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
+
+
+def file_stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A reader that takes a backlog in batches sized to the cluster, and skips no file.
+
+    By default Spark takes a backlog as one batch, and ignores a file that arrives with a
+    modification time over a week old.
+    """
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": str(batch_bytes)}
+    return spark.readStream.options(**{"maxFileAge": "36500d", **limit, **options})

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.schema import TOPIC_MESSAGES
-from cartwake.sources.tables import stream_parquet
+from cartwake.sources.files import Files
+from cartwake.sources.tables import file_stream_reader, stream_parquet
 
 DEFAULT_TOPIC = "ecommerce_events"
 
@@ -28,8 +29,6 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    sink_format = "kafka"
-
     def source_options(self) -> dict[str, str]:
         """A reader without a checkpoint starts at the earliest message."""
         return {
@@ -49,6 +48,10 @@ class KafkaTopic:
             **self.options,
         }
 
+    def send(self, messages: DataFrame, delivery: str) -> None:
+        """Send each row's ``value``. Kafka gets a message again if its task is retried."""
+        messages.write.save(format="kafka", **self.sink_options())
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.read.load(format="kafka", **self.source_options()))
 
@@ -72,16 +75,20 @@ class LineFolder:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    sink_format = "text"
-
-    def sink_options(self) -> dict[str, str]:
-        return {"path": self.path, **self.options}
+    def send(self, messages: DataFrame, delivery: str) -> None:
+        """Add each row's ``value``. A named delivery appears whole, and only once."""
+        files = Files(messages.sparkSession, self.path)
+        with files.hidden_folder(self.path) as draft:
+            messages.write.options(**self.options).text(draft)
+            files.rename_if_free(draft, f"{self.path}/{delivery}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.options(**self.options).text(self.path))
+        reader = spark.read.options(**self.options)
+        return self.as_messages(reader.text(self.path, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.options(**self.options).text(self.path))
+        reader = file_stream_reader(spark, **self.options)
+        return self.as_messages(reader.text(self.path, recursiveFileLookup=True))
 
     @staticmethod
     def as_messages(lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -10,9 +10,10 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwake.plans.lineage import materialize, no_rows
+from cartwake.sources.files import Files
 from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse
 
@@ -35,13 +36,6 @@ class LostCheckpointError(RuntimeError):
     """A live table has rows, but its stream no longer knows how far it has read."""
 
 
-def trigger(every: Interval) -> dict[str, str | bool]:
-    """The arguments for ``DataStreamWriter.trigger``."""
-    if every is None:
-        return {"availableNow": True}
-    return {"processingTime": f"{every // timedelta(milliseconds=1)} milliseconds"}
-
-
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. Numbers restart with a new checkpoint, so they count per ``stream_id``."""
@@ -67,6 +61,24 @@ class Batch:
         return self.rows.agg(F.greatest(F.unix_micros(F.max("ingested_at")), before)).first()[0]
 
 
+def for_each_batch(
+    stream: DataFrame, take: Callable[[Batch], None], checkpoint: str, every: Interval
+) -> DataStreamWriter:
+    """A writer that hands the stream's micro-batches to a function."""
+    spark, files = stream.sparkSession, Files(stream.sparkSession, checkpoint)
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        stream_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
+        # A stateful stream's own session has adaptive execution off. The union moves the rows back
+        # to the caller's session, where skewed joins and writes are split.
+        take(Batch(no_rows(spark, rows.schema).union(rows), stream_id, number))
+
+    writer = stream.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+    if every is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
+
+
 class StreamJob(ABC):
     """A stream that feeds a table.
 
@@ -78,7 +90,6 @@ class StreamJob(ABC):
     has_large_state = False
 
     def __init__(self, table: VersionedTable, checkpoint: str):
-        self.spark = table.spark
         self.table = table
         self.checkpoint = checkpoint
 
@@ -92,10 +103,9 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
         """Start in the background, from where the last run stopped."""
-        writer = self.changes(stream).writeStream.outputMode(self.output_mode)
-        writer = writer.foreachBatch(self._take).trigger(**trigger(every))
+        writer = for_each_batch(self.changes(stream), self._take, self.checkpoint, every)
         with _defaults(stream.sparkSession, _STATE_ON_DISK if self.has_large_state else {}):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.outputMode(self.output_mode).start()
 
     def run(self, stream: DataFrame) -> None:
         """Take in everything that is available now, then stop."""
@@ -105,15 +115,11 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def _take(self, rows: DataFrame, number: int) -> None:
-        stream_id = json.loads(self.table.files.read_text(f"{self.checkpoint}/metadata"))["id"]
-        # A stateful stream's own session has adaptive execution off. The union moves the rows to
-        # the table's session, where skewed joins and writes are split.
-        batch = Batch(no_rows(self.spark, rows.schema).union(rows), stream_id, number)
+    def _take(self, batch: Batch) -> None:
         snapshot = self.table.snapshot()
         if batch.is_in(snapshot):
             # Spark saves the stream's state only when the batch is computed.
-            rows.write.format("noop").mode("append").save()
+            batch.rows.write.format("noop").mode("append").save()
         else:
             self.apply(batch, snapshot)
 
@@ -161,10 +167,10 @@ class LiveTable(StreamJob):
         self._tables.append(VersionedTable(self._warehouse.spark, path, schema, partition_by))
         return self._tables[-1]
 
-    def _take(self, rows: DataFrame, number: int) -> None:
-        super()._take(rows, number)
+    def _take(self, batch: Batch) -> None:
+        super()._take(batch)
         for table in self._tables:
-            if (number + 1) % self.batches_per_merge == 0:
+            if (batch.number + 1) % self.batches_per_merge == 0:
                 table.snapshot().merge_small_files()
             table.discard_own_versions(self.versions_kept)
 

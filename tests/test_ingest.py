@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from cartwake.jobs import publish
 from cartwake.jobs.backfill import load_event_files
 from cartwake.jobs.full_run import topic_to_funnel
 from cartwake.queries import ingest as queries
-from cartwake.queries.sql import completed
+from cartwake.queries.sql import ACCEPTED_PAYLOADS
 from cartwake.schema import ADD, EVENT_FIELDS, SENT_EVENTS, VIEW
 from cartwake.sources.tables import read_table, stream_table
 from cartwake.sources.topics import KafkaTopic, LineFolder, TopicArchive, topic_at
@@ -47,6 +48,29 @@ def test_a_streaming_publisher_feeds_the_ingest_each_event_once(spark, tmp_path,
         Ingest(warehouse).run(topic.stream(spark))
     assert Ingest(warehouse).counts() == (1, 1)
 
+    publish.publish_events(read_table(spark, str(tmp_path), "sent_events"), topic)
+    Ingest(warehouse).run(topic.stream(spark))
+    assert Ingest(warehouse).counts() == (2, 2)
+
+
+def test_a_repeated_delivery_reaches_a_folder_once(spark, tmp_path):
+    topic = LineFolder(str(tmp_path))
+    for delivery in ("first", "second", "first"):
+        topic.send(frame("value STRING", [(delivery,)]), delivery)
+    assert_rows(topic.read(spark).select("payload"), [(b"first",), (b"second",)])
+    assert {path.name for path in tmp_path.iterdir()} == {"first", "second"}
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_is_ingested(spark, tmp_path, warehouse):
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    for year in (2025, 2020):
+        file, modified = folder / f"{year}.jsonl", at(f"{year}-01-01").timestamp()
+        file.write_text(payload())
+        os.utime(file, (modified, modified))
+        Ingest(warehouse).run(LineFolder(str(folder)).stream(spark))
+    assert Ingest(warehouse).counts() == (2, 0)
+
 
 def test_kafka_is_read_from_the_start_and_written_with_full_acknowledgement():
     topic = topic_at("kafka://one:9092,two:9092/clicks", {"kafka.security.protocol": "SSL"})
@@ -66,9 +90,8 @@ def test_an_address_selects_the_kind_of_topic():
 
 
 def test_accepted_payloads_are_stored_whole(spark, odd_dir):
-    raw = queries.ingest_events(spark, odd_dir)
-    accepted = completed("SELECT text AS event_json FROM verdicts WHERE reject_reason IS NULL")
-    assert_matches_sql(raw.where("ingested_at IS NOT NULL").select("event_json"), accepted, odd_dir)
+    raw = queries.ingest_events(spark, odd_dir).where("ingested_at IS NOT NULL")
+    assert_matches_sql(raw.select("event_json"), ACCEPTED_PAYLOADS, odd_dir)
 
 
 @pytest.mark.parametrize("when", ["before", "after"])

@@ -11,7 +11,7 @@ from cartwake.jobs import incremental, recovery
 from cartwake.jobs.compaction import CompactionError, compact_raw_events
 from cartwake.operators.validation import validate_events
 from cartwake.queries.ingest import merge_topic_replay
-from cartwake.queries.sql import completed
+from cartwake.queries.sql import RAW_TABLE_AFTER_REPLAY
 from cartwake.schema import ADD, OFFSET_COMMITS, ORDER, TOPIC_MESSAGES
 from cartwake.sources.versioned import Draft
 from cartwake.streaming.dashboard import LiveFunnel
@@ -52,15 +52,9 @@ def test_resuming_starts_at_the_latest_commit_and_then_at_its_own_position(landi
 
 
 def test_a_replay_adds_the_distinct_accepted_payloads_that_are_missing(spark, odd_dir):
-    expected = completed("""
-        SELECT event_json, false AS inserted, ingested_at FROM raw_events
-        UNION ALL
-        SELECT DISTINCT text, true, NULL FROM verdicts
-        WHERE reject_reason IS NULL AND text NOT IN (SELECT event_json FROM raw_events)
-    """)
     merged = merge_topic_replay(spark, odd_dir).where("ingested_at IS NOT NULL")
     known_times = merged.withColumn("ingested_at", F.expr("if(inserted, NULL, ingested_at)"))
-    assert_matches_sql(known_times, expected, odd_dir)
+    assert_matches_sql(known_times, RAW_TABLE_AFTER_REPLAY, odd_dir)
 
 
 def test_a_second_replay_inserts_nothing(landing):
