@@ -36,28 +36,21 @@ def test_every_query_is_described_and_every_statement_has_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_odd_rows(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, STATEMENTS[name], odd_dir)
+def test_a_query_equals_its_statement(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, STATEMENTS[name], data_dir)
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan_of(result))
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_odd_rows_with_the_plans_for_large_tables(spark, odd_dir, as_if_large, name):
+def test_the_plan_for_large_tables_gives_the_same_rows(spark, odd_dir, as_if_large, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), STATEMENTS[name], odd_dir)
 
 
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), STATEMENTS[name], sample_dir)
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
-    else:
-        fixed_rows = {"hourly_traffic_forecast": 504, "human_funnel": 1}
-        assert len(result.collect()) == fixed_rows.get(name, 0)
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_a_query_without_a_statement_runs_on_empty_tables(spark, empty_dir, name):
+    fixed_rows = {"hourly_traffic_forecast": 504, "human_funnel": 1}
+    assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
