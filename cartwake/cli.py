@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.jobs import backfill, compaction, dashboard, incremental, models, publish, recovery
 from cartwake.jobs.full_run import topic_to_funnel
+from cartwake.learning import forecast, propensity, recommendations, returning, segments
 from cartwake.operators.staging import typed_events, usable
 from cartwake.queries import all_queries
 from cartwake.schema import OFFSET_COMMITS, SENT_EVENTS, STAGED_EVENTS
@@ -36,6 +37,15 @@ CANNOT_RUN = 2
 # Arrivals younger than this may belong to a batch that the ingest has not committed yet.
 _SETTLING_TIME = timedelta(minutes=15)
 
+# Each model is learned from a warehouse, typed events, and the time from which those are held out.
+_MODELS = {
+    propensity.MODEL: propensity.session_order_propensity,
+    returning.MODEL: returning.shopper_return_model,
+    recommendations.MODEL: recommendations.recommend_skus,
+    forecast.MODEL: forecast.hourly_traffic_forecast,
+    segments.MODEL: lambda warehouse, events, _: segments.shopper_segments(warehouse, events),
+}
+
 
 class UsageError(ValueError):
     """The options are valid one by one, but not together."""
@@ -68,12 +78,14 @@ _ARGUMENTS = {
     "--until": {**_MOMENT, "help": "take arrivals before this (default: 15 minutes ago)"},
     "--increment": {"required": True, "help": "a name for this delivery, such as its date"},
     "--as-of": {**_MOMENT, "help": "the end of the trailing day (default: now)"},
+    "--cutoff": {**_MOMENT, "help": "learn only from events before this (default: this hour)"},
     "--data": {"required": True, "help": "a folder of input tables, each named TABLE.parquet"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--rows": {"type": int, "default": 100, "help": "rows to print (default: %(default)s)"},
     "--conf": {**_PAIRS, "help": "a Spark setting"},
     "table": {"help": "a table's folder name in the warehouse"},
     "result": {"choices": list(LIVE_TABLES), "metavar": "result", "help": "one of %(choices)s"},
+    "model": {"choices": list(_MODELS), "metavar": "model", "help": "one of %(choices)s"},
     "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "see: cartwake list"},
 }
 _TOPIC = ("--topic", "--topic-option")
@@ -142,8 +154,7 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a delivery of typed events, once, into the user journeys and the daily sales."""
-    warehouse = Warehouse(spark, args.warehouse)
-    events = usable(spark.read.schema(STAGED_EVENTS).parquet(args.events))
+    warehouse, events = Warehouse(spark, args.warehouse), _events(spark, args)
     incremental.upsert_user_journeys(warehouse, events)
     sales = incremental.upsert_daily_sku_sales(warehouse, events, args.increment)
     return incremental.describe_sales(sales).groupBy("change").count()
@@ -189,6 +200,14 @@ def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     return table.read()
 
 
+def _learn(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn a model from typed events, and store it with its quality and its predictions."""
+    warehouse = Warehouse(spark, args.warehouse)
+    cutoff = args.cutoff or datetime.now(UTC).replace(minute=0, second=0, microsecond=0)
+    predictions = _MODELS[args.model](warehouse, _events(spark, args), cutoff)
+    return warehouse.table(f"{args.model}_predictions").replace(predictions)
+
+
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print a stored table or a live result."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -227,6 +246,7 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | int | None], Seq
     _run: ("--warehouse", *_TOPIC),
     _dashboard: ("--warehouse", "--raw", "--as-of", "--rows"),
     _live: ("result", "--warehouse", "--raw", "--topic-option", *_FOLLOW, "--rows"),
+    _learn: ("model", "--warehouse", "--events", "--cutoff", "--rows"),
     _show: ("table", "--warehouse", "--rows"),
     _superseded: ("table", "--warehouse"),
     _query: ("query", "--data", "--output", "--rows"),
@@ -277,6 +297,10 @@ def _raw(spark: SparkSession, args: Namespace) -> RawTable:
     return Warehouse(spark, args.warehouse).landing()
 
 
+def _events(spark: SparkSession, args: Namespace) -> DataFrame:
+    return usable(spark.read.schema(STAGED_EVENTS).parquet(args.events))
+
+
 def _interval(args: Namespace) -> Interval:
     return timedelta(seconds=args.every) if args.follow else None
 

@@ -28,7 +28,8 @@ def session_order_propensity(
     is_earlier = F.col("started_at") < instant(cutoff)
     model = Classifier(warehouse, MODEL, _features(), "ordered")
     model.fit(sessions.where(is_earlier))
-    scored = model.score(sessions.where(~is_earlier)).select("session_id", "ordered", "score")
+    held_out = model.score(sessions.where(~is_earlier))
+    scored = materialize(held_out.select("session_id", "ordered", "score"))
     model.report(scored)
     return scored
 

@@ -1,10 +1,12 @@
 """How well events get from the sender to the store: losses, copies, lag, delay and outages."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.money import dollars, exact_total, revenue
 from cartwake.functions.times import (
     DAY,
     HOUR,
@@ -14,13 +16,15 @@ from cartwake.functions.times import (
     micros_between,
     shifted,
     slot,
+    slot_start,
     utc_date,
     utc_hour,
 )
-from cartwake.operators.staging import EVENT_COLUMNS, known, typed_events
+from cartwake.operators.staging import EVENT_COLUMNS, is_type, known, typed_events
 from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.quantiles import exact_quantiles
 from cartwake.plans.timelines import Running, along_timelines, in_chunks
+from cartwake.schema import ORDER
 
 
 def deduplicate_events(events: DataFrame) -> DataFrame:
@@ -33,6 +37,28 @@ def deduplicate_events(events: DataFrame) -> DataFrame:
     )
 
 
+def redelivery_inflation(events: DataFrame) -> DataFrame:
+    """Per sale date, the distinct orders and their revenue, and the extra that copies add."""
+    orders = deduplicate_events(known(events.where(is_type(ORDER)), "event_at"))
+    price, extra = F.col("price"), F.col("copies") - 1
+    return orders.groupBy(utc_date("event_at").alias("sale_date")).agg(
+        F.count("*").alias("orders"),
+        revenue(price).alias("revenue"),
+        F.sum(extra).alias("extra_orders"),
+        dollars(exact_total(price, times=extra)).alias("extra_revenue"),
+    )
+
+
+def daily_completeness(events: DataFrame, hours: Sequence[int] = (0, 6, 24)) -> DataFrame:
+    """Per event date, how many of its events had still not arrived some ``hours`` after its end."""
+    after_close = micros_between(slot_start(slot("event_at", DAY) + 1, DAY), "ingested_at")
+    missing = (
+        F.count_if(after_close >= micros(n * HOUR)).alias(f"missing_after_{n}h") for n in hours
+    )
+    by_date = known(events, "event_at").groupBy(utc_date("event_at").alias("event_date"))
+    return by_date.agg(F.count("*").alias("events"), *missing)
+
+
 def delivery_reconciliation(sent: DataFrame, raw: DataFrame) -> DataFrame:
     """Per event date, how many distinct sent events were stored never, once and repeatedly.
 

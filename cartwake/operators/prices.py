@@ -1,9 +1,11 @@
 """Prices: their history, orders that departed from the catalog, and how shoppers react to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import utc_date
+from cartwake.functions.times import WEEK, shifted, utc_date
 from cartwake.operators.staging import is_type, known
 from cartwake.plans.lineage import lookup
 from cartwake.schema import ADD, ORDER, VIEW
@@ -60,6 +62,37 @@ def order_price_audit(events: DataFrame, price_list: DataFrame) -> DataFrame:
     return known(orders.select(*columns, finding.alias("finding")), "finding")
 
 
+def price_change_impact(
+    events: DataFrame, price_list: DataFrame, span: timedelta = WEEK
+) -> DataFrame:
+    """For each change of a catalog price, its SKU's views and orders in a ``span`` on either side.
+
+    Entries that restate the price before them are no change.
+    """
+    by_time = Window.partitionBy("sku").orderBy("changed_at")
+    changes = (
+        price_list.groupBy("sku", F.col("valid_from").alias("changed_at"))
+        .agg(F.min("price").alias("new_price"))
+        .withColumn("old_price", F.lag("new_price").over(by_time))
+        .where("old_price != new_price")
+        .select("sku", "changed_at", "old_price", "new_price")
+    )
+    at, is_after = F.col("event_at"), F.expr("event_at >= changed_at")
+    counts = (
+        events.where(is_type(VIEW, ORDER))
+        .join(lookup(changes), "sku")
+        .where((at >= shifted("changed_at", -span)) & (at < shifted("changed_at", span)))
+        .groupBy("sku", "changed_at")
+        .agg(
+            F.count_if(is_type(VIEW) & ~is_after).alias("views_before"),
+            F.count_if(is_type(ORDER) & ~is_after).alias("orders_before"),
+            F.count_if(is_type(VIEW) & is_after).alias("views_after"),
+            F.count_if(is_type(ORDER) & is_after).alias("orders_after"),
+        )
+    )
+    return changes.join(counts, ["sku", "changed_at"], "left").fillna(0, counts.columns[2:])
+
+
 def sku_price_response(
     events: DataFrame, min_observations: int = 20, min_log_spread: float = 0.01
 ) -> DataFrame:

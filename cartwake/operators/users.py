@@ -71,6 +71,30 @@ def rolling_active_users(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) -
     )
 
 
+def time_to_first_order(events: DataFrame) -> DataFrame:
+    """Per weekly cohort, the share of users who have ordered some ``days`` after they first came.
+
+    This is the Kaplan-Meier estimate: a user without an order counts only for as many days as the
+    history has known them. Days go by arrival, since senders' clocks can be years off.
+    """
+    day = utc_date("ingested_at")
+    users = (
+        known(events, "user_id")
+        .groupBy("user_id")
+        .agg(F.min(day).alias("first_day"), F.min(F.when(is_type(ORDER), day)).alias("order_day"))
+        .withColumn("last_day", F.coalesce("order_day", events.agg(F.max(day)).scalar()))
+    )
+    steps = users.groupBy(
+        monday_of("first_day").alias("cohort_week"),
+        F.datediff("last_day", "first_day").alias("days"),
+    ).agg(F.count("*").alias("users"), F.count("order_day").alias("first_orders"))
+    cohort = Window.partitionBy("cohort_week")
+    waiting = F.sum("users").over(cohort.orderBy(F.desc("days"))).alias("waiting_users")
+    still_waiting = F.product(1 - F.col("first_orders") / F.col("waiting_users"))
+    curve = steps.select("cohort_week", "days", waiting, "first_orders")
+    return curve.withColumn("ordered_share", 1 - still_waiting.over(cohort.orderBy("days")))
+
+
 def buyer_rfm(events: DataFrame) -> DataFrame:
     """Every buyer with scores from 1 to 5 for recency, frequency and money spent.
 

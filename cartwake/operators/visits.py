@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import MINUTE, shifted, slot
+from cartwake.functions.times import MINUTE, as_seconds, micros_between, shifted, slot, utc_date
 from cartwake.operators.staging import is_type, known
 from cartwake.schema import ORDER
 
@@ -47,3 +47,15 @@ def fuse_visits(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
         )
         .drop("visit")
     )
+
+
+def daily_visits(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Visits by the date on which they start. A bounce ends at once, without an order."""
+    seconds, bought = as_seconds(micros_between("started_at", "ended_at")), F.col("orders") > 0
+    visits = fuse_visits(visit_fragments(events, gap), gap)
+    return visits.groupBy(utc_date("started_at").alias("visit_date")).agg(
+        F.count("*").alias("visits"),
+        F.count_if((seconds == 0) & ~bought).alias("bounces"),
+        F.count_if(bought).alias("buying_visits"),
+        F.avg(seconds).alias("mean_seconds"),
+    )

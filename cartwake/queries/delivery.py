@@ -37,3 +37,13 @@ def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's traffic scored against the same hour on the fourteen days before."""
     return anomalies.hourly_anomalies(read_table(spark, data_dir, "event_history"))
+
+
+def redelivery_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, by how much redelivered orders inflate the order count and the revenue."""
+    return delivery.redelivery_inflation(history(spark, data_dir))
+
+
+def daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a day's events a report would miss if it ran at midnight, or hours later."""
+    return delivery.daily_completeness(history(spark, data_dir))

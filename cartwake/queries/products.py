@@ -38,6 +38,12 @@ def order_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.order_price_audit(history(spark, data_dir), price_list)
 
 
+def price_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A product's views and orders in the weeks before and after each change of its list price."""
+    price_list = read_table(spark, data_dir, "price_list")
+    return prices.price_change_impact(history(spark, data_dir), price_list)
+
+
 def sku_price_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, how the chance of a cart add changes with its price."""
     return prices.sku_price_response(history(spark, data_dir))

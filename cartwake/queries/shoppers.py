@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.operators import affinity, identity, sessions, users
+from cartwake.operators import affinity, identity, sessions, users, visits
 from cartwake.queries._inputs import history
 
 
@@ -21,6 +21,16 @@ def session_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_paths(history(spark, data_dir))
 
 
+def daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's visits: how many bounce, how many buy and how long they last."""
+    return visits.daily_visits(history(spark, data_dir))
+
+
+def time_to_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each weekly cohort of new users turns into buyers."""
+    return users.time_to_first_order(history(spark, data_dir))
+
+
 def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each weekly cohort of new users come back, and how many buy."""
     return users.weekly_retention(history(spark, data_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwake.plans.lineage import materialize, no_rows
+from cartwake.session import is_single_machine
 from cartwake.sources.files import Files
 from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse
@@ -104,7 +105,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
         """Start in the background, from where the last run stopped."""
         writer = for_each_batch(self.changes(stream), self._take, self.checkpoint, every)
-        with _defaults(stream.sparkSession, _STATE_ON_DISK if self.has_large_state else {}):
+        spark, settings = stream.sparkSession, dict(_STATE_ON_DISK if self.has_large_state else {})
+        if is_single_machine(spark):
+            # Spark's default would open 200 state stores, which no adaptive plan can merge.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with _defaults(spark, settings):
             return writer.outputMode(self.output_mode).start()
 
     def run(self, stream: DataFrame) -> None:

@@ -69,6 +69,13 @@ def test_other_ways_into_the_warehouse(run, home, tmp_path):
     assert "inserted" in run("merge", *home, "--events", events, "--increment", "2025-05-01")
 
 
+def test_a_model_is_stored_with_its_quality(run, home, tmp_path):
+    events = add_file(tmp_path, "event_history", [Event()])
+    run("learn", "traffic_forecast", *home, "--events", events, "--cutoff", "2025-05-05")
+    assert "mean_error" in run("show", "traffic_forecast_quality", *home)
+    assert "page_view" in run("show", "traffic_forecast_predictions", *home)
+
+
 def test_failed_checks_show_in_the_exit_status(run, home, tmp_path):
     topic = add_file(tmp_path, "topic_messages", message_rows([payload(sku=None)]))
     assert "false" in run("run", *home, "--topic", topic, status=cli.CHECKS_FAILED)
