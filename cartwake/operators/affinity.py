@@ -54,7 +54,8 @@ def related_skus(
 
     Candidates come from users with at most ``narrow_limit`` SKUs, and broader users are then added
     to their counts. A pair that only broad users share is looked for only where it could still
-    make a SKU's list. The limit therefore changes the cost, never the result.
+    make a SKU's list. Of SKUs with the same broad users, such as a long tail that only crawlers
+    reach, just the best few can. The limit therefore changes the cost, never the result.
     """
     audiences = lookup(pairs.groupBy("item").agg(F.count("*").alias("audience")))
     baskets = Baskets(pairs, narrow_limit)
@@ -75,17 +76,20 @@ def related_skus(
     best = materialize(best_of(counted.selectExpr(both_ways, "narrow + wide AS shared_users")))
 
     to_beat = best.where(F.col("place") == n).selectExpr("sku AS item", "similarity")
+    broadly_used = baskets.wide_counts().where(F.col("wide") >= min_shared).join(audiences, "item")
     unsettled = materialize(
-        baskets.wide_counts()
-        .where(F.col("wide") >= min_shared)
-        .join(audiences, "item")
-        .join(to_beat, "item", "left")
+        broadly_used.join(to_beat, "item", "left")
         .where("similarity IS NULL OR similarity <= wide / audience")
         .selectExpr("item AS sku")
     )
     if unsettled.isEmpty():
         return best
-    contenders = baskets.wide_extensions(unsettled, ["sku"], "other_sku", min_shared)
+
+    # One more than n, as a SKU cannot be on its own list.
+    appeal = measure(F.col("wide"), F.col("wide"), F.col("audience"))
+    leaders = top_per_group(broadly_used, "signature", [appeal.desc(), "item"], n + 1)
+    others = leaders.selectExpr("item AS other_sku")
+    contenders = baskets.wide_extensions(unsettled, others, min_shared)
     contenders = best.select("sku", "other_sku", "shared_users").union(contenders)
     shared_users = F.max("shared_users").alias("shared_users")
     return best_of(contenders.groupBy("sku", "other_sku").agg(shared_users))
@@ -106,11 +110,12 @@ def bought_together_sets(
     baskets = Baskets(bought.join(frequent, "item", "left_semi"), narrow_limit)
 
     found = []
-    wide_sets = baskets.wide_counts().where(F.col("wide") >= support).selectExpr("item AS sku_1")
+    wide_items = materialize(baskets.wide_counts().where(F.col("wide") >= support).select("item"))
+    wide_sets = wide_items.toDF("sku_1")
     for members in (["sku_1", "sku_2"], ["sku_1", "sku_2", "sku_3"]):
         *earlier, last = members
-        wide_sets = baskets.wide_extensions(wide_sets, earlier, last, support)
-        wide_sets = wide_sets.where(F.col(last) > F.col(earlier[-1]))
+        wide_sets = baskets.wide_extensions(wide_sets, wide_items.toDF(last), support)
+        wide_sets = wide_sets.where(F.col(last) > F.col(earlier[-1])).select(members)
         candidates = (
             baskets.narrow_sets(members)
             .union(wide_sets.select(*members, F.lit(0)))

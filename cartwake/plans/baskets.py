@@ -37,8 +37,11 @@ class Baskets:
         )
 
     def wide_counts(self) -> DataFrame:
-        """The number of ``wide`` baskets of each ``item`` that is in any."""
-        return self._masks.groupBy("item").agg(F.sum(F.bit_count("mask")).alias("wide"))
+        """For each ``item`` in any wide basket: in how many, and a ``signature`` of which ones."""
+        return self._masks.groupBy("item").agg(
+            F.sum(F.bit_count("mask")).alias("wide"),
+            F.bit_xor(F.xxhash64("word", "mask")).alias("signature"),
+        )
 
     def narrow_sets(self, members: Sequence[str]) -> DataFrame:
         """Each set found in a narrow basket, as ascending ``members``, and its ``narrow`` count."""
@@ -55,14 +58,16 @@ class Baskets:
         holders = self._holders(sets, members)
         return holders.groupBy(sets.columns).agg(F.sum(F.bit_count("holders")).alias("wide"))
 
-    def wide_extensions(
-        self, sets: DataFrame, members: Sequence[str], added: str, at_least: int
-    ) -> DataFrame:
-        """Sets grown by any ``added`` item that ``at_least`` wide baskets hold with them."""
-        holders = self._holders(sets.select(*members), members).repartition(*members, "word")
+    def wide_extensions(self, sets: DataFrame, items: DataFrame, at_least: int) -> DataFrame:
+        """Sets grown by each of the ``items`` that ``at_least`` wide baskets hold with them.
+
+        ``sets`` has a column per member, and ``items`` has one column, which names the new member.
+        """
+        members, (added,) = sets.columns, items.columns
+        holders = self._holders(sets, members).repartition(*members, "word")
         shared = F.bit_count(F.col("holders").bitwiseAND(F.col("mask")))
         return (
-            holders.join(self._masks_as(added), "word")
+            holders.join(self._masks_as(added).join(items, added, "left_semi"), "word")
             .where((shared > 0) & ~F.col(added).isin(*(F.col(name) for name in members)))
             .groupBy(*members, added)
             .agg(F.sum(shared).alias("wide"))

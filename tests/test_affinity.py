@@ -29,15 +29,24 @@ def baskets(count, step):
     ]
 
 
-@pytest.mark.parametrize("narrow_limit", [0, 3])
-def test_related_skus_are_exact_with_many_wide_baskets(tmp_path, narrow_limit):
-    rows = baskets(200, VIEW)
+@pytest.mark.parametrize(("users", "narrow_limit"), [(200, 0), (200, 3), (12, 20)])
+def test_related_skus_are_exact_with_wide_baskets(tmp_path, users, narrow_limit):
+    rows = baskets(users, VIEW)
     pairs = affinity.user_skus(events(rows))
     related = affinity.related_skus(pairs, 5, affinity.jaccard, narrow_limit=narrow_limit)
     data_dir = write_tables(tmp_path, event_history=rows)
     assert_matches_sql(related, statements()["also_viewed_skus"], data_dir)
 
 
+def test_a_long_tail_that_only_crawlers_reach_is_not_paired_up(spark):
+    skus = spark.range(100_000).selectExpr("format_string('%05d', id) AS item")
+    pairs = skus.selectExpr("explode(array('crawler', 'spider')) AS owner", "item")
+    related = affinity.related_skus(pairs, 2, affinity.jaccard)
+    offered = related.groupBy("other_sku", "shared_users", "similarity").count()
+    expected = [("00000", 2, 1.0, 99_999), ("00001", 2, 1.0, 99_999), ("00002", 2, 1.0, 2)]
+    assert sorted(rows_of(offered)) == expected
+
+
 @pytest.mark.parametrize("narrow_limit", [0, 3])
 def test_frequent_sets_are_exact_with_many_wide_baskets(tmp_path, narrow_limit):
     rows = [row for row in baskets(200, ORDER) if row.user_id != "u0"]
