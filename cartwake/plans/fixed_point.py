@@ -3,16 +3,19 @@
 Plain iteration can need hundreds of joins. Here a few joins give the residual's next powers under
 M, and the mix of them that leaves the smallest residual is taken (restarted GMRES). The matrix and
 all vectors stay distributed; only a handful of inner products is collected.
+
+That still moves a value only a few links per cycle, too slow for the chain that a crawler leaves by
+walking through the catalog. So whenever a cycle gains little, all chains are halved.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.plans.lineage import materialize
+from cartwake.plans.lineage import materialize, write_out
 from cartwake.plans.neighbours import neighbour_join
 
 _STEPS = 8
@@ -32,33 +35,64 @@ def solve_fixed_point(
     ``weight``. The result's residual is at most ``tolerance`` times the size of the constants.
     """
     state = constants.selectExpr("node", "0D AS value", "CAST(constant AS DOUBLE) AS residual")
+    links = links.select("node", "neighbour", "weight")
     smallest = _residual_size(state)
-    target = smallest * tolerance
-
-    # A node's link to itself carries its earlier powers through each join.
-    own = state.selectExpr("node", "node AS neighbour", "0D AS weight", "1D AS own")
-    links = own.union(links.selectExpr("node", "neighbour", "weight", "0D"))
+    target, cycles = smallest * tolerance, 0
+    while smallest > target:
+        if cycles >= max_cycles:
+            raise NotConvergedError(f"The residual is still {smallest:g} after {cycles} cycles")
+        if cycles:
+            state, links = _with_chains_halved(state, links)
+
+        # A node's link to itself carries its earlier powers through each join.
+        own = state.selectExpr("node", "node AS neighbour", "0D AS weight", "1D AS own")
+        with neighbour_join(own.union(links.selectExpr("*", "0D")), _first_power(state)) as join:
+            is_gaining = True
+            while is_gaining and smallest > target:
+                state, size = _cycle(state, join, smallest)
+                is_gaining = size < smallest / 10
+                smallest, cycles = min(smallest, size), cycles + 1
+    return state.select("node", "value")
+
+
+def _cycle(
+    state: DataFrame, to_neighbours: Callable[[DataFrame], DataFrame], to_beat: float
+) -> tuple[DataFrame, float]:
+    """The state after a few more steps along the links, and the size of its residual."""
     shift = [f"sum(own * {newer}) AS {older}" for older, newer in itertools.pairwise(_POWERS)]
     step = ["sum(own * value) AS value", *shift, f"sum(weight * {_POWERS[-1]}) AS {_POWERS[-1]}"]
     step = [F.expr(aggregate) for aggregate in step]
-
-    with neighbour_join(links, _first_power(state)) as to_neighbours:
-        for _ in range(max_cycles):
-            if smallest <= target:
-                return state.select("node", "value")
-            powers = _first_power(state)
-            for _ in range(_STEPS):
-                powers = to_neighbours(powers).groupBy("node").agg(*step)
-            powers = materialize(powers)
-
-            state = _mixed(powers, _best_mix(powers))
-            size = _residual_size(state)
-            if size > smallest * 0.9:
-                # Restarts can stall, whereas plain iteration always gets there.
-                state = _mixed(powers, [1.0] * _STEPS)
-                size = _residual_size(state)
-            smallest = min(smallest, size)
-    raise NotConvergedError(f"The residual is still {smallest:g} after {max_cycles} cycles")
+    powers = _first_power(state)
+    for _ in range(_STEPS):
+        powers = to_neighbours(powers).groupBy("node").agg(*step)
+    powers = materialize(powers)
+
+    best = _mixed(powers, _best_mix(powers))
+    if (size := _residual_size(best)) < to_beat * 0.9:
+        return best, size
+    # Restarts can stall, whereas plain iteration always gets there.
+    plain = _mixed(powers, [1.0] * _STEPS)
+    return plain, _residual_size(plain)
+
+
+def _with_chains_halved(state: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same equations, with each neighbour that has a single link replaced by its equation."""
+    onward = F.max("neighbour").alias("onward"), F.max("weight").alias("factor")
+    singles = links.groupBy("node").agg(F.count("*").alias("links"), *onward).where("links = 1")
+    singles = singles.join(state, "node").withColumnRenamed("node", "neighbour")
+    skipping = write_out(
+        links.join(singles, "neighbour", "left").selectExpr(
+            "node",
+            "coalesce(onward, neighbour) AS neighbour",
+            "weight * coalesce(factor, 1) AS weight",
+            "weight * residual AS gained",
+        )
+    )
+    gains = skipping.groupBy("node").agg(F.sum("gained").alias("gained"))
+    state = state.join(gains, "node", "left").selectExpr(
+        "node", "value", "residual + zeroifnull(gained) AS residual"
+    )
+    return write_out(state), skipping.drop("gained")
 
 
 def _first_power(state: DataFrame) -> DataFrame:

@@ -85,9 +85,10 @@ def test_order_chances_solve_their_equations_with_the_plans_for_large_tables(cli
 
 
 def test_a_long_chain_of_equations_is_solved():
-    constants = frame("node INT, constant DOUBLE", [(n, float(n == 20)) for n in range(21)])
-    solved = solve_fixed_point(constants, frame(LINKS, [(n, n + 1, 1.0) for n in range(20)]))
-    assert [value for _, value in rows_of(solved)] == pytest.approx([1.0] * 21, abs=1e-9)
+    constants = frame("node INT, constant DOUBLE", [(n, float(n == 200)) for n in range(201)])
+    links = frame(LINKS, [(n, n + 1, 1.0) for n in range(200)])
+    solved = solve_fixed_point(constants, links, max_cycles=12)
+    assert [value for _, value in rows_of(solved)] == pytest.approx([1.0] * 201, abs=1e-9)
 
 
 def test_equations_without_a_solution_are_reported():
