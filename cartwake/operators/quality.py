@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.operators.funnels import step_flags, step_totals, with_rates
 from cartwake.schema import EVENT_TYPES
 
 STAGING_VIEW = "stg_events"
@@ -61,22 +62,39 @@ def quality_report(
     tables: Mapping[str, DataFrame], checks: Sequence[Check] = MODEL_CHECKS
 ) -> DataFrame:
     """One row per check, with the number of violating rows. A failed check stops no other."""
-    reports = [
-        _check_table(tables[name], [check for check in checks if check.table == name])
-        for name in dict.fromkeys(check.table for check in checks)
-    ]
-    report = reduce(lambda left, right: left.union(right), reports)
-    return report.withColumn("passed", F.col("failures") == 0)
+    reports = []
+    for name in dict.fromkeys(check.table for check in checks):
+        own = {check: F.count_if(check.violated()) for check in checks if check.table == name}
+        reports.append(_as_report(tables[name].agg(_results(own))))
+    return reduce(lambda left, right: left.union(right), reports)
 
 
-def _check_table(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    results = [
+def model_quality_report(staged: DataFrame, checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
+    """``quality_report`` on staged events and on their funnel, where that is not stored yet.
+
+    The events' violations are counted along with the funnel, so the events are read only once.
+    """
+    columns = {c: f"failures_{n}" for n, c in enumerate(checks) if c.table == STAGING_VIEW}
+    counts = (F.count_if(check.violated()).alias(name) for check, name in columns.items())
+    sums = (F.sum(name).alias(name) for name in columns.values())
+    journeys = staged.groupBy("user_id").agg(*step_flags(), *counts)
+    funnel = with_rates(journeys.agg(*step_totals(), *sums))
+    failures = {c: F.col(columns[c]) if c in columns else c.violated().cast("long") for c in checks}
+    return _as_report(funnel.select(_results(failures)))
+
+
+def _results(failures: Mapping[Check, Column]) -> Column:
+    results = (
         F.struct(
             F.lit(check.table).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
-            F.count_if(check.violated()).alias("failures"),
+            F.zeroifnull(count).alias("failures"),
         )
-        for check in checks
-    ]
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
+        for check, count in failures.items()
+    )
+    return F.array(*results).alias("results")
+
+
+def _as_report(results: DataFrame) -> DataFrame:
+    return results.select(F.inline("results")).withColumn("passed", F.col("failures") == 0)

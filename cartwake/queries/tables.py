@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwake.jobs import incremental, models
-from cartwake.operators import delivery, funnels, prices, quality, sessions, staging
+from cartwake.operators import delivery, prices, quality, sessions, staging
 from cartwake.queries._inputs import FIRST_LOAD_UNTIL, history, payloads, raw_table
 from cartwake.schema import ORDER
 from cartwake.sources.tables import read_table
@@ -26,10 +26,7 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared data check on the staged events and on their funnel."""
-    raw = payloads(spark, data_dir)
-    funnel = funnels.conversion_funnel(staging.stage_events(raw, ["user_id", "event_type"]))
-    tables = {quality.STAGING_VIEW: staging.stage_events(raw), quality.FUNNEL_TABLE: funnel}
-    return quality.quality_report(tables)
+    return quality.model_quality_report(staging.stage_events(payloads(spark, data_dir)))
 
 
 def incremental_staging(
