@@ -24,7 +24,7 @@ from cartwake.schema import OFFSET_COMMITS, SENT_EVENTS, STAGED_EVENTS
 from cartwake.session import build_session
 from cartwake.sources.raw import ParquetRawTable, RawTable
 from cartwake.sources.tables import stream_parquet
-from cartwake.sources.topics import Topic, TopicArchive, topic_at
+from cartwake.sources.topics import LineFolder, Topic, TopicArchive, topic_at
 from cartwake.sources.versioned import ConcurrentChangeError, MissingTableError
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.batches import REFRESH_INTERVAL, Interval, LostCheckpointError
@@ -34,9 +34,6 @@ from cartwake.streaming.registry import LIVE_TABLES
 CHECKS_FAILED = 1
 CANNOT_RUN = 2
 
-# Arrivals younger than this may belong to a batch that the ingest has not committed yet.
-_SETTLING_TIME = timedelta(minutes=15)
-
 # Each model is learned from a warehouse, typed events, and the time from which those are held out.
 _MODELS = {
     propensity.MODEL: propensity.session_order_propensity,
@@ -75,7 +72,7 @@ _ARGUMENTS = {
     "--commits": {"required": True, "help": "the reader groups' saved positions in Parquet"},
     "--group": {"default": recovery.INGEST_GROUP, "help": "default: %(default)s"},
     "--files": {"required": True, "help": "a folder of file_date=YYYY-MM-DD folders"},
-    "--until": {**_MOMENT, "help": "take arrivals before this (default: 15 minutes ago)"},
+    "--until": {**_MOMENT, "help": "take only earlier arrivals from a growing --raw table"},
     "--increment": {"required": True, "help": "a name for this delivery, such as its date"},
     "--as-of": {**_MOMENT, "help": "the end of the trailing day (default: now)"},
     "--cutoff": {**_MOMENT, "help": "learn only from events before this (default: this hour)"},
@@ -117,6 +114,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest in one batch what a reader group has not read."""
+    if isinstance(_topic(args), LineFolder):
+        raise UsageError("Lines in a folder have no offsets to resume from")
     commits = spark.read.schema(OFFSET_COMMITS).parquet(args.commits)
     landing = Warehouse(spark, args.warehouse).landing()
     return recovery.resume_from_offsets(landing, _topic(args).read(spark), commits, args.group)
@@ -147,9 +146,10 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add new arrivals to the table of staged events."""
-    until = args.until or datetime.now(UTC) - _SETTLING_TIME
-    warehouse, raw = Warehouse(spark, args.warehouse), _raw(spark, args).raw_events()
-    return incremental.describe_staging(incremental.stage_new_arrivals(warehouse, raw, until))
+    if args.until and not args.raw:
+        raise UsageError("--until applies only to a --raw table")
+    warehouse, raw = Warehouse(spark, args.warehouse), _raw(spark, args, args.until)
+    return incremental.describe_staging(incremental.stage_new_arrivals(warehouse, raw))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -291,9 +291,9 @@ def _topic(args: Namespace) -> Topic:
     return topic_at(args.topic, dict(args.topic_option))
 
 
-def _raw(spark: SparkSession, args: Namespace) -> RawTable:
+def _raw(spark: SparkSession, args: Namespace, settled_until: datetime | None = None) -> RawTable:
     if args.raw:
-        return ParquetRawTable(spark, args.raw)
+        return ParquetRawTable(spark, args.raw, settled_until)
     return Warehouse(spark, args.warehouse).landing()
 
 

@@ -1,6 +1,5 @@
 """Tables that take in what is new instead of being rebuilt."""
 
-from datetime import datetime
 from functools import reduce
 from operator import or_
 
@@ -8,39 +7,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.money import TOTAL, dollars
-from cartwake.functions.times import instant, utc_date
+from cartwake.functions.times import utc_date
 from cartwake.operators.funnels import STEP_FLAGS, user_journeys
 from cartwake.operators.sales import daily_sku_sales
 from cartwake.operators.staging import stage_events
 from cartwake.plans.lineage import materialize
 from cartwake.schema import STAGED_EVENTS
+from cartwake.sources.raw import RawTable
 from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse
 
-_LOADED_THROUGH = "loaded_through_micros"
 
-
-def stage_new_arrivals(
-    warehouse: Warehouse, raw: DataFrame, until: datetime | None = None
-) -> Snapshot:
+def stage_new_arrivals(warehouse: Warehouse, raw: RawTable) -> Snapshot:
     """Append the raw rows that arrived after the last run to ``staged_events``, by event date.
 
-    A late event goes under its own day, and no existing file is rewritten. While an ingest is
-    running, pass an ``until`` (exclusive) older than its longest batch: rows stamped before the
-    latest one loaded, but committed after this run, would not be picked up.
+    A late event goes under its own day, and no existing file is rewritten.
     """
     schema = f"{STAGED_EVENTS}, event_date DATE"
     table = VersionedTable(warehouse.spark, warehouse.path("staged_events"), schema, ["event_date"])
     snapshot = table.snapshot()
-    arrived_at = F.col("ingested_at")
-    if _LOADED_THROUGH in snapshot.progress:
-        raw = raw.where(arrived_at > F.timestamp_micros(F.lit(snapshot.progress[_LOADED_THROUGH])))
-    if until is not None:
-        raw = raw.where(arrived_at < instant(until))
-
-    latest = raw.agg(F.unix_micros(F.max(arrived_at))).first()[0]
-    staged = stage_events(raw).withColumn("event_date", utc_date("event_at"))
-    progress = {} if latest is None else {_LOADED_THROUGH: latest}
+    arrivals, progress = raw.arrivals_after(snapshot.progress)
+    staged = stage_events(arrivals).withColumn("event_date", utc_date("event_at"))
     return snapshot.append(table.clustered(staged), progress)
 
 

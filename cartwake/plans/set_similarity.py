@@ -30,13 +30,14 @@ def find_similar(
     if threshold * min_size <= 1:
         raise ValueError("threshold and min_size must require an overlap of two or more items")
     sets = materialize(_sets(contents).where(F.col("size") >= min_size))
-    entries = _bucket_entries(sets, threshold - _SLACK, pair_limit)
+    limits = (threshold - _SLACK, min_size, pair_limit)
+    entries = _bucket_entries(sets, *limits)
 
     crowds = entries.groupBy("bucket", "size").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     delegates = crowds.where("n > 1").select("bucket", "id", F.col("size").alias("room"))
     easy = materialize(_matches(sets, entries, delegates.join(sets, "id"), threshold))
 
-    alone = _bucket_entries(sets.join(easy, "owner", "left_anti"), threshold - _SLACK, pair_limit)
+    alone = _bucket_entries(sets.join(easy, "owner", "left_anti"), *limits)
     matches = easy.union(_matches(sets, alone, entries, threshold))
     best = matches.groupBy("owner").agg(F.max("found").alias("found"))
     everyone = sets.join(best, "owner", "left")
@@ -58,14 +59,15 @@ def _sets(contents: DataFrame) -> DataFrame:
     return sets.withColumn("id", F.xxhash64("owner"))
 
 
-def _bucket_entries(sets: DataFrame, threshold: float, pair_limit: int) -> DataFrame:
+def _bucket_entries(sets: DataFrame, threshold: float, min_size: int, pair_limit: int) -> DataFrame:
     """Each set's buckets, with ``room``: the overlap possible if no rarer item is shared.
 
     Sets beyond ``pair_limit`` would have too many pairs and use single items. So do, in addition,
     the smaller sets that are large enough to match one of them.
     """
     size, shared = F.col("size"), F.size("items")
-    least_overlap = F.ceil(size * threshold).cast("int")
+    smallest_match = F.greatest(F.ceil(size * threshold), F.lit(min_size))
+    least_overlap = F.ceil(_overlap_needed(size + smallest_match, threshold)).cast("int")
     spare = F.greatest(shared - least_overlap + 1, F.lit(0))
     first, second = F.col("first"), F.col("second")
     seconds = F.sequence(
@@ -111,6 +113,11 @@ def _matches(sets: DataFrame, seekers: DataFrame, offers: DataFrame, threshold:
 def _may_match(threshold: float) -> Column:
     """Each differing fingerprint bit stands for at least one item that only one set has."""
     sizes = F.col("a.size") + F.col("b.size")
-    needed = sizes * (threshold / (1 + threshold))
+    needed = _overlap_needed(sizes, threshold)
     differing = F.expr(" + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _PRINTS))
     return (F.least("a.room", "b.room") >= needed) & (sizes - differing >= 2 * needed)
+
+
+def _overlap_needed(sizes: Column, threshold: float) -> Column:
+    """How many items two sets with these ``sizes`` together must share to reach the threshold."""
+    return sizes * (threshold / (1 + threshold))

@@ -28,8 +28,10 @@ def payloads(spark: SparkSession, data_dir: str, table: str = "raw_events") -> D
     return spread(read_table(spark, data_dir, table))
 
 
-def raw_table(spark: SparkSession, data_dir: str) -> ParquetRawTable:
-    return ParquetRawTable(spark, table_path(data_dir, "raw_events"))
+def raw_table(
+    spark: SparkSession, data_dir: str, settled_until: datetime | None = None
+) -> ParquetRawTable:
+    return ParquetRawTable(spark, table_path(data_dir, "raw_events"), settled_until)
 
 
 def topic(data_dir: str) -> TopicArchive:

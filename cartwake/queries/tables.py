@@ -33,9 +33,10 @@ def incremental_staging(
     spark: SparkSession, data_dir: str, first_until: datetime = FIRST_LOAD_UNTIL
 ) -> DataFrame:
     """Stage raw rows by event date in two runs, and show what the second added to each date."""
-    warehouse, raw = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_events")
-    incremental.stage_new_arrivals(warehouse, raw, first_until)
-    return incremental.describe_staging(incremental.stage_new_arrivals(warehouse, raw))
+    warehouse = Warehouse.scratch(spark)
+    incremental.stage_new_arrivals(warehouse, raw_table(spark, data_dir, first_until))
+    second_run = incremental.stage_new_arrivals(warehouse, raw_table(spark, data_dir))
+    return incremental.describe_staging(second_run)
 
 
 def upsert_user_journeys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """The raw table: every accepted payload, whole, with its arrival time."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import utc_date
+from cartwake.functions.times import instant, utc_date
 from cartwake.plans.lineage import no_rows
 from cartwake.schema import RAW_EVENTS, TOPIC_MESSAGES
 from cartwake.sources import catalog
 from cartwake.sources.files import Files
 from cartwake.sources.tables import stream_parquet
-from cartwake.sources.versioned import ADDED, MissingTableError, Snapshot, VersionedTable
+from cartwake.sources.versioned import ADDED, MissingTableError, Progress, Snapshot, VersionedTable
 
 STORED = "stored"
 REJECTED = "rejected"
@@ -42,6 +44,16 @@ class Landing(VersionedTable):
         """The raw table as it is now."""
         return self._existing().read().select("event_json", "ingested_at")
 
+    def arrivals_after(self, progress: Progress) -> tuple[DataFrame, Progress]:
+        """The raw rows that a reader has not had yet, and its progress once it has them.
+
+        Progress goes by version, since a long load commits rows that it stamped hours before.
+        """
+        new = self._existing()
+        if "raw_version" in progress:
+            new = self.stored(new.appended_after(progress["raw_version"]))
+        return new.read().select("event_json", "ingested_at"), {"raw_version": new.version}
+
     def raw_stream(self, **options: str) -> DataFrame:
         """The raw table as a stream. Compaction does not make a row appear again."""
         arrivals = f"{self.path}/version=*/kind={ADDED}/outcome={STORED}"
@@ -89,18 +101,32 @@ class Landing(VersionedTable):
 
 
 class ParquetRawTable:
-    """A raw table that another system keeps as plain Parquet. It is only ever read."""
+    """A raw table that another system keeps as plain Parquet. It is only ever read.
 
-    def __init__(self, spark: SparkSession, path: str):
+    While that system is writing, set ``settled_until`` to a time before which no row is still
+    uncommitted. Readers that follow arrival times then go no further, and so miss nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, settled_until: datetime | None = None):
         files = Files(spark, path)
         if not files.exists(path):
             raise _missing(path)
         self.spark = spark
         self.path = files.absolute(path)
+        self.settled_until = settled_until
 
     def raw_events(self) -> DataFrame:
         return self.spark.read.schema(RAW_EVENTS).parquet(self.path)
 
+    def arrivals_after(self, progress: Progress) -> tuple[DataFrame, Progress]:
+        new, arrived_at = self.raw_events(), F.col("ingested_at")
+        if "arrival_micros" in progress:
+            new = new.where(arrived_at > F.timestamp_micros(F.lit(progress["arrival_micros"])))
+        if self.settled_until is not None:
+            new = new.where(arrived_at < instant(self.settled_until))
+        latest = new.agg(F.unix_micros(F.max(arrived_at))).first()[0]
+        return new, {} if latest is None else {"arrival_micros": latest}
+
     def raw_stream(self, **options: str) -> DataFrame:
         return stream_parquet(self.spark, self.path, RAW_EVENTS, **options)
 

@@ -39,7 +39,7 @@ def test_from_typed_events_to_the_dashboard(run, home, tmp_path):
     assert "Recovered 1 " in run("redrive", *home)
     assert "Inserted 0 " in run("replay", *home, *topic)
     assert "files_after" in run("compact", *home)
-    assert "2025-05-01" in run("stage", *home, "--until", "2999-01-01")
+    assert "2025-05-01" in run("stage", *home)
     assert "100.0" in run("build", *home)
     assert "false" not in run("check", *home)
     assert "$1,204.50" in run("dashboard", *home, "--as-of", "2025-05-01T12:00")

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from cartwake.jobs import incremental, recovery
 from cartwake.jobs.compaction import CompactionError, compact_raw_events
+from cartwake.operators.staging import stage_events
 from cartwake.operators.validation import validate_events
 from cartwake.queries.ingest import merge_topic_replay
 from cartwake.queries.sql import RAW_TABLE_AFTER_REPLAY
 from cartwake.schema import ADD, OFFSET_COMMITS, ORDER, TOPIC_MESSAGES
+from cartwake.sources.raw import ParquetRawTable
 from cartwake.sources.versioned import Draft
 from cartwake.streaming.dashboard import LiveFunnel
 from tests.builders import (
     ABSENT,
     Event,
+    add_file,
     at,
     events,
     frame,
@@ -144,12 +147,13 @@ def test_a_stream_does_not_see_compacted_rows_again(warehouse, landing):
     assert_rows(funnel.select("total_events", "total_visitors"), [(6, 3)])
 
 
-def test_staging_files_late_events_under_their_day_and_adds_nothing_twice(warehouse):
-    next_day = payload(timestamp="2025-05-02T00:00:00Z")
-    raw = raw_rows([payload(), next_day], at("2025-05-02 00:00")).union(
-        raw_rows([payload(), payload(timestamp="soon"), payload(price=0)], at("2025-05-03 00:00"))
-    )
-    first = incremental.stage_new_arrivals(warehouse, raw, until=at("2025-05-03 00:00"))
+def test_staging_files_late_events_by_their_day_and_adds_nothing_twice(spark, tmp_path, warehouse):
+    first_day, second_day = at("2025-05-02 00:00"), at("2025-05-03 00:00")
+    early = [payload(), payload(timestamp="2025-05-02T00:00:00Z")]
+    late = [payload(), payload(timestamp="soon"), payload(price=0)]
+    rows = [(text, first_day) for text in early] + [(text, second_day) for text in late]
+    raw = ParquetRawTable(spark, add_file(tmp_path, "raw_events", rows))
+    first = incremental.stage_new_arrivals(warehouse, ParquetRawTable(spark, raw.path, second_day))
     with crash("before"):
         incremental.stage_new_arrivals(warehouse, raw)
     second, third = (incremental.stage_new_arrivals(warehouse, raw) for _ in range(2))
@@ -159,6 +163,16 @@ def test_staging_files_late_events_under_their_day_and_adds_nothing_twice(wareho
     assert set(first.folders) < set(second.folders) == set(third.folders)
 
 
+def test_staging_takes_rows_committed_after_later_stamped_ones_and_compacted(warehouse, landing):
+    land_hours(landing, "11:00")
+    incremental.stage_new_arrivals(warehouse, landing)
+    land_hours(landing, "10:00")
+    compact_raw_events(landing)
+    for _ in range(2):
+        staged = incremental.stage_new_arrivals(warehouse, landing).read().drop("event_date")
+        assert_rows(staged, rows_of(stage_events(landing.raw_events())))
+
+
 def test_merging_journeys_raises_flags_and_matches_the_null_user(warehouse):
     incremental.upsert_user_journeys(warehouse, events([Event(None), Event("a"), Event("b")]))
     news = events([Event(None, event_type=ADD), Event("a"), Event("c", event_type=ORDER)])
