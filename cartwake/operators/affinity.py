@@ -108,26 +108,22 @@ def bought_together_sets(
     support = max(2, math.ceil(buyers / one_in))
     frequent = lookup(bought.groupBy("item").count().where(F.col("count") >= support))
     baskets = Baskets(bought.join(frequent, "item", "left_semi"), narrow_limit)
-
-    found = []
     wide_items = materialize(baskets.wide_counts().where(F.col("wide") >= support).select("item"))
-    wide_sets = wide_items.toDF("sku_1")
-    for members in (["sku_1", "sku_2"], ["sku_1", "sku_2", "sku_3"]):
+
+    def frequent_sets(members: list[str], narrow: DataFrame, smaller: DataFrame) -> DataFrame:
         *earlier, last = members
-        wide_sets = baskets.wide_extensions(wide_sets, wide_items.toDF(last), support)
-        wide_sets = wide_sets.where(F.col(last) > F.col(earlier[-1])).select(members)
-        candidates = (
-            baskets.narrow_sets(members)
-            .union(wide_sets.select(*members, F.lit(0)))
-            .groupBy(members)
-            .agg(F.sum("narrow").alias("narrow"))
-        )
+        wide = baskets.wide_extensions(smaller.select(earlier), wide_items.toDF(last), support)
+        wide = wide.where(F.col(last) > F.col(earlier[-1])).select(*members, F.lit(0))
+        candidates = narrow.union(wide).groupBy(members).agg(F.sum("narrow").alias("narrow"))
         sets = baskets.with_wide_count(candidates, members)
         sets = sets.withColumn("buyers", F.expr("narrow + wide")).where(F.col("buyers") >= support)
         for name in members:
             sets = sets.join(frequent.toDF(name, f"{name}_buyers"), name)
         by_chance = reduce(mul, (F.col(f"{name}_buyers") / buyers for name in members))
-        lift = (F.col("buyers") / buyers / by_chance).alias("lift")
-        found.append(sets.select(*members, "buyers", lift))
-    pairs, triples = found
+        return sets.select(*members, "buyers", (F.col("buyers") / buyers / by_chance).alias("lift"))
+
+    two, three = ["sku_1", "sku_2"], ["sku_1", "sku_2", "sku_3"]
+    pairs = materialize(frequent_sets(two, baskets.narrow_sets(two), wide_items.toDF("sku_1")))
+    # Only a frequent pair can grow into a frequent triple.
+    triples = frequent_sets(three, baskets.narrow_sets(three, lookup(pairs.select(two))), pairs)
     return triples.unionByName(pairs, allowMissingColumns=True)

@@ -43,13 +43,18 @@ class Baskets:
             F.bit_xor(F.xxhash64("word", "mask")).alias("signature"),
         )
 
-    def narrow_sets(self, members: Sequence[str]) -> DataFrame:
-        """Each set found in a narrow basket, as ascending ``members``, and its ``narrow`` count."""
+    def narrow_sets(self, members: Sequence[str], extending: DataFrame | None = None) -> DataFrame:
+        """Each set found in a narrow basket, as ascending ``members``, and its ``narrow`` count.
+
+        ``extending`` restricts them to those whose members, but for the last, are one of its sets.
+        """
         sets = self._narrow
         for name in members[:-1]:
             chosen = sets.select("*", F.posexplode("rest").alias("position", name))
             rest = F.slice("rest", F.col("position") + 2, F.size("rest"))
             sets = chosen.withColumn("rest", rest).drop("position")
+        if extending is not None:
+            sets = sets.join(extending, list(members[:-1]), "left_semi")
         sets = sets.withColumn(members[-1], F.explode("rest"))
         return sets.groupBy(*members).agg(F.count("*").alias("narrow"))
 

@@ -34,7 +34,7 @@ _STATE_ON_DISK = {
 
 
 class LostCheckpointError(RuntimeError):
-    """A live table has rows, but its stream no longer knows how far it has read."""
+    """A table has rows, but its stream no longer knows how far it has read."""
 
 
 @dataclass(frozen=True)

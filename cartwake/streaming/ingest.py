@@ -11,7 +11,13 @@ from cartwake.operators.validation import validate_events
 from cartwake.sources.raw import Landing, outcome_counts
 from cartwake.sources.versioned import ADDED, Snapshot
 from cartwake.sources.warehouse import Warehouse
-from cartwake.streaming.batches import REFRESH_INTERVAL, Batch, Interval, StreamJob
+from cartwake.streaming.batches import (
+    REFRESH_INTERVAL,
+    Batch,
+    Interval,
+    LostCheckpointError,
+    StreamJob,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +44,11 @@ class Ingest(StreamJob):
         self._counts_key = f"counts:{name}"
 
     def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
+        if any(self.counts()) and not self.table.files.exists(self.checkpoint):
+            raise LostCheckpointError(
+                f"{self.checkpoint} is gone, so messages would be stored twice. Start an ingest "
+                "under a new name from the latest offsets, then replay the topic to fill the gap."
+            )
         self.table.create_if_absent()
         return super().start(stream, every)
 

@@ -16,7 +16,7 @@ from tests.builders import ABSENT, Event, at, payload
 TICK = timedelta(microseconds=1)
 
 # The last two sort differently by code point than by UTF-16 unit.
-ODD_TEXTS = (None, "", " a", "A", "é", "é", 'a"}\n\\', "Ａ", "\U0001f6d2")
+ODD_TEXTS = (None, "", " a", "A", "\u00e9", "e\u0301", 'a"}\n\\', "\uff21", "\U0001f6d2")
 PRICES = (9.99, 10.0, 25.0, 1.005, 0.125, 499.995, 500.0)
 ODD_PRICES = (None, 0.0, -4.5, math.nan, math.inf, 1e15, 987654321098.765, 0.0000005)
 ODD_TIMES = (None, at("1969-12-31 23:59:59"), at("1970-01-01 00:00"), at("2026-01-01 00:00"))

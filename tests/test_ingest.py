@@ -15,6 +15,7 @@ from cartwake.queries.sql import ACCEPTED_PAYLOADS
 from cartwake.schema import ADD, EVENT_FIELDS, SENT_EVENTS, VIEW
 from cartwake.sources.tables import read_table, stream_table
 from cartwake.sources.topics import KafkaTopic, LineFolder, TopicArchive, topic_at
+from cartwake.streaming.batches import LostCheckpointError
 from cartwake.streaming.ingest import Ingest
 from tests.builders import add_file, at, frame, message_rows, payload
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
@@ -110,6 +111,15 @@ def test_a_crash_neither_loses_nor_repeats_a_message(spark, tmp_path, warehouse,
     assert_rows(rejects, [(1, None, "malformed_json"), (3, b"\xff", "malformed_json")])
 
 
+def test_an_ingest_that_has_lost_its_checkpoint_refuses_to_start_over(spark, tmp_path, warehouse):
+    topic = TopicArchive(add_file(tmp_path, "topic_messages", message_rows([payload()])))
+    ingest = Ingest(warehouse)
+    ingest.run(topic.stream(spark))
+    ingest.checkpoint = warehouse.path("nowhere")
+    with pytest.raises(LostCheckpointError, match="replay"):
+        ingest.run(topic.stream(spark))
+
+
 def test_a_full_run_gives_the_same_row_after_a_stop(tmp_path, warehouse):
     texts = [payload(), payload(event_type=ADD), payload(user_id=None), "{"]
     topic = TopicArchive(add_file(tmp_path, "topic_messages", message_rows(texts)))

@@ -53,7 +53,7 @@ CASES = {
         payload() + " x",
         payload() + "}",
         payload(cart={}) + "é ",
-        "﻿" + payload(),
+        "\ufeff" + payload(),
         payload().replace('"', "'"),
         payload().replace("u1", "u\n1"),
         payload().encode().replace(b"u1", b"\xff"),
