@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cartwake.session import BROADCAST_BYTES, scratch_folder, shared_folder
 
@@ -40,8 +40,9 @@ def lookup(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows whose columns are scalars or arrays of numbers against the broadcast limit."""
-    size = rows.agg(F.sum(sum(_bytes_of(field) for field in rows.schema))).first()[0]
+    """Measure rows of scalars, arrays and structs against the broadcast limit."""
+    row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
+    size = rows.agg(F.sum(row_bytes)).first()[0]
     return (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
@@ -59,10 +60,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(fields)))
 
 
-def _bytes_of(field: StructField) -> Column:
-    extra = F.lit(0)
-    if isinstance(field.dataType, StringType):
-        extra = F.octet_length(field.name)
-    elif isinstance(field.dataType, ArrayType):
-        extra = F.array_size(field.name) * _BYTES_PER_VALUE
-    return F.coalesce(extra, F.lit(0)).cast("long") + _BYTES_PER_VALUE
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    extra = nothing = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        extra = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        extra = F.aggregate(value, nothing, lambda size, x: size + _bytes_of(x, kind.elementType))
+    elif isinstance(kind, StructType):
+        extra = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    return F.coalesce(extra, nothing) + _BYTES_PER_VALUE
