@@ -11,18 +11,13 @@ import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
 
-from cartwake.schema import INPUT_TABLES
-from cartwake.sources.tables import table_path
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pyarrow.Table:
     """Run a statement in an in-process DuckDB over the input tables of a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
