@@ -26,6 +26,18 @@ from cartwake.plans.lineage import lookup
 from cartwake.session import scratch_folder
 from cartwake.sources.tables import table_path
 
+# What ``exact_copies`` should return, stated a second time in plain DuckDB SQL.
+EXACT_COPIES_SQL = r"""
+    WITH normalized AS (
+        SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+        FROM documents
+    )
+    SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+        doc_id = min(doc_id) OVER copies AS kept, sha256(text) AS text_sha256
+    FROM normalized
+    WINDOW copies AS (PARTITION BY text)
+"""
+
 
 def stored_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
