@@ -17,26 +17,75 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Casts alone are too forgiving: they read "NaN" and "1d" as numbers, and "10:00" as today.
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_UP_TO_MINUTES = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
-_SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
+_USUAL_TIME = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?(?:{_ZONE})\z"
+# Year, month, day, hour, minute, second, fraction and zone, with or without separators.
+_ANY_TIME = (
+    r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d++))?)?)?"
+    rf"({_ZONE})?\z"
+)
+
+# Everything up to the next bare number with a fraction or an exponent, and that number.
+_BARE_DECIMAL = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d++(?![.eE]))*+)(-?[\d.eE+-]++)'
+# The keys whose values are compared as text, and so must not pass through a double.
+_IDS = ("user_id", "session_id", "sku")
 
 # ISO 8601 as senders write it: six fractional digits, or none on a whole second.
 _WIRE_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _WIRE_TIME_WHOLE = "yyyy-MM-dd'T'HH:mm:ssxxx"
 
 
-def event_sql(text: str, fields: Sequence[str]) -> str:
+def event_sql(text: str, fields: Sequence[str], exact: Sequence[str] = _IDS) -> str:
     """A struct of the named top-level values as text; null unless ``text`` is one JSON object.
 
-    A repeated key gives its last value. The struct comes from a one-row generator, through which
+    A repeated key gives its last value. In the ``exact`` fields a whole number gives its digits,
+    and any other number stays as written. The struct comes from a one-row generator, through which
     filters cannot be pushed; otherwise each use of a field in a filter would parse the text again.
     """
+    parsed = _from_json_sql(_without_trailer_sql(text), fields)
+    events = f"filter(array({parsed}), parsed -> parsed._broken IS NULL)"
+    if exact := [name for name in fields if name in exact]:
+        events = f"transform({events}, parsed -> {_with_exact_numbers_sql(text, fields, exact)})"
+    return f"explode_outer({events})"
+
+
+def _from_json_sql(text: str, fields: Sequence[str]) -> str:
     layout = ", ".join(f"`{name}` STRING" for name in (*fields, "_broken"))
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "_broken"}
     pairs = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    parsed = f"from_json({_without_trailer_sql(text)}, '{layout}', map({pairs}))"
-    return f"explode_outer(filter(array({parsed}), parsed -> parsed._broken IS NULL))"
+    return f"from_json({text}, '{layout}', map({pairs}))"
+
+
+def _with_exact_numbers_sql(text: str, fields: Sequence[str], exact: Sequence[str]) -> str:
+    """The struct ``parsed``, without the double through which ``from_json`` reads a bare decimal.
+
+    Only if a value looks like such a double is the text parsed again, with each bare decimal in
+    quotes behind a mark.
+    """
+
+    def looks_converted(name: str) -> str:
+        value = f"parsed.`{name}`"
+        return f"contains({value}, '.') AND try_cast({value} AS DOUBLE) IS NOT NULL"
+
+    def restored(name: str) -> str:
+        plain, marked = f"parsed.`{name}`", f"marked.`{name}`"
+        written = f"substr({marked}, 2)"
+        whole, finer = (f"try_cast({written} AS DECIMAL(38, {scale}))" for scale in (0, 18))
+        return f"""CASE
+            WHEN {marked} = {plain} OR NOT startswith({marked}, '#') THEN {plain}
+            WHEN {finer} % 1 = 0 AND double({whole}) = double({written}) THEN string({whole})
+            ELSE {written}
+        END"""
+
+    values = {name: f"parsed.`{name}`" for name in (*fields, "_broken")}
+    values |= {name: restored(name) for name in exact}
+    members = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    again = _from_json_sql(f"""regexp_replace({text}, r'{_BARE_DECIMAL}', '$1"#$2"')""", exact)
+    return f"""CASE
+        WHEN {" OR ".join(map(looks_converted, exact))}
+        THEN transform(array({again}), marked -> named_struct({members}))[0]
+        ELSE parsed
+    END"""
 
 
 def _without_trailer_sql(text: str) -> str:
@@ -62,13 +111,13 @@ def price_sql(text: str) -> str:
 
 def timestamp_sql(text: str) -> str:
     """An ISO 8601 date and time as a timestamp. Its offset applies; without one it is UTC."""
-    complete = rf"^{_UP_TO_MINUTES}{_SECONDS}(?:{_ZONE})\z"
-    shortened = rf"^({_UP_TO_MINUTES})({_SECONDS})?({_ZONE})?\z"
-    minutes, seconds, zone = (f"regexp_extract({text}, r'{shortened}', {n})" for n in (1, 2, 3))
+    parts = [f"regexp_extract({text}, r'{_ANY_TIME}', {number})" for number in range(1, 9)]
+    defaults = ("", "", "", "", "00", "00", "0", "Z")
+    filled = (f"coalesce(nullif({part}, ''), '{empty}')" for part, empty in zip(parts, defaults))
     return f"""try_cast(CASE
-        WHEN {text} RLIKE r'{complete}' THEN {text}
-        WHEN {text} RLIKE r'{shortened}' THEN concat(
-            {minutes}, coalesce(nullif({seconds}, ''), ':00'), coalesce(nullif({zone}, ''), 'Z'))
+        WHEN {text} RLIKE r'{_USUAL_TIME}' THEN {text}
+        WHEN concat({text}, 'Z') RLIKE r'{_USUAL_TIME}' THEN concat({text}, 'Z')
+        WHEN {text} RLIKE r'{_ANY_TIME}' THEN printf('%s-%s-%sT%s:%s:%s.%s%s', {", ".join(filled)})
     END AS TIMESTAMP)"""
 
 

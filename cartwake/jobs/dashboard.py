@@ -1,4 +1,4 @@
-"""Storing the dashboard's five panels together, so that a reader never sees a mix of refreshes."""
+"""Storing the dashboard's panels and tiles together, so that nobody sees a mix of refreshes."""
 
 from datetime import datetime
 from functools import reduce
@@ -20,6 +20,8 @@ PANELS = {
     "recent": "1",
     "total_events": "total_events",
 }
+# The headline tiles restate two of the panels as labels, and are stored like a sixth.
+TILES = "tiles"
 
 
 def dashboard_table(warehouse: Warehouse) -> VersionedTable:
@@ -44,6 +46,7 @@ def read_panel(refresh: Snapshot, name: str) -> DataFrame:
         "hourly": ["hour", "event_type"],
         "top_skus": [F.desc("revenue"), "sku"],
         "recent": dashboard.feed_order(),
+        TILES: ["place"],
     }
     return panel.orderBy(order[name]) if name in order else panel
 
@@ -52,7 +55,8 @@ def describe_refresh(refresh: Snapshot) -> DataFrame:
     """Each panel's stored ``row_count`` and control ``total``, which are 0 for an empty one."""
     amounts = (F.when(F.col("panel") == name, F.expr(sql)) for name, sql in PANELS.items())
     amount = F.coalesce(*amounts).cast("double")
-    stored = refresh.read().select("panel", F.lit(1).alias("rows"), amount.alias("amount"))
+    panels = refresh.only(lambda partition: partition["panel"] in PANELS)
+    stored = panels.read().select("panel", F.lit(1).alias("rows"), amount.alias("amount"))
     names = refresh.table.spark.tvf.explode(F.lit(list(PANELS)))
     return (
         stored.union(names.select("col", F.lit(0), F.lit(0.0)))

@@ -28,9 +28,12 @@ def total_events(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count("*").alias("total_events"))
 
 
-def headline(events: DataFrame) -> DataFrame:
-    """``total_events``, the funnel's totals and its rates, in one pass over typed events."""
-    journeys = events.groupBy("user_id").agg(F.count("*").alias("events"), *step_flags())
+def headline(events: DataFrame, weight: str = "1") -> DataFrame:
+    """``total_events``, the funnel's totals and its rates, in one pass over typed events.
+
+    ``weight`` is SQL for how many events a row stands for.
+    """
+    journeys = events.groupBy("user_id").agg(F.sum(F.expr(weight)).alias("events"), *step_flags())
     count = F.coalesce(F.sum("events"), F.lit(0)).alias("total_events")
     return with_headline_rates(journeys.agg(count, *step_totals()))
 
@@ -62,6 +65,27 @@ def kpi_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def headline_tiles(totals: DataFrame) -> DataFrame:
+    """A ``headline`` row as the five tiles: ``place``, ``tile`` and two labels."""
+
+    def count(name: str) -> Column:
+        return count_label(F.zeroifnull(name))
+
+    def rate(name: str, of: str = "") -> Column:
+        return F.concat(percent_label(F.col(name)), F.lit(of))
+
+    tiles = [
+        ("Total Events", count("total_events"), None),
+        ("Unique Visitors", count("total_visitors"), None),
+        ("Add to Cart", count("total_adds"), rate("page_to_cart_pct", " of visitors")),
+        ("Orders", count("total_purchases"), rate("cart_to_order_pct", " of carts")),
+        ("Overall Conversion", rate("conversion_rate"), None),
+    ]
+    cells = (F.lit(cell) for place, tile in enumerate(tiles, start=1) for cell in (place, *tile))
+    rows = F.stack(F.lit(len(tiles)), *cells)
+    return totals.select(rows.alias("place", "tile", "value_label", "delta_label"))
+
+
 def counts_per_hour(events: DataFrame) -> DataFrame:
     """``event_count`` per UTC ``hour`` of event time and event type. Empty hours are absent."""
     by_hour = events.groupBy(utc_hour("event_at").alias("hour"), "event_type")
@@ -112,7 +136,7 @@ def latest_arrivals(raw: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
     """
     latest = raw.select("ingested_at").orderBy(F.desc("ingested_at")).limit(n)
     contenders = raw.where(F.col("ingested_at") >= latest.agg(F.min("ingested_at")).scalar())
-    event = F.expr(event_sql("event_json", EVENT_FIELDS)).alias("event")
+    event = F.expr(event_sql("event_json", EVENT_FIELDS, exact=EVENT_FIELDS)).alias("event")
 
     # Rounding the text makes 1.005 go up, although the nearest double lies just below it.
     price = F.expr(price_sql("event.price"))
@@ -146,7 +170,7 @@ def recent_events(raw: DataFrame, n: int = FEED_LENGTH) -> DataFrame:
 
 
 def all_panels(raw: DataFrame, as_of: datetime | None = None) -> dict[str, DataFrame]:
-    """The five panels by name. The three that need every payload share one pass over them."""
+    """The five panels and the tiles by name. Those that need every payload share one pass."""
     is_order = is_type(ORDER)
     hour = F.when(is_trailing(as_of), utc_hour("event_at")).alias("hour")
     total = exact_total(F.when(is_order, F.col("price"))).alias("total")
@@ -164,4 +188,5 @@ def all_panels(raw: DataFrame, as_of: datetime | None = None) -> dict[str, DataF
         "top_skus": best_sellers(sales),
         "recent": latest_arrivals(raw),
         "total_events": total_events(raw),
+        "tiles": headline_tiles(headline(summary, "events")),
     }

@@ -27,15 +27,16 @@ WITH objects AS (
                 THEN try_cast(price_text AS DOUBLE) END AS number,
            regexp_extract(
                event_time,
-               '^(\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?)?'
-                   || '(Z|[+-]\d\d(?::?\d\d)?)?$',
-               ['minutes', 'seconds', 'zone']) AS t
+               '^(\d{4})-?(\d\d)-?(\d\d)[T ]([01]\d|2[0-3])'
+                   || '(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?$',
+               ['year', 'month', 'day', 'hour', 'minute', 'second', 'fraction', 'zone']) AS t
     FROM fields
 )
 SELECT * EXCLUDE (number, t),
        CASE WHEN abs(number) < 1e15 THEN number END AS price,
        price::VARCHAR::DECIMAL(28, 6) AS amount,
        try_cast(
-           t.minutes || if(t.seconds = '', ':00', t.seconds) || if(t.zone = '', 'Z', t.zone)
+           format('{}-{}-{}T{}:{:0>2}:{:0>2}.{}0{}', t.year, t.month, t.day, t.hour, t.minute,
+                  t.second, t.fraction, if(t.zone = '', 'Z', t.zone))
            AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS event_at
 FROM parsed

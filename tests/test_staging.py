@@ -1,5 +1,6 @@
 """From raw JSON to typed events."""
 
+from cartwake.operators.dashboard import recent_events
 from cartwake.operators.staging import may_be_of_type, stage_events, typed_events
 from cartwake.schema import ORDER, VIEW
 from tests.builders import ABSENT, Event, at, payload, raw_rows
@@ -16,6 +17,11 @@ TIMES = {
     "2025-05-01T15:30:00+05:30": at("10:00"),
     "2025-04-30T23:00:00-0700": at("06:00"),
     "2025-03-09T02:30:00": at("2025-03-09 02:30"),
+    "20250501T100000Z": at("10:00"),
+    "20250501T1530+0530": at("10:00"),
+    "2025-05-01T10:00:00,5Z": at("10:00:00.5"),
+    "2025-05-01T10Z": at("10:00"),
+    "20250501": None,
     "2025-02-30T10:00:00Z": None,
     "2025-05-01T25:00:00Z": None,
     "2025-05-01T10:00:00 Europe/Paris": None,
@@ -39,6 +45,29 @@ def test_ids_stay_as_sent_and_repeats_stay():
     assert_rows(stage_events(raw_rows(texts)), expected)
 
 
+def test_a_whole_number_gives_its_digits_and_any_other_stays_as_written():
+    ids = {
+        "12345678.0": "12345678",
+        "1e3": "1000",
+        "-9007199254740993.00": "-9007199254740993",
+        "0.10": "0.10",
+        "2.6749999999999998": "2.6749999999999998",
+        '"1e3"': "1e3",
+        '"#1.0"': "#1.0",
+        '"12345678.0"': "12345678.0",
+    }
+    # The quotes and numbers inside the other values must not confuse the search for bare ones.
+    others = payload(user_id=ABSENT, session_id='a": 1.50, \\', sku="7.0", tags=[-1, 2.5e-3])
+    staged = stage_events(raw_rows(f'{others[:-1]}, "user_id": {number}}}' for number in ids))
+    assert_rows(staged, [Event(user, 'a": 1.50, \\', sku="7.0") for user in ids.values()])
+
+
+def test_the_feed_rounds_a_bare_price_as_it_is_written():
+    prices = ("2.6749999999999998", "2.675", "1.005e0")
+    raw = raw_rows(payload(price=0).replace('"price": 0', f'"price": {price}') for price in prices)
+    assert_rows(recent_events(raw).select("price"), [(2.67,), (2.68,), (1.01,)])
+
+
 def test_only_known_types_with_a_positive_price_are_staged():
     cut_off = payload()[:-1]
     prices = [payload(price=price) for price in (0, -1, "NaN", None, 1e15)]
