@@ -1,11 +1,12 @@
 """Prices: their history, orders that departed from the catalog, and how shoppers react to them."""
 
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import WEEK, shifted, utc_date
+from cartwake.functions.times import DAY, WEEK, micros, micros_between, shifted, utc_date
 from cartwake.operators.staging import is_type, known
 from cartwake.plans.lineage import lookup
 from cartwake.schema import ADD, ORDER, VIEW
@@ -67,8 +68,13 @@ def price_change_impact(
 ) -> DataFrame:
     """For each change of a catalog price, its SKU's views and orders in a ``span`` on either side.
 
-    Entries that restate the price before them are no change.
+    Entries that restate the price before them are no change. Only the time from the first arrival
+    to the last was observed. ``days_before`` and ``days_after`` say how much of each side lies in
+    it, and only events of that time count. A side that was not observed at all has null counts.
     """
+    arrived = F.unix_micros("ingested_at")
+    observed = events.agg(F.min(arrived), F.max(arrived)).first()
+    first, last = (F.timestamp_micros(F.lit(bound or 0)) for bound in observed)
     by_time = Window.partitionBy("sku").orderBy("changed_at")
     changes = (
         price_list.groupBy("sku", F.col("valid_from").alias("changed_at"))
@@ -79,7 +85,7 @@ def price_change_impact(
     )
     at, is_after = F.col("event_at"), F.expr("event_at >= changed_at")
     counts = (
-        events.where(is_type(VIEW, ORDER))
+        events.where(is_type(VIEW, ORDER) & at.between(first, last))
         .join(lookup(changes), "sku")
         .where((at >= shifted("changed_at", -span)) & (at < shifted("changed_at", span)))
         .groupBy("sku", "changed_at")
@@ -90,7 +96,14 @@ def price_change_impact(
             F.count_if(is_type(ORDER) & is_after).alias("orders_after"),
         )
     )
-    return changes.join(counts, ["sku", "changed_at"], "left").fillna(0, counts.columns[2:])
+    edges = [shifted("changed_at", by) for by in (-span, timedelta(0), span)]
+    edges = [F.least(F.greatest(edge, first), last) for edge in edges]
+    sides = []
+    for side, (start, end) in zip(("before", "after"), pairwise(edges), strict=True):
+        sides.append((micros_between(start, end) / micros(DAY)).alias(f"days_{side}"))
+        for name in (f"views_{side}", f"orders_{side}"):
+            sides.append(F.when(start < end, F.zeroifnull(name)).alias(name))
+    return changes.join(counts, ["sku", "changed_at"], "left").select(*changes.columns, *sides)
 
 
 def sku_price_response(
