@@ -1,22 +1,21 @@
 """Windows over each key's rows in time order that never give one task a hot key.
 
 A window partitioned by user alone sorts all rows of a crawler in one task. Here only ordinary keys
-take that plain window, behind a single shuffle. A hot key's timeline is cut into chunks of time,
+take that plain window, behind a single shuffle. A hot key's timeline is cut into even chunks,
 and each chunk learns about the others from one summary row apiece. Keys and times must not be null.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import MINUTE, slot
+from cartwake.functions.times import slot
+from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.skew import split_hot
 
-HOT_CHUNK = 10 * MINUTE
-
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
@@ -74,6 +73,9 @@ class Following:
         return F.coalesce(own, carried)
 
 
+_Values = Mapping[str, Running | Following]
+
+
 def along_timelines(
     rows: DataFrame,
     keys: Sequence[str],
@@ -92,8 +94,13 @@ def along_timelines(
     result = whole.withColumn("_micros", F.unix_micros(at)).withColumns(windows).drop("_micros")
     if hot is None:
         return result
-    counted = hot.groupBy(hot.columns).agg(F.count("*").alias("copies"))
-    return result.union(in_chunks(prepare(counted), keys, at, HOT_CHUNK, **values))
+    hot = prepare(hot.groupBy(hot.columns).agg(F.count("*").alias("copies")))
+    running = {name: value for name, value in values.items() if isinstance(value, Running)}
+    if running:
+        hot = _per_instant(hot, keys, at, running)
+    for name in values.keys() - running.keys():
+        hot = _in_ranges(hot, keys, values[name].order, {name: values[name]})
+    return result.unionByName(hot)
 
 
 def in_chunks(
@@ -104,15 +111,37 @@ def in_chunks(
     What the other chunks contribute comes from a window over their summaries, whose size per key
     is bounded by the calendar. Without keys, the whole table is one timeline.
     """
+    return _across_chunks(rows.withColumn("_chunk", slot(at, width)), keys, at, values)
+
+
+def _per_instant(
+    rows: DataFrame, keys: Sequence[str], at: str, values: Mapping[str, Running]
+) -> DataFrame:
+    """Rows of one instant share their running values, so a stuck clock is one row to sort."""
+    instants = rows.groupBy(*keys, at).agg(*(v.summary().alias(f"_{n}") for n, v in values.items()))
+    of_instants = {name: replace(value, value=F.col(f"_{name}")) for name, value in values.items()}
+    running = _in_ranges(instants, keys, [at], of_instants).select(*keys, at, *values)
+    return rows.join(lookup(running), [*keys, at])
+
+
+def _in_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: _Values
+) -> DataFrame:
+    """Add the named values, with chunks that are equally full in an ``order`` led by the time."""
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
+    return _across_chunks(materialize(ranged), keys, order[0], values)
+
+
+def _across_chunks(rows: DataFrame, keys: Sequence[str], at: str, values: _Values) -> DataFrame:
     chunk_key = [*keys, "_chunk"]
-    chunked = rows.withColumns({"_chunk": slot(at, width), "_micros": F.unix_micros(at)})
+    chunked = rows.withColumn("_micros", F.unix_micros(at))
     summaries, carried, results = [], [], []
     for name, value in values.items():
-        carry = f"_{name}"
+        carry = f"_carried_{name}"
         own = value.over(chunk_key, F.col("_micros"))
         summaries.append(value.summary().alias(carry))
         carried.append(value.carried(F.col(carry), keys, F.col("_chunk")).alias(carry))
         results.append(value.merged(own, F.col(carry)).alias(name))
 
     from_others = chunked.groupBy(chunk_key).agg(*summaries).select(*chunk_key, *carried)
-    return chunked.join(from_others, chunk_key).select(*rows.columns, *results)
+    return chunked.join(from_others, chunk_key).select(*rows.columns, *results).drop("_chunk")

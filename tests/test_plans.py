@@ -15,8 +15,9 @@ from cartwake.operators.validation import validate_events
 from cartwake.plans.lineage import lookup
 from cartwake.plans.quantiles import exact_quantiles
 from cartwake.plans.ranking import rank_all
+from cartwake.plans.sieve import possibly_among
 from cartwake.plans.skew import split_hot, spread
-from cartwake.plans.timelines import Running, along_timelines
+from cartwake.plans.timelines import Following, Running, along_timelines
 from cartwake.queries import all_queries
 from cartwake.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from cartwake.sources.tables import read_table
@@ -59,6 +60,27 @@ def test_running_values_equal_brute_force_and_a_hot_key_is_spread(configure):
     assert len({task for key, *_, task in found if key == 0}) >= 6
 
 
+def test_a_hot_key_with_a_stuck_clock_is_spread_too(configure):
+    configure({HOT_KEY_ROWS.setting: "100", **EVERY_PARTITION})
+    rows = frame("key INT, at TIMESTAMP, value INT", [(0, at("10:00"), n) for n in range(800)])
+    for value, shown, expected in (
+        (Running("sum", F.col("value")), "found", [sum(range(800))] * 800),
+        (Following(("at", "value")), "found.value", [*range(1, 800), None]),
+    ):
+        result = along_timelines(rows, ["key"], "at", found=value)
+        found = sorted(rows_of(result.select("value", shown, F.spark_partition_id())))
+        assert [row[1] for row in found] == expected
+        assert len({task for *_, task in found}) >= 4
+
+
+def test_a_sieve_keeps_every_match_and_few_others_without_shuffling_them(spark):
+    rows, keys = spark.range(100_000), spark.range(0, 300_000, 100)
+    passed = possibly_among(rows, keys, "id")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(passed)
+    values = {value for (value,) in rows_of(passed)}
+    assert values >= set(range(0, 100_000, 100)) and len(values) < 1010
+
+
 def test_quantiles_are_exact_for_crowded_and_repeated_values(as_if_large):
     random, percents = Random(0), (1, 50, 95, 100)
     groups = {
@@ -114,7 +136,9 @@ def test_the_funnel_reads_three_filtered_columns_and_combines_before_it_shuffles
 )
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, sample_dir, operator, table):
     plan = plan_of(operator(read_table(spark, sample_dir, table)))
-    assert plan.count("from_json(") == 1 and shuffles(plan) == 0
+    # The only other parse is in the branch for the rare ids that are bare decimals.
+    assert plan.count("THEN transform(array(from_json(") == 1
+    assert plan.count("from_json(") == 2 and shuffles(plan) == 0
 
 
 def test_a_scan_that_keeps_the_cores_busy_is_not_spread(spark):
