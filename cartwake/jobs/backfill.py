@@ -1,43 +1,74 @@
-"""Backfilling the raw table from dated folders of JSON lines."""
+"""Backfilling the raw table from dated folders of JSON lines.
 
-from pyspark.sql import DataFrame
+A ledger beside the raw table has a row for each loaded file. It is written first, and the commit
+that adds the lines names the ledger version that counts, so the two never disagree.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.operators.validation import validate_events
-from cartwake.plans.lineage import lookup
+from cartwake.plans.lineage import lookup, materialize, no_rows
 from cartwake.sources.files import Files
 from cartwake.sources.raw import Landing, outcome_counts
 from cartwake.sources.topics import LineFolder
+from cartwake.sources.versioned import ADDED, VersionedTable
 
 FOLDER_PREFIX = "file_date="
-_LOADED = "loaded_folders"
+
+_LEDGER_VERSION = "loaded_files_version"
+_FILE = "origin STRING, folder STRING, file_date DATE, length BIGINT, modified_at TIMESTAMP"
+_LEDGER = f"{_FILE}, stored BIGINT, skipped BIGINT"
+
+
+class ChangedFileError(RuntimeError):
+    """A file differs from when it was loaded, so nobody can tell which of its lines are new."""
 
 
 def load_event_files(landing: Landing, root: str) -> DataFrame:
-    """Validate and land every line under ``root/file_date=<date>/`` that is not landed yet.
+    """Validate and land the lines of every file under ``root/file_date=<date>/`` that is new.
 
-    The table remembers the size of each folder that it has loaded, so unchanged folders are not
-    read again. From a folder that has grown, only files with new names are taken. Returns the
-    ``stored`` and ``skipped`` lines per ``file_date``, as found in the table afterwards.
+    If a loaded file has another length or modification time by now, nothing is loaded and
+    ``ChangedFileError`` names it. Returns the ``stored`` and ``skipped`` lines per ``file_date``
+    over all loads from this root, as counted in what they wrote.
     """
-    files = Files(landing.spark, root)
-    root = files.absolute(root)
+    spark = landing.spark
+    root = Files(spark, root).absolute(root)
     snapshot = landing.snapshot()
-    loaded = snapshot.progress.get(_LOADED, {})
-    sizes = {folder: files.size(folder) for folder in files.glob(f"{root}/{FOLDER_PREFIX}*")}
-    pending = [folder for folder, size in sizes.items() if loaded.get(folder) != size]
-    prefix = f"{root}/{FOLDER_PREFIX}"
-
-    if pending:
-        lines = landing.spark.read.schema("value STRING, file_date DATE").option("basePath", root)
-        origin = F.concat(F.lit(prefix), "file_date", F.lit("/"), "_metadata.file_name")
-        messages = LineFolder.as_messages(lines.text(pending).withColumn("origin", origin))
-        if any(folder in loaded for folder in pending):
-            loaded_files = snapshot.read().select("origin").distinct()
-            messages = messages.join(lookup(loaded_files), "origin", "left_anti")
+    ledger = VersionedTable(spark, f"{landing.path}_files", _LEDGER)
+    loaded = ledger.snapshot_at(snapshot.progress.get(_LEDGER_VERSION, 0)).read()
+
+    unchanged = ["origin", "length", "modified_at"]
+    new = materialize(_files_under(spark, root).join(loaded, unchanged, "left_anti"))
+    if changed := new.join(loaded, "origin", "left_semi").first():
+        raise ChangedFileError(
+            f"{changed.origin} has changed since it was loaded. Move it out of its folder, and "
+            "deliver any new lines under a new name."
+        )
+
+    if folders := [row.folder for row in new.select("folder").distinct().collect()]:
+        lines = spark.read.text(folders).withColumn("origin", F.col("_metadata.file_path"))
+        messages = LineFolder.as_messages(lines).join(lookup(new.select("origin")), "origin")
         rows = landing.rows_for_messages(validate_events(messages), F.col("origin"))
-        snapshot = snapshot.append(rows, {_LOADED: {**loaded, **sizes}})
+        with landing.draft(rows, ADDED) as draft:
+            counts = draft.read().groupBy("origin").agg(*outcome_counts())
+            entries = ledger.snapshot().replace(loaded.unionByName(new.join(counts, "origin")))
+            landing.commit(draft, snapshot, progress={_LEDGER_VERSION: entries.version})
+        loaded = entries.read()
+
+    from_root = loaded.where(F.col("folder").startswith(f"{root}/{FOLDER_PREFIX}"))
+    return from_root.groupBy("file_date").agg(*(F.sum(n).alias(n) for n in ("stored", "skipped")))
+
 
-    file_date = F.substring_index(F.substr("origin", F.lit(len(prefix) + 1)), "/", 1).cast("date")
-    from_root = snapshot.read().where(F.col("origin").startswith(prefix))
-    return from_root.groupBy(file_date.alias("file_date")).agg(*outcome_counts())
+def _files_under(spark: SparkSession, root: str) -> DataFrame:
+    """The dated folders' files, from their listing alone."""
+    folders = Files(spark, root).glob(f"{root}/{FOLDER_PREFIX}*")
+    if not folders:
+        return no_rows(spark, _FILE)
+    return spark.read.load(folders, "binaryFile", basePath=root).selectExpr(
+        "_metadata.file_path AS origin",
+        "regexp_replace(path, '/[^/]*$', '') AS folder",
+        "date(file_date) AS file_date",
+        "length",
+        "modificationTime AS modified_at",
+    )

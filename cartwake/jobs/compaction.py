@@ -1,8 +1,11 @@
 """Rewriting the many small files of continuous ingest into a few per day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.functions.payloads import digest
 from cartwake.sources.raw import Landing
 from cartwake.sources.versioned import RESTATED, Snapshot
 
@@ -14,28 +17,43 @@ class CompactionError(RuntimeError):
     """The rewritten files do not hold the rows of the old ones, so the old ones stay in use."""
 
 
-def compact_raw_events(landing: Landing, bytes_per_file: int = PAYLOAD_BYTES_PER_FILE) -> DataFrame:
-    """Rewrite each date that has had arrivals since it was last compacted, and describe the table.
+def compact_raw_events(
+    landing: Landing,
+    bytes_per_file: int = PAYLOAD_BYTES_PER_FILE,
+    until: date = date.max,
+    describe_all: bool = False,
+) -> DataFrame:
+    """Rewrite each date before ``until`` that has had arrivals since it was last compacted.
 
     A date gets one file per started ``bytes_per_file`` of payload. The new files take over in one
     commit, once their row counts are verified; the ingest may go on appending meanwhile. The
-    quarantine's small files are merged as well.
+    quarantine's small files are merged as well. Returns a description of the rewritten dates, or
+    with ``describe_all``, at the price of reading them, of all dates.
     """
-    landing.rejected().merge_small_files()
-    before = landing.stored()
-    dates = {part["ingest_date"] for part in before.partitions() if part["kind"] != RESTATED}
-    after = before
-    if dates:
-        after = _rewrite(before.only(lambda part: part["ingest_date"] in dates), bytes_per_file)
-    return _describe(before, landing.stored(after))
+
+    def is_closed(partition: dict[str, str]) -> bool:
+        return partition["ingest_date"] < until.isoformat()
+
+    landing.rejected().only(is_closed).merge_small_files()
+    whole = landing.stored()
+    closed = whole.only(is_closed).partitions()
+    dates = {part["ingest_date"] for part in closed if part["kind"] != RESTATED}
+
+    def is_rewritten(partition: dict[str, str]) -> bool:
+        return partition["ingest_date"] in dates
+
+    after = landing.stored(_rewrite(whole.only(is_rewritten), bytes_per_file) if dates else whole)
+    if describe_all:
+        return _describe(whole, after)
+    return _describe(whole.only(is_rewritten), after.only(is_rewritten))
 
 
 def _rewrite(old: Snapshot, bytes_per_file: int) -> Snapshot:
     rows = old.read()
     sizes = rows.groupBy("ingest_date").agg(F.count("*"), F.sum(F.octet_length("event_json")))
     expected, first_file, file_count, files = {}, [], [], 0
-    for date, count, size in sizes.collect():
-        expected[date] = count
+    for day, count, size in sizes.collect():
+        expected[day] = count
         first_file.append(files)
         file_count.append(max(1, -(-size // bytes_per_file)))
         files += file_count[-1]
@@ -61,11 +79,12 @@ def _describe(before: Snapshot, after: Snapshot) -> DataFrame:
         files = snapshot.read().select("ingest_date", F.input_file_name().alias("file"))
         return files.groupBy("ingest_date").agg(F.count_distinct("file").alias(name))
 
-    payloads = after.read().groupBy("ingest_date", "event_json").count()
+    size = F.octet_length("event_json").alias("size")
+    payloads = after.read().groupBy("ingest_date", digest("event_json"), size).count()
     contents = payloads.groupBy("ingest_date").agg(
         F.sum("count").alias("events"),
         F.count("*").alias("distinct_payloads"),
-        F.sum(F.col("count") * F.octet_length("event_json")).alias("payload_bytes"),
+        F.sum(F.col("count") * F.col("size")).alias("payload_bytes"),
     )
     return contents.join(files_per_date(before, "files_before"), "ingest_date", "left").join(
         files_per_date(after, "files_after"), "ingest_date"

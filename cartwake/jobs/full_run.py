@@ -1,11 +1,20 @@
-"""Everything in one call: from the topic to a checked funnel."""
+"""Whole paths in one call: from the topic to a checked funnel, and from senders to the tiles."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.jobs.models import build_models, check_models
-from cartwake.sources.topics import Topic
+from cartwake.jobs.dashboard import refresh_dashboard
+from cartwake.jobs.models import build_and_check_models
+from cartwake.jobs.publish import Publisher
+from cartwake.sources.topics import Topic, WritableTopic
+from cartwake.sources.versioned import Snapshot
 from cartwake.sources.warehouse import Warehouse
+from cartwake.streaming.batches import REFRESH_INTERVAL
 from cartwake.streaming.ingest import Ingest
 
 
@@ -16,8 +25,39 @@ def topic_to_funnel(warehouse: Warehouse, topic: Topic) -> DataFrame:
     that was stopped and started again gives the same row.
     """
     ingest = Ingest(warehouse)
-    ingest.run(topic.stream(warehouse.spark))
-    funnel = build_models(warehouse, ingest.table)
-    check_models(warehouse, ingest.table)
+    ingest.run(ingest.unread(topic))
+    funnel = build_and_check_models(warehouse, ingest.table)
     counts = ingest.counts()._asdict()
     return funnel.select(*(F.lit(n).cast("long").alias(name) for name, n in counts.items()), "*")
+
+
+class LivePath:
+    """A storefront's stream of typed events, through the topic and the ingest, to the dashboard.
+
+    Each of the three steps keeps its own progress, so the path can be stopped anywhere.
+    """
+
+    def __init__(self, warehouse: Warehouse, events: DataFrame, topic: WritableTopic):
+        self._warehouse, self._events, self._topic = warehouse, events, topic
+        self._publisher, self._ingest = Publisher(warehouse, topic), Ingest(warehouse)
+
+    def catch_up(self) -> None:
+        """Publish and ingest everything that is there now."""
+        self._publisher.run(self._events)
+        self._ingest.run(self._ingest.unread(self._topic))
+
+    @contextmanager
+    def following(self, every: timedelta = REFRESH_INTERVAL) -> Iterator[list[StreamingQuery]]:
+        """Keep publishing and ingesting in the background while the block runs."""
+        with self._publisher.running(self._events, every) as publishing:
+            with self._ingest.running(self._ingest.unread(self._topic), every) as ingesting:
+                yield [publishing, ingesting]
+
+    def refresh(self, as_of: datetime | None = None) -> Snapshot:
+        """Store the dashboard for what has been ingested so far. The ingest need not pause."""
+        return refresh_dashboard(self._warehouse, self._ingest.table, as_of)
+
+    def summary(self) -> str:
+        """The counts of all runs so far, as a line of text."""
+        stored, skipped = self._ingest.counts()
+        return f"Sent {self._publisher.sent()} messages, stored {stored} and skipped {skipped}"

@@ -11,20 +11,24 @@ from cartwake.functions.times import utc_date
 from cartwake.operators.funnels import STEP_FLAGS, user_journeys
 from cartwake.operators.sales import daily_sku_sales
 from cartwake.operators.staging import stage_events
-from cartwake.plans.lineage import materialize
-from cartwake.schema import STAGED_EVENTS
+from cartwake.plans.lineage import lookup, materialize
+from cartwake.sources.merging import merge_if_due
 from cartwake.sources.raw import RawTable
 from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse
 
+JOURNEYS_TABLE = "user_journeys"
+
+# Users are hashed to this many partitions, so that a small increment reads only a few of them.
+_USER_BUCKETS = 16
+
 
 def stage_new_arrivals(warehouse: Warehouse, raw: RawTable) -> Snapshot:
     """Append the raw rows that arrived after the last run to ``staged_events``, by event date.
 
     A late event goes under its own day, and no existing file is rewritten.
     """
-    schema = f"{STAGED_EVENTS}, event_date DATE"
-    table = VersionedTable(warehouse.spark, warehouse.path("staged_events"), schema, ["event_date"])
+    table = warehouse.staged_events()
     snapshot = table.snapshot()
     arrivals, progress = raw.arrivals_after(snapshot.progress)
     staged = stage_events(arrivals).withColumn("event_date", utc_date("event_at"))
@@ -44,25 +48,53 @@ def describe_staging(run: Snapshot) -> DataFrame:
     )
 
 
+def written_by(run: Snapshot) -> Snapshot:
+    """Only the folders that a run wrote, so that describing it costs no more than running it."""
+    return run.only(lambda partition: int(partition["version"]) == run.version)
+
+
 def upsert_user_journeys(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Merge staged events into ``user_journeys``, and return it with this merge's ``change``.
 
-    Flags only ever rise, so merging the same events again does no harm. Any sizeable increment
-    has users all over the table, so the table, one short row per user, is written anew.
+    Only new users and those with a new flag are written. Flags only ever rise, so a user's rows
+    are folded by their maximum when they are read or merged, and merging again does no harm.
     """
-    flags = ", ".join(f"{flag} INT" for flag in STEP_FLAGS)
-    schema = f"user_id STRING, {flags}, change STRING"
-    table = VersionedTable(warehouse.spark, warehouse.path("user_journeys"), schema)
+    table = _journeys_table(warehouse)
+    merge_if_due(table, combine=_folded)
     stored = table.snapshot()
+    bucket = F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS))
+    reached = materialize(user_journeys(events).withColumn("bucket", bucket))
+    users = lookup(reached.select(F.col("user_id").alias("active")))
+    earlier = stored.touched_by(reached).read().join(users, F.expr("user_id <=> active"), "semi")
 
     rose = reduce(or_, (F.max(f) > F.max(F.when(F.col("is_stored"), F.col(f))) for f in STEP_FLAGS))
-    change = F.when(~F.max("is_stored"), "inserted").when(rose, "updated").otherwise("unchanged")
-    merged = (
-        _side_by_side(stored.read(), user_journeys(events))
-        .groupBy("user_id")
+    change = F.when(~F.max("is_stored"), "inserted").when(rose, "updated")
+    changed = (
+        _side_by_side(earlier, reached)
+        .groupBy("user_id", "bucket")
         .agg(*(F.max(flag).alias(flag) for flag in STEP_FLAGS), change.alias("change"))
+        .where("change IS NOT NULL")
     )
-    return stored.replace(merged).read()
+    merged = stored.append(table.clustered(changed))
+    latest = F.when(F.col("version") == merged.version, F.col("change"))
+    journeys = _folded(merged.read(with_version=True).withColumn("change", latest))
+    return journeys.drop("bucket").fillna("unchanged", ["change"])
+
+
+def stored_user_journeys(warehouse: Warehouse) -> DataFrame:
+    """Each user's flags, as all merges so far have left them."""
+    return _folded(_journeys_table(warehouse).read()).drop("bucket", "change")
+
+
+def _journeys_table(warehouse: Warehouse) -> VersionedTable:
+    flags = ", ".join(f"{flag} INT" for flag in STEP_FLAGS)
+    schema = f"user_id STRING, {flags}, change STRING, bucket INT"
+    return VersionedTable(warehouse.spark, warehouse.path(JOURNEYS_TABLE), schema, ["bucket"])
+
+
+def _folded(journeys: DataFrame) -> DataFrame:
+    highest = (F.max(name).alias(name) for name in (*STEP_FLAGS, "change"))
+    return journeys.groupBy("user_id", "bucket").agg(*highest)
 
 
 def upsert_daily_sku_sales(warehouse: Warehouse, events: DataFrame, increment: str) -> Snapshot:

@@ -1,36 +1,65 @@
 """The model build: raw table, then staging view, then funnel table, then the data checks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from cartwake.operators import quality
 from cartwake.operators.funnels import conversion_funnel
-from cartwake.operators.quality import FUNNEL_TABLE, STAGING_VIEW, quality_report
+from cartwake.operators.quality import FUNNEL_TABLE, STAGING_VIEW
 from cartwake.operators.staging import stage_events, staging_view_sql
+from cartwake.plans.lineage import materialize
 from cartwake.sources import catalog
 from cartwake.sources.raw import RawTable
 from cartwake.sources.warehouse import Warehouse
 
 STAGING_NAMESPACE = "staging"
 MARTS_NAMESPACE = "marts"
+RAW_NAME = f"{STAGING_NAMESPACE}.raw_events"
+STAGING_NAME = f"{STAGING_NAMESPACE}.{STAGING_VIEW}"
+FUNNEL_NAME = f"{MARTS_NAMESPACE}.{FUNNEL_TABLE}"
 REPORT_TABLE = "quality_report"
 
 
 def publish_staging_view(warehouse: Warehouse, raw: RawTable) -> str:
     """Define ``staging.stg_events`` in the catalog over the raw table, and return its name."""
-    source, view = f"{STAGING_NAMESPACE}.raw_events", f"{STAGING_NAMESPACE}.{STAGING_VIEW}"
     catalog.create_namespace(warehouse.spark, STAGING_NAMESPACE, warehouse.path(STAGING_NAMESPACE))
-    raw.register(source)
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_view_sql(source)}")
-    return view
+    raw.register(RAW_NAME)
+    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {STAGING_NAME} AS {staging_view_sql(RAW_NAME)}")
+    return STAGING_NAME
+
+
+def attach_models(warehouse: Warehouse, raw: RawTable | None = None) -> None:
+    """Make both models queryable by name in this session, from the warehouse's files alone.
+
+    The staging view then follows the raw table, and the funnel stays as it was last built.
+    """
+    publish_staging_view(warehouse, raw or warehouse.landing())
+    if warehouse.table(FUNNEL_TABLE).snapshot().version:
+        _publish_funnel(warehouse)
 
 
 def build_models(warehouse: Warehouse, raw: RawTable) -> DataFrame:
     """Publish the staging view, rebuild ``marts.fct_conversion_funnel`` from it and return that."""
     staged = warehouse.spark.table(publish_staging_view(warehouse, raw))
-    built = warehouse.table(FUNNEL_TABLE).snapshot().replace(conversion_funnel(staged))
-    catalog.create_namespace(warehouse.spark, MARTS_NAMESPACE, warehouse.path(MARTS_NAMESPACE))
-    name, folder = f"{MARTS_NAMESPACE}.{FUNNEL_TABLE}", f"{built.table.path}/{built.folders[0]}"
-    catalog.register_parquet(warehouse.spark, name, folder, built.schema)
-    return built.read()
+    return _store_funnel(warehouse, conversion_funnel(staged))
+
+
+def build_and_check_models(warehouse: Warehouse, raw: RawTable) -> DataFrame:
+    """``build_models`` and ``check_models`` with one pass over the raw table between them."""
+    staged = warehouse.spark.table(publish_staging_view(warehouse, raw))
+    checked = materialize(quality.checked_funnel(staged))
+    funnel = _store_funnel(warehouse, checked.drop("results"))
+    warehouse.table(REPORT_TABLE).replace(quality.as_report(checked))
+    return funnel
+
+
+def describe_models(spark: SparkSession) -> Row:
+    """The sizes of the raw table and the view, and the funnel's totals, all read by name."""
+    return spark.sql(f"""
+        SELECT (SELECT count(*) FROM {RAW_NAME}) AS raw_rows,
+            (SELECT count(*) FROM {STAGING_NAME}) AS staged_rows,
+            total_visitors, total_adds, total_purchases
+        FROM {FUNNEL_NAME}
+    """).first()
 
 
 def check_models(warehouse: Warehouse, raw: RawTable) -> DataFrame:
@@ -39,4 +68,15 @@ def check_models(warehouse: Warehouse, raw: RawTable) -> DataFrame:
         STAGING_VIEW: stage_events(raw.raw_events()),
         FUNNEL_TABLE: warehouse.table(FUNNEL_TABLE).read(),
     }
-    return warehouse.table(REPORT_TABLE).replace(quality_report(tables))
+    return warehouse.table(REPORT_TABLE).replace(quality.quality_report(tables))
+
+
+def _store_funnel(warehouse: Warehouse, funnel: DataFrame) -> DataFrame:
+    stored = warehouse.table(FUNNEL_TABLE).replace(funnel)
+    _publish_funnel(warehouse)
+    return stored
+
+
+def _publish_funnel(warehouse: Warehouse) -> None:
+    catalog.create_namespace(warehouse.spark, MARTS_NAMESPACE, warehouse.path(MARTS_NAMESPACE))
+    catalog.register_table(FUNNEL_NAME, warehouse.table(FUNNEL_TABLE))

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwake.functions.payloads import event_json
-from cartwake.sources.topics import WritableTopic
-from cartwake.streaming.batches import Batch, Interval, for_each_batch
+from cartwake.sources.files import Files
+from cartwake.sources.topics import LineFolder, WritableTopic
+from cartwake.sources.versioned import Snapshot
+from cartwake.sources.warehouse import Warehouse
+from cartwake.streaming.batches import REFRESH_INTERVAL, Batch, Interval, StreamJob, for_each_batch
 
 
 def encode_events(events: DataFrame) -> DataFrame:
@@ -16,11 +19,11 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select(event_json().alias("value"))
 
 
-def publish_events(events: DataFrame, topic: WritableTopic) -> int:
+def publish_events(events: DataFrame, topic: WritableTopic, delivery: str | None = None) -> int:
     """Send every event, wait until all are acknowledged or written, and return their number."""
     sent = Observation()
     messages = encode_events(events).observe(sent, F.count("*").alias("messages"))
-    topic.send(messages, uuid.uuid4().hex)
+    topic.send(messages, delivery or uuid.uuid4().hex)
     return sent.get["messages"]
 
 
@@ -33,3 +36,26 @@ def start_publishing(
         topic.send(batch.rows, f"{batch.stream_id}-{batch.number}")
 
     return for_each_batch(encode_events(events), send, checkpoint, every).start()
+
+
+class Publisher(StreamJob):
+    """Like ``start_publishing``, with the checkpoint and a count of messages in a warehouse."""
+
+    def __init__(self, warehouse: Warehouse, topic: WritableTopic):
+        super().__init__(warehouse.table("publisher/count"), warehouse.path("publisher/checkpoint"))
+        self.topic = topic
+
+    def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
+        if isinstance(self.topic, LineFolder):
+            # A reader may open the folder before the first event is sent.
+            Files(stream.sparkSession, self.topic.path).make_folder(self.topic.path)
+        return super().start(stream, every)
+
+    def apply(self, batch: Batch, snapshot: Snapshot) -> None:
+        sent = publish_events(batch.rows, self.topic, f"{batch.stream_id}-{batch.number}")
+        snapshot.note(batch.progress(sent=snapshot.progress.get("sent", 0) + sent))
+        self.table.discard_own_versions(keep=2)
+
+    def sent(self) -> int:
+        """The messages of all runs so far."""
+        return self.table.snapshot().progress.get("sent", 0)

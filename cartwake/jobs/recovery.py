@@ -1,69 +1,85 @@
 """Getting the raw table whole again after a stop, lost positions or a bad sender release."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.payloads import digest
-from cartwake.operators.delivery import saved_positions
+from cartwake.functions.times import instant, utc_date
 from cartwake.operators.validation import is_repairable, repaired_payload, validate_events
-from cartwake.plans.lineage import literal_rows, lookup, materialize
-from cartwake.sources.raw import Landing, outcome_counts
-from cartwake.sources.versioned import ADDED
+from cartwake.plans.lineage import literal_rows, materialize
+from cartwake.plans.sieve import possibly_among
+from cartwake.sources.raw import Landing
+from cartwake.sources.topics import Positions
+from cartwake.sources.versioned import ADDED, VersionedTable
+from cartwake.streaming.groups import INGEST_GROUP, ReaderGroup
 
-INGEST_GROUP = "raw-writer"
 REPLAY_ORIGIN = "replay"
 
+_RESUMED = (
+    "partition_id BIGINT, start_offset BIGINT, stored BIGINT, skipped BIGINT, last_offset BIGINT"
+)
+
 
 def resume_from_offsets(
-    landing: Landing, messages: DataFrame, commits: DataFrame, group: str = INGEST_GROUP
+    landing: Landing,
+    messages: DataFrame,
+    commits: DataFrame | None = None,
+    group: str = INGEST_GROUP,
 ) -> DataFrame:
-    """Land the messages that a reader group has not read, and report on each partition.
+    """Land in one batch the messages that a reader group has not read; report on each partition.
 
-    The first run starts at the group's latest ``commits``, or at the earliest message where it has
-    none. The new positions are committed with the rows, and later runs go on from there.
+    It goes on from the positions that the group's last run saved, stream or batch. A partition
+    without one starts at the group's latest ``commits``, or else at its earliest message.
     """
+    readers = ReaderGroup(landing, group)
+    if commits is not None:
+        readers.adopt(commits)
     snapshot = landing.snapshot()
-    key = f"positions:{group}"
-    reached = dict(snapshot.progress.get(key, []))
-    own = literal_rows(landing.spark, reached.items(), "partition_id BIGINT, reached BIGINT")
-    starts = lookup(
-        saved_positions(commits.where(F.col("group_id") == group))
-        .join(own, "partition_id", "full")
-        .select("partition_id", F.coalesce("reached", "next_offset").alias("start_offset"))
-    )
-    start = F.col("start_offset")
-    unread = messages.join(starts, "partition_id", "left").where(
-        start.isNull() | (F.col("message_offset") >= start)
-    )
-    rows = landing.rows_for_messages(validate_events(unread), F.lit(group))
-    with landing.draft(rows, ADDED) as draft:
-        last_offset = F.max("message_offset").alias("last_offset")
-        read = materialize(draft.read().groupBy("partition_id").agg(*outcome_counts(), last_offset))
-        advanced = {row.partition_id: row.last_offset + 1 for row in read.collect()}
-        landing.commit(draft, snapshot, progress={key: sorted((reached | advanced).items())})
+    starts = readers.state(snapshot).positions
+    read = {partition: counts for partition, *counts in readers.land(messages, snapshot)}
+
+    # A position may also be left over from a partition that the topic no longer has.
+    idle = messages.where(F.col("partition_id").isin(list(starts.keys() - read.keys())))
+    read |= {row[0]: (0, 0, None) for row in idle.select("partition_id").distinct().collect()}
+    report = [(partition, starts.get(partition), *counts) for partition, counts in read.items()]
+    return literal_rows(landing.spark, report, _RESUMED)
+
 
-    partitions = messages.select("partition_id").distinct()
-    report = partitions.join(starts, "partition_id", "left").join(read, "partition_id", "left")
-    return report.fillna(0, ["stored", "skipped"])
+def offsets_for_time(messages: DataFrame, moment: datetime) -> Positions:
+    """Each partition's lowest offset among the messages appended from a moment on."""
+    later = messages.where(F.col("appended_at") >= instant(moment))
+    return dict(later.groupBy("partition_id").min("message_offset").collect())
 
 
 def import_raw_events(landing: Landing, raw: DataFrame, name: str) -> None:
     """Take over the rows of a raw table kept elsewhere, unchanged. Each name is imported once."""
-    snapshot = landing.snapshot()
+    _import_once(landing, landing.rows_for_raw_events(raw, F.lit(name)), name)
+
+
+def import_event_history(history: VersionedTable, events: DataFrame, name: str) -> None:
+    """Take over typed events kept elsewhere, unchanged. Each name is imported once."""
+    _import_once(history, events.withColumn("ingest_date", utc_date("ingested_at")), name)
+
+
+def _import_once(table: VersionedTable, rows: DataFrame, name: str) -> None:
+    snapshot = table.snapshot()
     key = f"imported:{name}"
     if key not in snapshot.progress:
-        snapshot.append(landing.rows_for_raw_events(raw, F.lit(name)), {key: True})
+        snapshot.append(rows, {key: True})
 
 
 def merge_replay(landing: Landing, messages: DataFrame) -> DataFrame:
     """Store, once each, the accepted payloads of a replayed topic that the raw table lacks.
 
     Returns the raw table with ``inserted`` set on the new rows. The table is far larger than any
-    topic, so it is compared by SHA-256 digest and its payloads are never shuffled.
+    topic, so only the SHA-256 digests of those of its rows that the replay may hold are shuffled.
     """
     target = landing.stored()
-    present = target.read().select(digest("event_json").alias("digest")).distinct()
-    replayed = messages.select("payload", digest("payload").alias("digest")).distinct()
+    replayed = materialize(messages.select("payload", digest("payload").alias("digest")).distinct())
+    digests = target.read().select(digest("event_json").alias("digest"))
+    present = possibly_among(digests, replayed, "digest").distinct()
     unseen = replayed.join(present, "digest", "left_anti")
     accepted = validate_events(unseen).where(F.col("reject_reason").isNull())
     rows = landing.rows_for_messages(accepted, F.lit(REPLAY_ORIGIN))

@@ -65,22 +65,29 @@ def quality_report(
     reports = []
     for name in dict.fromkeys(check.table for check in checks):
         own = {check: F.count_if(check.violated()) for check in checks if check.table == name}
-        reports.append(_as_report(tables[name].agg(_results(own))))
+        reports.append(as_report(tables[name].agg(_results(own))))
     return reduce(lambda left, right: left.union(right), reports)
 
 
 def model_quality_report(staged: DataFrame, checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
-    """``quality_report`` on staged events and on their funnel, where that is not stored yet.
+    """``quality_report`` on staged events and on their funnel, where that is not stored yet."""
+    return as_report(checked_funnel(staged, checks))
 
-    The events' violations are counted along with the funnel, so the events are read only once.
-    """
+
+def checked_funnel(staged: DataFrame, checks: Sequence[Check] = MODEL_CHECKS) -> DataFrame:
+    """The funnel of staged events, with the ``results`` of the checks on both, from one pass."""
     columns = {c: f"failures_{n}" for n, c in enumerate(checks) if c.table == STAGING_VIEW}
     counts = (F.count_if(check.violated()).alias(name) for check, name in columns.items())
     sums = (F.sum(name).alias(name) for name in columns.values())
     journeys = staged.groupBy("user_id").agg(*step_flags(), *counts)
     funnel = with_rates(journeys.agg(*step_totals(), *sums))
     failures = {c: F.col(columns[c]) if c in columns else c.violated().cast("long") for c in checks}
-    return _as_report(funnel.select(_results(failures)))
+    return funnel.select("*", _results(failures)).drop(*columns.values())
+
+
+def as_report(checked: DataFrame) -> DataFrame:
+    """A row's ``results`` as one row per check."""
+    return checked.select(F.inline("results")).withColumn("passed", F.col("failures") == 0)
 
 
 def _results(failures: Mapping[Check, Column]) -> Column:
@@ -94,7 +101,3 @@ def _results(failures: Mapping[Check, Column]) -> Column:
         for check, count in failures.items()
     )
     return F.array(*results).alias("results")
-
-
-def _as_report(results: DataFrame) -> DataFrame:
-    return results.select(F.inline("results")).withColumn("passed", F.col("failures") == 0)

@@ -24,6 +24,7 @@ SENT_EVENTS = (
     "event_at TIMESTAMP"
 )
 PRICE_LIST = "sku STRING, price DOUBLE, valid_from TIMESTAMP"
+USER_REVIEWS = "review_id BIGINT, user_id STRING, verdict STRING, reviewed_at TIMESTAMP"
 
 INPUT_TABLES = {
     "topic_messages": TOPIC_MESSAGES,
@@ -32,4 +33,5 @@ INPUT_TABLES = {
     "event_history": STAGED_EVENTS,
     "sent_events": SENT_EVENTS,
     "price_list": PRICE_LIST,
+    "user_reviews": USER_REVIEWS,
 }

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings, so the library also runs on a session made elsewhere.
 _SETTINGS = {
@@ -40,9 +42,26 @@ HOT_KEY_ROWS = Limit("spark.cartwake.hotKeyRows", 50_000)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to spark-submit."""
+    """Start or reuse a session. A cluster's memory and partitions are left to spark-submit."""
     builder = SparkSession.builder.appName("cartwake")
-    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_machine(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        # Spark's default would open 200 state stores per stream, which no adaptive plan can merge.
+        spark.conf.set(_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, for the length of a block, those settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def is_single_machine(spark: SparkSession) -> bool:

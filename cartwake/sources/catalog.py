@@ -1,11 +1,12 @@
 """Making stored tables known to the session's catalog, so that SQL can name them.
 
-The entries are external tables: changing or dropping one never touches a file.
+The entries are views and external tables: changing or dropping one never touches a file.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartwake.sources.versioned import Snapshot
+from cartwake.plans.lineage import no_rows
+from cartwake.sources.versioned import MANIFEST, NULL_PARTITION, VersionedTable
 
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
@@ -13,34 +14,58 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_literal(location)}")
 
 
-def register_parquet(
-    spark: SparkSession, name: str, path: str, schema: str, partition_by: tuple[str, ...] = ()
-) -> None:
-    """Point a catalog name at Parquet files, in place of any files that it stood for before."""
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and is not an external table, so it is left alone")
-        spark.sql(f"DROP TABLE {name}")
-    partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet {partitions} LOCATION {_literal(path)}"
+def register_parquet(spark: SparkSession, name: str, path: str, schema: str) -> None:
+    """Point a catalog name at Parquet files, in place of any that it stood for before."""
+    _free(spark, name)
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {_literal(path)}")
+
+
+def register_table(name: str, table: VersionedTable, condition: str = "true") -> None:
+    """Point a catalog name at whatever is a table's newest version when a query starts.
+
+    The view itself reads the manifests and prunes the folders that the newest does not list, so it
+    follows commits by any process without a refresh. Manifests are listed before the folders, and
+    so never name one that the query has not seen.
+    """
+    snapshot = table.snapshot()
+    layout = no_rows(table.spark, snapshot.layout())
+    columns = (f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in layout.dtypes)
+    if not snapshot.folders:
+        _declare_layout(table, layout)
+    levels = (
+        f"'{level}=' || coalesce(string({level}), '{NULL_PARTITION}')"
+        for level in ("version", "kind", *table.partition_by)
     )
+    view = f"""
+        WITH manifests AS (
+            SELECT inline(array(from_json(value, 'version BIGINT, folders ARRAY<STRING>')))
+            FROM text.{_quoted(f"{table.path}/version=*/{MANIFEST}")})
+        SELECT {", ".join(columns)} FROM parquet.{_quoted(table.path)}
+        WHERE ({condition}) AND array_contains(
+            (SELECT max_by(folders, version) FROM manifests), concat_ws('/', {", ".join(levels)}))
+    """
+    _free(table.spark, name)
+    table.spark.sql(f"CREATE VIEW {name} AS {view}")
 
 
-def register_snapshot(name: str, snapshot: Snapshot) -> None:
-    """Point a catalog name at exactly the folders of a snapshot, each as a partition."""
-    table = snapshot.table
-    schema = f"{snapshot.schema}, version BIGINT, kind STRING"
-    levels = ("version", "kind", *table.partition_by)
-    register_parquet(table.spark, name, table.path, schema, levels)
-    if snapshot.folders:
-        partitions = " ".join(_partition_clause(partition) for partition in snapshot.partitions())
-        table.spark.sql(f"ALTER TABLE {name} ADD {partitions}")
+def _declare_layout(table: VersionedTable, layout: DataFrame) -> None:
+    """Give a table without rows an empty file in no version, from which SQL learns its columns."""
+    no_values = "".join(f"/{name}={NULL_PARTITION}" for name in table.partition_by)
+    with table.files.hidden_folder(table.path) as draft:
+        layout.drop(*table.partition_by).write.parquet(f"{draft}/kind=layout{no_values}")
+        table.files.rename_if_free(draft, f"{table.path}/version=0")
+
+
+def _free(spark: SparkSession, name: str) -> None:
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind not in ("VIEW", "EXTERNAL"):
+            raise ValueError(f"{name} exists and holds data of its own, so it is left alone")
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def _partition_clause(partition: dict[str, str]) -> str:
-    values = (f"{name} = {_literal(value)}" for name, value in partition.items())
-    return f"PARTITION ({', '.join(values)})"
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _literal(text: str) -> str:

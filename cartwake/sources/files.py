@@ -29,6 +29,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted absolute paths that match a pattern, fetched from the JVM in one piece."""
         found = self._system.globStatus(self._path(pattern))

@@ -57,13 +57,12 @@ class Landing(VersionedTable):
     def raw_stream(self, **options: str) -> DataFrame:
         """The raw table as a stream. Compaction does not make a row appear again."""
         arrivals = f"{self.path}/version=*/kind={ADDED}/outcome={STORED}"
-        # Files here are committed soon after they are written, so old ones can be forgotten.
-        options = {"recursiveFileLookup": "true", "maxFileAge": "7d", **options}
+        options = {"recursiveFileLookup": "true", **options}
         return stream_parquet(self.spark, arrivals, RAW_EVENTS, **options)
 
     def register(self, name: str) -> None:
-        """Give the raw table as it is now a name in the catalog."""
-        catalog.register_snapshot(name, self._existing())
+        """Give the raw table a name in the catalog, under which later changes show too."""
+        catalog.register_table(name, self._existing().table, f"outcome = '{STORED}'")
 
     def quarantine(self) -> DataFrame:
         """The rejected messages with their original bytes and their reasons."""

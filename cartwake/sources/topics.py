@@ -2,13 +2,15 @@
 
 Every kind is read as ``partition_id``, ``message_offset``, ``payload`` and ``appended_at``.
 ``options`` go to Spark's reader or writer, for example to authenticate or to bound a micro-batch.
+Given ``start`` positions, a reader leaves earlier messages at the source.
 """
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwake.schema import TOPIC_MESSAGES
@@ -19,25 +21,58 @@ DEFAULT_TOPIC = "ecommerce_events"
 
 # A backlog is cut into tasks of this size, however few partitions the topic has.
 _MESSAGES_PER_TASK = 500_000
+# How Kafka's connector spells "from the earliest message" for one partition.
+_EARLIEST = -2
+
+# An offset for each of some partitions.
+Positions = Mapping[int, int]
+
+
+def at_or_past(start: Positions | None) -> Column:
+    """Whether a message is not before its partition's position, as a filter that reaches a scan."""
+    return _compared(start, ">=")
+
+
+def short_of(stop: Positions | None) -> Column:
+    """Whether a message is before its partition's position, or that partition has none."""
+    return _compared(stop, "<")
+
+
+def _compared(positions: Positions | None, operator: str) -> Column:
+    if not positions:
+        return F.lit(True)
+    own = (f"partition_id = {p} AND message_offset {operator} {n}" for p, n in positions.items())
+    others = f"partition_id NOT IN ({', '.join(map(str, positions))})"
+    return F.expr(" OR ".join([*own, others, "partition_id IS NULL"]))
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    """A topic on a Kafka cluster. Needs Spark's Kafka connector on the class path.
+
+    The connector refuses positions that leave a partition out. So give the number of
+    ``partitions`` if the highest of them may have no position yet.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 0
 
-    def source_options(self) -> dict[str, str]:
-        """A reader without a checkpoint starts at the earliest message."""
-        return {
+    def source_options(self, start: Positions | None = None) -> dict[str, str]:
+        """A reader without a checkpoint starts at ``start``, or else at the earliest message."""
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **self.options,
         }
+        if start:
+            numbers = range(max(self.partitions, max(start) + 1))
+            offsets = {number: start.get(number, _EARLIEST) for number in numbers}
+            options["startingOffsets"] = json.dumps({self.name: offsets})
+        return options
 
     def sink_options(self) -> dict[str, str]:
         """A write finishes only when all replicas have acknowledged every message."""
@@ -52,11 +87,11 @@ class KafkaTopic:
         """Send each row's ``value``. Kafka gets a message again if its task is retried."""
         messages.write.save(format="kafka", **self.sink_options())
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.load(format="kafka", **self.source_options()))
+    def read(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        return self.as_messages(spark.read.load(format="kafka", **self.source_options(start)))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.load(format="kafka", **self.source_options()))
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        return self.as_messages(spark.readStream.load(format="kafka", **self.source_options(start)))
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -82,11 +117,11 @@ class LineFolder:
             messages.write.options(**self.options).text(draft)
             files.rename_if_free(draft, f"{self.path}/{delivery}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
         reader = spark.read.options(**self.options)
         return self.as_messages(reader.text(self.path, recursiveFileLookup=True))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
         reader = file_stream_reader(spark, **self.options)
         return self.as_messages(reader.text(self.path, recursiveFileLookup=True))
 
@@ -110,11 +145,13 @@ class TopicArchive:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(TOPIC_MESSAGES).options(**self.options).parquet(self.path)
+    def read(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        reader = spark.read.schema(TOPIC_MESSAGES).options(**self.options)
+        return reader.parquet(self.path).where(at_or_past(start))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_parquet(spark, self.path, TOPIC_MESSAGES, **self.options)
+    def stream(self, spark: SparkSession, start: Positions | None = None) -> DataFrame:
+        messages = stream_parquet(spark, self.path, TOPIC_MESSAGES, **self.options)
+        return messages.where(at_or_past(start))
 
 
 WritableTopic = KafkaTopic | LineFolder
@@ -122,11 +159,15 @@ Topic = WritableTopic | TopicArchive
 
 
 def topic_at(address: str, options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at ``kafka://host:port/name``, in ``<path>.parquet``, or in a folder of lines."""
+    """The topic at ``kafka://host:port/name``, in ``<path>.parquet``, or in a folder of lines.
+
+    A Kafka address may end in ``?partitions=<number>``.
+    """
     options = options or {}
     if address.startswith("kafka://"):
         parts = urlsplit(address)
-        return KafkaTopic(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC, options)
+        partitions = int(dict(parse_qsl(parts.query)).get("partitions", 0))
+        return KafkaTopic(parts.netloc, parts.path.strip("/") or DEFAULT_TOPIC, options, partitions)
     if address.rstrip("/").endswith(".parquet"):
         return TopicArchive(address, options)
     return LineFolder(address, options)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from cartwake.schema import STAGED_EVENTS
 from cartwake.session import scratch_folder
 from cartwake.sources.raw import Landing
 from cartwake.sources.versioned import VersionedTable
@@ -31,3 +32,13 @@ class Warehouse:
 
     def landing(self) -> Landing:
         return Landing(self.spark, self.path("landing"))
+
+    def staged_events(self) -> VersionedTable:
+        """Typed events that passed the staging filter, by the date on which they happened."""
+        layout = f"{STAGED_EVENTS}, event_date DATE"
+        return VersionedTable(self.spark, self.path("staged_events"), layout, ["event_date"])
+
+    def event_history(self) -> VersionedTable:
+        """Typed events taken over from before the raw table, by the date on which they arrived."""
+        layout = f"{STAGED_EVENTS}, ingest_date DATE"
+        return VersionedTable(self.spark, self.path("event_history"), layout, ["ingest_date"])

@@ -2,7 +2,7 @@
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartwake.plans.lineage import materialize, no_rows
-from cartwake.session import is_single_machine
+from cartwake.session import defaults
 from cartwake.sources.files import Files
+from cartwake.sources.merging import COMMITS_PER_MERGE, merge_if_due
 from cartwake.sources.versioned import Snapshot, VersionedTable
 from cartwake.sources.warehouse import Warehouse
 
@@ -105,20 +106,29 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
         """Start in the background, from where the last run stopped."""
         writer = for_each_batch(self.changes(stream), self._take, self.checkpoint, every)
-        spark, settings = stream.sparkSession, dict(_STATE_ON_DISK if self.has_large_state else {})
-        if is_single_machine(spark):
-            # Spark's default would open 200 state stores, which no adaptive plan can merge.
-            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        with _defaults(spark, settings):
+        # A stream copies the session's settings when it starts.
+        with defaults(stream.sparkSession, _STATE_ON_DISK if self.has_large_state else {}):
             return writer.outputMode(self.output_mode).start()
 
-    def run(self, stream: DataFrame) -> None:
-        """Take in everything that is available now, then stop."""
-        query = self.start(stream, every=None)
+    @contextmanager
+    def running(
+        self, stream: DataFrame, every: Interval = REFRESH_INTERVAL
+    ) -> Iterator[StreamingQuery]:
+        """Run in the background for the length of a block, then stop and tidy up."""
+        query = self.start(stream, every)
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
+            self.tidy_up()
+
+    def run(self, stream: DataFrame) -> None:
+        """Take in everything that is available now, then stop."""
+        with self.running(stream, every=None) as query:
+            query.awaitTermination()
+
+    def tidy_up(self) -> None:
+        """Remove what this run kept only for the time that it was running."""
 
     def _take(self, batch: Batch) -> None:
         snapshot = self.table.snapshot()
@@ -140,8 +150,7 @@ class LiveTable(StreamJob):
 
     # Readers have this many batches to finish with a version before the job removes it.
     versions_kept = 360
-    # The small files of this many batches are merged into large ones.
-    batches_per_merge = 64
+    batches_per_merge = COMMITS_PER_MERGE
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -159,7 +168,11 @@ class LiveTable(StreamJob):
 
     def read(self) -> DataFrame:
         """The current result. Any process can call this, whether or not the job is running."""
-        return self.table.read()
+        return self.combined(self.table.read())
+
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """Fold what batches have appended. Folding some rows early must not change the result."""
+        return rows
 
     def refreshed(self, stream: DataFrame) -> DataFrame:
         """The result after taking in everything that is available now."""
@@ -172,11 +185,17 @@ class LiveTable(StreamJob):
         self._tables.append(VersionedTable(self._warehouse.spark, path, schema, partition_by))
         return self._tables[-1]
 
+    def tidy_up(self) -> None:
+        """No later run will remove this one's old versions, so only the newest is left."""
+        for table in self._tables:
+            table.discard_own_versions(keep=1)
+
     def _take(self, batch: Batch) -> None:
         super()._take(batch)
+        merge_if_due(self.table, self.batches_per_merge, self.combined)
         for table in self._tables:
-            if (batch.number + 1) % self.batches_per_merge == 0:
-                table.snapshot().merge_small_files()
+            if table is not self.table:
+                merge_if_due(table, self.batches_per_merge)
             table.discard_own_versions(self.versions_kept)
 
 
@@ -189,16 +208,3 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     stamped = stream.withColumn("batch_at", F.current_timestamp())
     is_new = F.min("batch_at") == F.max("batch_at")
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -1,15 +1,15 @@
 """The continuous ingest: from the topic into the raw table and its quarantine."""
 
+import hashlib
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.operators.validation import validate_events
-from cartwake.sources.raw import Landing, outcome_counts
-from cartwake.sources.versioned import ADDED, Snapshot
+from cartwake.sources.merging import COMMITS_PER_MERGE, merge_if_due
+from cartwake.sources.raw import Landing
+from cartwake.sources.topics import Positions, Topic, at_or_past, short_of
+from cartwake.sources.versioned import Snapshot
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.batches import (
     REFRESH_INTERVAL,
@@ -18,52 +18,56 @@ from cartwake.streaming.batches import (
     LostCheckpointError,
     StreamJob,
 )
+from cartwake.streaming.groups import INGEST_GROUP, Counts, ReaderGroup
 
 log = logging.getLogger(__name__)
 
 
-class Counts(NamedTuple):
-    """How many messages were accepted and how many rejected."""
-
-    stored: int = 0
-    skipped: int = 0
-
-
 class Ingest(StreamJob):
-    """Validates messages and lands each exactly once, in one pass and without a shuffle.
+    """Validates messages and lands each exactly once, from its reader group's saved positions.
 
     A bad message goes to the quarantine and never stops the job. Ingests of several topics can
-    feed one warehouse at the same time, each under its own ``name``.
+    feed one warehouse at the same time, each as its own ``group``. With ``until``, messages from
+    those offsets on are left for a later run. The job merges its own small folders as it goes.
     """
 
     table: Landing
-
-    def __init__(self, warehouse: Warehouse, name: str = "topic"):
-        super().__init__(warehouse.landing(), warehouse.path(f"ingest/{name}"))
-        self.name = name
-        self._counts_key = f"counts:{name}"
+    batches_per_merge = COMMITS_PER_MERGE
+
+    def __init__(
+        self, warehouse: Warehouse, group: str = INGEST_GROUP, until: Positions | None = None
+    ):
+        self.group = ReaderGroup(warehouse.landing(), group)
+        self.until = until or {}
+        # A checkpoint also passes what its run left unread, so it serves only that one bound.
+        bound = hashlib.sha256(repr(sorted(self.until.items())).encode()).hexdigest()[:16]
+        self._stream = f"{self.group.state().handovers}-{bound if until else 'open'}"
+        super().__init__(self.group.landing, warehouse.path(f"ingest/{group}/{self._stream}"))
+
+    def unread(self, topic: Topic) -> DataFrame:
+        """The topic as a stream that a broker starts at the group's positions."""
+        return topic.stream(self.table.spark, self.group.state().start_for(self._stream))
 
     def start(self, stream: DataFrame, every: Interval = REFRESH_INTERVAL) -> StreamingQuery:
-        if any(self.counts()) and not self.table.files.exists(self.checkpoint):
+        is_under_way = self.group.state().stream == self._stream
+        if is_under_way and not self.table.files.exists(self.checkpoint):
             raise LostCheckpointError(
-                f"{self.checkpoint} is gone, so messages would be stored twice. Start an ingest "
-                "under a new name from the latest offsets, then replay the topic to fill the gap."
+                f"{self.checkpoint} is gone. If the topic has offsets, resume it once. If not, "
+                "replay it, and ingest new files from a new folder as a new group."
             )
         self.table.create_if_absent()
         return super().start(stream, every)
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        start = self.group.state().start_for(self._stream)
+        return stream.where(at_or_past(start) & short_of(self.until))
+
     def apply(self, batch: Batch, snapshot: Snapshot) -> None:
-        rows = self.table.rows_for_messages(validate_events(batch.rows), F.lit(self.name))
-        before = self._counts_in(snapshot)
-        with self.table.draft(rows, ADDED) as draft:
-            new = Counts(*draft.read().agg(*outcome_counts()).first())
-            total = Counts(before.stored + new.stored, before.skipped + new.skipped)
-            self.table.commit(draft, snapshot, progress=batch.progress(**{self._counts_key: total}))
-        log.info("Batch %d: stored %d messages and skipped %d", batch.number, *new)
+        read = self.group.land(batch.rows, snapshot, self._stream, batch.progress())
+        stored, skipped = (sum(row[name] for row in read) for name in Counts._fields)
+        log.info("Batch %d: stored %d messages and skipped %d", batch.number, stored, skipped)
+        merge_if_due(self.table, self.batches_per_merge)
 
     def counts(self) -> Counts:
-        """The totals of this ingest over all its runs."""
-        return self._counts_in(self.table.snapshot())
-
-    def _counts_in(self, snapshot: Snapshot) -> Counts:
-        return Counts(*snapshot.progress.get(self._counts_key, ()))
+        """The group's totals over all its runs, stream and batch."""
+        return self.group.state().counts

@@ -1,7 +1,7 @@
 """What shoppers are doing, kept current from a stream of typed events.
 
-None of these jobs has a watermark: a row corrects the result however late it is. Their tables are
-partitioned by date, so a batch rewrites only the dates that it changes.
+None of these jobs has a watermark: a row corrects the result however late it is. A batch only
+appends what it has learned, so its cost does not depend on how much is stored.
 """
 
 from datetime import timedelta
@@ -9,15 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.functions.times import (
-    DAY,
-    MINUTE,
-    as_seconds,
-    micros_between,
-    shifted,
-    slot,
-    utc_date,
-)
+from cartwake.functions.times import HOUR, MINUTE, as_seconds, micros_between, shifted, slot
 from cartwake.operators.staging import is_type, is_usable, known, usable
 from cartwake.operators.visits import VISIT_GAP, fuse_visits, visit_fragments
 from cartwake.plans.lineage import lookup, materialize
@@ -32,17 +24,15 @@ TIME_TO_ORDER = 30 * MINUTE
 class LiveVisits(LiveTable):
     """Each user's events grouped into visits by inactivity. A late row may fuse two visits.
 
-    A visit is filed under the date on which it ends, or under none if it has lasted over a day. So
-    a batch finds all visits that it can extend by reading the dates around its own events.
+    Each batch appends the visits that its own events form. Those that belong together are fused
+    when the table is read, and for good whenever its small files are merged.
     """
 
     name = "live_visits"
     reads = "events"
     schema = (
-        "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, orders BIGINT, "
-        "end_date DATE"
+        "user_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, orders BIGINT"
     )
-    partition_by = ("end_date",)
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = VISIT_GAP):
         super().__init__(warehouse)
@@ -52,32 +42,10 @@ class LiveVisits(LiveTable):
         return usable(stream).select("user_id", "event_type", "event_at")
 
     def apply(self, batch: Batch, snapshot: Snapshot) -> None:
-        is_short = F.col("ended_at") <= shifted("started_at", DAY)
-        end_date = F.when(is_short, utc_date("ended_at"))
-        fragments = visit_fragments(batch.rows, self.gap).withColumn("end_date", end_date)
-        if snapshot.folders:
-            fragments = materialize(fragments)
-            snapshot = snapshot.touched_by(self._extended(snapshot, fragments).union(fragments))
-        visits = fuse_visits(snapshot.read().union(fragments), self.gap)
-        filed = self.table.clustered(visits.withColumn("end_date", end_date))
-        snapshot.replace(filed, batch.progress())
+        snapshot.append(self.combined(visit_fragments(batch.rows, self.gap)), batch.progress())
 
-    def read(self) -> DataFrame:
-        return super().read().drop("end_date")
-
-    def _extended(self, snapshot: Snapshot, fragments: DataFrame) -> DataFrame:
-        """The stored visits that lie within reach of their user's new events."""
-        reach = fragments.select(
-            "user_id",
-            shifted("started_at", -self.gap).alias("first"),
-            shifted("ended_at", self.gap).alias("last"),
-        )
-        dates = F.array_append(F.sequence(utc_date("first"), utc_date("last") + 1), F.lit(None))
-        nearby = snapshot.touched_by(reach.select(F.explode(dates).alias("end_date"))).read()
-        by_user = reach.groupBy("user_id")
-        spans = by_user.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        near = nearby.join(spans, "user_id").where("ended_at >= first AND started_at <= last")
-        return near.select(nearby.columns)
+    def combined(self, rows: DataFrame) -> DataFrame:
+        return fuse_visits(rows, self.gap)
 
 
 class LiveAbandonedCarts(LiveTable):
@@ -85,16 +53,16 @@ class LiveAbandonedCarts(LiveTable):
 
     Time is cut into slots as long as the wait. A cart is ordered in time exactly if its slot's last
     order is not before it, or the next slot's first order is not past its deadline. So the stream's
-    state has a fixed size per session and slot, however many events a session has.
+    state has a fixed size per session and slot, however many events a session has. Each batch
+    appends the carts whose state it changed, and a session's first cart is picked on reading.
     """
 
     name = "live_abandoned_carts"
     reads = "events"
     schema = (
         "session_id STRING, user_id STRING, sku STRING, price DOUBLE, added_at TIMESTAMP, "
-        "unordered BOOLEAN, cart_date DATE"
+        "unordered BOOLEAN"
     )
-    partition_by = ("cart_date",)
     output_mode = "update"
     has_large_state = True
 
@@ -132,30 +100,20 @@ class LiveAbandonedCarts(LiveTable):
 
     def apply(self, batch: Batch, snapshot: Snapshot) -> None:
         batch = batch.materialized()
-        stored = snapshot.read()
-        cart_date = utc_date("added_at")
-        carts = known(batch.rows, "added_at").withColumn("cart_date", cart_date)
-        carts = carts.select(stored.columns)
-        affected = snapshot.touched_by(stored.join(carts, "session_id", "left_semi").union(carts))
+        carts = known(batch.rows, "added_at").drop("no_sku", "no_user", "ingested_at")
+        progress = batch.progress(clock=batch.clock_after(snapshot))
+        snapshot.append(self.table.clustered(carts), progress)
 
+    def combined(self, rows: DataFrame) -> DataFrame:
         # The earliest cart wins. Of two reports on one cart, the one that knows its order is newer.
-        first_carts = (
-            affected.read()
-            .union(carts)
-            .groupBy("session_id")
-            .agg(F.min(_cart("unordered")).alias("cart"))
-            .select("session_id", "cart.*")
-            .withColumn("cart_date", cart_date)
-            .select(stored.columns)
-        )
-        progress = batch.progress(clock=batch.clock_after(snapshot))
-        affected.replace(self.table.clustered(first_carts), progress)
+        first = rows.groupBy("session_id").agg(F.min(_cart("unordered")).alias("cart"))
+        return first.select("session_id", "cart.*").select(rows.columns)
 
     def read(self) -> DataFrame:
         snapshot = self.table.snapshot()
         clock = F.timestamp_micros(F.lit(snapshot.progress.get("clock")).cast("long"))
         overdue = F.col("added_at") < shifted(clock, -self.wait)
-        return snapshot.read().where(F.col("unordered") & overdue).drop("unordered", "cart_date")
+        return self.combined(snapshot.read()).where(F.col("unordered") & overdue).drop("unordered")
 
 
 def _cart(*more: str) -> Column:
@@ -168,7 +126,7 @@ class LiveViewToOrder(LiveTable):
     """Each order matched with the views of its session and SKU that came shortly before it.
 
     A stream-to-stream join would keep every view in state for ever. Here past events lie in a
-    Parquet table, and a batch reads only the dates around its own events.
+    Parquet table, and a batch reads only the hours around its own events.
     """
 
     name = "live_view_to_order"
@@ -183,9 +141,9 @@ class LiveViewToOrder(LiveTable):
         self.within = within
         layout = (
             "session_id STRING, sku STRING, event_type STRING, event_at TIMESTAMP, "
-            "first_batch BIGINT, event_date DATE"
+            "first_batch BIGINT, hour_number BIGINT"
         )
-        self.seen = self.own_table("seen", layout, ["event_date"])
+        self.seen = self.own_table("seen", layout, ["hour_number"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return known(usable(stream).where(is_type(VIEW, ORDER)), *self._EVENT).select(*self._EVENT)
@@ -201,15 +159,15 @@ class LiveViewToOrder(LiveTable):
         # Events carry the batch that brought them, so they are still new if it has to be repeated.
         is_new = F.col("first_batch") == batch.number
         if not batch.is_in(seen):
-            new = events.where(is_new).withColumn("event_date", utc_date("event_at"))
+            new = events.where(is_new).withColumn("hour_number", slot("event_at", HOUR))
             seen.append(self.seen.clustered(new), batch.progress())
         snapshot.append(self._new_matches(events.withColumn("is_new", is_new)), batch.progress())
 
     def _seen_around(self, events: DataFrame, seen: Snapshot) -> DataFrame:
-        first, last = (utc_date(shifted("event_at", span)) for span in (-self.within, self.within))
-        dates = events.select(F.explode(F.sequence(first, last)).alias("event_date"))
+        first, last = (slot(shifted("event_at", by), HOUR) for by in (-self.within, self.within))
+        hours = events.select(F.explode(F.sequence(first, last)).alias("hour_number"))
         keys = lookup(events.select("session_id", "sku").distinct())
-        nearby = seen.touched_by(dates).read().drop("event_date")
+        nearby = seen.touched_by(hours).read().drop("hour_number")
         return nearby.join(keys, ["session_id", "sku"], "left_semi")
 
     def _new_matches(self, events: DataFrame) -> DataFrame:

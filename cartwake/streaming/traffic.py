@@ -156,6 +156,11 @@ class FinalHourlyCounts(LiveTable):
         with self.table.draft(counts, ADDED) as draft:
             self.table.commit(draft, snapshot, still_open.folders, batch.progress(event_time=now))
 
+    def combined(self, rows: DataFrame) -> DataFrame:
+        """Late and misdated rows of one hour can come in any number of batches."""
+        counts = rows.groupBy("hour", "event_type", "status")
+        return counts.agg(F.sum("event_count").alias("event_count"))
+
     def _counts_per_arrival_minute(self, raw: DataFrame) -> DataFrame:
         latest_plausible = shifted("ingested_at", self.max_ahead)
         is_plausible = (F.col("event_at") <= latest_plausible).eqNullSafe(True)

@@ -1,6 +1,7 @@
 """Comparing a DataFrame with the result of a SQL statement or with expected rows."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
@@ -52,6 +53,12 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that go through any shuffle of a plan."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan_of(result))
+    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+
+
 def _layout(table: pyarrow.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

@@ -5,6 +5,7 @@ import pytest
 from cartwake.functions.labels import count_label, dollar_label, percent_label
 from cartwake.functions.rates import percent
 from cartwake.jobs import models
+from cartwake.jobs.compaction import compact_raw_events
 from cartwake.jobs.dashboard import dashboard_table, describe_refresh, read_panel, refresh_dashboard
 from cartwake.jobs.recovery import import_raw_events
 from cartwake.operators import dashboard, funnels, quality
@@ -12,6 +13,7 @@ from cartwake.operators.staging import stage_events
 from cartwake.schema import ADD, ORDER, RAW_EVENTS, VIEW
 from cartwake.sources.raw import ParquetRawTable
 from cartwake.sources.versioned import MissingTableError
+from cartwake.sources.warehouse import Warehouse
 from tests.builders import Event, at, events, frame, payload, raw_rows
 from tests.comparison import assert_rows, rows_of
 from tests.failures import crash
@@ -168,6 +170,22 @@ def test_models_are_published_by_name_and_rebuilt_in_full(spark, warehouse, land
     assert_rows(spark.table("marts.fct_conversion_funnel"), [(4, 2, 4, 50.0, 200.0, 100.0)])
 
 
+def test_a_new_session_finds_both_models_and_only_the_view_follows(spark, warehouse, landing):
+    models.build_models(warehouse, landing)
+    before = models.describe_models(spark)
+    for name in (models.STAGING_NAME, models.RAW_NAME, models.FUNNEL_NAME):
+        spark.sql(f"DROP VIEW {name}")
+    reader = spark.newSession()
+    models.attach_models(Warehouse(reader, warehouse.root))
+    assert models.describe_models(reader) == before
+
+    import_raw_events(landing, raw_rows([payload(user_id="u7"), "{"]), "more")
+    expected = (before.raw_rows + 2, before.staged_rows + 1, *FUNNEL[:3])
+    assert models.describe_models(reader) == expected
+    compact_raw_events(landing)
+    assert models.describe_models(reader) == expected
+
+
 def test_every_check_can_fail_and_none_stops_the_others():
     staged = events([Event(*[None] * 6), Event(*[None] * 6), Event("", event_type="refund")])
     tables = {"stg_events": staged, "fct_conversion_funnel": funnels.conversion_funnel(events([]))}

@@ -7,9 +7,9 @@ from datetime import date
 
 import pytest
 
-from cartwake.jobs import publish
-from cartwake.jobs.backfill import load_event_files
-from cartwake.jobs.full_run import topic_to_funnel
+from cartwake.jobs import dashboard, publish
+from cartwake.jobs.backfill import ChangedFileError, load_event_files
+from cartwake.jobs.full_run import LivePath, topic_to_funnel
 from cartwake.queries import ingest as queries
 from cartwake.queries.sql import ACCEPTED_PAYLOADS
 from cartwake.schema import ADD, EVENT_FIELDS, SENT_EVENTS, VIEW
@@ -150,3 +150,43 @@ def test_a_backfill_takes_each_line_once_however_often_it_runs(tmp_path, warehou
     deliver(1, "late.jsonl", good)
     deliver(2, "a b.jsonl", b"{}")
     assert_rows(load(), [(date(2025, 5, 1), 3, 2), (date(2025, 5, 2), 0, 1)])
+
+
+@pytest.mark.parametrize("lines", [3, 1], ids=["grown", "rewritten"])
+def test_a_backfill_refuses_a_file_that_has_changed_since_it_was_loaded(tmp_path, warehouse, lines):
+    root, landing = tmp_path / "files", warehouse.landing()
+    file = root / "file_date=2025-05-01" / "events.jsonl"
+    file.parent.mkdir(parents=True)
+    file.write_text(f"{payload(user_id='u1')}\n")
+    with crash("before", "landing"):
+        load_event_files(landing, str(root))
+    assert_rows(load_event_files(landing, str(root)), [(date(2025, 5, 1), 1, 0)])
+
+    file.write_text(f"{payload(user_id='u2')}\n" * lines)
+    with pytest.raises(ChangedFileError, match="events.jsonl"):
+        load_event_files(landing, str(root))
+    file.rename(file.with_name("more.jsonl"))
+    assert_rows(load_event_files(landing, str(root)), [(date(2025, 5, 1), 1 + lines, 0)])
+    assert landing.raw_events().count() == 1 + lines
+
+
+def test_the_live_path_gives_the_same_tiles_after_stops(spark, tmp_path, warehouse):
+    def path():
+        events = stream_table(spark, str(tmp_path), "sent_events")
+        return LivePath(warehouse, events, LineFolder(str(tmp_path / "topic")))
+
+    views = [(VIEW, f"u{number % 8}", "s1", None, 1.0, None) for number in range(1200)]
+    others = [(ADD, None, None, None, price, None) for price in (1.0, 0.0)]
+    for rows, table in ((views, "publisher/count"), (others, "landing")):
+        add_file(tmp_path, "sent_events", rows)
+        with crash("before", table):
+            path().catch_up()
+        path().catch_up()
+    assert path().summary() == "Sent 1202 messages, stored 1201 and skipped 1"
+    assert rows_of(dashboard.read_panel(path().refresh(), dashboard.TILES)) == [
+        (1, "Total Events", "1,201", None),
+        (2, "Unique Visitors", "8", None),
+        (3, "Add to Cart", "1", "12.5% of visitors"),
+        (4, "Orders", "0", "0.0% of carts"),
+        (5, "Overall Conversion", "0.0%", None),
+    ]

@@ -1,22 +1,27 @@
 """Live tables give one result however their input is ordered, cut into batches or interrupted."""
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
 from cartwake.functions.times import MINUTE
+from cartwake.jobs.recovery import import_raw_events
 from cartwake.queries.sql import statements
 from cartwake.schema import ADD, ORDER, VIEW
 from cartwake.sources.tables import stream_table
+from cartwake.sources.versioned import Snapshot
 from cartwake.streaming.batches import LostCheckpointError
-from cartwake.streaming.dashboard import LiveHourlyCounts, LiveTopSkus
+from cartwake.streaming.dashboard import LiveFunnel, LiveHourlyCounts, LiveTopSkus
 from cartwake.streaming.registry import LIVE_TABLES
 from cartwake.streaming.shoppers import LiveAbandonedCarts, LiveViewToOrder, LiveVisits
 from cartwake.streaming.traffic import FinalHourlyCounts, LiveDeduplicate
 from tests import odd_shop
-from tests.builders import Event, add_file, at, payload
+from tests.builders import Event, add_file, at, payload, raw_rows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.failures import crash
 
@@ -95,6 +100,7 @@ def test_an_hour_becomes_final_once_and_a_wrong_clock_closes_nothing(feed):
     assert_rows(arrive("12:59", "10:10", "12:59", "2026-01-01 00:00"), [(*hour, "open", 1)])
     assert_rows(arrive("13:00", "10:20", "13:00"), [(*hour, "final", 2)])
     assert_rows(arrive("13:01", "10:30"), [(*hour, "final", 2), (*hour, "late", 1)])
+    assert_rows(arrive("13:02", "10:40"), [(*hour, "final", 2), (*hour, "late", 2)])
 
 
 def test_a_result_whose_checkpoint_is_lost_is_not_counted_up_again(spark, feed, odd_dir, warehouse):
@@ -129,4 +135,44 @@ def test_a_long_run_merges_its_small_files_and_drops_its_old_versions(spark, tmp
     assert_rows(live.refreshed(stream).select("session_id"), [(f"s{n}",) for n in range(4)])
     for table in ("result", "seen"):
         left = {path.name for path in Path(warehouse.path(live.name), table).iterdir()}
-        assert left == {"version=3", "version=6"}, "only the two merges should remain"
+        assert left == {"version=6"}, "only the last merge should remain"
+
+
+def test_a_job_that_stops_leaves_no_old_versions_behind(spark, tmp_path, warehouse):
+    for _ in range(3):
+        add_file(tmp_path, "raw_events", [(payload(event_type=ORDER), at("10:00"))])
+    live = LiveTopSkus(warehouse)
+    live.run(stream_table(spark, str(tmp_path), "raw_events", maxFilesPerTrigger="1"))
+    assert (live.table.snapshot().version, live.table.superseded()) == (3, [])
+
+
+@pytest.mark.parametrize("live", [LiveVisits, LiveAbandonedCarts, LiveViewToOrder])
+def test_one_event_after_a_large_load_reads_and_writes_only_a_few_rows(feed, warehouse, live):
+    day = [
+        Event(f"u{number}", f"s{number}", step, event_at=at("00:00") + number * MINUTE)
+        for number in range(24 * 60)
+        for step in (VIEW, ADD)
+    ]
+    feed(live, day)
+    rows_read, read = [], Snapshot.read
+
+    def counting(snapshot):
+        rows_read.append(read(snapshot).count())
+        return read(snapshot)
+
+    with patch.object(Snapshot, "read", counting), patch.object(live, "read"):
+        feed(live, [Event("u600", "s600", ORDER, event_at=at("10:05"))])
+    assert sum(rows_read) <= len(day) / 12
+    assert live(warehouse).table.snapshot().appended_after(1).read().count() == 1
+
+
+def test_a_committed_file_counts_however_old_its_modification_time_is(warehouse):
+    landing = warehouse.landing()
+    for age in (0, 8):
+        import_raw_events(landing, raw_rows([payload()]), f"{age} days old")
+        modified = time.time() - timedelta(days=age).total_seconds()
+        version = Path(warehouse.path(f"landing/version={landing.snapshot().version}"))
+        for file in version.rglob("*.parquet"):
+            os.utime(file, (modified, modified))
+        funnel = LiveFunnel(warehouse).refreshed(landing.raw_stream())
+    assert_rows(funnel.select("total_events"), [(2,)])

@@ -14,6 +14,7 @@ from cartwake.operators.validation import validate_events
 from cartwake.queries.ingest import merge_topic_replay
 from cartwake.queries.sql import RAW_TABLE_AFTER_REPLAY
 from cartwake.schema import ADD, OFFSET_COMMITS, ORDER, TOPIC_MESSAGES
+from cartwake.sources.merging import COMMITS_PER_MERGE
 from cartwake.sources.raw import ParquetRawTable
 from cartwake.sources.versioned import Draft
 from cartwake.streaming.dashboard import LiveFunnel
@@ -29,7 +30,7 @@ from tests.builders import (
     payload,
     raw_rows,
 )
-from tests.comparison import assert_matches_sql, assert_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, shuffled_columns
 from tests.failures import crash
 
 MAY_1, MAY_2 = date(2025, 5, 1), date(2025, 5, 2)
@@ -106,11 +107,20 @@ def test_compaction_keeps_every_row_and_skips_dates_without_news(landing):
 
     settled = landing.snapshot().folders[0]
     land_hours(landing, "2025-05-02 11:00")
-    report = compact_raw_events(landing).drop("payload_bytes")
+    report = compact_raw_events(landing, describe_all=True).drop("payload_bytes")
     assert_rows(report, [(MAY_1, 6, 3, 1, 1), (MAY_2, 6, 3, 2, 1)])
     assert settled in landing.snapshot().folders
 
 
+def test_routine_compaction_reads_only_what_it_rewrites_and_reports_by_digest(landing):
+    land_hours(landing, "10:00", "2025-05-02 10:00")
+    assert_rows(compact_raw_events(landing, until=MAY_2).select("ingest_date"), [(MAY_1,)])
+    report = compact_raw_events(landing)
+    assert shuffled_columns(report) & {"ingest_date", "event_json"} == {"ingest_date"}
+    assert all(f"={MAY_2}/" in file for file in report.inputFiles())
+    assert_rows(report.select("ingest_date"), [(MAY_2,)])
+
+
 def test_compaction_spreads_a_large_date_even_if_its_rows_are_copies(spark, landing):
     copies = raw_rows([payload()]).select("*", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
     recovery.import_raw_events(landing, copies.drop("col"), "copies")
@@ -191,6 +201,20 @@ def test_merging_journeys_raises_flags_and_matches_the_null_user(warehouse):
     assert_rows(incremental.upsert_user_journeys(warehouse, news), settled)
 
 
+def test_a_small_increment_writes_only_its_changed_users_and_merges_fold_them(warehouse):
+    incremental.upsert_user_journeys(warehouse, events(Event(f"u{n}") for n in range(500)))
+    incremental.upsert_user_journeys(warehouse, events([Event("u1"), Event("u2", event_type=ADD)]))
+    table = warehouse.table("user_journeys")
+    assert table.snapshot().read(with_version=True).where("version = 2").count() == 1
+
+    for _ in range(COMMITS_PER_MERGE):
+        table.snapshot().note({})
+    incremental.upsert_user_journeys(warehouse, events([]))
+    assert table.read().count() == 500
+    expected = [(f"u{n}", 1, int(n == 2), 0) for n in range(500)]
+    assert_rows(incremental.stored_user_journeys(warehouse), expected)
+
+
 def test_merging_sales_counts_an_increment_once_and_leaves_other_dates_alone(warehouse):
     order = Event(event_type=ORDER, sku=None, price=0.004)
     history = events([order, order._replace(event_at=at("2025-05-02 10:00"))])

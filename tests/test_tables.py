@@ -1,7 +1,7 @@
 """Stored tables, their names in the catalog, and the shared folder."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwake.session import SHARED_FOLDER_SETTING, scratch_folder, shared_folder
 from cartwake.sources import catalog
 from cartwake.sources.files import Files
+from cartwake.sources.merging import COMMITS_PER_MERGE, worth_merging
 from cartwake.sources.versioned import ConcurrentChangeError, MissingTableError, VersionedTable
 from tests.builders import frame
 from tests.comparison import assert_rows
@@ -103,16 +104,53 @@ def test_a_writer_discards_only_unused_versions_that_it_wrote_itself(spark, tabl
     assert_rows(table.read(), [("kept", 2), ("d", 1)])
 
 
-def test_the_catalog_shows_exactly_one_snapshot(spark, table):
-    table.replace(rows(("old", 1)))
-    catalog.register_snapshot("registered", table.snapshot().replace(rows(("new", 1))))
-    assert_rows(spark.table("registered").select("name", "day"), [("new", 1)])
+def test_the_catalog_shows_exactly_the_newest_version_whoever_wrote_it(spark, table, folder):
+    table.create_if_absent()
+    catalog.register_table("registered", table)
+    assert spark.table("registered").isEmpty()
+    other_writer = VersionedTable(spark, str(folder), LAYOUT, ["day"])
+    for values in ([("old", 1), ("undated", None)], [("new", 1)]):
+        other_writer.replace(rows(*values))
+        assert_rows(spark.table("registered"), values)
+    for superseded in (folder / "version=2").rglob("day=1/*.parquet"):
+        superseded.write_bytes(b"made-up damage, which only a reader of this file would notice")
+    assert_rows(spark.table("registered"), [("new", 1)])
+
+
+def test_the_newest_of_many_versions_is_found_without_listing_them(table, folder):
+    for number in range(1, 41):
+        table.snapshot().note({"number": number})
+    with patch.object(Files, "glob", side_effect=AssertionError("listed")):
+        assert table.snapshot().progress == {"number": 40}
+    for hint in ("[20]", "[4", "", "[99]"):
+        table.files.write_text(f"{folder}/_newest", hint)
+        assert table.snapshot().version == 40
+
+
+def test_a_reader_is_told_when_a_version_that_it_needs_is_gone(table, folder):
+    for name in "ab":
+        table.snapshot().append(rows((name, 1)))
+    table.replace(rows(("c", 1)))
+    table.discard_own_versions(keep=1)
+    with pytest.raises(MissingTableError, match="version=2"):
+        table.snapshot().appended_after(1)
+
+
+def test_a_day_of_large_batches_is_rewritten_only_a_few_times():
+    batch, sizes, rewritten = 2**20, {}, 0
+    for number in range(8640):
+        sizes[f"batch {number}"] = batch
+        if number % COMMITS_PER_MERGE == 0 and (chosen := worth_merging(sizes)):
+            sizes[f"merge {number}"] = sum(map(sizes.pop, chosen))
+            rewritten += sizes[f"merge {number}"]
+        assert sum(size < 2**30 for size in sizes.values()) <= COMMITS_PER_MERGE + 7
+    assert rewritten < 6 * 8640 * batch and max(sizes.values()) < 2**31
 
 
 def test_a_managed_table_is_never_dropped_to_free_its_name(spark, table):
     rows(("precious", 1)).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="left alone"):
-        catalog.register_snapshot("managed", table.snapshot())
+        catalog.register_table("managed", table)
     assert_rows(spark.table("managed"), [("precious", 1)])
 
 
