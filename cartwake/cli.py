@@ -1,6 +1,7 @@
 """The command line: one command per job.
 
-The exit status is 0 on success, 1 if a data check failed, and 2 if the job could not run.
+The exit status is 0 on success, 1 if a data check failed or an erasure has files left to remove,
+and 2 if the job could not run.
 """
 
 import argparse
@@ -9,14 +10,24 @@ import signal
 import sys
 import threading
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwake.jobs import backfill, compaction, dashboard, incremental, models, publish, recovery
-from cartwake.jobs.full_run import topic_to_funnel
+from cartwake.jobs import (
+    backfill,
+    compaction,
+    dashboard,
+    erasure,
+    incremental,
+    models,
+    publish,
+    recovery,
+)
+from cartwake.jobs.full_run import LivePath, topic_to_funnel
 from cartwake.learning import forecast, propensity, recommendations, returning, segments
 from cartwake.operators.staging import typed_events, usable
 from cartwake.queries import all_queries
@@ -24,10 +35,11 @@ from cartwake.schema import OFFSET_COMMITS, SENT_EVENTS, STAGED_EVENTS
 from cartwake.session import build_session
 from cartwake.sources.raw import ParquetRawTable, RawTable
 from cartwake.sources.tables import stream_parquet
-from cartwake.sources.topics import LineFolder, Topic, TopicArchive, topic_at
+from cartwake.sources.topics import LineFolder, Topic, TopicArchive, WritableTopic, topic_at
 from cartwake.sources.versioned import ConcurrentChangeError, MissingTableError
 from cartwake.sources.warehouse import Warehouse
 from cartwake.streaming.batches import REFRESH_INTERVAL, Interval, LostCheckpointError
+from cartwake.streaming.groups import INGEST_GROUP, ReaderGroup
 from cartwake.streaming.ingest import Ingest
 from cartwake.streaming.registry import LIVE_TABLES
 
@@ -48,6 +60,17 @@ class UsageError(ValueError):
     """The options are valid one by one, but not together."""
 
 
+# The errors whose message tells the operator what to do, so that a traceback would only hide it.
+_REFUSALS = (
+    UsageError,
+    MissingTableError,
+    ConcurrentChangeError,
+    LostCheckpointError,
+    backfill.ChangedFileError,
+    erasure.ErasureError,
+)
+
+
 def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -68,9 +91,14 @@ _ARGUMENTS = {
     },
     "--events": {"required": True, "help": "typed events in Parquet"},
     "--checkpoint": {"help": "remember here which files were sent; needed to follow"},
-    "--source": {"default": "topic", "help": "a name for each topic that feeds one warehouse"},
-    "--commits": {"required": True, "help": "the reader groups' saved positions in Parquet"},
-    "--group": {"default": recovery.INGEST_GROUP, "help": "default: %(default)s"},
+    "--commits": {"help": "positions in Parquet, for partitions where the group has none yet"},
+    "--group": {"default": INGEST_GROUP, "help": "one for each topic (default: %(default)s)"},
+    "--users": {"required": True, "help": "the user_id values to erase, in Parquet"},
+    "--before": {
+        "type": date.fromisoformat,
+        "default": date.max,
+        "help": "leave this arrival date and later ones to a running ingest",
+    },
     "--files": {"required": True, "help": "a folder of file_date=YYYY-MM-DD folders"},
     "--until": {**_MOMENT, "help": "take only earlier arrivals from a growing --raw table"},
     "--increment": {"required": True, "help": "a name for this delivery, such as its date"},
@@ -80,6 +108,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
     "--rows": {"type": int, "default": 100, "help": "rows to print (default: %(default)s)"},
     "--conf": {**_PAIRS, "help": "a Spark setting"},
+    "statement": {"help": "a SQL query"},
     "table": {"help": "a table's folder name in the warehouse"},
     "result": {"choices": list(LIVE_TABLES), "metavar": "result", "help": "one of %(choices)s"},
     "model": {"choices": list(_MODELS), "metavar": "model", "help": "one of %(choices)s"},
@@ -91,9 +120,7 @@ _FOLLOW = ("--follow", "--every")
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send typed events to the topic as JSON messages."""
-    topic = _topic(args)
-    if isinstance(topic, TopicArchive):
-        raise UsageError("A Parquet archive of a topic is read-only")
+    topic = _writable_topic(args)
     if args.checkpoint:
         events = stream_parquet(spark, args.events, SENT_EVENTS)
         sent = _wait(publish.start_publishing(events, topic, args.checkpoint, _interval(args)))
@@ -106,19 +133,23 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate the topic's messages into the raw table and its quarantine."""
-    ingest = Ingest(Warehouse(spark, args.warehouse), args.source)
-    _wait(ingest.start(_topic(args).stream(spark), _interval(args)))
+    ingest = Ingest(Warehouse(spark, args.warehouse), _group(spark, args).name)
+    _wait(ingest.start(ingest.unread(_topic(args)), _interval(args)))
     stored, skipped = ingest.counts()
     print(f"Stored {stored} messages and skipped {skipped} so far")
 
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest in one batch what a reader group has not read."""
-    if isinstance(_topic(args), LineFolder):
-        raise UsageError("Lines in a folder have no offsets to resume from")
-    commits = spark.read.schema(OFFSET_COMMITS).parquet(args.commits)
-    landing = Warehouse(spark, args.warehouse).landing()
-    return recovery.resume_from_offsets(landing, _topic(args).read(spark), commits, args.group)
+    topic, group = _topic_with_offsets(args), _group(spark, args)
+    unread = topic.read(spark, group.state().positions)
+    return recovery.resume_from_offsets(group.landing, unread, group=group.name)
+
+
+def _lag(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show how far the ingest is behind on each partition of the topic."""
+    group = ReaderGroup(Warehouse(spark, args.warehouse).landing(), args.group)
+    return group.lag(_topic_with_offsets(args).read(spark)).orderBy("partition_id")
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -141,7 +172,22 @@ def _redrive(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the raw table's small files into a few per day."""
-    return compaction.compact_raw_events(Warehouse(spark, args.warehouse).landing())
+    landing = Warehouse(spark, args.warehouse).landing()
+    return compaction.compact_raw_events(landing, until=args.before)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> int:
+    """Erase users from the stored events; exit with 1 while older folders may still hold them."""
+    warehouse, left = Warehouse(spark, args.warehouse), []
+    users = spark.read.parquet(args.users)
+    for table in (warehouse.landing(), warehouse.staged_events(), warehouse.event_history()):
+        if table.snapshot().version:
+            print(table.path)
+            erasure.erase_users(table, users).show(args.rows, truncate=False)
+            left += table.superseded()
+    if left:
+        print("To finish, remove these once all readers have caught up:", *left, sep="\n")
+    return CHECKS_FAILED if left else 0
 
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,7 +195,8 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.until and not args.raw:
         raise UsageError("--until applies only to a --raw table")
     warehouse, raw = Warehouse(spark, args.warehouse), _raw(spark, args, args.until)
-    return incremental.describe_staging(incremental.stage_new_arrivals(warehouse, raw))
+    added = incremental.written_by(incremental.stage_new_arrivals(warehouse, raw))
+    return incremental.describe_staging(added).drop("events")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,7 +204,7 @@ def _merge(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse, events = Warehouse(spark, args.warehouse), _events(spark, args)
     incremental.upsert_user_journeys(warehouse, events)
     sales = incremental.upsert_daily_sku_sales(warehouse, events, args.increment)
-    return incremental.describe_sales(sales).groupBy("change").count()
+    return incremental.describe_sales(incremental.written_by(sales)).groupBy("change").count()
 
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -165,6 +212,12 @@ def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     return models.build_models(Warehouse(spark, args.warehouse), _raw(spark, args))
 
 
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query staging.raw_events, staging.stg_events and marts.fct_conversion_funnel by name."""
+    models.attach_models(Warehouse(spark, args.warehouse), _raw(spark, args))
+    return spark.sql(args.statement)
+
+
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Run the data checks on the built models; exit with 1 if any fails."""
     return _verdict(models.check_models(Warehouse(spark, args.warehouse), _raw(spark, args)))
@@ -178,14 +231,32 @@ def _run(spark: SparkSession, args: Namespace) -> int:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh and print the dashboard's five panels."""
+    """Refresh and print the dashboard's tiles and its five panels."""
     warehouse = Warehouse(spark, args.warehouse)
     refresh = dashboard.refresh_dashboard(warehouse, _raw(spark, args), args.as_of)
-    for name in dashboard.PANELS:
+    for name in (dashboard.TILES, *dashboard.PANELS):
         print(name)
         dashboard.read_panel(refresh, name).show(args.rows, truncate=False)
 
 
+def _storefront(spark: SparkSession, args: Namespace) -> None:
+    """Publish typed events, ingest them, refresh the dashboard and print its tiles."""
+    events = stream_parquet(spark, args.events, SENT_EVENTS)
+    path = LivePath(Warehouse(spark, args.warehouse), events, _writable_topic(args))
+
+    def show() -> None:
+        print(path.summary())
+        dashboard.read_panel(path.refresh(args.as_of), dashboard.TILES).show(truncate=False)
+
+    path.catch_up()
+    show()
+    if args.follow:
+        with _stop_request() as stopping, path.following(_interval(args)) as streams:
+            # A stream that has failed raises its error here.
+            while not (stopping.wait(args.every) or any(s.awaitTermination(0.01) for s in streams)):
+                show()
+
+
 def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     """Bring a live result up to date, or keep it so."""
     table = LIVE_TABLES[args.result](Warehouse(spark, args.warehouse))
@@ -196,7 +267,8 @@ def _live(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         raw = _raw(spark, args).raw_stream()
         stream = typed_events(raw) if table.reads == "events" else raw
-    _wait(table.start(stream, _interval(args)))
+    with table.running(stream, _interval(args)) as query:
+        _wait(query)
     return table.read()
 
 
@@ -211,6 +283,8 @@ def _learn(spark: SparkSession, args: Namespace) -> DataFrame:
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Print a stored table or a live result."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.table == incremental.JOURNEYS_TABLE:
+        return incremental.stored_user_journeys(warehouse)
     live = LIVE_TABLES.get(args.table)
     return (live(warehouse) if live else warehouse.table(args.table)).read()
 
@@ -233,18 +307,22 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame | None:
 # Each command returns rows to print, an exit status, or nothing.
 _COMMANDS: dict[Callable[[SparkSession, Namespace], DataFrame | int | None], Sequence[str]] = {
     _publish: ("--events", *_TOPIC, "--checkpoint", *_FOLLOW),
-    _ingest: ("--warehouse", *_TOPIC, "--source", *_FOLLOW),
+    _ingest: ("--warehouse", *_TOPIC, "--commits", "--group", *_FOLLOW),
     _resume: ("--warehouse", *_TOPIC, "--commits", "--group", "--rows"),
+    _lag: ("--warehouse", *_TOPIC, "--group", "--rows"),
     _backfill: ("--warehouse", "--files", "--rows"),
     _replay: ("--warehouse", *_TOPIC),
     _redrive: ("--warehouse",),
-    _compact: ("--warehouse", "--rows"),
+    _compact: ("--warehouse", "--before", "--rows"),
+    _erase: ("--warehouse", "--users", "--rows"),
     _stage: ("--warehouse", "--raw", "--until", "--rows"),
     _merge: ("--warehouse", "--events", "--increment", "--rows"),
     _build: ("--warehouse", "--raw", "--rows"),
+    _sql: ("statement", "--warehouse", "--raw", "--rows"),
     _check: ("--warehouse", "--raw"),
     _run: ("--warehouse", *_TOPIC),
     _dashboard: ("--warehouse", "--raw", "--as-of", "--rows"),
+    _storefront: ("--warehouse", "--events", *_TOPIC, "--as-of", *_FOLLOW),
     _live: ("result", "--warehouse", "--raw", "--topic-option", *_FOLLOW, "--rows"),
     _learn: ("model", "--warehouse", "--events", "--cutoff", "--rows"),
     _show: ("table", "--warehouse", "--rows"),
@@ -265,7 +343,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cartwake").setLevel(logging.INFO)
     try:
         outcome = args.run(build_session(dict(args.conf)), args)
-    except (UsageError, MissingTableError, ConcurrentChangeError, LostCheckpointError) as error:
+    except _REFUSALS as error:
         print(f"cartwake {args.command}: {error}", file=sys.stderr)
         return CANNOT_RUN
     if isinstance(outcome, DataFrame):
@@ -291,6 +369,25 @@ def _topic(args: Namespace) -> Topic:
     return topic_at(args.topic, dict(args.topic_option))
 
 
+def _writable_topic(args: Namespace) -> WritableTopic:
+    if isinstance(_topic(args), TopicArchive):
+        raise UsageError("A Parquet archive of a topic is read-only")
+    return _topic(args)
+
+
+def _topic_with_offsets(args: Namespace) -> Topic:
+    if isinstance(_topic(args), LineFolder):
+        raise UsageError("Lines in a folder have no offsets")
+    return _topic(args)
+
+
+def _group(spark: SparkSession, args: Namespace) -> ReaderGroup:
+    group = ReaderGroup(Warehouse(spark, args.warehouse).landing(), args.group)
+    if args.commits:
+        group.adopt(spark.read.schema(OFFSET_COMMITS).parquet(args.commits))
+    return group
+
+
 def _raw(spark: SparkSession, args: Namespace, settled_until: datetime | None = None) -> RawTable:
     if args.raw:
         return ParquetRawTable(spark, args.raw, settled_until)
@@ -312,18 +409,24 @@ def _verdict(report: DataFrame) -> int:
 
 def _wait(query: StreamingQuery) -> int:
     """Wait until a stream ends or the process is told to stop, and return the rows it has read."""
-    stopping, rows = threading.Event(), {}
-    stop_signals = (signal.SIGINT, signal.SIGTERM)
-    handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in stop_signals}
-    try:
-        ended = False
+    rows, ended = {}, False
+    with _stop_request() as stopping:
         while not ended:
             if stopping.is_set():
                 query.stop()
             ended = query.awaitTermination(1)
             batches = (batch for batch in query.recentProgress if batch.numInputRows)
             rows |= {batch.batchId: batch.numInputRows for batch in batches}
+    return sum(rows.values())
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that is set if the process is told to stop while the block runs."""
+    stopping, stop_signals = threading.Event(), (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stopping.set()) for number in stop_signals}
+    try:
+        yield stopping
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
-    return sum(rows.values())

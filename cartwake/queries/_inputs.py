@@ -14,6 +14,7 @@ from cartwake.sources.topics import TopicArchive
 # fixed so that a query gives the same answer whenever it is run.
 DASHBOARD_AS_OF = datetime(2025, 5, 7, 18, 30, tzinfo=UTC)
 FIRST_LOAD_UNTIL = datetime(2025, 5, 5, tzinfo=UTC)
+HANDOVERS = (datetime(2025, 5, 9, tzinfo=UTC), datetime(2025, 5, 10, tzinfo=UTC))
 TRAINING_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
 FORECAST_START = datetime(2025, 4, 21, tzinfo=UTC)
 

@@ -1,17 +1,20 @@
 """From senders to the topic, and from the topic to the raw table."""
 
 import logging
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwake.jobs import publish, recovery
-from cartwake.jobs.full_run import topic_to_funnel
+from cartwake.jobs import dashboard, publish, recovery
+from cartwake.jobs.full_run import LivePath, topic_to_funnel
 from cartwake.operators import validation
-from cartwake.queries._inputs import payloads, topic
-from cartwake.sources.tables import read_table
-from cartwake.sources.topics import LineFolder
+from cartwake.queries._inputs import DASHBOARD_AS_OF, HANDOVERS, payloads, topic
+from cartwake.sources.tables import read_table, stream_table
+from cartwake.sources.topics import LineFolder, at_or_past, short_of
 from cartwake.sources.warehouse import Warehouse
+from cartwake.streaming.groups import ReaderGroup
 from cartwake.streaming.ingest import Ingest
 
 log = logging.getLogger(__name__)
@@ -79,6 +82,27 @@ def resume_ingest_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.resume_from_offsets(landing, topic(data_dir).read(spark), commits)
 
 
+def ingest_handover(
+    spark: SparkSession, data_dir: str, handovers: tuple[datetime, ...] = HANDOVERS
+) -> DataFrame:
+    """Ingest the topic by stream and batch in turns, and show the group's lag after each run."""
+    warehouse, source = Warehouse.scratch(spark), topic(data_dir)
+    landing, messages = warehouse.landing(), source.read(spark)
+    group, reports = ReaderGroup(landing), []
+    group.adopt(read_table(spark, data_dir, "offset_commits"))
+    for run, moment in enumerate([*handovers, None], start=1):
+        before = landing.snapshot()
+        unread = messages.where(at_or_past(group.state(before).positions))
+        until = moment and recovery.offsets_for_time(unread, moment)
+        if run % 2:
+            ingest = Ingest(warehouse, until=until)
+            ingest.run(ingest.unread(source))
+        else:
+            recovery.resume_from_offsets(landing, messages.where(short_of(until)))
+        reports.append(group.describe_since(before, messages).select(F.lit(run).alias("run"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
 def merge_topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over ``raw_events``, then replay the whole topic into it, storing nothing twice."""
     landing = Warehouse.scratch(spark).landing()
@@ -98,3 +122,14 @@ def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_funnel_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic, build and check the models, and return the counts and the funnel."""
     return topic_to_funnel(Warehouse.scratch(spark), topic(data_dir))
+
+
+def storefront_to_dashboard_run(
+    spark: SparkSession, data_dir: str, as_of: datetime = DASHBOARD_AS_OF
+) -> DataFrame:
+    """Publish ``sent_events``, ingest them, refresh the dashboard and return its five tiles."""
+    warehouse, events = Warehouse.scratch(spark), stream_table(spark, data_dir, "sent_events")
+    path = LivePath(warehouse, events, LineFolder(warehouse.path("topic")))
+    path.catch_up()
+    log.info(path.summary())
+    return dashboard.read_panel(path.refresh(as_of), dashboard.TILES)

@@ -3,11 +3,15 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwake.jobs import incremental, models
+from cartwake.functions.times import instant
+from cartwake.jobs import compaction, erasure, incremental, models, recovery
 from cartwake.operators import delivery, prices, quality, sessions, staging
+from cartwake.plans.lineage import literal_rows
 from cartwake.queries._inputs import FIRST_LOAD_UNTIL, history, payloads, raw_table
 from cartwake.schema import ORDER
+from cartwake.sources.raw import STORED
 from cartwake.sources.tables import read_table
 from cartwake.sources.warehouse import Warehouse
 
@@ -24,6 +28,40 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.build_models(Warehouse.scratch(spark), raw_table(spark, data_dir))
 
 
+def models_between_builds(
+    spark: SparkSession, data_dir: str, first_until: datetime = FIRST_LOAD_UNTIL
+) -> DataFrame:
+    """Read both models by name after a build, an append, a compaction and another build."""
+    warehouse, raw = Warehouse.scratch(spark), read_table(spark, data_dir, "raw_events")
+    landing, is_first = warehouse.landing(), F.col("ingested_at") < instant(first_until)
+    recovery.import_raw_events(landing, raw.where(is_first), "first")
+    models.build_models(warehouse, landing)
+    phases = {"built": models.describe_models(spark)}
+    recovery.import_raw_events(landing, raw.where(~is_first), "second")
+    phases["appended"] = models.describe_models(spark)
+    compaction.compact_raw_events(landing)
+    phases["compacted"] = models.describe_models(spark)
+
+    reopened = Warehouse(spark.newSession(), warehouse.root)
+    models.attach_models(reopened)
+    models.build_models(reopened, reopened.landing())
+    phases["rebuilt"] = models.describe_models(reopened.spark)
+    layout = ", ".join(["phase STRING", *(f"{name} BIGINT" for name in phases["built"].asDict())])
+    return literal_rows(spark, [(phase, *row) for phase, row in phases.items()], layout)
+
+
+def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table and the history, then erase the users reviewed as automated from both."""
+    warehouse = Warehouse.scratch(spark)
+    landing, typed = warehouse.landing(), warehouse.event_history()
+    recovery.import_raw_events(landing, read_table(spark, data_dir, "raw_events"), "raw_events")
+    recovery.import_event_history(typed, read_table(spark, data_dir, "event_history"), "history")
+    users = erasure.reviewed_as_automated(read_table(spark, data_dir, "user_reviews"))
+    from_raw = erasure.erase_users(landing, users).where(F.col("outcome") == STORED).drop("outcome")
+    from_history = erasure.erase_users(typed, users).select(F.lit("event_history"), "*")
+    return from_raw.select(F.lit("raw_events").alias("table_name"), "*").union(from_history)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each declared data check on the staged events and on their funnel."""
     return quality.model_quality_report(staging.stage_events(payloads(spark, data_dir)))

@@ -48,9 +48,19 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         "topic_messages": topic,
         "offset_commits": commits,
         "price_list": prices + [(sku, 7.0, since) for sku, _, since in prices[:3]] + prices[:3],
+        "user_reviews": _reviews(random),
     }
 
 
+def _reviews(random: Random) -> list[tuple]:
+    users = (*ODD_TEXTS, "1234", "no events", *(f"u{number}" for number in range(20)))
+    verdicts = ("automated", "automated", "human", "unsure", "AUTOMATED", None)
+    return [
+        (number, user, random.choice(verdicts), at("10:00") + random.randrange(2) * MINUTE)
+        for number, user in enumerate(users * 3)
+    ]
+
+
 def _moment(random: Random, start: datetime, days: int) -> datetime:
     nudge = random.choice((-TICK, TICK, MINUTE, *[timedelta()] * 6))
     return start + random.randrange(days) * DAY + random.randrange(6) * 30 * MINUTE + nudge

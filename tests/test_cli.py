@@ -42,12 +42,22 @@ def test_from_typed_events_to_the_dashboard(run, home, tmp_path):
     assert "2025-05-01" in run("stage", *home)
     assert "100.0" in run("build", *home)
     assert "false" not in run("check", *home)
+    assert "|3 " in run("sql", "SELECT count(*) FROM staging.stg_events", *home)
     assert "$1,204.50" in run("dashboard", *home, "--as-of", "2025-05-01T12:00")
     assert run("live", "live_visits", *home) == run("show", "live_visits", *home)
     assert "total_visitors" in run("show", "fct_conversion_funnel", *home)
     assert "landing/version=2\n" in run("superseded", "landing", *home)
 
 
+def test_one_command_shows_the_tiles_and_another_erases_a_user(spark, run, home, tmp_path):
+    events = add_file(tmp_path, "sent_events", [(VIEW, "u1", "s1", "SKU-1", 1.0, at("10:00"))])
+    printed = run("storefront", *home, "--events", events, "--topic", tmp_path / "topic")
+    assert "Sent 1 messages, stored 1" in printed and "0.0% of visitors" in printed
+    printed = run("erase", *home, "--users", events, status=cli.CHECKS_FAILED)
+    assert "To finish" in printed and "landing/version=2\n" in printed
+    assert "u1" not in run("show", "landing", *home)
+
+
 def test_a_publisher_with_a_checkpoint_sends_only_new_files(run, tmp_path):
     events = add_file(tmp_path, "sent_events", [(None,) * 6] * 2)
     words = ("--events", events, "--topic", tmp_path / "topic", "--checkpoint", tmp_path / "sent")
@@ -59,6 +69,7 @@ def test_other_ways_into_the_warehouse(run, home, tmp_path):
     commits = add_file(tmp_path, "offset_commits", [("export", 0, 4711, at("10:00"))])
     printed = run("resume", *home, "--topic", topic, "--commits", commits, "--group", "export")
     assert printed.count("4711") == 2
+    assert "4712" in run("lag", *home, "--topic", topic, "--group", "export")
 
     folder = tmp_path / "files" / "file_date=2025-04-01"
     folder.mkdir(parents=True)

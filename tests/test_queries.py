@@ -20,6 +20,7 @@ SIZE_AWARE = (
     "buyer_rfm",
     "cart_recovery",
     "consumer_lag",
+    "erase_users",
     "identity_clusters",
     "ingest_latency",
     "ingest_outages",
