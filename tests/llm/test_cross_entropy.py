@@ -71,7 +71,8 @@ def test_an_empty_table_gives_no_scores(no_docs):
 
 
 def test_the_query_ranks_good_sample_documents_before_bad_ones(spark, sample_dir):
-    scores = dict(rows_of(queries.cross_entropy_scores(spark, sample_dir).select("doc_id", "score")))
+    scored = queries.cross_entropy_scores(spark, sample_dir)
+    scores = dict(rows_of(scored.select("doc_id", "score")))
     labels = sample_rows(sample_dir, "labels", "doc_id", "quality")
     good, bad = ([scores[doc_id] for doc_id, label in labels if label == n] for n in (1, 0))
     assert sum(low < high for low in good for high in bad) / len(good) / len(bad) > 0.75

@@ -39,10 +39,10 @@ def leaks():
         words, variant = item.split(), number // 6
         for _ in range(variant - 4):
             words[random.randrange(len(words))] = "edited"
-        passage = [item, item.upper(), f"{item} {item}", " ".join(words[:-1]), " ".join(words)]
+        forms = [item, item.upper(), f"{item} {item}", " ".join(words[:-1]), " ".join(words)]
         before, after = (prose((side, number), random.randrange(1, 90)) for side in "ab")
-        alone = variant in (3, 4)
-        yield 100 + number, passage[variant] if alone else f"{before} {passage[min(variant, 4)]} {after}"
+        passage = forms[min(variant, 4)]
+        yield 100 + number, passage if variant in (3, 4) else f"{before} {passage} {after}"
 
 
 def shingles_of(words, width):
@@ -105,7 +105,8 @@ def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, sample_d
         return " ".join(["", *regex.findall(r"\w+", text.lower()), ""])
 
     items = [spaced(text) for (text,) in sample_rows(sample_dir, "benchmark", "text")]
-    texts = [(n, spaced(text)) for n, text in sample_rows(sample_dir, "documents", "doc_id", "text")]
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    texts = [(doc_id, spaced(text)) for doc_id, text in rows]
     quoting = {doc_id for doc_id, text in texts if any(item in text for item in items)}
     flagged = queries.benchmark_contamination(spark, sample_dir).where("similarity = 1")
     assert quoting and {doc_id for doc_id, *_ in rows_of(flagged)} == quoting

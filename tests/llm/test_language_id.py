@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose, sample_rows
 LAYOUT = "doc_id LONG, text STRING, lang STRING"
 SOUNDS = {"aa": SYLLABLES, "bb": ("sch", "ü", "ng", "te", "ber", "ich"), "cc": ("да", "ни", "ко")}
 LABELLED = [
-    *((None, prose((lang, n), 200, sounds), lang) for lang, sounds in SOUNDS.items() for n in "123"),
+    *((None, prose((lang, n), 200, SOUNDS[lang]), lang) for lang in SOUNDS for n in "123"),
     *((None, prose(("aa", n), 200), "twin of aa") for n in "123"),
     (None, None, "no text"),
     (None, "unlabelled " * 50, None),
@@ -40,7 +40,7 @@ def brute_force(text, size=200):
     own, distances = ranked_grams([text], size), []
     for lang in (*SOUNDS, "twin of aa"):
         profile = ranked_grams([text for _, text, label in LABELLED if label == lang], size)
-        gaps = (abs(profile.index(g) - rank) if g in profile else size for rank, g in enumerate(own))
+        gaps = (abs(profile.index(g) - at) if g in profile else size for at, g in enumerate(own))
         distances.append((sum(gaps), lang))
     distance, lang = min(distances)
     return lang, 1 - distance / (size * len(own))

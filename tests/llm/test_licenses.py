@@ -94,5 +94,5 @@ def test_an_empty_table_has_no_licenses(no_docs):
 
 def test_the_query_equals_brute_force_on_the_sample_documents(spark, sample_dir):
     found = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"))
-    expected = [(*row, ",".join(base), ",".join(every), score) for *row, base, every, score in found]
+    expected = [(*row, ",".join(base), ",".join(both), score) for *row, base, both, score in found]
     assert_rows(queries.license_labels(spark, sample_dir), expected)

@@ -29,9 +29,10 @@ def test_unpacking_gives_back_every_odd_row(odd_docs, tokenizer, as_if_large, ma
             if piece["start"] == 0:
                 unpacked.append((piece["doc_id"], piece["doc_tokens"], []))
             doc_id, doc_tokens, so_far = unpacked[-1]
-            assert tuple(piece.values()) == (doc_id, len(so_far), piece["length"], doc_tokens, filled)
-            so_far += ids[filled : filled + piece["length"]]
-            filled += piece["length"]
+            size = piece["length"]
+            assert tuple(piece.values()) == (doc_id, len(so_far), size, doc_tokens, filled)
+            so_far += ids[filled : filled + size]
+            filled += size
         assert filled == n_tokens
     ids = plain_ids(tokenizer, (text for _, text in ODD_ROWS), 50256)
     expected = Counter((row[0], len(own), tuple(own)) for row, own in zip(ODD_ROWS, ids))

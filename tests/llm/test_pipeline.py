@@ -56,7 +56,7 @@ def test_a_run_packs_exactly_the_clean_documents(spark, tmp_path, rows, kept):
     assert_rows(whole, [(doc_id, True) for doc_id, *_ in kept])
 
 
-def test_the_command_line_chains_operators_through_folders(spark, tmp_path, tokenizer_dir, monkeypatch):
+def test_the_command_line_chains_operators(spark, tmp_path, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     source = f"{folder_of(tmp_path, CLEAN[:2] * 2)}/documents.parquet"
     distinct, tokens = str(tmp_path / "distinct"), str(tmp_path / "tokens")

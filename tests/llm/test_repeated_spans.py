@@ -21,7 +21,7 @@ PIECES = st.sampled_from(["a", "b", "\x00", "é", "a" * 70, "ab" * 50, "\x00" *
 
 def brute_force(rows, length):
     texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + length] for text in texts for at in range(len(text) - length + 1))
+    counts = Counter(one[at : at + length] for one in texts for at in range(len(one) - length + 1))
     for (doc_id, _), text in zip(rows, texts):
         marks = bytearray(len(text))
         for at in range(len(text) - length + 1):
@@ -49,7 +49,8 @@ def test_a_repeat_counts_from_its_400th_byte_and_never_across_documents():
         return prose(seed, size, "abcdefgh")[:size]
 
     enough, short, split = ascii_prose(1, 400), ascii_prose(2, 399), ascii_prose(3, 500)
-    texts = [f"<{enough}>", f"({enough})", f"<{short}>", f"({short})", split[:250], split[250:], split]
+    texts = [f"<{enough}>", f"({enough})", f"<{short}>", f"({short})"]
+    texts += [split[:250], split[250:], split]
     cut = remove_repeated_spans(documents(enumerate(texts)).coalesce(1).sort("doc_id"))
     kept = [b"<>", b"()", *(text.encode() for text in texts[2:])]
     assert_rows(cut.select("doc_id", "kept"), enumerate(kept))

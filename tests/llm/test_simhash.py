@@ -56,15 +56,15 @@ def test_odd_rows_and_a_crowd_of_near_copies_equal_brute_force(as_if_large):
     assert_rows(find_near_copies(documents(ROWS)), expected)
 
 
-@pytest.mark.parametrize(("distance", "bucket_limit"), [(0, 1024), (2, 1), (3, 1024), (3, 4), (4, 9)])
-def test_splitting_crowded_buckets_loses_no_link(distance, bucket_limit):
+@pytest.mark.parametrize(("distance", "limit"), [(0, 1024), (2, 1), (3, 1024), (3, 4), (4, 9)])
+def test_splitting_crowded_buckets_loses_no_link(distance, limit):
     random, values = Random(distance), set()
     for _ in range(25):
         centre, weak = random.getrandbits(64), random.sample(range(random.choice((24, 64))), 24)
         flips = (random.sample(weak, random.randint(0, 6)) for _ in range(20))
         values |= {signed(centre ^ sum(1 << bit for bit in bits)) for bits in flips}
     fingerprints = frame("fingerprint LONG", [(value,) for value in values])
-    links = set(rows_of(spanning_links(fingerprints, distance, bucket_limit)))
+    links = set(rows_of(spanning_links(fingerprints, distance, limit)))
     found = components(values, lambda a, b: (a, b) in links or (b, a) in links)
     assert found == components(values, lambda a, b: ((a ^ b) % 2**64).bit_count() <= distance)
 

@@ -75,7 +75,7 @@ def test_a_tokenizer_that_looks_across_words_is_given_whole_texts(tokenizer_dir)
     assert encoder.encode(pa.array([text]), 0)[0].tolist() == [*tokenizer.encode(text).ids, 0]
 
 
-def test_odd_rows_are_stored_in_order_over_many_files(odd_docs, tokenizer_dir, tmp_path, many_tasks):
+def test_odd_rows_lie_in_order_over_many_files(odd_docs, tokenizer_dir, tmp_path, many_tasks):
     tokenizer, folder = tokenizer_dir / TOKENIZERS[0], tmp_path / "100% odd name"
     stored = write_token_files(odd_docs, str(folder), str(tokenizer), end_id=2, file_tokens=300)
     rows = sorted(ODD_ROWS, key=lambda row: (row[0] is not None, row[0] or 0, row[1] or ""))
@@ -93,7 +93,7 @@ def test_odd_rows_are_stored_in_order_over_many_files(odd_docs, tokenizer_dir, t
     assert_rows(stored.tokens_at(positions), [(n, flat[n]) for n in set(wanted)])
 
 
-def test_an_empty_table_gives_no_files_and_a_used_folder_is_refused(no_docs, tokenizer_dir, tmp_path):
+def test_no_rows_give_no_files_and_a_used_folder_is_refused(no_docs, tokenizer_dir, tmp_path):
     arguments = (no_docs, str(tmp_path), str(tokenizer_dir / TOKENIZERS[0]), 2)
     assert write_token_files(*arguments).documents().isEmpty()
     with pytest.raises(FileExistsError):
@@ -108,7 +108,7 @@ def test_a_damaged_file_is_an_error_and_not_wrong_ids(spark, tokenizer_dir, tmp_
         tokens.between(0, len(tokens))
 
 
-def test_the_query_lists_the_sample_documents_as_plainly_tokenized(spark, sample_dir, tokenizer_dir):
+def test_the_query_equals_plain_tokenizing_of_the_samples(spark, sample_dir, tokenizer_dir):
     doc_ids, texts = zip(*sorted(sample_rows(sample_dir, "documents", "doc_id", "text")))
     ids = plain_ids(tokenizer_dir / TOKENIZERS[0], texts, 2)
     checksums = (zlib.crc32(as_bytes(own)) for own in ids)
