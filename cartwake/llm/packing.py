@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.arrays import binary_column, changes, list_column, offsets_of
 from cartwake.llm.documents import texts
-from cartwake.llm.tokenizing import BATCH_BYTES, TOKEN_ID, encoder_for, share_tokenizer
-from cartwake.llm.workers import Batches, map_batches, sized_batches
-from cartwake.plans.lineage import lookup, materialize, write_out
+from cartwake.llm.tokenizing import TOKEN_ID, encoder_for, share_tokenizer
+from cartwake.llm.workers import Batches, map_and_store, map_batches
+from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.ranking import rank_all
 
 _BLOCK_TOKENS = 2**17
@@ -71,7 +71,7 @@ def _tokenized_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
 
     def tokenize(batches: Batches) -> Batches:
         encoder, done = encoder_for(tokenizer.value), 0
-        for batch in sized_batches(batches, BATCH_BYTES):
+        for batch in batches:
             ids, lengths = encoder.encode(batch["text"], end_id)
             offsets = offsets_of(lengths)
             rows = np.append(np.flatnonzero(changes(offsets[:-1] // _BLOCK_TOKENS)), len(batch))
@@ -87,7 +87,7 @@ def _tokenized_blocks(docs: DataFrame, tokenizer_path: str, end_id: int) -> Data
             )
             done += len(ids)
 
-    return write_out(map_batches(texts(docs), tokenize, _BLOCKS))
+    return map_and_store(texts(docs), tokenize, _BLOCKS)
 
 
 def _cut(batches: Batches, length: int, whole: bool) -> Batches:

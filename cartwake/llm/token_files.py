@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from cartwake.llm import addressable_codes
 from cartwake.llm.arrays import binary_column, changes, offsets_of
 from cartwake.llm.documents import texts
-from cartwake.llm.tokenizing import BATCH_BYTES, encoder_for, share_tokenizer
-from cartwake.llm.workers import Batches, map_batches, sized_batches
-from cartwake.plans.lineage import lookup, write_out
+from cartwake.llm.tokenizing import encoder_for, share_tokenizer
+from cartwake.llm.workers import Batches, map_and_store, map_batches, sized_batches
+from cartwake.plans.lineage import lookup
 from cartwake.plans.ranking import rank_all
 from cartwake.sources.files import Files
 
@@ -59,7 +59,7 @@ def write_token_files(
         encoder = encoder_for(tokenizer.value)
         encoded = (
             (batch["doc_id"].to_pylist(), *encoder.encode(batch["text"], end_id))
-            for batch in sized_batches(batches, min(BATCH_BYTES, file_tokens))
+            for batch in sized_batches(batches, file_tokens)
         )
         for number, (doc_ids, ids, lengths) in enumerate(_filefuls(encoded, file_tokens)):
             name = f"{TaskContext.get().partitionId():08d}-{number:06d}-{uuid.uuid4().hex}.dac"
@@ -69,7 +69,7 @@ def write_token_files(
 
     in_order = texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = "file string, n_docs long, n_tokens long, n_bytes long"
-    written = write_out(map_batches(in_order, write_range, schema))
+    written = map_and_store(in_order, write_range, schema)
     start = F.expr("running_weight - n_tokens").cast("long").alias("start")
     manifest = rank_all(written, ["file"], "n_tokens").select(*written.columns, start)
     manifest.hint("rebalance").write.parquet(f"{folder}/manifest")

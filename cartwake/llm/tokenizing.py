@@ -4,6 +4,7 @@ Most tokenizers never let a token span two words. For those, a batch is cut into
 distinct word is encoded once, and the worker remembers it. The ids are those of the whole text.
 """
 
+import os
 from array import array
 from functools import lru_cache
 from itertools import product
@@ -11,19 +12,18 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cartwake.llm.arrays import binary_column, offsets_of, ranges, values_of
+from cartwake.llm.arrays import binary_column, values_of
 
 # Token ids leave every operator as little-endian unsigned 32-bit integers in a binary column.
 TOKEN_ID = np.dtype("<u4")
-# The text that is encoded at a time.
-BATCH_BYTES = 2**22
 
-_REMEMBERED_WORDS = 2**19
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 40 * 2**20
+_LEXICON = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _WORDS_PER_CALL = 1024
 # In UTF-8, the last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
@@ -35,11 +35,13 @@ class Encoder:
     """A tokenizer that neither pads nor truncates, and reads special tokens in a text as text."""
 
     def __init__(self, definition: str):
+        # A task has one core. The library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+        self._known = _LEXICON.empty_table()
         self.by_words = self._keeps_words_apart()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,27 +49,30 @@ class Encoder:
         data, offsets = values_of(texts)
         bounds = _word_bounds(data, offsets) if self.by_words else offsets
         words = binary_column(data, bounds).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        table, places = values_of(pa.array(self._ids_of(distinct), pa.large_binary()), TOKEN_ID)
-        numbers = words.indices.to_numpy()
-        lengths = np.diff(places)[numbers]
-        ids = table[ranges(places[numbers], lengths)]
-        ends = offsets_of(lengths)[np.searchsorted(bounds, offsets[1:])]
+        ids, starts = values_of(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
+        # Arrow would otherwise hold on to the memory of its hash tables.
+        pa.default_memory_pool().release_unused()
+        ends = starts[np.searchsorted(bounds, offsets[1:])]
         return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(missing) > _REMEMBERED_WORDS:
-            # The words that have just come up again are the ones worth keeping.
-            self._known = {word: ids for word, ids in zip(words, found) if ids is not None}
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._encode_each([words[place] for place in places])):
-                found[place] = array("I", ids).tobytes()
-                if len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._known[words[place]] = found[place]
-        return found
+    def _ids_of(self, words: pa.Array) -> pa.ChunkedArray:
+        """The ids of distinct words, from memory where possible."""
+        places = pc.index_in(self._known["word"], words)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), found)
+        new = self._lexicon_of(words.take(missing))
+        used = pa.concat_tables([self._known.filter(places.is_valid()), new])
+        if len(new):
+            # Once the memory is full, the words that have just come up are those worth keeping.
+            is_full = self._known.nbytes + new.nbytes > _REMEMBERED_BYTES
+            self._known = used if is_full else pa.concat_tables([self._known, new])
+        return used["ids"].take(np.argsort(np.append(found, missing)))
+
+    def _lexicon_of(self, words: pa.Array) -> pa.Table:
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
+        ids = [array("I", own).tobytes() for some in calls for own in self._encode_each(some)]
+        return pa.table([words, ids], schema=_LEXICON)
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

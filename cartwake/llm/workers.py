@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 import cartwake
 from cartwake.llm.arrays import values_of
-from cartwake.session import scratch_folder
+from cartwake.plans.lineage import write_out
+from cartwake.session import defaults, scratch_folder
 from cartwake.sources.files import Files
 
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "cartwake-library.zip"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_BATCH_BYTES = 2**22
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -26,6 +29,21 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def map_and_store(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """``map_batches`` at once into the shared folder, over batches of a few megabytes of ``text``.
+
+    Spark's usual batches are many times that, and both the JVM and the worker hold copies of one.
+    """
+
+    def in_small_batches(batches: Batches) -> Batches:
+        return function(sized_batches(batches, 2 * _SMALL_BATCH_BYTES))
+
+    with defaults(rows.sparkSession, {_BATCH_BYTES_SETTING: str(_SMALL_BATCH_BYTES)}):
+        return write_out(map_batches(rows, in_small_batches, schema))
+
+
 def map_column(values: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """An Arrow UDF of one column, on executors that need not have the library installed."""
     ship_library(SparkSession.active())
