@@ -26,7 +26,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """
     edges = edges.select("node", "neighbour", "weight")
     graph = _summed(edges.union(edges.select("neighbour", "node", "weight")))
-    members = graph.select("node", F.col("node").alias("community")).distinct()
+    members = materialize(graph.select("node", F.col("node").alias("community")).distinct())
     total = graph.agg(F.sum("weight")).first()[0]
     if not total:
         return members
@@ -39,7 +39,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
         if is_final:
             return members
         best = modularity
-        graph = _summed(_relabelled(_relabelled(graph, "node", labels), "neighbour", labels))
+        graph = _summed(_relabelled(_relabelled(graph, "node", labels), "neighbour", labels), graph)
 
 
 def _move_nodes(
@@ -93,8 +93,9 @@ def _modularity(options: DataFrame, total: float) -> float:
     return options.where("is_own").agg(F.sum(surplus)).first()[0] / total
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return write_out(edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+def _summed(edges: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+    summed = edges.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+    return write_out(summed, replacing)
 
 
 def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # The edges form stars once every node that has a root has no other edge.
         if nodes.where("smallest IS NOT NULL AND edges > 1").isEmpty():
             return edges
-        edges = write_out(_small_star(_large_star(edges, nodes)))
+        edges = write_out(_small_star(_large_star(edges, nodes)), replacing=edges)
 
 
 def _nodes(edges: DataFrame) -> DataFrame:

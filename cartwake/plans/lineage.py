@@ -2,14 +2,17 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cartwake.session import BROADCAST_BYTES, scratch_folder, shared_folder
+from cartwake.sources.files import Files
 
 _BYTES_PER_VALUE = 16
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -18,14 +21,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_out(rows: DataFrame) -> DataFrame:
+def write_out(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Like ``materialize``, but through Parquet: slower to start, and Spark learns the true size.
 
     A checkpoint inherits its plan's size estimate, which a loop of self-joins squares every time.
+    A loop passes its previous result as ``replacing``. If that came from this function, its files
+    are then removed, so nothing may read it afterwards.
     """
-    path = scratch_folder(rows.sparkSession)
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if replacing in _OWN_FOLDERS:
+        Files(spark, path).remove(_OWN_FOLDERS.pop(replacing))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _OWN_FOLDERS[stored] = path
+    return stored
 
 
 def lookup(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ import math
 import re
 from decimal import Decimal
 from itertools import accumulate
+from pathlib import Path
 from random import Random
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.times import MINUTE
 from cartwake.operators.staging import stage_events
 from cartwake.operators.validation import validate_events
-from cartwake.plans.lineage import lookup
+from cartwake.plans.lineage import lookup, write_out
 from cartwake.plans.quantiles import exact_quantiles
 from cartwake.plans.ranking import rank_all
 from cartwake.plans.sieve import possibly_among
@@ -73,6 +75,15 @@ def test_a_hot_key_with_a_stuck_clock_is_spread_too(configure):
         assert len({task for *_, task in found}) >= 4
 
 
+def test_a_loop_removes_only_the_tables_that_it_wrote_itself(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = write_out(given.where("id > 0"), replacing=given)
+    second = write_out(first.where("id > 1"), replacing=first)
+    assert (given.count(), second.count()) == (3, 1)
+    assert not any(Path(urlsplit(file).path).exists() for file in first.inputFiles())
+
+
 def test_a_sieve_keeps_every_match_and_few_others_without_shuffling_them(spark):
     rows, keys = spark.range(100_000), spark.range(0, 300_000, 100)
     passed = possibly_among(rows, keys, "id")
