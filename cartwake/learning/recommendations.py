@@ -1,16 +1,18 @@
 """Recommending products that a shopper has not seen, from what others with the same ones saw."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.functions.times import instant
 from cartwake.learning.reports import report_quality
-from cartwake.operators.affinity import confidence, related_skus, user_skus
+from cartwake.operators.affinity import jaccard, related_skus, user_skus
 from cartwake.operators.staging import known
 from cartwake.plans.lineage import lookup, materialize
 from cartwake.plans.ranking import rank_all, top_per_group
+from cartwake.plans.skew import split_hot
 from cartwake.sources.warehouse import Warehouse
 
 MODEL = "sku_recommendations"
@@ -24,21 +26,27 @@ def recommend_skus(
 ) -> DataFrame:
     """Store ``n`` unseen SKUs per user, learned before ``cutoff``, and report the later hit rate.
 
-    The model is item-to-item: every SKU that a user has seen votes for its nearest ``neighbours``
-    with the share of its own users who saw them too. No user is scored against the whole catalog.
+    The model is item-to-item: every SKU that a user has seen votes for the ``neighbours`` whose
+    audiences are most like its own, with the share of its users who saw them too. No user is scored
+    against the whole catalog.
     """
     is_earlier = F.col("event_at") < instant(cutoff)
     pairs = user_skus(events.where(is_earlier))
     seen = pairs.toDF("user_id", "sku")
     audiences = seen.groupBy("sku").count()
     ranks = lookup(rank_all(audiences, [F.desc("count"), "sku"]).select("sku", "place"))
-    related = lookup(related_skus(pairs, neighbours, confidence).drop("place", "shared_users"))
-
-    # A user's SKUs, at most the catalog, come together before they fan out into many more votes.
-    by_user = seen.repartition("user_id")
-    votes = by_user.join(related, "sku").select("user_id", "other_sku", "similarity")
-    votes = _popular_votes(by_user, ranks, n).union(votes)
-    stored = warehouse.table(MODEL).replace(_best_unseen(votes, by_user, n))
+    related = related_skus(pairs, neighbours, jaccard).join(audiences, "sku")
+    related = lookup(related.selectExpr("sku", "other_sku", "shared_users / count AS vote"))
+
+    def lists_for(part: DataFrame) -> DataFrame:
+        votes = part.join(related, "sku").select("user_id", "other_sku", "vote")
+        return _best_unseen(_popular_votes(part, ranks, n).union(votes), part, n)
+
+    # An ordinary user's SKUs come together before they fan out into many more votes. A crawler's
+    # stay apart, and its votes are added up per SKU.
+    ordinary, hot = split_hot(seen, ["user_id"])
+    parts = [ordinary.repartition("user_id")] + ([] if hot is None else [hot])
+    stored = warehouse.table(MODEL).replace(reduce(DataFrame.union, map(lists_for, parts)))
 
     later = known(events.where(~is_earlier), "user_id").select("user_id", "sku").distinct()
     discoveries = materialize(

@@ -10,26 +10,27 @@ from pyspark.sql import functions as F
 
 from cartwake.operators.staging import is_type, known
 from cartwake.plans.baskets import Baskets
-from cartwake.plans.lineage import lookup, materialize
+from cartwake.plans.lineage import lookup, materialize, write_out
 from cartwake.plans.ranking import top_per_group
 from cartwake.plans.set_similarity import find_similar
+from cartwake.plans.wide_pairs import WidePairs
 from cartwake.schema import ORDER, VIEW
 
 # How alike two audiences are, from the users they share, the first one's size and the second's.
-# A measure must rise with the shared users and never exceed their share of the first audience.
+# A measure must never exceed the shared users' share of the first audience. It must not rise with
+# the second audience, and losing a shared user must cost it no less than a stranger there does.
 Measure = Callable[[Column, Column, Column], Column]
 
+_MOST_BLOCKS = 4
+# Bounds lean this far towards keeping a candidate, so that float error never loses one.
+_SLACK = 1e-6
+
 
 def jaccard(shared: Column, audience: Column, other_audience: Column) -> Column:
     """The users of both SKUs, as a share of the users of either."""
     return shared / (audience + other_audience - shared)
 
 
-def confidence(shared: Column, audience: Column, _other_audience: Column) -> Column:
-    """The share of a SKU's users who also use the other."""
-    return shared / audience
-
-
 def user_skus(events: DataFrame) -> DataFrame:
     """The distinct users, as ``owner``, and SKUs, as ``item``, computed once."""
     pairs = known(events, "user_id", "sku").selectExpr("user_id AS owner", "sku AS item")
@@ -55,7 +56,8 @@ def related_skus(
     Candidates come from users with at most ``narrow_limit`` SKUs, and broader users are then added
     to their counts. A pair that only broad users share is looked for only where it could still
     make a SKU's list. Of SKUs with the same broad users, such as a long tail that only crawlers
-    reach, just the best few can. The limit therefore changes the cost, never the result.
+    reach, just the best few can. The nearest are tried first, and a list that nothing further off
+    could enter is closed. The limit therefore changes the cost, never the result.
     """
     audiences = lookup(pairs.groupBy("item").agg(F.count("*").alias("audience")))
     baskets = Baskets(pairs, narrow_limit)
@@ -75,24 +77,42 @@ def related_skus(
     both_ways = "stack(2, a, b, b, a) AS (sku, other_sku)"
     best = materialize(best_of(counted.selectExpr(both_ways, "narrow + wide AS shared_users")))
 
-    to_beat = best.where(F.col("place") == n).selectExpr("sku AS item", "similarity")
-    broadly_used = baskets.wide_counts().where(F.col("wide") >= min_shared).join(audiences, "item")
-    unsettled = materialize(
-        broadly_used.join(to_beat, "item", "left")
-        .where("similarity IS NULL OR similarity <= wide / audience")
-        .selectExpr("item AS sku")
-    )
-    if unsettled.isEmpty():
+    def still_open(seekers: DataFrame, best: DataFrame) -> DataFrame:
+        """The seekers whose list an unseen SKU could enter, if it scores their ``ceiling``."""
+        to_beat = best.where(F.col("place") == n).selectExpr("sku AS item", "similarity AS to_beat")
+        rated = seekers.drop("to_beat").join(to_beat, "item", "left").fillna(0, ["to_beat"])
+        return write_out(rated.where("to_beat <= ceiling"))
+
+    def improved(best: DataFrame, found: DataFrame) -> DataFrame:
+        contenders = baskets.with_wide_count(found, found.columns)
+        contenders = best.select("sku", "other_sku", "shared_users").union(contenders)
+        shared_users = F.max("shared_users").alias("shared_users")
+        return best_of(contenders.groupBy("sku", "other_sku").agg(shared_users))
+
+    wide, audience = F.col("wide"), F.col("audience")
+    broadly_used = baskets.wide_counts().where(wide >= min_shared).join(audiences, "item")
+    seekers = still_open(broadly_used.withColumn("ceiling", wide / audience), best)
+    if seekers.isEmpty():
         return best
 
     # One more than n, as a SKU cannot be on its own list.
-    appeal = measure(F.col("wide"), F.col("wide"), F.col("audience"))
+    appeal = measure(wide, wide, audience)
     leaders = top_per_group(broadly_used, "signature", [appeal.desc(), "item"], n + 1)
-    others = leaders.selectExpr("item AS other_sku")
-    contenders = baskets.wide_extensions(unsettled, others, min_shared)
-    contenders = best.select("sku", "other_sku", "shared_users").union(contenders)
-    shared_users = F.max("shared_users").alias("shared_users")
-    return best_of(contenders.groupBy("sku", "other_sku").agg(shared_users))
+    could_enter = measure(F.col("possible"), audience, F.col("other_audience")) >= F.col("to_beat")
+    search = WidePairs(baskets.wide_holdings, leaders.select("item", "audience"), could_enter)
+    for blocks in range(1, _MOST_BLOCKS + 1):
+        searched, found = search.by_blocks(seekers, blocks)
+        if searched.isEmpty():
+            break
+        best = write_out(improved(best, found))
+        seekers = seekers.join(searched.withColumn("strangers", F.lit(2 * blocks)), "item", "left")
+        lowered = F.least("ceiling", measure(wide, audience, wide + F.col("strangers")))
+        seekers = still_open(seekers.withColumn("ceiling", lowered).drop("strangers"), best)
+        if seekers.isEmpty():
+            return best
+
+    needed = F.greatest(F.ceil(F.col("to_beat") * audience - _SLACK), F.lit(min_shared))
+    return improved(best, search.by_prefix(seekers.withColumn("needed", needed)))
 
 
 def bought_together_sets(
@@ -110,20 +130,25 @@ def bought_together_sets(
     baskets = Baskets(bought.join(frequent, "item", "left_semi"), narrow_limit)
     wide_items = materialize(baskets.wide_counts().where(F.col("wide") >= support).select("item"))
 
-    def frequent_sets(members: list[str], narrow: DataFrame, smaller: DataFrame) -> DataFrame:
-        *earlier, last = members
-        wide = baskets.wide_extensions(smaller.select(earlier), wide_items.toDF(last), support)
-        wide = wide.where(F.col(last) > F.col(earlier[-1])).select(*members, F.lit(0))
+    def frequent_sets(members: list[str], narrow: DataFrame, wide: DataFrame) -> DataFrame:
+        wide = wide.select(*members, F.lit(0))
         candidates = narrow.union(wide).groupBy(members).agg(F.sum("narrow").alias("narrow"))
         sets = baskets.with_wide_count(candidates, members)
         sets = sets.withColumn("buyers", F.expr("narrow + wide")).where(F.col("buyers") >= support)
         for name in members:
             sets = sets.join(frequent.toDF(name, f"{name}_buyers"), name)
         by_chance = reduce(mul, (F.col(f"{name}_buyers") / buyers for name in members))
-        return sets.select(*members, "buyers", (F.col("buyers") / buyers / by_chance).alias("lift"))
+        lift = (F.col("buyers") / buyers / by_chance).alias("lift")
+        return sets.select(*members, "buyers", lift, "wide")
 
     two, three = ["sku_1", "sku_2"], ["sku_1", "sku_2", "sku_3"]
-    pairs = materialize(frequent_sets(two, baskets.narrow_sets(two), wide_items.toDF("sku_1")))
-    # Only a frequent pair can grow into a frequent triple.
-    triples = frequent_sets(three, baskets.narrow_sets(three, lookup(pairs.select(two))), pairs)
-    return triples.unionByName(pairs, allowMissingColumns=True)
+    search = WidePairs(baskets.wide_holdings, wide_items, F.expr("item < other_item"))
+    wide_pairs = search.by_prefix(wide_items.withColumn("needed", F.lit(support)))
+    pairs = materialize(frequent_sets(two, baskets.narrow_sets(two), wide_pairs.toDF(*two)))
+
+    # Only frequent pairs can grow into a frequent triple, among all baskets as among the wide ones.
+    sides = pairs.where(F.col("wide") >= support).select(two)
+    corners = sides.join(sides.toDF("sku_1", "sku_3"), "sku_1").where("sku_2 < sku_3")
+    triangles = corners.join(sides.toDF("sku_2", "sku_3"), ["sku_2", "sku_3"], "left_semi")
+    triples = frequent_sets(three, baskets.narrow_sets(three, lookup(pairs.select(two))), triangles)
+    return triples.unionByName(pairs, allowMissingColumns=True).drop("wide")

@@ -30,11 +30,9 @@ class Baskets:
             .groupBy("owner")
             .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         )
-        self._masks = lookup(
-            contents.join(wide_owners, "owner")
-            .groupBy("item", F.expr("number div 64").alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("mask"))
-        )
+        self.wide_holdings = contents.join(wide_owners, "owner").select("item", "number")
+        words = self.wide_holdings.groupBy("item", F.expr("number div 64").alias("word"))
+        self._masks = lookup(words.agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS mask")))
 
     def wide_counts(self) -> DataFrame:
         """For each ``item`` in any wide basket: in how many, and a ``signature`` of which ones."""
@@ -63,22 +61,6 @@ class Baskets:
         holders = self._holders(sets, members)
         return holders.groupBy(sets.columns).agg(F.sum(F.bit_count("holders")).alias("wide"))
 
-    def wide_extensions(self, sets: DataFrame, items: DataFrame, at_least: int) -> DataFrame:
-        """Sets grown by each of the ``items`` that ``at_least`` wide baskets hold with them.
-
-        ``sets`` has a column per member, and ``items`` has one column, which names the new member.
-        """
-        members, (added,) = sets.columns, items.columns
-        holders = self._holders(sets, members).repartition(*members, "word")
-        shared = F.bit_count(F.col("holders").bitwiseAND(F.col("mask")))
-        return (
-            holders.join(self._masks_as(added).join(items, added, "left_semi"), "word")
-            .where((shared > 0) & ~F.col(added).isin(*(F.col(name) for name in members)))
-            .groupBy(*members, added)
-            .agg(F.sum(shared).alias("wide"))
-            .where(F.col("wide") >= at_least)
-        )
-
     def _holders(self, sets: DataFrame, members: Sequence[str]) -> DataFrame:
         """Per set and word of 64 wide baskets, the mask of those that hold all its members."""
         first, *others = members

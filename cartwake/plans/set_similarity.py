@@ -3,17 +3,23 @@
 Items are ordered from rare to common. Similar sets overlap so much that their two rarest common
 items come early in both, so sets meet only in buckets named after such early pairs (prefix
 filtering; Wang, Li and Feng, 2012). A fingerprint then rules out almost all that meet by chance.
+
+With a fixed catalog, more owners make fuller buckets. So a crowded bucket is not compared, but
+split by the next rarest common item, and keys grow as long as they need to be.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.plans.lineage import lookup, materialize
+from cartwake.plans.lineage import lookup, materialize, write_out
+from cartwake.plans.ranking import top_per_group
 
 _PRINTS = [f"print_{word}" for word in range(4)]
 
 # Filters lean this far towards keeping a candidate, so that float error never loses a match.
 _SLACK = 1e-9
+# Buckets are split only where that saves more than this many comparisons for each entry.
+_COMPARISONS_PER_ENTRY = 2
 
 
 def find_similar(
@@ -24,23 +30,34 @@ def find_similar(
     ``contents`` is materialized, distinct ``owner`` and ``item`` rows. Every owner for whom some
     other reaches the Jaccard ``threshold`` gets such a match, though not always the best one.
 
-    Each set is first compared with one set of each size per bucket. That is linear, and it settles
-    crowds of look-alikes. Only sets that are still alone are compared with all of their buckets.
+    In a crowded bucket, a set is compared only with three delegates. One of its own size settles
+    crowds of look-alikes. The two smallest are as good a match as any that shares just the key.
     """
     if threshold * min_size <= 1:
         raise ValueError("threshold and min_size must require an overlap of two or more items")
     sets = materialize(_sets(contents).where(F.col("size") >= min_size))
-    limits = (threshold - _SLACK, min_size, pair_limit)
-    entries = _bucket_entries(sets, *limits)
-
-    crowds = entries.groupBy("bucket", "size").agg(F.min("id").alias("id"), F.count("*").alias("n"))
-    delegates = crowds.where("n > 1").select("bucket", "id", F.col("size").alias("room"))
-    easy = materialize(_matches(sets, entries, delegates.join(sets, "id"), threshold))
-
-    alone = _bucket_entries(sets.join(easy, "owner", "left_anti"), *limits)
-    matches = easy.union(_matches(sets, alone, entries, threshold))
-    best = matches.groupBy("owner").agg(F.max("found").alias("found"))
-    everyone = sets.join(best, "owner", "left")
+    smallest_match = F.greatest(F.ceil(F.col("size") * (threshold - _SLACK)), F.lit(min_size))
+    least_overlap = F.ceil(_overlap_needed(F.col("size") + smallest_match, threshold - _SLACK))
+    sets = sets.withColumn("least_overlap", least_overlap.cast("int"))
+
+    entries = _first_entries(sets, threshold - _SLACK, pair_limit)
+    affordable = _COMPARISONS_PER_ENTRY * entries.count()
+    matches = _verified(sets, _meetings(entries, entries), threshold).limit(0)
+    while (crowded := _crowded_buckets(entries, matches, affordable)) is not None:
+        crowds = entries.join(crowded, "bucket", "semi")
+        seekers = entries.join(matches, "id", "anti")
+        smallest = top_per_group(crowds, "bucket", ["size", "id"], 2).drop("place")
+        peers = top_per_group(_per_size(crowds), "bucket", ["id"], 1)
+        met = _meetings(seekers, entries.join(crowded, "bucket", "anti").union(smallest))
+        met = met.union(_meetings(_per_size(seekers), peers))
+        matches = matches.union(write_out(_verified(sets, met, threshold)))
+        if (crowded := _crowded_buckets(crowds, matches, affordable)) is not None:
+            split = _with_longer_keys(crowds.join(crowded, "bucket", "semi"), sets)
+            crowds = crowds.join(crowded, "bucket", "anti").union(split)
+        entries = write_out(crowds, replacing=entries)
+    met = _meetings(entries.join(matches, "id", "anti"), entries)
+    matches = matches.union(_verified(sets, met, threshold))
+    everyone = sets.join(matches, "id", "left")
     return everyone.select("owner", "size", "found.match", "found.similarity")
 
 
@@ -59,53 +76,88 @@ def _sets(contents: DataFrame) -> DataFrame:
     return sets.withColumn("id", F.xxhash64("owner"))
 
 
-def _bucket_entries(sets: DataFrame, threshold: float, min_size: int, pair_limit: int) -> DataFrame:
-    """Each set's buckets, with ``room``: the overlap possible if no rarer item is shared.
+def _first_entries(sets: DataFrame, threshold: float, pair_limit: int) -> DataFrame:
+    """Each set in the buckets of its early pairs.
 
     Sets beyond ``pair_limit`` would have too many pairs and use single items. So do, in addition,
     the smaller sets that are large enough to match one of them.
     """
     size, shared = F.col("size"), F.size("items")
-    smallest_match = F.greatest(F.ceil(size * threshold), F.lit(min_size))
-    least_overlap = F.ceil(_overlap_needed(size + smallest_match, threshold)).cast("int")
-    spare = F.greatest(shared - least_overlap + 1, F.lit(0))
+    spare = F.greatest(shared - F.col("least_overlap") + 1, F.lit(0))
     first, second = F.col("first"), F.col("second")
     seconds = F.sequence(
         F.when(size > pair_limit * threshold, first).otherwise(first + 1),
         F.when(size <= pair_limit, spare).otherwise(first),
     )
-    return (
-        sets.where(spare > 0)
-        .withColumn("first", F.explode(F.sequence(F.lit(0), spare - 1)))
-        .withColumn("second", F.explode(seconds))
-        .select(
-            F.xxhash64(F.get("items", first), F.get("items", second)).alias("bucket"),
-            (shared - second + (second > first).cast("int")).alias("room"),
-            "id",
-            "size",
-            *_PRINTS,
-        )
+    pairs = sets.where(spare > 0).withColumn("first", F.explode(F.sequence(F.lit(0), spare - 1)))
+    return _as_entries(
+        pairs.withColumn("second", F.explode(seconds)),
+        bucket=F.xxhash64(F.get("items", first), F.get("items", second)),
+        last=second,
+        room=shared - second + (second > first).cast("int"),
     )
 
 
-def _matches(sets: DataFrame, seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
-    """Per seeking owner, the best verified match ``found`` among the offers in its buckets."""
-    candidates = (
-        seekers.alias("a")
-        .join(offers.alias("b"), "bucket")
-        .where((F.col("a.id") != F.col("b.id")) & _may_match(threshold - _SLACK))
-        .selectExpr("a.id", "b.id AS other_id")
-        .distinct()
+def _with_longer_keys(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries under their keys with one more item."""
+    growing = entries.where("choices > 0").select("id", "bucket", "last", "room", "choices")
+    skipped = F.explode(F.sequence(F.lit(0), F.col("choices") - 1))
+    last = F.col("last") + 1 + F.col("skipped")
+    return _as_entries(
+        growing.join(sets, "id").withColumn("skipped", skipped),
+        bucket=F.xxhash64("bucket", F.get("items", last)),
+        last=last,
+        room=F.col("room") - F.col("skipped"),
     )
+
+
+def _as_entries(sets: DataFrame, bucket: Column, last: Column, room: Column) -> DataFrame:
+    """A set in a ``bucket``, whose key ends with the set's item number ``last``.
+
+    ``room`` is the overlap possible if no other item up to there is shared, and ``choices`` the
+    number of items that could come next in a key.
+    """
+    choices = F.least(room - F.col("least_overlap") + 1, F.size("items") - last - 1)
+    columns = {"bucket": bucket, "last": last, "room": room, "choices": choices}
+    return sets.withColumns(columns).select(*columns, "id", "size", *_PRINTS)
+
+
+def _crowded_buckets(entries: DataFrame, matches: DataFrame, affordable: int) -> DataFrame | None:
+    """The buckets worth splitting, or None if comparing within all of them is ``affordable``."""
+    seekers = F.count_if(F.isnull("found"))
+    buckets = entries.join(matches, "id", "left").groupBy("bucket")
+    buckets = buckets.agg(
+        (seekers - F.avg("choices")).alias("saved"), (seekers * F.count("*")).alias("comparisons")
+    )
+    crowded = lookup(buckets.where(F.col("saved") > _COMPARISONS_PER_ENTRY).drop("saved"))
+    comparisons = crowded.agg(F.sum("comparisons")).first()[0] or 0
+    return crowded.select("bucket") if comparisons > affordable else None
+
+
+def _per_size(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("bucket", F.xxhash64("bucket", "size"))
+
+
+def _meetings(seekers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The entries ``a`` and ``b`` of different sets that share a bucket."""
+    entry = F.struct("id", "size", "room", *_PRINTS)
+    own = seekers.select("bucket", entry.alias("a"))
+    return own.join(offers.select("bucket", entry.alias("b")), "bucket").where("a.id != b.id")
+
+
+def _verified(sets: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
+    """Per seeking ``id``, the best match ``found`` among the sets that it has met."""
+    likely = meetings.where(_may_match(threshold - _SLACK)).selectExpr("a.id", "b.id AS other_id")
     own = sets.select("id", "owner", "size", "items")
     other = own.toDF("other_id", "match", "other_size", "other_items")
     common = F.size(F.array_intersect("items", "other_items"))
     return (
-        candidates.join(own, "id")
+        likely.distinct()
+        .join(own, "id")
         .join(other, "other_id")
         .withColumn("similarity", common / (F.col("size") + F.col("other_size") - common))
         .where(F.col("similarity") >= threshold)
-        .groupBy("owner")
+        .groupBy("id")
         .agg(F.max(F.struct("similarity", "match")).alias("found"))
     )
 

@@ -3,16 +3,18 @@
 from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
 
 from cartwake.operators import affinity
 from cartwake.operators.staging import is_type, usable
+from cartwake.plans.baskets import Baskets
 from cartwake.plans.set_similarity import find_similar
 from cartwake.queries.sql import statements
 from cartwake.schema import ORDER, VIEW
 from cartwake.sources.tables import read_table
 from tests.builders import Event, events, frame, write_tables
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.odd_shop import ODD_TEXTS
 
 SKUS = [*ODD_TEXTS, *(f"SKU-{number}" for number in range(40))]
@@ -47,6 +49,27 @@ def test_a_long_tail_that_only_crawlers_reach_is_not_paired_up(spark):
     assert sorted(rows_of(offered)) == expected
 
 
+def test_many_crawlers_over_a_long_tail_meet_only_near_skus(monkeypatch):
+    held = np.random.default_rng(0).random((3000, 20)) < 0.5
+    pairs = frame("item LONG, owner LONG", np.argwhere(held).tolist())
+    compared, with_wide_count = [], Baskets.with_wide_count
+
+    def counting(self, sets, members):
+        compared.append(sets.count())
+        return with_wide_count(self, sets, members)
+
+    monkeypatch.setattr(Baskets, "with_wide_count", counting)
+    related = affinity.related_skus(pairs, 5, affinity.jaccard)
+    assert sum(compared) < len(held) ** 2 / 5
+
+    shared, sizes = held.astype(int) @ held.T, held.sum(axis=1)
+    scores = np.where(shared >= 2, shared / (sizes[:, None] + sizes - shared), 0)
+    np.fill_diagonal(scores, 0)
+    nearest = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    expected = [(sku, place + 1, int(other)) for (sku, place), other in np.ndenumerate(nearest)]
+    assert_rows(related.select("sku", "place", "other_sku"), expected)
+
+
 @pytest.mark.parametrize("narrow_limit", [0, 3])
 def test_frequent_sets_are_exact_with_many_wide_baskets(tmp_path, narrow_limit):
     rows = [row for row in baskets(200, ORDER) if row.user_id != "u0"]
@@ -77,6 +100,14 @@ def test_similar_sets_equal_brute_force(as_if_large, pair_limit):
     assert_everyone_with_a_look_alike_has_one(find_similar(contents, 0.4, 3, pair_limit), pairs)
 
 
+def test_a_crowd_that_shares_its_rarest_items_is_split_by_longer_keys():
+    random = Random(0)
+    viewed = [random.sample(range(60), random.choice((6, 7, 8))) for _ in range(1500)]
+    pairs = {(f"u{number}", str(item)) for number, items in enumerate(viewed) for item in items}
+    contents = frame("owner STRING, item STRING", pairs)
+    assert_everyone_with_a_look_alike_has_one(find_similar(contents, 0.4, 3), pairs)
+
+
 def test_similar_shoppers_equal_brute_force_on_the_sample_tables(spark, sample_dir):
     history = usable(read_table(spark, sample_dir, "event_history"))
     pairs = rows_of(history.where(is_type(VIEW)).select("user_id", "sku").dropna())
