@@ -203,8 +203,10 @@ def sightings(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> Da
     """A streaming aggregate, for update mode, whose ``is_new`` marks the first batch with a key.
 
     ``dropDuplicates`` sends every copy of a key to one task; an aggregate combines them first.
-    Within a batch, a replayed one too, ``current_timestamp`` is one fixed value.
+    Every batch draws a random mark, once, since a subquery is evaluated once. A key is new while
+    its state knows only one mark, whatever the clock does.
     """
-    stamped = stream.withColumn("batch_at", F.current_timestamp())
-    is_new = F.min("batch_at") == F.max("batch_at")
-    return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+    random = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    mark = stream.sparkSession.range(1, numPartitions=1).select(random).scalar()
+    is_new = F.min("mark") == F.max("mark")
+    return stream.withColumn("mark", mark).groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)

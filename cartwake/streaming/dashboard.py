@@ -12,7 +12,6 @@ from cartwake.functions.times import HOUR, micros, slot
 from cartwake.operators import dashboard
 from cartwake.operators.funnels import STEP_TOTALS
 from cartwake.operators.staging import is_type, typed_events
-from cartwake.plans.lineage import materialize
 from cartwake.plans.skew import spread
 from cartwake.schema import EVENT_TYPES
 from cartwake.sources.versioned import ADDED, Snapshot
@@ -81,13 +80,15 @@ class LiveHourlyCounts(LiveTable):
         in_window = F.col("event_at") >= F.timestamp_micros(F.lit(edge))
         events = typed_events(spread(batch.rows), ["event_type", "event_at"]).where(in_window)
         hour_number = slot("event_at", HOUR).alias("hour_number")
-        events = materialize(events.select("event_type", "event_at", hour_number))
+        events = events.select("event_type", "event_at", hour_number)
 
         times = self.times.snapshot()
         if not batch.is_in(times):
             expired = times.only(lambda partition: int(partition["hour_number"]) < edge_hour)
             with self.times.draft(self.times.clustered(events), ADDED) as draft:
                 times = self.times.commit(draft, times, expired.folders, batch.progress())
+            # Reading the times back spares parsing the batch again.
+            events = times.appended_after(times.version - 1).read()
 
         at_edge = times.only(lambda partition: int(partition["hour_number"]) == edge_hour).read()
         uncounted = at_edge.where(in_window).union(events.where(F.col("hour_number") > edge_hour))
