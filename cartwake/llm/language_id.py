@@ -110,7 +110,10 @@ def drop_unknown_languages(
     """The rows that ``identify_languages`` scores above ``min_score``, unchanged and unshuffled.
 
     Texts without a letter always go. By default, so do those in a script that no profile knows.
+    If no language was learned, there is nothing to hold a text against, and any letter keeps it.
     """
+    if not profiles.languages:
+        return docs.where(readable_text(docs).rlike(r"\p{L}"))
     return docs.where(profiles.guess(readable_text(docs))["score"] > max(min_score, 0))
 
 

@@ -70,6 +70,8 @@ def test_without_labels_no_language_is_known(no_docs):
     nothing = learn_profiles(documents([], LAYOUT))
     assert_rows(identify_languages(documents([(1, "text")]), nothing), [(1, "und", 0.0)])
     assert identify_languages(no_docs, nothing).collect() == []
+    kept = drop_unknown_languages(documents([(1, "text"), (2, "42"), (3, None)]), nothing)
+    assert_rows(kept.select("doc_id"), [(1,)])
 
 
 def test_the_query_is_right_on_held_out_sample_documents(spark, sample_dir):
