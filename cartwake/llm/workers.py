@@ -19,8 +19,12 @@ from cartwake.sources.files import Files
 Batches = Iterator[pa.RecordBatch]
 
 _ARCHIVE = "cartwake-library.zip"
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BATCH_BYTES = 2**22
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_SMALL_BATCH_BYTES),
+    "parquet.block.size": str(_SMALL_BATCH_BYTES),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
@@ -35,12 +39,13 @@ def map_and_store(
     """``map_batches`` at once into the shared folder, over batches of a few megabytes of ``text``.
 
     Spark's usual batches are many times that, and both the JVM and the worker hold copies of one.
+    The stored row groups are as small, since a reader of large rows holds a whole group at a time.
     """
 
     def in_small_batches(batches: Batches) -> Batches:
         return function(sized_batches(batches, 2 * _SMALL_BATCH_BYTES))
 
-    with defaults(rows.sparkSession, {_BATCH_BYTES_SETTING: str(_SMALL_BATCH_BYTES)}):
+    with defaults(rows.sparkSession, _SMALL_BATCHES):
         return write_out(map_batches(rows, in_small_batches, schema))
 
 
