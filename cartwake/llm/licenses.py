@@ -26,8 +26,8 @@ from cartwake.llm.documents import identified
 from cartwake.llm.license_notices import PHRASES, TEMPLATES
 from cartwake.plans.lineage import literal_rows, lookup, write_out
 
-# Digits, small ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small ASCII letters and everything beyond ASCII. Java is far slower with a negated class.
+_WORD = "[a-z0-9\x80-\U0010ffff]+"
 
 
 class _Template(NamedTuple):
