@@ -70,7 +70,8 @@ def _covered(
     anchor_length, *longer = anchor_lengths
     places = write_out(cut_fragments(texts, window, anchor_length))
     met = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
-    places = write_out(places.join(lookup(met.select("anchor")), "anchor", "left_semi"))
+    shared = places.join(lookup(met.select("anchor")), "anchor", "left_semi")
+    places = write_out(shared, replacing=places)
     fragments = places.groupBy("anchor", "digest", "length").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
     )
