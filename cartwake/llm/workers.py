@@ -1,24 +1,22 @@
 """Running this package's Python on the executors, over Arrow batches of bounded size."""
 
-import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import cartwake
 from cartwake.llm.arrays import values_of
 from cartwake.plans.lineage import write_out
-from cartwake.session import defaults, scratch_folder
-from cartwake.sources.files import Files
+from cartwake.session import defaults
 
 Batches = Iterator[pa.RecordBatch]
 
-_ARCHIVE = "cartwake-library.zip"
 _SMALL_BATCH_BYTES = 2**22
 _SMALL_BATCHES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(_SMALL_BATCH_BYTES),
@@ -68,17 +66,17 @@ def sized_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors, once per application."""
-    context = spark.sparkContext
+    """Have Spark send the library's source to the executors, once per application.
+
+    The archive lies among Spark's own files, so it is there for as long as new executors can come.
+    """
     package = Path(cartwake.__file__).parent
+    target = Path(SparkFiles.getRootDirectory(), "cartwake-source", "cartwake-library.zip")
     # A library that is itself imported from an archive was submitted with the job.
-    if not package.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+    if not package.is_dir() or target.exists():
         return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
+    target.parent.mkdir(exist_ok=True)
+    with zipfile.ZipFile(target, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = scratch_folder(spark)
-    files = Files(spark, folder)
-    files.write_bytes(f"{folder}/{_ARCHIVE}", content.getvalue())
-    context.addPyFile(files.absolute(f"{folder}/{_ARCHIVE}"))
+    spark.sparkContext.addPyFile(str(target))
