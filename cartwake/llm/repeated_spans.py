@@ -80,11 +80,15 @@ def _covered(
     loads = fragments.groupBy("anchor").agg(F.sum("length").alias("load"))
     is_crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer))
     crowded = lookup(loads.where(is_crowded).select("anchor"))
-    fitting = fragments.join(crowded, "anchor", "left_anti")
-    repeats = _sort_shards(texts, fitting, window, shard_bytes)
-    if not crowded.isEmpty():
-        recut = _with_bytes(texts, fragments.join(crowded, "anchor", "left_semi"))
-        recut = write_out(recut.selectExpr("digest AS source", "data", "copies"))
+    total = loads.where(~is_crowded).agg(F.sum("load")).first()[0] or 0
+    shards = max(math.ceil(total / shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
+    fetched = _with_bytes(texts, fragments)
+    if crowded.isEmpty():
+        repeats = _sort_shards(fetched, window, shards)
+    else:
+        fetched = write_out(fetched)
+        repeats = _sort_shards(fetched.join(crowded, "anchor", "left_anti"), window, shards)
+        recut = fetched.join(crowded, "anchor").selectExpr("digest AS source", "data", "copies")
         repeats = repeats.union(_covered(recut, window, longer, shard_bytes))
     repeats = lookup(repeats.toDF("digest", "low", "high"))
     return places.join(repeats, "digest").selectExpr(
@@ -114,19 +118,15 @@ def _with_bytes(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     return map_batches(holders.join(listed, "source").select("data", "wanted"), fetch, schema)
 
 
-def _sort_shards(
-    texts: DataFrame, fragments: DataFrame, window: int, shard_bytes: int
-) -> DataFrame:
+def _sort_shards(fragments: DataFrame, window: int, shards: int) -> DataFrame:
     """The ``digest``, ``start`` and ``stop`` of the fragments' stretches of repeated windows."""
 
     def find_repeats(shard: pa.Table) -> pa.Table:
         return _repeats_in_shard(shard, window)
 
-    total = fragments.agg(F.sum("length")).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    shard = F.pmod(F.xxhash64("anchor"), F.lit(max(math.ceil(total / shard_bytes), cores)))
-    shards = _with_bytes(texts, fragments).withColumn("shard", shard).drop("anchor")
-    return shards.groupBy("shard").applyInArrow(find_repeats, "digest binary, start int, stop int")
+    dealt = fragments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    schema = "digest binary, start int, stop int"
+    return dealt.drop("anchor").groupBy("shard").applyInArrow(find_repeats, schema)
 
 
 def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
