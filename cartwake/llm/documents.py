@@ -45,6 +45,18 @@ def first_document() -> Column:
     return F.min(F.struct(F.col("doc.doc_id").isNull(), "doc"))["doc"]
 
 
+def flagged(docs: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
+    """Like ``texts``, with a ``flag`` that says whether ``ids`` has the row's ``doc_id``.
+
+    Ids are packed 64 to a row. Where they lie close, far more of them fit a broadcast that way, and
+    the texts need no shuffle.
+    """
+    word, bit = F.expr("shiftright(doc_id, 6) AS word"), "shiftleft(1L, int(doc_id & 63))"
+    masks = lookup(ids.groupBy(word).agg(F.expr(f"bit_or({bit}) AS mask")))
+    rows = texts(docs, word).join(masks, "word", "left")
+    return rows.select("doc_id", "text", F.expr(f"zeroifnull(mask & {bit}) != 0").alias(flag))
+
+
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document is not a ``doc`` of ``unwanted``."""
     listed = lookup(unwanted.select("doc").distinct())

@@ -22,7 +22,7 @@ from cartwake.llm import (
     simhash,
     token_files,
 )
-from cartwake.plans.lineage import lookup
+from cartwake.llm.documents import flagged
 from cartwake.session import scratch_folder
 from cartwake.sources.tables import table_path
 
@@ -88,10 +88,9 @@ def pack_and_list(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
 def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those labelled good, rather than like the corpus."""
-    good = _table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = docs.join(lookup(good.withColumn("is_good", F.lit(True))), "doc_id", "left")
-    return cross_entropy.score_cross_entropy(marked, F.col("is_good"))
+    good = _table(spark, data_dir, "labels").where("quality = 1")
+    docs = flagged(_table(spark, data_dir, "documents"), good, "is_good")
+    return cross_entropy.score_cross_entropy(docs, F.col("is_good"))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

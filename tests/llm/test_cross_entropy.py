@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from cartwake.llm import queries
 from cartwake.llm.cross_entropy import score_cross_entropy
+from cartwake.llm.documents import flagged
+from tests.builders import frame
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 
@@ -61,6 +63,13 @@ def test_odd_rows_get_the_losses_of_models_counted_without_them(block_bytes, min
     assert_rows(scored, expected)
 
 
+def test_a_table_of_ids_picks_exactly_its_documents(odd_docs):
+    ids = (1, 12, 12, 64 + 2, -(2**63), 2**63 - 1, None)
+    marked = flagged(odd_docs, frame("doc_id LONG", [(doc_id,) for doc_id in ids]), "picked")
+    expected = [(doc_id, doc_id in ids[:-1]) for doc_id, _ in ODD_ROWS]
+    assert_rows(marked.drop("text"), expected)
+
+
 def test_without_a_target_its_model_is_uniform():
     scored = score_cross_entropy(documents([(1, "a a b b c")]), F.lit(False))
     assert_rows(scored, [(1, False, 6, 2.0, 2.0, 0.0)])
