@@ -43,10 +43,14 @@ def event_sql(text: str, fields: Sequence[str], exact: Sequence[str] = _IDS) ->
     filters cannot be pushed; otherwise each use of a field in a filter would parse the text again.
     """
     parsed = _from_json_sql(_without_trailer_sql(text), fields)
-    events = f"filter(array({parsed}), parsed -> parsed._broken IS NULL)"
+    cases = ["WHEN parsed._broken IS NOT NULL THEN NULL"]
     if exact := [name for name in fields if name in exact]:
-        events = f"transform({events}, parsed -> {_with_exact_numbers_sql(text, fields, exact)})"
-    return f"explode_outer({events})"
+        # ``from_json`` passes a bare decimal through a double. Few values look like one.
+        values = (f"parsed.`{name}`" for name in exact)
+        doubles = (f"contains({v}, '.') AND try_cast({v} AS DOUBLE) IS NOT NULL" for v in values)
+        cases.append(f"WHEN {' OR '.join(doubles)} THEN {_exact_numbers_sql(text, fields, exact)}")
+    event = f"CASE {' '.join(cases)} ELSE parsed END"
+    return f"explode_outer(transform(array({parsed}), parsed -> {event}))"
 
 
 def _from_json_sql(text: str, fields: Sequence[str]) -> str:
@@ -56,36 +60,22 @@ def _from_json_sql(text: str, fields: Sequence[str]) -> str:
     return f"from_json({text}, '{layout}', map({pairs}))"
 
 
-def _with_exact_numbers_sql(text: str, fields: Sequence[str], exact: Sequence[str]) -> str:
-    """The struct ``parsed``, without the double through which ``from_json`` reads a bare decimal.
-
-    Only if a value looks like such a double is the text parsed again, with each bare decimal in
-    quotes behind a mark.
-    """
-
-    def looks_converted(name: str) -> str:
-        value = f"parsed.`{name}`"
-        return f"contains({value}, '.') AND try_cast({value} AS DOUBLE) IS NOT NULL"
-
-    def restored(name: str) -> str:
-        plain, marked = f"parsed.`{name}`", f"marked.`{name}`"
-        written = f"substr({marked}, 2)"
-        whole, finer = (f"try_cast({written} AS DECIMAL(38, {scale}))" for scale in (0, 18))
-        return f"""CASE
-            WHEN {marked} = {plain} OR NOT startswith({marked}, '#') THEN {plain}
-            WHEN {finer} % 1 = 0 AND double({whole}) = double({written}) THEN string({whole})
-            ELSE {written}
-        END"""
-
+def _exact_numbers_sql(text: str, fields: Sequence[str], exact: Sequence[str]) -> str:
+    """The struct ``parsed``, mended by a second parse with bare decimals quoted behind a mark."""
+    quoted = f"""regexp_replace({text}, r'{_BARE_DECIMAL}', '$1"#$2"')"""
+    first, second = (", ".join(f"{s}.`{name}`" for name in exact) for s in ("parsed", "again"))
+    written = "substr(marked, 2)"
+    whole, finer = (f"try_cast({written} AS DECIMAL(38, {scale}))" for scale in (0, 18))
+    mended = f"""zip_with(array({first}), array({second}), (plain, marked) -> CASE
+        WHEN marked = plain OR NOT startswith(marked, '#') THEN plain
+        WHEN {finer} % 1 = 0 AND double({whole}) = double({written}) THEN string({whole})
+        ELSE {written}
+    END)"""
+    mended = f"transform(array({_from_json_sql(quoted, exact)}), again -> {mended})"
     values = {name: f"parsed.`{name}`" for name in (*fields, "_broken")}
-    values |= {name: restored(name) for name in exact}
+    values |= {name: f"mended[{number}]" for number, name in enumerate(exact)}
     members = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    again = _from_json_sql(f"""regexp_replace({text}, r'{_BARE_DECIMAL}', '$1"#$2"')""", exact)
-    return f"""CASE
-        WHEN {" OR ".join(map(looks_converted, exact))}
-        THEN transform(array({again}), marked -> named_struct({members}))[0]
-        ELSE parsed
-    END"""
+    return f"transform({mended}, mended -> named_struct({members}))[0]"
 
 
 def _without_trailer_sql(text: str) -> str:
@@ -111,13 +101,13 @@ def price_sql(text: str) -> str:
 
 def timestamp_sql(text: str) -> str:
     """An ISO 8601 date and time as a timestamp. Its offset applies; without one it is UTC."""
-    parts = [f"regexp_extract({text}, r'{_ANY_TIME}', {number})" for number in range(1, 9)]
-    defaults = ("", "", "", "", "00", "00", "0", "Z")
-    filled = (f"coalesce(nullif({part}, ''), '{empty}')" for part, empty in zip(parts, defaults))
+    spelled_out = f"regexp_replace({text}, r'{_ANY_TIME}', '$1-$2-$3T$4:$5:$6.$70$8')"
+    with_zeros = f"regexp_replace({spelled_out}, ':(?=[:.])', ':00')"
+    with_zone = rf"regexp_replace({with_zeros}, r'\.\d++\z', '$0Z')"
     return f"""try_cast(CASE
         WHEN {text} RLIKE r'{_USUAL_TIME}' THEN {text}
         WHEN concat({text}, 'Z') RLIKE r'{_USUAL_TIME}' THEN concat({text}, 'Z')
-        WHEN {text} RLIKE r'{_ANY_TIME}' THEN printf('%s-%s-%sT%s:%s:%s.%s%s', {", ".join(filled)})
+        WHEN {text} RLIKE r'{_ANY_TIME}' THEN {with_zone}
     END AS TIMESTAMP)"""
 
 

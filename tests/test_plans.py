@@ -148,7 +148,7 @@ def test_the_funnel_reads_three_filtered_columns_and_combines_before_it_shuffles
 def test_a_payload_is_parsed_once_and_never_shuffled(spark, sample_dir, operator, table):
     plan = plan_of(operator(read_table(spark, sample_dir, table)))
     # The only other parse is in the branch for the rare ids that are bare decimals.
-    assert plan.count("THEN transform(array(from_json(") == 1
+    assert plan.count("THEN transform(transform(array(from_json(") == 1
     assert plan.count("from_json(") == 2 and shuffles(plan) == 0
 
 
