@@ -17,9 +17,10 @@ from cartwake.session import defaults
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SMALL_BATCH_BYTES = 2**22
 _SMALL_BATCHES = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(_SMALL_BATCH_BYTES),
+    _BATCH_BYTES_SETTING: str(_SMALL_BATCH_BYTES),
     "parquet.block.size": str(_SMALL_BATCH_BYTES),
     "parquet.page.size.row.check.min": "1",
 }
@@ -48,8 +49,15 @@ def map_and_store(
 
 
 def map_column(values: Column, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
-    """An Arrow UDF of one column, on executors that need not have the library installed."""
-    ship_library(SparkSession.active())
+    """An Arrow UDF of one column, on executors that need not have the library installed.
+
+    Large batches gain it nothing and cost memory beside the heap. As it runs only later, small ones
+    become the session's default, unless that has a size of its own.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_SMALL_BATCH_BYTES))
+    ship_library(spark)
     return F.arrow_udf(function, returns)(values)
 
 
