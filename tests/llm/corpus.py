@@ -31,6 +31,9 @@ def prose(seed: object, words: int, syllables: Sequence[str] = SYLLABLES) -> str
     return "".join(parts).strip(" .,\n") + "."
 
 
+# Wide spaces and control characters, between letters.
+UNSEEN = "\u00a0 \u2003 x\x00y\x1f z\u0085"
+
 ODD_ROWS = [
     (1, None),
     (2, ""),
@@ -39,7 +42,7 @@ ODD_ROWS = [
     (5, "two  Words"),
     (6, "two\nWords"),
     (7, "1234 -- 56.78 !!!"),
-    (8, "ÉCOLE İstanbul ΟΔΟΣ é 日本語の文 \U0001f600    x\x00y\x1f z\u0085 <|endoftext|>"),
+    (8, f"ÉCOLE İstanbul ΟΔΟΣ e\u0301 日本語の文 \U0001f600{UNSEEN} <|endoftext|>"),
     (9, "a" * 3000),
     (10, "again and " * 400),
     (11, prose("very long", 30_000)),

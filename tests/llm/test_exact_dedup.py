@@ -16,7 +16,7 @@ ROWS = [
     *((100 + number, prose(number % 150, 5)) for number in range(200)),
     *((1000 + number, f"a third{' ' * (1 + number % 3)}of all rows") for number in range(110)),
     (20, "two Words "),
-    (21, "two Words"),
+    (21, "two\u00a0Words"),
     (22, "Two Words"),
 ]
 

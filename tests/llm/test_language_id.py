@@ -47,7 +47,7 @@ def brute_force(text, size=200):
 
 
 def test_odd_rows_get_the_out_of_place_distances_of_plain_counting(profiles):
-    rows = [*ODD_ROWS, (30, "́"), *((31, prose(0, 30, sounds)) for sounds in SOUNDS.values())]
+    rows = [*ODD_ROWS, (30, "\u0301"), *((31, prose(0, 30, sounds)) for sounds in SOUNDS.values())]
     expected = [(doc_id, *brute_force(text)) for doc_id, text in rows]
     assert_rows(identify_languages(documents(rows), profiles), expected)
     assert {lang for _, lang, _ in expected} == {"und", *SOUNDS}

@@ -70,7 +70,7 @@ def test_damaged_notices_and_odd_rows_equal_brute_force(as_if_large, threshold):
 def test_phrases_worked_by_hand():
     rows = [
         (1, "MIT-License; the\nApache_LICENSE, mit license"),
-        (2, "submit license, MİT license, mit license, mit licenses"),
+        (2, "submit license, MİT license, mit\u00a0license, mit licenses"),
         (3, "Licensed under CC BY-NC 4.0."),
     ]
     expected = [

@@ -64,3 +64,26 @@ def test_the_command_line_chains_operators(spark, tmp_path, tokenizer_dir, monke
     tokenizer = str(tokenizer_dir / "byte_bpe_50k.json")
     cli.main(["tokenize", distinct, tokens, "--tokenizer", tokenizer, "--end-id", "50256"])
     assert_rows(TokenFiles(spark, tokens).documents().select("doc_id"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize(
+    "words",
+    [
+        "keep-languages",
+        "drop-near-copies",
+        "decontaminate --benchmark {folder}/benchmark.parquet",
+        "cut-repeats",
+        "scan-licenses",
+        "score-quality --labels {samples}/labels.parquet",
+        "score-likeness --target doc_id=0",
+        "pack --tokenizer {tokenizers}/byte_bpe_50k.json --end-id 50256",
+    ],
+    ids=lambda words: words.split()[0],
+)
+def test_a_command_writes_its_rows(spark, tmp_path, sample_dir, tokenizer_dir, monkeypatch, words):
+    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    folder = folder_of(tmp_path, CLEAN[:2])
+    places = {"folder": folder, "samples": sample_dir, "tokenizers": tokenizer_dir}
+    command, *options = (word.format(**places) for word in words.split())
+    cli.main([command, f"{folder}/documents.parquet", f"{folder}/output", *options])
+    assert spark.read.parquet(f"{folder}/output").count() >= 2

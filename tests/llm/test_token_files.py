@@ -18,7 +18,7 @@ from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, as_bytes, documents, plain_ids, sample_rows
 
 TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
-AWKWARD = "ab A'sé.,!7 \n\t\r\x1c\x85\xa0    　́Σ語\U0001f600"
+AWKWARD = "ab A'sé.,!7 \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000\u0301Σ語\U0001f600"
 
 
 def codes_of(values, reads=None):
