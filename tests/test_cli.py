@@ -8,6 +8,7 @@ import time
 import pytest
 
 from cartwake import cli
+from cartwake.jobs.dashboard import dashboard_table, read_panel
 from cartwake.queries import all_queries
 from cartwake.schema import ORDER, VIEW
 from cartwake.streaming.ingest import Ingest
@@ -110,6 +111,29 @@ def test_a_following_ingest_stops_cleanly_on_a_signal(run, home, tmp_path, wareh
     assert "Stored 1 messages and skipped 1" in printed
 
 
+def test_a_following_storefront_refreshes_its_tiles_until_a_signal(run, home, tmp_path, warehouse):
+    row = (VIEW, "u1", "s1", "SKU-1", 1.0, at("10:00"))
+    events = add_file(tmp_path, "sent_events", [row])
+
+    def wait_until_shown(count):
+        table, deadline = dashboard_table(warehouse), time.monotonic() + 60
+        while time.monotonic() < deadline:
+            refresh = table.snapshot()
+            if refresh.version and read_panel(refresh, "total_events").first()[0] == count:
+                return
+            time.sleep(0.2)
+
+    def send_one_more_and_stop():
+        wait_until_shown(1)
+        add_file(tmp_path, "sent_events", [row])
+        wait_until_shown(2)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    threading.Thread(target=send_one_more_and_stop, daemon=True).start()
+    words = ("--events", events, "--topic", tmp_path / "topic", "--follow", "--every", 0.2)
+    assert "|Total Events      |2 " in run("storefront", *home, *words)
+
+
 def test_named_queries_are_listed_and_can_be_saved(spark, run, odd_dir, tmp_path):
     assert [line.split()[0] for line in run("list").splitlines()] == sorted(all_queries())
     run("query", "top_skus", "--data", odd_dir, "--output", tmp_path / "top")
