@@ -1,11 +1,15 @@
 """Thinning a large table out before it is shuffled to meet a smaller one of any size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwake.plans.lineage import fits_broadcast, materialize
+
 # The sieve has at most this many words of 64 bits, however many keys it stands for.
 _WORDS = 2**20
 _BITS_PER_KEY = 3
+# With more keys than this, about half of all other rows pass too.
+_USEFUL_KEYS = 32 * _WORDS
 
 
 def possibly_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
@@ -14,8 +18,55 @@ def possibly_among(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     This is a blocked Bloom filter. It lets under 1% of the others through for up to four million
     keys, and more beyond that. The rows are not shuffled.
     """
-    word = f"pmod(xxhash64({column}), {_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, hash({column}, {n}))" for n in range(_BITS_PER_KEY))
-    sieve = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return _sifted(rows, rows[column], _sieve(keys, column), "left_semi")
+
+
+def join_wanted(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The inner join of a large table with one that has partners for only some of its rows.
+
+    ``wanted`` is broadcast if it is measured as small. Otherwise only the rows that pass its sieve
+    are shuffled.
+    """
+    wanted = materialize(wanted)
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), column)
+    return possibly_among(rows, wanted, column).join(wanted, column)
+
+
+def not_among(rows: DataFrame, value: Column, keys: DataFrame) -> DataFrame:
+    """Exactly the rows whose ``value`` is not in the one column of ``keys``, which has its type.
+
+    The keys are broadcast if they are measured as small. Otherwise the rows are read twice, and
+    those that the sieve clears stay where they are. Only for too many keys are all rows shuffled.
+    """
+    keys = materialize(keys)
+    (column,) = keys.columns
+    is_listed = value == keys[column]
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), is_listed, "left_anti")
+    if keys.count() > _USEFUL_KEYS:
+        return rows.join(keys, is_listed, "left_anti")
+    sieve = materialize(_sieve(keys, column))
+    cleared, doubtful = (_sifted(rows, value, sieve, how) for how in ("left_anti", "left_semi"))
+    return cleared.union(doubtful.join(keys, is_listed, "left_anti"))
+
+
+def _sieve(keys: DataFrame, column: str) -> DataFrame:
+    words = keys.groupBy(_word(keys[column]).alias("word"))
+    return words.agg(F.bit_or(_bits(keys[column])).alias("bits"))
+
+
+def _sifted(rows: DataFrame, value: Column, sieve: DataFrame, how: str) -> DataFrame:
+    missing = _bits(value).bitwiseAND(F.bitwise_not(sieve["bits"]))
+    return rows.join(F.broadcast(sieve), (_word(value) == sieve["word"]) & (missing == 0), how)
+
+
+def _word(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(_WORDS))
+
+
+def _bits(value: Column) -> Column:
+    bits, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    for number in range(_BITS_PER_KEY):
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(value, F.lit(number))))
+    return bits

@@ -17,7 +17,7 @@ from cartwake.operators.validation import validate_events
 from cartwake.plans.lineage import lookup, write_out
 from cartwake.plans.quantiles import exact_quantiles
 from cartwake.plans.ranking import rank_all
-from cartwake.plans.sieve import possibly_among
+from cartwake.plans.sieve import join_wanted, not_among, possibly_among
 from cartwake.plans.skew import split_hot, spread
 from cartwake.plans.timelines import Following, Running, along_timelines
 from cartwake.queries import all_queries
@@ -92,6 +92,26 @@ def test_a_sieve_keeps_every_match_and_few_others_without_shuffling_them(spark):
     assert values >= set(range(0, 100_000, 100)) and len(values) < 1010
 
 
+@pytest.mark.parametrize(
+    ("limit", "useful_keys", "is_sieved"),
+    [("1000000", 10_000, False), ("-1", 10_000, True), ("-1", 10, False)],
+    ids=["broadcast", "sieved", "shuffled"],
+)
+def test_sieved_joins_are_exact(spark, configure, monkeypatch, limit, useful_keys, is_sieved):
+    configure({BROADCAST_BYTES.setting: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # So small a sieve lets many of the other rows through.
+    monkeypatch.setattr("cartwake.plans.sieve._WORDS", 8)
+    monkeypatch.setattr("cartwake.plans.sieve._USEFUL_KEYS", useful_keys)
+    values, listed = [None, 0, 1, *range(600)], range(0, 900, 3)
+    rows = frame("word LONG, bits STRING", [(value, "own") for value in values])
+    keys = frame("word LONG", [(value,) for value in (None, *listed)])
+    others = not_among(rows, rows["word"], keys)
+    assert ("Union" in plan_of(others)) == is_sieved
+    assert_rows(others, [(value, "own") for value in values if value not in listed])
+    joined = join_wanted(rows, keys, "word")
+    assert_rows(joined, [(value, "own") for value in values if value in listed])
+
+
 def test_quantiles_are_exact_for_crowded_and_repeated_values(as_if_large):
     random, percents = Random(0), (1, 50, 95, 100)
     groups = {
