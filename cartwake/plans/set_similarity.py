@@ -35,7 +35,7 @@ def find_similar(
     """
     if threshold * min_size <= 1:
         raise ValueError("threshold and min_size must require an overlap of two or more items")
-    sets = materialize(_sets(contents).where(F.col("size") >= min_size))
+    sets = materialize(_sets(contents, threshold - _SLACK).where(F.col("size") >= min_size))
     smallest_match = F.greatest(F.ceil(F.col("size") * (threshold - _SLACK)), F.lit(min_size))
     least_overlap = F.ceil(_overlap_needed(F.col("size") + smallest_match, threshold - _SLACK))
     sets = sets.withColumn("least_overlap", least_overlap.cast("int"))
@@ -61,10 +61,15 @@ def find_similar(
     return everyone.select("owner", "size", "found.match", "found.similarity")
 
 
-def _sets(contents: DataFrame) -> DataFrame:
-    """One row per owner. Items that nobody else has only add to its size, and are not gathered."""
-    shared = lookup(contents.groupBy("item").agg(F.count("*").alias("owners")).where("owners > 1"))
-    entry = F.when(F.isnotnull("owners"), F.struct("owners", "item"))
+def _sets(contents: DataFrame, threshold: float) -> DataFrame:
+    """One row per owner. Items that no match can share only add to its size, and are not gathered.
+
+    Those are the items that nobody else has, and all items of an owner without peers.
+    """
+    has_peers = F.coalesce(~F.col("owner").isin(_peerless(contents, threshold)), F.lit(True))
+    counted = contents.where(has_peers).groupBy("item").agg(F.count("*").alias("owners"))
+    shared = lookup(counted.where("owners > 1"))
+    entry = F.when(has_peers & F.isnotnull("owners"), F.struct("owners", "item"))
     bit = f"int(pmod(xxhash64(item), {64 * len(_PRINTS)}))"
     prints = (
         F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) AS {name}")
@@ -76,6 +81,18 @@ def _sets(contents: DataFrame) -> DataFrame:
     return sets.withColumn("id", F.xxhash64("owner"))
 
 
+def _peerless(contents: DataFrame, threshold: float) -> list:
+    """Owners, such as a lone crawler, whose size is too far from every other's for a match.
+
+    Sizes are classed by the powers of a number of at least two, so under 64 rows are collected.
+    """
+    power = F.floor(F.log(max(1 / threshold, 2.0), "count"))
+    classes = contents.groupBy("owner").count().groupBy(power)
+    found = classes.agg(F.count("*"), F.min("owner")).collect()
+    adjoining = {number + step for number, _, _ in found for step in (-1, 1)}
+    return [owner for number, owners, owner in found if owners == 1 and number not in adjoining]
+
+
 def _first_entries(sets: DataFrame, threshold: float, pair_limit: int) -> DataFrame:
     """Each set in the buckets of its early pairs.
 

@@ -8,6 +8,7 @@ import pytest
 
 from cartwake.operators import affinity
 from cartwake.operators.staging import is_type, usable
+from cartwake.plans import set_similarity
 from cartwake.plans.baskets import Baskets
 from cartwake.plans.set_similarity import find_similar
 from cartwake.queries.sql import statements
@@ -100,6 +101,21 @@ def test_similar_sets_equal_brute_force(as_if_large, pair_limit):
     assert_everyone_with_a_look_alike_has_one(find_similar(contents, 0.4, 3, pair_limit), pairs)
 
 
+def test_a_lone_crawlers_items_are_never_gathered(monkeypatch):
+    sizes = {"crawler": 50_000, "busy": 250, "just alike": 100, "small": 5, "smaller": 4}
+    pairs = [(owner, item) for owner, size in sizes.items() for item in range(size)]
+    stored, materialize = [], set_similarity.materialize
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(set_similarity, "materialize", recording)
+    found = find_similar(frame("owner STRING, item LONG", pairs), 0.4, 3)
+    assert_everyone_with_a_look_alike_has_one(found, pairs)
+    assert_rows(stored[0].where("size(items) = 0").select("owner"), [("crawler",)])
+
+
 def test_a_crowd_that_shares_its_rarest_items_is_split_by_longer_keys():
     random = Random(0)
     viewed = [random.sample(range(60), random.choice((6, 7, 8))) for _ in range(1500)]
