@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cartwake.llm.documents import identified, without
 from cartwake.llm.hamming import BITS, ball
 from cartwake.plans.lineage import lookup, write_out
+from cartwake.plans.sieve import join_wanted
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -148,7 +149,7 @@ def _possible_windows(
         (F.size("words") - width + 1).alias("total"),
         F.posexplode(shingles).alias("place", "shingle"),
     )
-    hits = places.select("doc", "total", "place", hashed).join(lookup(known), "hash")
+    hits = join_wanted(places.select("doc", "total", "place", hashed), known, "hash")
 
     # The windows that start in one stretch of ``span`` places end before the next one does.
     stretches = (
@@ -164,7 +165,7 @@ def _possible_windows(
     listed = starts.groupBy("doc").agg(
         F.collect_list(F.struct("item_words", "first_word")).alias("windows")
     )
-    suspects = rows.join(lookup(listed), "doc").withColumn("words", _words(F.col("text")))
+    suspects = join_wanted(rows, listed, "doc").withColumn("words", _words(F.col("text")))
     own_words = F.slice("words", F.col("first_word") + 1, F.col("item_words"))
     windows = suspects.select("doc", "words", F.inline("windows")).withColumn("words", own_words)
     # This folds repeated rows, and spreads the windows of a long document over many tasks.

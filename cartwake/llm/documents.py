@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwake.plans.lineage import lookup, materialize
+from cartwake.plans.sieve import join_wanted, not_among
 
 
 def texts(docs: DataFrame, *more: Column) -> DataFrame:
@@ -59,8 +60,7 @@ def flagged(docs: DataFrame, ids: DataFrame, flag: str) -> DataFrame:
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document is not a ``doc`` of ``unwanted``."""
-    listed = lookup(unwanted.select("doc").distinct())
-    return docs.join(listed, _identity(docs) == listed["doc"], "left_anti")
+    return not_among(docs, _identity(docs), unwanted.select("doc").distinct())
 
 
 def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def survivors(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return others
     rows = docs.select(_identity(docs).alias("doc"), F.struct("*").alias("row"))
-    once = rows.join(lookup(repeated), "doc", "left_semi").dropDuplicates(["doc"])
+    once = join_wanted(rows, repeated, "doc").dropDuplicates(["doc"])
     return others.union(once.select("row.*"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cartwake.llm.documents import first_document, identified, survivors
 from cartwake.plans.lineage import lookup, materialize, write_out
+from cartwake.plans.sieve import join_wanted
 from cartwake.session import scratch_folder
 
 # A key is cut from the first 15 hexadecimal digits of the digest.
@@ -85,7 +86,7 @@ def _groups(docs: DataFrame, folder: str | None, bucket_keys: int, key_bits: int
     collides = F.size("chain") > 1
     groups = found.where(~collides).select("doc", "text_sha256", F.col("chain")[0].alias("link"))
     if not buckets.where(collides).isEmpty():
-        unsure = rows.join(lookup(found.where(collides).dropDuplicates(["doc"])), "doc")
+        unsure = join_wanted(rows, found.where(collides).dropDuplicates(["doc"]), "doc")
         unsure = unsure.withColumn("text", normalized("text"))
         walked = unsure.withColumn("link", F.explode("chain")).where("link.text = text")
         groups = groups.union(walked.select(groups.columns))
@@ -131,7 +132,7 @@ def _links(rows: DataFrame, entries: DataFrame, keys: DataFrame) -> DataFrame:
     Grouping by the bytes folds copies before the shuffle, so a large group never meets in a task.
     """
     shared = entries.join(lookup(keys.where("group_size > 1").select("key")), "key", "left_semi")
-    contested = rows.join(lookup(shared.select("doc", "key").distinct()), "doc")
+    contested = join_wanted(rows, shared.select("doc", "key").distinct(), "doc")
     compared = contested.groupBy("key", normalized("text").alias("text")).agg(*_group_facts())
     return compared.unionByName(keys.where("group_size = 1"), allowMissingColumns=True)
 

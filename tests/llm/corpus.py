@@ -17,7 +17,7 @@ SYLLABLES = ("ka", "lo", "mi", "ren", "tus", "é", "wa", "ñor", "pe", "shi", "d
 # Names that the operators use for columns of their own.
 CLASHING = (
     "doc key bucket chain keeper count rows row fingerprint words tokens score guess source data "
-    "copies spans start ids label quality item_id in_target statistics"
+    "copies spans start ids label quality item_id in_target statistics word bits"
 ).split()
 
 

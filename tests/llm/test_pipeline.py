@@ -36,7 +36,9 @@ def folder_of(path, rows):
     return str(path)
 
 
-def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, tmp_path):
+@pytest.mark.parametrize("plans", ["spark", "as_if_large"], ids=["small", "large"])
+def test_each_filter_drops_its_own_cases_and_keeps_all_columns(spark, tmp_path, request, plans):
+    request.getfixturevalue(plans)
     folder, left = folder_of(tmp_path, ROWS), list(ROWS)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = docs.withColumns({name: F.lit("extra") for name in CLASHING})
