@@ -24,7 +24,9 @@ UNDETERMINED = "und"
 
 # Profiles are sent to every task, so their number must not grow with a dirty label column.
 _MAX_LANGUAGES = 2000
-_CHARACTERS_AT_ONCE = 2**20
+_BYTES_PER_TALLY = 2**20
+# Counting takes about a hundred bytes for each of these.
+_CHARACTERS_AT_ONCE = 2**17
 _BITS_PER_CHARACTER = 21
 _SPACE = ord(" ")
 
@@ -70,7 +72,7 @@ def learn_profiles(docs: DataFrame, label: str = "lang", size: int = 1000) -> La
     """
 
     def count(batches: Batches) -> Batches:
-        for batch in sized_batches(batches, _CHARACTERS_AT_ONCE):
+        for batch in sized_batches(batches, _BYTES_PER_TALLY):
             for language in batch["lang"].unique():
                 same = batch["text"].filter(pc.equal(batch["lang"], language))
                 grams, counts = _count_grams(b" ".join(each_value(same)).decode())

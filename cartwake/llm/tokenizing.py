@@ -6,7 +6,6 @@ distinct word is encoded once, and the worker remembers it. The ids are those of
 
 import os
 from array import array
-from functools import lru_cache
 from itertools import product
 from pathlib import Path
 
@@ -18,6 +17,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from cartwake.llm.arrays import binary_column, values_of
+from cartwake.llm.workers import kept_for_step, release_memory
 
 # Token ids leave every operator as little-endian unsigned 32-bit integers in a binary column.
 TOKEN_ID = np.dtype("<u4")
@@ -49,15 +49,16 @@ class Encoder:
         data, offsets = values_of(texts)
         bounds = _word_bounds(data, offsets) if self.by_words else offsets
         words = binary_column(data, bounds).dictionary_encode()
+        release_memory()
         ids, starts = values_of(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
-        # Arrow would otherwise hold on to the memory of its hash tables.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         ends = starts[np.searchsorted(bounds, offsets[1:])]
         return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
     def _ids_of(self, words: pa.Array) -> pa.ChunkedArray:
         """The ids of distinct words, from memory where possible."""
         places = pc.index_in(self._known["word"], words)
+        release_memory()
         found = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(words)), found)
         new = self._lexicon_of(words.take(missing))
@@ -98,10 +99,9 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-@lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
-    """This worker's encoder, which keeps its words from one task to the next."""
-    return Encoder(definition)
+    """This worker's encoder, which keeps its words from one task of a step to the next."""
+    return kept_for_step(Encoder, definition)
 
 
 def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

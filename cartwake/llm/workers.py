@@ -1,7 +1,9 @@
 """Running this package's Python on the executors, over Arrow batches of bounded size."""
 
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,8 +30,15 @@ _SMALL_BATCHES = {
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow``, on executors that need not have the library installed."""
+    step = uuid.uuid4().hex
+
+    def run(batches: Batches) -> Batches:
+        _begin(step)
+        yield from function(batches)
+        release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_and_store(
@@ -54,11 +63,38 @@ def map_column(values: Column, function: Callable[[pa.Array], pa.Array], returns
     Large batches gain it nothing and cost memory beside the heap. As it runs only later, small ones
     become the session's default, unless that has a size of its own.
     """
-    spark = SparkSession.active()
+    spark, step = SparkSession.active(), uuid.uuid4().hex
+
+    def run(column: pa.Array) -> pa.Array:
+        _begin(step)
+        result = function(column)
+        release_memory()
+        return result
+
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_SMALL_BATCH_BYTES))
     ship_library(spark)
-    return F.arrow_udf(function, returns)(values)
+    return F.arrow_udf(run, returns)(values)
+
+
+@lru_cache(maxsize=1)
+def kept_for_step(make: Callable, argument: str):
+    """``make(argument)``, which this worker keeps until it gets a task of another step."""
+    return make(argument)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, where it counts against the executor."""
+    pa.default_memory_pool().release_unused()
+
+
+@lru_cache(maxsize=1)
+def _begin(step: str) -> None:
+    """Once per step, free what earlier ones left in this reused worker."""
+    kept_for_step.cache_clear()
+    release_memory()
+    # Arrow's own allocator keeps pages in reserve that NumPy and the tokenizer cannot use.
+    pa.set_memory_pool(pa.system_memory_pool())
 
 
 def sized_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
