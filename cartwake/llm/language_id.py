@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartwake.llm.arrays import each_value, ranges
 from cartwake.llm.characters import Kind, code_points, kinds_of
 from cartwake.llm.documents import readable_text, texts
-from cartwake.llm.workers import Batches, map_batches, map_column, sized_batches
+from cartwake.llm.workers import Batches, map_batches, map_column, sized_batches, small_batches
 from cartwake.plans.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -84,7 +84,8 @@ def learn_profiles(docs: DataFrame, label: str = "lang", size: int = 1000) -> La
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     ranked = top_per_group(totals, "lang", [F.desc("count"), "gram"], size)
     profiles = ranked.groupBy("lang").agg(F.collect_list(F.struct("gram", "place")).alias("grams"))
-    table = profiles.limit(_MAX_LANGUAGES + 1).toArrow().sort_by("lang")
+    with small_batches(docs.sparkSession):
+        table = profiles.limit(_MAX_LANGUAGES + 1).toArrow().sort_by("lang")
     if len(table) > _MAX_LANGUAGES:
         raise ValueError(f"Column {label} has over {_MAX_LANGUAGES} values. Are they languages?")
     lists = table["grams"].combine_chunks()

@@ -3,6 +3,7 @@
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from functools import lru_cache
 from pathlib import Path
 
@@ -20,7 +21,7 @@ from cartwake.session import defaults
 Batches = Iterator[pa.RecordBatch]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SMALL_BATCH_BYTES = 2**22
+_SMALL_BATCH_BYTES = 2**21
 _SMALL_BATCHES = {
     _BATCH_BYTES_SETTING: str(_SMALL_BATCH_BYTES),
     "parquet.block.size": str(_SMALL_BATCH_BYTES),
@@ -41,19 +42,24 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(run, schema)
 
 
-def map_and_store(
-    rows: DataFrame, function: Callable[[Batches], Batches], schema: str
-) -> DataFrame:
-    """``map_batches`` at once into the shared folder, over batches of a few megabytes of ``text``.
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose jobs send batches of a few megabytes, unless the session has sizes of its own.
 
     Spark's usual batches are many times that, and both the JVM and the worker hold copies of one.
-    The stored row groups are as small, since a reader of large rows holds a whole group at a time.
+    Stored row groups are as small, since a reader of large rows holds a whole group at a time.
     """
+    return defaults(spark, _SMALL_BATCHES)
+
+
+def map_and_store(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """``map_batches`` at once into the shared folder, over ``small_batches`` of ``text``."""
 
     def in_small_batches(batches: Batches) -> Batches:
         return function(sized_batches(batches, 2 * _SMALL_BATCH_BYTES))
 
-    with defaults(rows.sparkSession, _SMALL_BATCHES):
+    with small_batches(rows.sparkSession):
         return write_out(map_batches(rows, in_small_batches, schema))
 
 
