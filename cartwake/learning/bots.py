@@ -19,9 +19,9 @@ _LEAST_DEVIATION = 0.35
 def bot_likelihood(events: DataFrame, threshold: float = 5.5) -> DataFrame:
     """Each user's peak value of every sign, a ``score`` from 0 to 1, and ``is_bot``.
 
-    There are no labelled bots to learn from, so the score measures how far a user lies above the
-    population: the length of their excess over the mean, in standard deviations of the log signs.
-    It is 0.5 at ``threshold``. It ranks users; it is not a calibrated probability.
+    The score needs no reviewed accounts. It measures how far a user lies above the population: the
+    length of their excess over the mean, in standard deviations of the log signs. It is 0.5 at
+    ``threshold``. It ranks users; it is not a calibrated probability.
     """
     users = materialize(_signs(events))
     logs = [F.log(name) for name in SIGNS]
