@@ -1,12 +1,14 @@
 """Rows of varying length as one flat NumPy array and the offsets at which the rows begin."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
 
+_SIZE_BYTES = 8
+
 
 def offsets_of(lengths: ArrayLike) -> np.ndarray:
     """Where each row begins, and last where the final one ends."""
@@ -62,6 +64,27 @@ def binary_column(values: np.ndarray, offsets: ArrayLike) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
+def packed_column(values: np.ndarray, offsets: ArrayLike) -> pa.Array:
+    """A compressed ``binary_column``. The high bytes of small numbers shrink well side by side."""
+    data = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1)
+    codec, rows = pa.Codec("zstd"), []
+    for start, stop in pairwise(offsets):
+        planes = data[start:stop].T.tobytes()
+        rows.append(len(planes).to_bytes(_SIZE_BYTES) + codec.compress(planes, asbytes=True))
+    return pa.array(rows, pa.binary())
+
+
+def unpacked(
+    column: Iterable[pa.BinaryScalar], dtype: DTypeLike, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``packed_column``, for values of ``width`` numbers each."""
+    codec, parts = pa.Codec("zstd"), []
+    for row in (row.as_py() for row in column):
+        planes = codec.decompress(row[_SIZE_BYTES:], int.from_bytes(row[:_SIZE_BYTES]))
+        parts.append(np.frombuffer(planes, np.uint8).reshape(width * np.dtype(dtype).itemsize, -1))
+    return np.hstack(parts).T.copy().view(dtype), offsets_of([part.shape[1] for part in parts])
+
+
 def list_column(values: pa.Array, offsets: ArrayLike) -> pa.Array:
     """Flat values as a column of arrays."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

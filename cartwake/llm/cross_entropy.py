@@ -8,39 +8,41 @@ models are matched: one vocabulary, and the same smoothing towards their own uni
 
 The bigram counts grow with the corpus, so they are neither pruned nor broadcast, but hashed over
 shards. Each block of documents sends its distinct bigrams with their counts to the shards, which
-add them up and answer with the totals. A frequent bigram thus travels once per block.
+add them up and answer with the totals. A frequent bigram thus travels once per block. Words get
+their ids and counts in the same way beforehand.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import binary_column, changes, list_column, scrambled, values_of
+from cartwake.llm.arrays import (
+    binary_column,
+    changes,
+    offsets_of,
+    packed_column,
+    scrambled,
+    unpacked,
+)
 from cartwake.llm.documents import texts
-from cartwake.llm.vocabulary import MODELS, learn_vocabulary
-from cartwake.llm.workers import Batches, map_batches, sized_batches
-from cartwake.plans.lineage import write_out
+from cartwake.llm.vocabulary import MODELS, Vocabulary, add_up, learn_vocabulary, store_blocks
 
-_BLOCKS = (
-    "block long, doc_ids array<long>, in_target array<boolean>, lengths array<long>, ids binary"
-)
 _REQUESTS = "asker long, shard long, bigrams binary, counts binary"
-_ANSWERS = "asker long, shard long, counts binary"
+_ANSWERS = "asker long, shard long, answer binary"
 _LOSSES = (
     "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double"
 )
-_WORD_ID = np.dtype("<u4")
 
 
 def score_cross_entropy(
     docs: DataFrame,
     in_target: Column,
     prior: float = 500.0,
-    min_share: float = 1e-6,
+    min_count: int = 2,
     block_bytes: int = 2**22,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``in_target``, ``n_tokens``, two losses and ``score``.
@@ -48,123 +50,107 @@ def score_cross_entropy(
     The target model counts the rows where ``in_target`` is true, and the background model all rows.
     ``target_loss`` and ``background_loss`` are bits per token, and ``score`` is the first less the
     second: the lower, the more like the target. A row's own counts are left out while it is
-    scored, so being in the target earns it nothing.
+    scored, so being in the target earns it nothing. Words that occur fewer than ``min_count`` times
+    in all rows count as one unknown word, whatever the size of the corpus.
 
     The end of a text is a token, so null and empty texts have one. Texts of any length count whole.
     Every repeated row is counted and scored, null ids too. Without target rows that model is
     uniform, and an empty table gives no rows. ``block_bytes`` changes costs, never results.
     """
-    if prior <= 0 or min_share <= 0:
-        raise ValueError("The prior and the share that admits a word must be above zero")
-    context = docs.sparkSession.sparkContext
+    if prior <= 0 or min_count <= 0:
+        raise ValueError("The prior and the count that admits a word must be above zero")
     rows = texts(docs, F.coalesce(in_target, F.lit(False)).alias("in_target"))
-    vocabulary = context.broadcast(learn_vocabulary(rows.drop("doc_id"), min_share))
-    tokens = int(vocabulary.value.counts.sum(axis=0).max())
-    shards = max(math.ceil(2 * tokens / block_bytes), context.defaultParallelism)
-    count_type = np.min_scalar_type(tokens)
+    blocks = store_blocks(rows, block_bytes)
+    vocabulary, words = learn_vocabulary(blocks, min_count, block_bytes)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(2 * max(vocabulary.tokens) / block_bytes), cores)
 
-    def ask(batches: Batches) -> Batches:
-        for stored in (stored for batch in batches for stored in batch.to_struct_array()):
-            yield _Block(stored, shards).requests(count_type)
+    def ask(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        return _Block(stored, answers, vocabulary, shards).requests()
 
     def answer(requests: pa.Table) -> pa.Table:
-        return _totals(requests, count_type)
+        return _totals(requests, vocabulary)
 
     def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        totals, _ = values_of(answers.sort_by("shard")["counts"], count_type)
-        block = _Block(stored.to_struct_array()[0], shards)
-        return block.losses(vocabulary.value.counts, totals.reshape(-1, len(MODELS)), prior)
-
-    blocks = _stored_blocks(rows, vocabulary, block_bytes)
-    answers = map_batches(blocks, ask, _REQUESTS).groupBy("shard").applyInArrow(answer, _ANSWERS)
-    losses = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, _LOSSES)
+        of_words = answers["of_words"]
+        block = _Block(stored, answers.filter(of_words), vocabulary, shards)
+        return block.losses(answers.filter(pc.invert(of_words)), prior)
+
+    by_block = blocks.drop("words").groupBy("block")
+    requests = by_block.cogroup(words.groupBy("asker")).applyInArrow(ask, _REQUESTS)
+    bigrams = requests.groupBy("shard").applyInArrow(answer, _ANSWERS)
+    answers = words.selectExpr("*", "true AS of_words").union(bigrams.selectExpr("*", "false"))
+    losses = by_block.cogroup(answers.groupBy("asker")).applyInArrow(score, _LOSSES)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _stored_blocks(rows: DataFrame, vocabulary: Broadcast, block_bytes: int) -> DataFrame:
-    """Runs of documents as word ids. Being stored, a block cannot change after it has asked."""
-
-    def encode(batches: Batches) -> Batches:
-        for number, batch in enumerate(sized_batches(batches, block_bytes)):
-            ids, lengths = vocabulary.value.encode(batch["text"])
-            # Common words have small ids, so their high bytes compress well side by side.
-            planes = ids.astype(_WORD_ID).view(np.uint8).reshape(len(ids), -1).T.tobytes()
-            whole = [0, len(batch)]
-            yield pa.record_batch(
-                {
-                    "block": [TaskContext.get().partitionId() << 32 | number],
-                    "doc_ids": list_column(batch["doc_id"], whole),
-                    "in_target": list_column(batch["in_target"], whole),
-                    "lengths": list_column(pa.array(lengths), whole),
-                    "ids": [pa.compress(planes, "zstd", asbytes=True)],
-                }
-            )
-
-    return write_out(map_batches(rows, encode, _BLOCKS))
-
-
-def _totals(requests: pa.Table, count_type: np.dtype) -> pa.Table:
+def _totals(requests: pa.Table, vocabulary: Vocabulary) -> pa.Table:
     """One shard's answers: for each request, the corpus counts of its bigrams in its order."""
-    bigrams, offsets = values_of(requests["bigrams"], np.uint64)
-    counts = values_of(requests["counts"], count_type)[0].reshape(-1, len(MODELS))
-    _, places = np.unique(bigrams, return_inverse=True)
-    totals = np.column_stack([np.bincount(places, column) for column in counts.T])
-    answers = binary_column(totals.astype(count_type)[places], offsets)
-    return requests.select(["asker", "shard"]).append_column("counts", answers)
+    bigrams, offsets = unpacked(requests["bigrams"], vocabulary.id_type, 2)
+    counts, _ = unpacked(requests["counts"], vocabulary.count_type, len(MODELS))
+    totals, places = add_up(binary_column(bigrams, np.arange(len(bigrams) + 1)), counts)
+    answers = packed_column(totals[places], offsets)
+    return requests.select(["asker", "shard"]).append_column("answer", answers)
 
 
 class _Block:
-    """A stored block, unpacked into arrays with one entry per token."""
+    """A stored block and the answers about its words, as arrays with one entry per token."""
 
-    def __init__(self, stored: pa.StructScalar, shards: int):
-        self._stored = stored
+    def __init__(self, row: pa.Table, answers: pa.Table, vocabulary: Vocabulary, shards: int):
+        self._stored = stored = row.to_struct_array()[0]
+        self._vocabulary = vocabulary
         self._lengths = stored["lengths"].values.to_numpy()
         self._owners = np.repeat(np.arange(len(self._lengths)), self._lengths)
         self._in_target = stored["in_target"].values.to_numpy(zero_copy_only=False)[self._owners]
-        size = len(self._owners) * _WORD_ID.itemsize
-        planes = np.frombuffer(pa.decompress(stored["ids"].as_buffer(), size, "zstd"), np.uint8)
-        self._words = np.frombuffer(planes.reshape(_WORD_ID.itemsize, -1).T.tobytes(), _WORD_ID)
+        ids, self._word_counts, self._words = vocabulary.encode(stored, answers)
         # Every document ends in the boundary, which is also what comes before the next one.
         self._previous = np.roll(self._words, 1)
         pairs = self._previous.astype(np.uint64) << 32 | self._words
-        self._bigrams, self._places = np.unique(pairs, return_inverse=True)
-        self._shards = (scrambled(self._bigrams) % shards).astype(np.min_scalar_type(shards))
+        pairs, self._places = np.unique(pairs, return_inverse=True)
+        self._bigrams = np.column_stack([ids[pairs >> 32], ids[pairs.astype(np.uint32)]])
+        firsts, seconds = self._bigrams.astype(np.uint64).T
+        hashes = scrambled(scrambled(firsts) + seconds)
+        self._shards = (hashes % shards).astype(np.min_scalar_type(shards))
         self._order_asked = np.argsort(self._shards, kind="stable")
 
-    def requests(self, count_type: np.dtype) -> pa.RecordBatch:
+    def requests(self) -> pa.Table:
         """One row per shard, with the block's bigrams that belong there and their counts."""
         counts = [np.bincount(self._places, self._in_target), np.bincount(self._places)]
-        counts = np.column_stack(counts).astype(count_type)
+        counts = np.column_stack(counts).astype(self._vocabulary.count_type)
         shards = self._shards[self._order_asked]
         bounds = np.append(np.flatnonzero(changes(shards)), len(shards))
-        return pa.record_batch(
+        return pa.table(
             {
                 "asker": pa.repeat(self._stored["block"], len(bounds) - 1),
                 "shard": shards[bounds[:-1]].astype(np.int64),
-                "bigrams": binary_column(self._bigrams[self._order_asked], bounds),
-                "counts": binary_column(counts[self._order_asked], bounds),
+                "bigrams": packed_column(self._bigrams[self._order_asked], bounds),
+                "counts": packed_column(counts[self._order_asked], bounds),
             }
         )
 
-    def losses(self, word_counts: np.ndarray, answers: np.ndarray, prior: float) -> pa.Table:
+    def losses(self, answers: pa.Table, prior: float) -> pa.Table:
         """Each document's bits per token under both models, less its own counts."""
-        bigram_counts = np.empty(answers.shape, np.int64)
-        bigram_counts[self._order_asked] = answers
+        in_order = answers.sort_by("shard")["answer"]
+        totals, _ = unpacked(in_order, self._vocabulary.count_type, len(MODELS))
+        bigram_counts = np.empty(totals.shape, np.int64)
+        bigram_counts[self._order_asked] = totals
         own_words, own_bigrams = self._own_counts(self._words), self._own_counts(self._places)
         columns = {
             "doc_id": self._stored["doc_ids"].values,
             "in_target": self._stored["in_target"].values,
             "n_tokens": self._lengths,
         }
-        models = zip(MODELS, word_counts.T, bigram_counts.T, (self._in_target, True))
-        for model, words, bigrams, is_counted in models:
+        starts = offsets_of(self._lengths)[:-1]
+        counts = zip(self._vocabulary.tokens, self._word_counts.T, bigram_counts.T)
+        models = zip(MODELS, counts, (self._in_target, True))
+        for model, (total, words, bigrams), is_counted in models:
             others = words[self._words] - is_counted * own_words
-            tokens = words.sum() - is_counted * self._lengths[self._owners]
-            expected = prior * (others + 1) / (tokens + len(words))
+            tokens = total - is_counted * self._lengths[self._owners]
+            expected = prior * (others + 1) / (tokens + self._vocabulary.size)
             seen = bigrams[self._places] - is_counted * own_bigrams
             chances = words[self._previous] - is_counted * np.roll(own_words, 1)
             bits = np.log2((chances + prior) / (seen + expected))
-            columns[f"{model}_loss"] = np.bincount(self._owners, bits) / self._lengths
+            columns[f"{model}_loss"] = np.add.reduceat(bits, starts) / self._lengths
         return pa.table(columns)
 
     def _own_counts(self, values: np.ndarray) -> np.ndarray:

@@ -1,23 +1,47 @@
-"""The words that a target and a background language model share, with their counts in each."""
+"""The words that a target and a background language model share, with their counts in each.
 
+The vocabulary grows with the corpus, so no machine holds it. Each block of documents lists its own
+words and sends them to shards, which add up their counts and number those that occur often enough.
+A hash only picks the shard. Words are told apart by their bytes.
+"""
+
+import math
 import string
+import zlib
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.llm.arrays import binary_column, changes, values_of
+from cartwake.llm.arrays import (
+    binary_column,
+    changes,
+    list_column,
+    packed_column,
+    unpacked,
+    values_of,
+)
 from cartwake.llm.workers import Batches, map_batches, sized_batches
 from cartwake.plans.lineage import write_out
 
-# The two ids before those of words: the edge of a document, and any word outside the vocabulary.
-BOUNDARY, UNKNOWN = 0, 1
+# The id of any word outside the vocabulary.
+UNKNOWN = 0
 MODELS = ("target", "background")
 
-_BATCH_BYTES = 2**23
+_BLOCKS = (
+    "block long, doc_ids array<long>, in_target array<boolean>, lengths array<long>, ranks binary, "
+    "words binary, counts binary, word_bytes long, target long, background long"
+)
+_REQUESTS = "asker long, shard long, words binary, counts binary"
+_ANSWERS = "asker long, shard long, answer binary, size long, target long, background long"
+_STORED_NUMBER = np.dtype("<u4")
+# No word of a text is empty or holds a space.
+_BOUNDARY, _SEPARATOR = b"", b" "
 _SPACE, _PUNCTUATION, _WORD = range(3)
 _BYTE_KINDS = bytes(
     _SPACE if byte <= ord(" ") else _PUNCTUATION if chr(byte) in string.punctuation else _WORD
@@ -26,38 +50,80 @@ _BYTE_KINDS = bytes(
 
 
 class Vocabulary(NamedTuple):
-    """Words from the commonest down, and for every id a count in each of ``MODELS``."""
+    """The totals of all shards. ``tokens`` and ``unknown`` have a count for each of ``MODELS``."""
+
+    size: int
+    tokens: list[int]
+    unknown: list[int]
+    shards: int
+    id_type: np.dtype
+    count_type: np.dtype
+
+    def encode(
+        self, block: pa.StructScalar, answers: pa.Table
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's distinct ids, their counts in the corpus, and each token's place among them."""
+        answers = answers.sort_by("shard")
+        entries, offsets = unpacked(answers["answer"], self.count_type, 1 + len(MODELS))
+        shards = np.repeat(answers["shard"].to_numpy(), np.diff(offsets))
+        numbers, counts = entries[:, 0].astype(np.int64), entries[:, 1:].astype(np.int64)
+        counts[numbers == UNKNOWN] = self.unknown
+        ids = np.where(numbers == UNKNOWN, UNKNOWN, numbers * self.shards + shards)
+        ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
+        by_rank = places[_commonest_first(_own_counts(block))].astype(_STORED_NUMBER)
+        ranks = unpacked([block["ranks"]], _STORED_NUMBER, 1)[0].ravel()
+        return ids.astype(self.id_type), counts[firsts], by_rank[ranks]
+
+
+def store_blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """Runs of documents as their distinct ``words``, and each token as its word's rank among them.
+
+    Every text ends in a boundary token. Being stored, a block cannot change after it has asked.
+    """
 
-    words: pa.Array
-    counts: np.ndarray
+    def encode(batches: Batches) -> Batches:
+        for number, batch in enumerate(sized_batches(batches, block_bytes)):
+            yield _as_block(batch, TaskContext.get().partitionId() << 32 | number)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each followed by ``BOUNDARY``, and how many belong to each."""
-        words, lengths = split_words(texts)
-        places = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy()
-        ids = (places + UNKNOWN + 1)[words.indices.to_numpy()]
-        return np.insert(ids, np.cumsum(lengths), BOUNDARY), lengths + 1
+    return write_out(map_batches(rows, encode, _BLOCKS))
 
 
-def learn_vocabulary(rows: DataFrame, min_share: float) -> Vocabulary:
-    """Count all words of ``text``, for the target model only where ``in_target`` is true.
+def learn_vocabulary(
+    blocks: DataFrame, min_count: int, shard_bytes: int
+) -> tuple[Vocabulary, DataFrame]:
+    """Count all words of the blocks, for the target model only where ``in_target`` is true.
 
-    A word gets an id if it occurs twice and makes up ``min_share`` of either model's text. So there
-    are at most ``2 / min_share`` words, however large the corpus. The rest count as ``UNKNOWN``.
+    Every word that occurs ``min_count`` times gets an id, however large the corpus. The rest count
+    as ``UNKNOWN``. With the totals comes each ``shard``'s ``answer`` to each block, its ``asker``.
     """
-    counted = map_batches(rows, _count_words, "word binary, target long, background long")
-    sums = [F.zeroifnull(F.sum(model)).alias(model) for model in MODELS]
-    counts = write_out(counted.groupBy("word").agg(*sums))
-    totals = counts.agg(*sums).first()
-    is_boundary = F.length("word") == 0
-    boundaries = counts.where(is_boundary).agg(*sums).first()
-    target, background = (F.col(model) >= max(min_share * totals[model], 2) for model in MODELS)
-    table = counts.where((target | background) & ~is_boundary).toArrow()
-    table = table.sort_by([("background", "descending"), ("word", "ascending")])
-    known = np.column_stack([table[model].to_numpy() for model in MODELS])
-    unknown = np.subtract(list(totals), list(boundaries)) - known.sum(axis=0)
-    words = table["word"].cast(pa.binary()).combine_chunks()
-    return Vocabulary(words, np.vstack([list(boundaries), unknown, known]))
+    sums = [F.zeroifnull(F.sum(model)) for model in MODELS]
+    word_bytes, *tokens = blocks.agg(F.zeroifnull(F.sum("word_bytes")), *sums).first()
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(word_bytes / shard_bytes), cores)
+    count_type = np.min_scalar_type(max(tokens))
+
+    def ask(batches: Batches) -> Batches:
+        for block in (block for batch in batches for block in batch.to_struct_array()):
+            yield _requests(block, shards, count_type)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        return _answers(requests, min_count, count_type)
+
+    requests = map_batches(blocks.select("block", "words", "counts"), ask, _REQUESTS)
+    answers = write_out(requests.groupBy("shard").applyInArrow(answer, _ANSWERS))
+    by_shard = answers.select("shard", "size", *MODELS).distinct()
+    sizes = (F.zeroifnull(measure("size")) for measure in (F.sum, F.max))
+    known, largest, *unknown = by_shard.agg(*sizes, *sums).first()
+    id_type = np.min_scalar_type((largest + 1) * shards)
+    vocabulary = Vocabulary(known + 1, tokens, unknown, shards, id_type, count_type)
+    return vocabulary, answers.select("asker", "shard", "answer")
+
+
+def add_up(keys: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The total of each distinct key in each of ``MODELS``, and each key's place among them."""
+    places = keys.dictionary_encode().indices.to_numpy()
+    totals = [np.bincount(places, column) for column in counts.T]
+    return np.column_stack(totals).astype(counts.dtype), places
 
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -72,17 +138,81 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words, np.diff(np.searchsorted(bounds[:-1][is_visible], offsets))
 
 
-def _count_words(batches: Batches) -> Batches:
-    """Each batch's counts. Those of the empty word are its documents' boundaries."""
-    for batch in sized_batches(batches, _BATCH_BYTES):
-        words, lengths = split_words(batch["text"])
-        in_target = batch["in_target"].to_numpy(zero_copy_only=False)
-        numbers, size = words.indices.to_numpy(), len(words.dictionary)
-        target = np.bincount(numbers[np.repeat(in_target, lengths)], minlength=size)
-        yield pa.record_batch(
-            {
-                "word": pa.concat_arrays([words.dictionary, pa.array([b""])]),
-                "target": np.append(target, in_target.sum()),
-                "background": np.append(np.bincount(numbers, minlength=size), len(batch)),
-            }
-        )
+def _as_block(batch: pa.RecordBatch, number: int) -> pa.RecordBatch:
+    """One row for a batch. Its words stand in the order of their hashes, and so of their shards."""
+    split, lengths = split_words(batch["text"])
+    words = [*split.dictionary.to_pylist(), _BOUNDARY]
+    tokens = np.insert(split.indices.to_numpy(), np.cumsum(lengths), len(words) - 1)
+    in_target = np.repeat(batch["in_target"].to_numpy(zero_copy_only=False), lengths + 1)
+    counts = [np.bincount(own, minlength=len(words)) for own in (tokens[in_target], tokens)]
+    order = np.argsort(_hashes(words))
+    counts = np.column_stack(counts)[order]
+    ranks = np.argsort(order[_commonest_first(counts)])
+    joined, whole = _SEPARATOR.join(words[place] for place in order.tolist()), [0, len(batch)]
+    return pa.record_batch(
+        {
+            "block": [number],
+            "doc_ids": list_column(batch["doc_id"], whole),
+            "in_target": list_column(batch["in_target"], whole),
+            "lengths": list_column(pa.array(lengths + 1), whole),
+            "ranks": packed_column(ranks.astype(_STORED_NUMBER)[tokens], [0, len(tokens)]),
+            "words": [joined],
+            "counts": packed_column(counts.astype(_STORED_NUMBER), [0, len(words)]),
+            "word_bytes": [len(joined)],
+            "target": [int(in_target.sum())],
+            "background": [len(tokens)],
+        }
+    )
+
+
+def _requests(block: pa.StructScalar, shards: int, count_type: np.dtype) -> pa.RecordBatch:
+    """One row per shard, with the block's words that belong there and their counts."""
+    words = block["words"].as_py().split(_SEPARATOR)
+    homes = _hashes(words) * shards >> 32
+    bounds = np.append(np.flatnonzero(changes(homes)), len(homes))
+    return pa.record_batch(
+        {
+            "asker": pa.repeat(block["block"], len(bounds) - 1),
+            "shard": homes[bounds[:-1]],
+            "words": [_SEPARATOR.join(words[start:stop]) for start, stop in pairwise(bounds)],
+            "counts": packed_column(_own_counts(block).astype(count_type), bounds),
+        }
+    )
+
+
+def _answers(requests: pa.Table, min_count: int, count_type: np.dtype) -> pa.Table:
+    """For each request, its words' numbers in this shard and their corpus counts, in its order.
+
+    Every row also has how many words the shard knows, and each model's count of the others.
+    """
+    words = pc.split_pattern(requests["words"], _SEPARATOR).combine_chunks().flatten()
+    counts, offsets = unpacked(requests["counts"], count_type, len(MODELS))
+    totals, places = add_up(words, counts)
+    is_known = totals.max(axis=1) >= min_count
+    is_known[places[pc.equal(words, _BOUNDARY).to_numpy(zero_copy_only=False)]] = True
+    order = _commonest_first(totals)
+    known = order[is_known[order]]
+    numbers = np.full(len(totals), UNKNOWN, count_type)
+    numbers[known] = np.arange(len(known)) + UNKNOWN + 1
+    entries = np.column_stack([numbers, totals])[places]
+    figures = zip(("size", *MODELS), (len(known), *totals[~is_known].sum(axis=0).tolist()))
+    return pa.table(
+        {
+            "asker": requests["asker"],
+            "shard": requests["shard"],
+            "answer": packed_column(entries, offsets),
+            **{name: pa.repeat(figure, len(requests)) for name, figure in figures},
+        }
+    )
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+
+
+def _commonest_first(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(counts[:, -1], kind="stable")[::-1]
+
+
+def _own_counts(block: pa.StructScalar) -> np.ndarray:
+    return unpacked([block["counts"]], _STORED_NUMBER, len(MODELS))[0]

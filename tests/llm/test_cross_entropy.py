@@ -3,6 +3,7 @@
 import math
 import re
 import string
+import zlib
 from collections import Counter
 from itertools import pairwise
 
@@ -25,14 +26,13 @@ def words_of(text):
     return re.findall(rf"[{MARKS}]+|[^{MARKS}\x00-\x20]+", lowered)
 
 
-def brute_force(rows, is_target, prior, min_share):
+def brute_force(rows, is_target, prior, min_count):
     split = [words_of(text) for _, text in rows]
     members = [[is_target(doc_id) for doc_id, _ in rows], [True] * len(rows)]
     vocabulary = {"<edge>", "<unknown>"}
     for member in members:
         counts = Counter(word for words, inside in zip(split, member) if inside for word in words)
-        least = max(2, min_share * counts.total())
-        vocabulary |= {word for word, count in counts.items() if count >= least}
+        vocabulary |= {word for word, count in counts.items() if count >= min_count}
     known = ([word if word in vocabulary else "<unknown>" for word in words] for words in split)
     bigrams = [Counter(pairwise(["<edge>", *words, "<edge>"])) for words in known]
 
@@ -55,14 +55,27 @@ def brute_force(rows, is_target, prior, min_share):
         yield doc_id, is_target(doc_id), size, target, background, target - background
 
 
-@pytest.mark.parametrize(("block_bytes", "min_share"), [(2000, 1e-6), (2**22, 1e-3)])
-def test_odd_rows_get_the_losses_of_models_counted_without_them(block_bytes, min_share):
+@pytest.mark.parametrize(("block_bytes", "min_count"), [(2000, 2), (2**22, 35), (20_000, 1)])
+def test_odd_rows_get_the_losses_of_models_counted_without_them(block_bytes, min_count):
     in_target = F.col("doc_id") % 2 == 0
-    scored = score_cross_entropy(documents(ROWS), in_target, 20.0, min_share, block_bytes)
-    expected = brute_force(ROWS, lambda n: n is not None and n % 2 == 0, 20.0, min_share)
+    scored = score_cross_entropy(documents(ROWS), in_target, 20.0, min_count, block_bytes)
+    expected = brute_force(ROWS, lambda n: n is not None and n % 2 == 0, 20.0, min_count)
     assert_rows(scored, expected)
 
 
+def test_a_word_seen_twice_keeps_its_counts_among_millions_of_tokens():
+    rows = [(0, "a " * 2_100_000), (1, "rare pair"), (2, "rare pair once"), (3, "a stray")]
+    scored = score_cross_entropy(documents(rows), F.col("doc_id") == 0)
+    assert_rows(scored, brute_force(rows, lambda n: n == 0, 500.0, 2))
+
+
+def test_words_with_equal_hashes_stay_apart():
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    rows = [(0, "plumless buckeroo plumless"), (1, "buckeroo plumless"), (2, "plumless")]
+    scored = score_cross_entropy(documents(rows), F.col("doc_id") == 0)
+    assert_rows(scored, brute_force(rows, lambda n: n == 0, 500.0, 2))
+
+
 def test_a_table_of_ids_picks_exactly_its_documents(odd_docs):
     ids = (1, 12, 12, 64 + 2, -(2**63), 2**63 - 1, None)
     marked = flagged(odd_docs, frame("doc_id LONG", [(doc_id,) for doc_id in ids]), "picked")
