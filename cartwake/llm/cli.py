@@ -32,7 +32,9 @@ _OPTIONS = {
 
 def _keep_languages(docs: DataFrame, args: Namespace) -> DataFrame:
     """Keep the documents that resemble a language named in their lang column."""
-    return language_id.drop_unknown_languages(docs, language_id.learn_profiles(docs))
+    profiles = language_id.learn_profiles(docs)
+    min_scores = language_id.learn_min_scores(docs, profiles)
+    return language_id.drop_unknown_languages(docs, profiles, min_scores)
 
 
 def _drop_copies(docs: DataFrame, args: Namespace) -> DataFrame:

@@ -6,6 +6,7 @@ of its own profile is out of place in the language's, with the greatest penalty
 missing. N-grams have one to three characters of a lower-cased word or the spaces around it.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +51,18 @@ class LanguageProfiles:
 
         return map_column(text, guesses, "lang_pred string, score double")
 
+    def resembles(
+        self, text: Column, min_scores: Mapping[str, float], text_grams: int = 300
+    ) -> Column:
+        """Whether the text scores above zero, and above the minimum of its nearest language."""
+
+        def verdicts(column: pa.Array) -> pa.Array:
+            found = (self._nearest(data.decode(), text_grams) for data in each_value(column))
+            passed = [score > 0 and score > min_scores[language] for language, score in found]
+            return pa.array(passed, pa.bool_())
+
+        return map_column(text, verdicts, "boolean")
+
     def _nearest(self, text: str, text_grams: int) -> tuple[str, float]:
         grams, counts = _count_grams(text)
         if not len(grams) or not self.languages:
@@ -107,17 +120,37 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return guessed.select("doc_id", "guess.*")
 
 
+def learn_min_scores(
+    docs: DataFrame, profiles: LanguageProfiles, label: str = "lang"
+) -> dict[str, float]:
+    """For each language, half the median score of all texts that have its label and a letter.
+
+    A text below that is nearer to sharing nothing with the profile than to the language's usual
+    text. Unlike the lowest score, the median sinks neither with some junk nor with more rows.
+    """
+    # Rounding bounds the distinct scores that a median has to count.
+    score = F.round(profiles.guess(readable_text(docs))["score"], 3).alias("score")
+    labelled = docs.where(docs[label].isNotNull())
+    scored = labelled.select(docs[label].cast("string").alias("lang"), score)
+    medians = scored.groupBy("lang").agg(F.expr("zeroifnull(median(nullifzero(score)))"))
+    return {language: median / 2 for language, median in medians.collect()}
+
+
 def drop_unknown_languages(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float | Mapping[str, float] = 0.1
 ) -> DataFrame:
     """The rows that ``identify_languages`` scores above ``min_score``, unchanged and unshuffled.
 
     Texts without a letter always go. By default, so do those in a script that no profile knows.
+    To drop other languages in a known script too, pass the result of ``learn_min_scores``: a text
+    is then held to the score given for its nearest language.
     If no language was learned, there is nothing to hold a text against, and any letter keeps it.
     """
     if not profiles.languages:
         return docs.where(readable_text(docs).rlike(r"\p{L}"))
-    return docs.where(profiles.guess(readable_text(docs))["score"] > max(min_score, 0))
+    if not isinstance(min_score, Mapping):
+        min_score = dict.fromkeys(profiles.languages, min_score)
+    return docs.where(profiles.resembles(readable_text(docs), min_score))
 
 
 def _count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,9 @@ from cartwake.sources.tables import table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter, or resemble none of the languages that ``lang`` names."""
-    return language_id.drop_unknown_languages(docs, language_id.learn_profiles(docs))
+    profiles = language_id.learn_profiles(docs)
+    min_scores = language_id.learn_min_scores(docs, profiles)
+    return language_id.drop_unknown_languages(docs, profiles, min_scores)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,9 @@
 """Each stage of the pipeline drops what it is for, and nothing else."""
 
+from base64 import b64encode
+from random import Random
+from string import ascii_lowercase
+
 import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +14,7 @@ from cartwake.llm.token_files import TokenFiles
 from cartwake.plans.lineage import write_out
 from tests.builders import arrow_table
 from tests.comparison import assert_rows
-from tests.llm.corpus import CLASHING, prose
+from tests.llm.corpus import CLASHING, documents, prose, sample_rows
 
 DOCUMENTS = "doc_id LONG, text STRING, lang STRING"
 # A made-up benchmark item.
@@ -58,6 +62,25 @@ def test_a_run_packs_exactly_the_clean_documents(spark, tmp_path, rows, kept):
     assert_rows(whole, [(doc_id, True) for doc_id, *_ in kept])
 
 
+def test_unlearned_languages_in_a_known_script_go_and_short_clean_texts_stay(spark, sample_dir):
+    clean = sample_rows(sample_dir, "documents", "doc_id", "text", "lang")
+    examples = {lang: text for _, text, lang in clean}
+    short = [(-1, " ".join(text.split()[:n]), None) for text in examples.values() for n in (2, 5)]
+    # Made up for the test: Finnish, Turkish and Polish sentences, and three kinds of noise.
+    foreign = [
+        "Tänään on kaunis päivä ja aurinko paistaa järven yllä. Lapset leikkivät pihalla.",
+        "Bugün hava çok güzel, çocuklar bahçede oynuyor ve büyükler gölgede çay içiyor.",
+        "Wczoraj wieczorem poszliśmy nad rzekę, żeby zobaczyć zachód słońca i odpocząć.",
+        "".join(Random(0).choices(ascii_lowercase + "    ", k=600)),
+        b64encode(Random(0).randbytes(600)).decode(),
+        Random(0).randbytes(300).hex(" "),
+    ]
+    unwanted = [(-2, text, lang) for text in foreign for lang in (None, "en")]
+    docs = documents([*clean, *short, *unwanted], DOCUMENTS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sample_dir)
+    assert_rows(kept.select("doc_id", "text", "lang"), [*clean, *short])
+
+
 def test_the_command_line_chains_operators(spark, tmp_path, tokenizer_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda settings: spark)
     source = f"{folder_of(tmp_path, CLEAN[:2] * 2)}/documents.parquet"
