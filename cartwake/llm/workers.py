@@ -1,22 +1,18 @@
 """Running this package's Python on the executors, over Arrow batches of bounded size."""
 
 import uuid
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import cartwake
 from cartwake.llm.arrays import values_of
 from cartwake.plans.lineage import write_out
-from cartwake.session import defaults
+from cartwake.session import defaults, ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -113,20 +109,3 @@ def sized_batches(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Batches:
             stop = max(fitting, start + 1)
             yield batch.slice(start, stop - start)
             start = stop
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Have Spark send the library's source to the executors, once per application.
-
-    The archive lies among Spark's own files, so it is there for as long as new executors can come.
-    """
-    package = Path(cartwake.__file__).parent
-    target = Path(SparkFiles.getRootDirectory(), "cartwake-source", "cartwake-library.zip")
-    # A library that is itself imported from an archive was submitted with the job.
-    if not package.is_dir() or target.exists():
-        return
-    target.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(target, "w") as archive:
-        for source in sorted(package.rglob("*.py")):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark.sparkContext.addPyFile(str(target))

@@ -1,25 +1,24 @@
 """Finding for each set another one that is similar enough, without comparing all pairs.
 
-Items are ordered from rare to common. Similar sets overlap so much that their two rarest common
-items come early in both, so sets meet only in buckets named after such early pairs (prefix
-filtering; Wang, Li and Feng, 2012). A fingerprint then rules out almost all that meet by chance.
-
-With a fixed catalog, more owners make fuller buckets. So a crowded bucket is not compared, but
-split by the next rarest common item, and keys grow as long as they need to be.
+Items are numbered from rare to common. Similar sets overlap so much that their two rarest common
+items come early in both (prefix filtering; Wang, Li and Feng, 2012). So one shuffle sends each set
+to the groups of its early items, where ``set_groups`` matches them under longer keys. A fingerprint
+rules out almost all that meet by chance, and every match is verified on the whole sets.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.plans.lineage import lookup, materialize, write_out
-from cartwake.plans.ranking import top_per_group
+from cartwake.plans.lineage import lookup, materialize
+from cartwake.plans.ranking import rank_all
+from cartwake.plans.set_groups import match_group
+from cartwake.session import HOT_KEY_ROWS, ship_library
 
 _PRINTS = [f"print_{word}" for word in range(4)]
 
 # Filters lean this far towards keeping a candidate, so that float error never loses a match.
 _SLACK = 1e-9
-# Buckets are split only where that saves more than this many comparisons for each entry.
-_COMPARISONS_PER_ENTRY = 2
 
 
 def find_similar(
@@ -29,35 +28,23 @@ def find_similar(
 
     ``contents`` is materialized, distinct ``owner`` and ``item`` rows. Every owner for whom some
     other reaches the Jaccard ``threshold`` gets such a match, though not always the best one.
-
-    In a crowded bucket, a set is compared only with three delegates. One of its own size settles
-    crowds of look-alikes. The two smallest are as good a match as any that shares just the key.
+    Sets beyond ``pair_limit`` are too long to send to all their groups, and meet in a join instead.
     """
     if threshold * min_size <= 1:
         raise ValueError("threshold and min_size must require an overlap of two or more items")
-    sets = materialize(_sets(contents, threshold - _SLACK).where(F.col("size") >= min_size))
-    smallest_match = F.greatest(F.ceil(F.col("size") * (threshold - _SLACK)), F.lit(min_size))
-    least_overlap = F.ceil(_overlap_needed(F.col("size") + smallest_match, threshold - _SLACK))
-    sets = sets.withColumn("least_overlap", least_overlap.cast("int"))
-
-    entries = _first_entries(sets, threshold - _SLACK, pair_limit)
-    affordable = _COMPARISONS_PER_ENTRY * entries.count()
-    matches = _verified(sets, _meetings(entries, entries), threshold).limit(0)
-    while (crowded := _crowded_buckets(entries, matches, affordable)) is not None:
-        crowds = entries.join(crowded, "bucket", "semi")
-        seekers = entries.join(matches, "id", "anti")
-        smallest = top_per_group(crowds, "bucket", ["size", "id"], 2).drop("place")
-        peers = top_per_group(_per_size(crowds), "bucket", ["id"], 1)
-        met = _meetings(seekers, entries.join(crowded, "bucket", "anti").union(smallest))
-        met = met.union(_meetings(_per_size(seekers), peers))
-        matches = matches.union(write_out(_verified(sets, met, threshold)))
-        if (crowded := _crowded_buckets(crowds, matches, affordable)) is not None:
-            split = _with_longer_keys(crowds.join(crowded, "bucket", "semi"), sets)
-            crowds = crowds.join(crowded, "bucket", "anti").union(split)
-        entries = write_out(crowds, replacing=entries)
-    met = _meetings(entries.join(matches, "id", "anti"), entries)
-    matches = matches.union(_verified(sets, met, threshold))
-    everyone = sets.join(matches, "id", "left")
+    size, lenient = F.col("size"), threshold - _SLACK
+    sets = _with_stand_ins(materialize(_sets(contents, lenient).where(size >= min_size)))
+    smallest_match = F.greatest(F.ceil(size * lenient), F.lit(min_size))
+    least_overlap = F.ceil(_overlap_needed(size + smallest_match, lenient)).cast("int")
+    searched = sets.where("id = stand_in").withColumn("spare", F.size("items") - least_overlap + 1)
+    early = F.posexplode(F.slice("items", 1, F.col("spare"))).alias("first", "item")
+    entries = searched.where("spare > 0").select("*", early)
+
+    likely = _matched_in_groups(entries.where(size <= pair_limit), lenient)
+    if not entries.where(size > pair_limit).isEmpty():
+        likely = likely.union(_pairs_with_long_sets(entries, lenient, pair_limit))
+    matches = _verified(searched, likely, threshold).withColumnRenamed("id", "stand_in")
+    everyone = sets.join(matches, "stand_in", "left")
     return everyone.select("owner", "size", "found.match", "found.similarity")
 
 
@@ -68,14 +55,14 @@ def _sets(contents: DataFrame, threshold: float) -> DataFrame:
     """
     has_peers = F.coalesce(~F.col("owner").isin(_peerless(contents, threshold)), F.lit(True))
     counted = contents.where(has_peers).groupBy("item").agg(F.count("*").alias("owners"))
-    shared = lookup(counted.where("owners > 1"))
-    entry = F.when(has_peers & F.isnotnull("owners"), F.struct("owners", "item"))
+    ranked = rank_all(counted.where("owners > 1"), ["owners", "item"])
+    shared = lookup(ranked.select("item", F.col("place").cast("int")))
     bit = f"int(pmod(xxhash64(item), {64 * len(_PRINTS)}))"
     prints = (
         F.expr(f"bit_or(if({bit} div 64 = {word}, shiftleft(1L, {bit} % 64), 0L)) AS {name}")
         for word, name in enumerate(_PRINTS)
     )
-    items = F.sort_array(F.collect_list(entry))["item"].alias("items")
+    items = F.sort_array(F.collect_list(F.when(has_peers, F.col("place")))).alias("items")
     per_owner = contents.join(shared, "item", "left").groupBy("owner")
     sets = per_owner.agg(F.count("*").alias("size"), items, *prints)
     return sets.withColumn("id", F.xxhash64("owner"))
@@ -93,84 +80,68 @@ def _peerless(contents: DataFrame, threshold: float) -> list:
     return [owner for number, owners, owner in found if owners == 1 and number not in adjoining]
 
 
-def _first_entries(sets: DataFrame, threshold: float, pair_limit: int) -> DataFrame:
-    """Each set in the buckets of its early pairs.
-
-    Sets beyond ``pair_limit`` would have too many pairs and use single items. So do, in addition,
-    the smaller sets that are large enough to match one of them.
-    """
-    size, shared = F.col("size"), F.size("items")
-    spare = F.greatest(shared - F.col("least_overlap") + 1, F.lit(0))
-    first, second = F.col("first"), F.col("second")
-    seconds = F.sequence(
-        F.when(size > pair_limit * threshold, first).otherwise(first + 1),
-        F.when(size <= pair_limit, spare).otherwise(first),
-    )
-    pairs = sets.where(spare > 0).withColumn("first", F.explode(F.sequence(F.lit(0), spare - 1)))
-    return _as_entries(
-        pairs.withColumn("second", F.explode(seconds)),
-        bucket=F.xxhash64(F.get("items", first), F.get("items", second)),
-        last=second,
-        room=shared - second + (second > first).cast("int"),
-    )
-
-
-def _with_longer_keys(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """The entries under their keys with one more item."""
-    growing = entries.where("choices > 0").select("id", "bucket", "last", "room", "choices")
-    skipped = F.explode(F.sequence(F.lit(0), F.col("choices") - 1))
-    last = F.col("last") + 1 + F.col("skipped")
-    return _as_entries(
-        growing.join(sets, "id").withColumn("skipped", skipped),
-        bucket=F.xxhash64("bucket", F.get("items", last)),
-        last=last,
-        room=F.col("room") - F.col("skipped"),
+def _with_stand_ins(sets: DataFrame) -> DataFrame:
+    """Of many sets with one size and the same shared items, two are searched. The rest follow."""
+    copies = sets.groupBy("size", "items").agg(
+        F.count("*").alias("copies"), F.min("id").alias("low"), F.max("id").alias("high")
     )
+    marked = sets.join(lookup(copies.where("copies > 2")), ["size", "items"], "left")
+    stand_in = F.when(F.col("id") < F.col("high"), F.col("low")).otherwise(F.col("id"))
+    return marked.select(*sets.columns, stand_in.alias("stand_in"))
 
 
-def _as_entries(sets: DataFrame, bucket: Column, last: Column, room: Column) -> DataFrame:
-    """A set in a ``bucket``, whose key ends with the set's item number ``last``.
+def _matched_in_groups(entries: DataFrame, threshold: float) -> DataFrame:
+    """Per ``id``, the ``other_id`` of the best match that any of its groups has found.
 
-    ``room`` is the overlap possible if no other item up to there is shared, and ``choices`` the
-    number of items that could come next in a key.
+    An item with too many sets for one task is sharded by their second item. A shard that still has
+    too many is cut into blocks, and every two blocks make a group.
     """
-    choices = F.least(room - F.col("least_overlap") + 1, F.size("items") - last - 1)
-    columns = {"bucket": bucket, "last": last, "room": room, "choices": choices}
-    return sets.withColumns(columns).select(*columns, "id", "size", *_PRINTS)
-
-
-def _crowded_buckets(entries: DataFrame, matches: DataFrame, affordable: int) -> DataFrame | None:
-    """The buckets worth splitting, or None if comparing within all of them is ``affordable``."""
-    seekers = F.count_if(F.isnull("found"))
-    buckets = entries.join(matches, "id", "left").groupBy("bucket")
-    buckets = buckets.agg(
-        (seekers - F.avg("choices")).alias("saved"), (seekers * F.count("*")).alias("comparisons")
+    limit = HOT_KEY_ROWS.of(entries.sparkSession)
+
+    def with_parts(rows: DataFrame, keys: list[str], name: str, each: int) -> DataFrame:
+        parts = rows.groupBy(keys).agg(F.ceil(F.count("*") / each).cast("int").alias(name))
+        return rows.join(lookup(parts.where(F.col(name) > 1)), keys, "left").fillna(1, name)
+
+    def match(group: pa.Table) -> pa.Table:
+        return match_group(group, threshold)
+
+    first, blocks = F.col("first"), F.col("blocks")
+    seconds = F.slice("items", first + 2, F.col("spare") - first)
+    shards = F.array_distinct(F.transform(seconds, lambda second: second % F.col("shards")))
+    shard = F.explode(F.when(F.col("shards") > 1, shards).otherwise(F.lit([0])))
+    sharded = with_parts(entries, ["item"], "shards", limit).withColumn("shard", shard)
+    blocked = with_parts(sharded, ["item", "shard"], "blocks", 2 * limit)
+    dealt = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        *("item", "shard", "shards", "id", "owner", "size"),
+        F.least(F.pmod("id", blocks), "other").alias("low"),
+        F.greatest(F.pmod("id", blocks), "other").alias("high"),
+        F.slice("items", first + 1, F.size("items")).alias("items"),
     )
-    crowded = lookup(buckets.where(F.col("saved") > _COMPARISONS_PER_ENTRY).drop("saved"))
-    comparisons = crowded.agg(F.sum("comparisons")).first()[0] or 0
-    return crowded.select("bucket") if comparisons > affordable else None
-
-
-def _per_size(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("bucket", F.xxhash64("bucket", "size"))
-
-
-def _meetings(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    """The entries ``a`` and ``b`` of different sets that share a bucket."""
-    entry = F.struct("id", "size", "room", *_PRINTS)
-    own = seekers.select("bucket", entry.alias("a"))
-    return own.join(offers.select("bucket", entry.alias("b")), "bucket").where("a.id != b.id")
-
-
-def _verified(sets: DataFrame, meetings: DataFrame, threshold: float) -> DataFrame:
-    """Per seeking ``id``, the best match ``found`` among the sets that it has met."""
-    likely = meetings.where(_may_match(threshold - _SLACK)).selectExpr("a.id", "b.id AS other_id")
+    owner = entries.schema["owner"].dataType.simpleString()
+    schema = f"id long, other_id long, match {owner}, similarity double"
+    ship_library(entries.sparkSession)
+    found = dealt.groupBy("item", "shard", "low", "high").applyInArrow(match, schema)
+    best = F.max(F.struct("similarity", "match", "other_id"))
+    return found.groupBy("id").agg(best["other_id"].alias("other_id"))
+
+
+def _pairs_with_long_sets(entries: DataFrame, threshold: float, pair_limit: int) -> DataFrame:
+    """Both ways round, the ``id`` and ``other_id`` of likely matches with a set over the limit."""
+    room = (F.size("items") - F.col("first")).alias("room")
+    entry = F.struct("id", "size", room, *_PRINTS)
+    long = entries.where(F.col("size") > pair_limit).select("item", entry.alias("a"))
+    peers = entries.where(F.col("size") > pair_limit * threshold).select("item", entry.alias("b"))
+    met = long.join(peers, "item").where("a.id != b.id").where(_may_match(threshold))
+    return met.selectExpr("stack(2, a.id, b.id, b.id, a.id) AS (id, other_id)").distinct()
+
+
+def _verified(sets: DataFrame, likely: DataFrame, threshold: float) -> DataFrame:
+    """Per ``id``, the best match ``found`` among the sets that are ``likely`` to be one."""
     own = sets.select("id", "owner", "size", "items")
     other = own.toDF("other_id", "match", "other_size", "other_items")
     common = F.size(F.array_intersect("items", "other_items"))
     return (
-        likely.distinct()
-        .join(own, "id")
+        likely.join(own, "id")
         .join(other, "other_id")
         .withColumn("similarity", common / (F.col("size") + F.col("other_size") - common))
         .where(F.col("similarity") >= threshold)

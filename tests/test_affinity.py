@@ -4,11 +4,12 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartwake.operators import affinity
 from cartwake.operators.staging import is_type, usable
-from cartwake.plans import set_similarity
+from cartwake.plans import set_groups, set_similarity
 from cartwake.plans.baskets import Baskets
 from cartwake.plans.set_similarity import find_similar
 from cartwake.queries.sql import statements
@@ -124,6 +125,42 @@ def test_a_crowd_that_shares_its_rarest_items_is_split_by_longer_keys():
     assert_everyone_with_a_look_alike_has_one(find_similar(contents, 0.4, 3), pairs)
 
 
+def test_crowded_buckets_cost_no_further_jobs(spark):
+    def jobs(owners):
+        random, group = Random(0), f"look-alikes of {owners} owners"
+        pairs = [(owner, item) for owner in range(owners) for item in random.sample(range(60), 8)]
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        found = find_similar(frame("owner LONG, item LONG", pairs), 0.4, 3)
+        assert_everyone_with_a_look_alike_has_one(found, pairs)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(1500) <= jobs(100) + 5
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+@pytest.mark.parametrize(
+    ("core", "catalog", "sizes"), [(1, 90, (2, 14)), (1, 50, (8, 10)), (20, 200, (24, 26))]
+)
+def test_a_group_finds_every_match_however_it_is_split(monkeypatch, core, catalog, sizes, shards):
+    monkeypatch.setattr(set_groups, "_AT_ONCE", 500)
+    monkeypatch.setattr(set_groups, "_COMPARISONS_PER_ENTRY", 0)
+    random = Random(0)
+    drawn = (random.sample(range(core, catalog), random.randint(*sizes)) for _ in range(400))
+    sets = [{*range(core), *items} for items in drawn]
+    rows = [{"id": n, "owner": n, "size": len(s), "items": sorted(s)} for n, s in enumerate(sets)]
+    found = set()
+    for shard in range(shards):
+        group = pa.Table.from_pylist([{**row, "shard": shard, "shards": shards} for row in rows])
+        matches = set_groups.match_group(group, 0.4 - 1e-9)
+        found.update(rows_of(matches.select(["id", "match", "similarity"])))
+    scores = (
+        (m, n, len(a & b) / len(a | b)) for m, a in enumerate(sets) for n, b in enumerate(sets)
+    )
+    close = {(m, n, score) for m, n, score in scores if m != n and score >= 0.4}
+    assert found and found <= close and {row[0] for row in found} == {row[0] for row in close}
+
+
 def test_similar_shoppers_equal_brute_force_on_the_sample_tables(spark, sample_dir):
     history = usable(read_table(spark, sample_dir, "event_history"))
     pairs = rows_of(history.where(is_type(VIEW)).select("user_id", "sku").dropna())
