@@ -1,19 +1,49 @@
 """Keeping work from piling up in one task: hot keys, and inputs of very few files."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwake.session import HOT_KEY_ROWS
+from cartwake.session import HOT_KEY_ROWS, TASK_ROWS
 
 _BUCKETS = 2**16
 _TIMES_THE_MEAN = 4
 _SPREAD = 4
 
 
+class Counted(NamedTuple):
+    """Rows and about how many they are, which sets the number of tasks after a shuffle.
+
+    Adaptive execution goes by compressed bytes, so it can give one task many millions of rows that
+    are much alike, and it never adds tasks. It is left to decide only where all rows fit one task.
+    """
+
+    rows: DataFrame
+    size: int
+
+    def by_hash(self, *keys: Column | str) -> DataFrame:
+        return self.rows.repartition(*self._tasks(), *keys)
+
+    def by_range(self, *order: Column | str) -> DataFrame:
+        return self.rows.repartitionByRange(*self._tasks(), *order)
+
+    def _tasks(self) -> list[int]:
+        spark = self.rows.sparkSession
+        needed, cores = self.size / TASK_ROWS.of(spark), spark.sparkContext.defaultParallelism
+        return [cores * math.ceil(needed / cores)] if needed > 1 else []
+
+
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any.
+    """The rows of ordinary keys, and those of hot keys if there are any."""
+    ordinary, hot = split_and_count(rows, keys)
+    return ordinary.rows, hot.rows if hot else None
+
+
+def split_and_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Counted, Counted | None]:
+    """``split_hot``, with the size of each part.
 
     One pass over the key columns counts rows per hash bucket instead of per key, so its shuffle
     and its result have a fixed size. A key is hot if its bucket is both large and unusually full.
@@ -24,10 +54,11 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     total, large = sizes.agg(
         F.sum("count"), F.collect_list(F.when(is_large, F.struct("bucket", "count")))
     ).first()
-    hot = [number for number, size in large if size > _TIMES_THE_MEAN * total / _BUCKETS]
+    hot = {number: size for number, size in large if size > _TIMES_THE_MEAN * total / _BUCKETS}
     if not hot:
-        return rows, None
-    return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
+        return Counted(rows, total or 0), None
+    is_hot, hot_size = bucket.isin(*hot), sum(hot.values())
+    return Counted(rows.where(~is_hot), total - hot_size), Counted(rows.where(is_hot), hot_size)
 
 
 def spread(scan: DataFrame) -> DataFrame:

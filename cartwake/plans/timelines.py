@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwake.functions.times import slot
 from cartwake.plans.lineage import lookup, materialize
-from cartwake.plans.skew import split_hot
+from cartwake.plans.skew import Counted, split_and_count
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -88,19 +88,20 @@ def along_timelines(
     Equal rows of a hot key become one before anything is sorted, so count by ``copies``.
     ``prepare`` is a last step before the windows; what it groups within a key needs no new shuffle.
     """
-    ordinary, hot = split_hot(rows, keys)
-    whole = prepare(ordinary.repartition(*keys).withColumn("copies", F.lit(1).cast("long")))
+    ordinary, hot = split_and_count(rows, keys)
+    whole = prepare(ordinary.by_hash(*keys).withColumn("copies", F.lit(1).cast("long")))
     windows = {name: value.over(keys, F.col("_micros")) for name, value in values.items()}
     result = whole.withColumn("_micros", F.unix_micros(at)).withColumns(windows).drop("_micros")
     if hot is None:
         return result
-    hot = prepare(hot.groupBy(hot.columns).agg(F.count("*").alias("copies")))
+    folded = prepare(hot.rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
     running = {name: value for name, value in values.items() if isinstance(value, Running)}
     if running:
-        hot = _per_instant(hot, keys, at, running)
+        folded = _running_in_ranges(Counted(folded, hot.size), keys, at, running)
     for name in values.keys() - running.keys():
-        hot = _in_ranges(hot, keys, values[name].order, {name: values[name]})
-    return result.unionByName(hot)
+        value = values[name]
+        folded = _in_ranges(Counted(folded, hot.size), keys, value.order, {name: value})
+    return result.unionByName(folded)
 
 
 def in_chunks(
@@ -114,22 +115,50 @@ def in_chunks(
     return _across_chunks(rows.withColumn("_chunk", slot(at, width)), keys, at, values)
 
 
-def _per_instant(
-    rows: DataFrame, keys: Sequence[str], at: str, values: Mapping[str, Running]
+def _running_in_ranges(
+    hot: Counted, keys: Sequence[str], at: str, values: Mapping[str, Running]
 ) -> DataFrame:
-    """Rows of one instant share their running values, so a stuck clock is one row to sort."""
-    instants = rows.groupBy(*keys, at).agg(*(v.summary().alias(f"_{n}") for n, v in values.items()))
-    of_instants = {name: replace(value, value=F.col(f"_{name}")) for name, value in values.items()}
-    running = _in_ranges(instants, keys, [at], of_instants).select(*keys, at, *values)
-    return rows.join(lookup(running), [*keys, at])
+    """Add running values, with equally full chunks that may cut an instant, as of a stuck clock.
+
+    Only a chunk's first and last instant can be cut. Each is a piece of the timeline, whose rows
+    take their values from the pieces' summaries alone. All that lies between is one inner piece.
+    """
+    chunks = _chunks(hot, *keys, at, F.xxhash64(*hot.rows.columns))
+    chunk_key, piece_key = [*keys, "_chunk"], [*keys, "_piece", "_inner"]
+    micros, piece, inner = F.col("_micros"), F.col("_piece"), F.col("_inner")
+    timed = chunks.withColumn("_micros", F.unix_micros(at))
+    ends = timed.groupBy(chunk_key).agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"))
+    pieces = (
+        timed.join(lookup(ends), chunk_key)
+        .withColumn("_inner", (micros > F.col("_first")) & (micros < F.col("_last")))
+        .withColumn("_piece", F.when(inner, F.col("_first") + 1).otherwise(micros))
+    )
+    summaries, carried, results = [], [], []
+    for name, value in values.items():
+        carry = f"_carried_{name}"
+        own = replace(value, value=F.when(inner, value.value)).over(chunk_key, micros)
+        outside = value.carried(F.col(carry), keys, piece)
+        complete = replace(value, value=F.col(carry)).over(keys, piece)
+        summaries.append(value.summary().alias(carry))
+        carried.append(F.when(inner, outside).otherwise(complete).alias(carry))
+        results.append(value.merged(F.when(inner, own), F.col(carry)).alias(name))
+
+    from_others = pieces.groupBy(piece_key).agg(*summaries).select(*piece_key, *carried)
+    informed = pieces.join(lookup(from_others), piece_key)
+    tasks = max(chunks.rdd.getNumPartitions(), 1)
+    return informed.repartitionById(tasks, "_chunk").select(*hot.rows.columns, *results)
 
 
 def _in_ranges(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: _Values
+    hot: Counted, keys: Sequence[str], order: Sequence[str], values: _Values
 ) -> DataFrame:
     """Add the named values, with chunks that are equally full in an ``order`` led by the time."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_chunk", F.spark_partition_id())
-    return _across_chunks(materialize(ranged), keys, order[0], values)
+    chunks = Counted(_chunks(hot, *keys, *order), hot.size)
+    return _across_chunks(chunks.by_hash(*keys, "_chunk"), keys, order[0], values)
+
+
+def _chunks(hot: Counted, *order: Column | str) -> DataFrame:
+    return materialize(hot.by_range(*order).withColumn("_chunk", F.spark_partition_id()))
 
 
 def _across_chunks(rows: DataFrame, keys: Sequence[str], at: str, values: _Values) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import math
 import re
+from collections import Counter
 from decimal import Decimal
 from itertools import accumulate
+from operator import ge, gt, le, lt
 from pathlib import Path
 from random import Random
 from urllib.parse import urlsplit
@@ -21,7 +23,7 @@ from cartwake.plans.sieve import join_wanted, not_among, possibly_among
 from cartwake.plans.skew import split_hot, spread
 from cartwake.plans.timelines import Following, Running, along_timelines
 from cartwake.queries import all_queries
-from cartwake.session import BROADCAST_BYTES, HOT_KEY_ROWS
+from cartwake.session import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS
 from cartwake.sources.tables import read_table
 from tests.builders import at, frame
 from tests.comparison import assert_rows, plan_of, rows_of
@@ -75,6 +77,31 @@ def test_a_hot_key_with_a_stuck_clock_is_spread_too(configure):
         assert len({task for *_, task in found}) >= 4
 
 
+@pytest.mark.parametrize("keys", [1, 1000], ids=["hot", "ordinary"])
+def test_timelines_get_tasks_by_their_rows_however_well_they_compress(spark, configure, keys):
+    configure({HOT_KEY_ROWS.setting: "100", TASK_ROWS.setting: "1000"})
+    rows = spark.range(24_000).selectExpr(f"id % {keys} AS key", "timestamp_seconds(id) AS at")
+    result = along_timelines(rows, ["key"], "at", seen=Running("sum", F.col("copies")))
+    found = rows_of(result.select("seen", F.spark_partition_id()))
+    assert Counter(seen for seen, _ in found) == dict.fromkeys(range(1, 24_000 // keys + 1), keys)
+    assert max(Counter(task for _, task in found).values()) < 2000
+
+
+def test_instants_that_chunks_cut_apart_keep_their_running_values(configure):
+    configure({HOT_KEY_ROWS.setting: "100", TASK_ROWS.setting: "40"})
+    random = Random(0)
+    minutes = (random.choice((0, 50, 51, random.randrange(100))) for _ in range(600))
+    rows = [(n % 2, at("10:00") + minute * MINUTE, n) for n, minute in enumerate(minutes)]
+    frames = {le: (False, False), lt: (False, True), ge: (True, False), gt: (True, True)}
+    values = {test.__name__: Running("sum", F.col("value"), *how) for test, how in frames.items()}
+    table = frame("key INT, at TIMESTAMP, value INT", rows)
+    found = rows_of(along_timelines(table, ["key"], "at", **values))
+    assert_rows([row[:3] for row in found], rows)
+    for key, moment, _, _, *sums in found:
+        counted = ([n for k, t, n in rows if k == key and test(t, moment)] for test in frames)
+        assert sums == [sum(numbers) if numbers else None for numbers in counted]
+
+
 def test_a_loop_removes_only_the_tables_that_it_wrote_itself(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "given"))
     given = spark.read.parquet(str(tmp_path / "given"))
