@@ -20,6 +20,7 @@ from cartwake.learning import (
 from cartwake.learning.reports import read_quality
 from cartwake.queries.predictions import human_funnel
 from cartwake.schema import ADD, EVENT_TYPES, ORDER, VIEW
+from cartwake.session import HOT_KEY_ROWS, TASK_ROWS
 from tests.builders import Event, at, events, write_tables
 from tests.comparison import assert_rows, rows_of
 from tests.odd_shop import ODD_TEXTS, ODD_TIMES
@@ -194,3 +195,30 @@ def test_automated_users_are_flagged_and_left_out_of_the_funnel(spark, tmp_path,
 
     funnel = human_funnel(spark, write_tables(tmp_path, event_history=shop + automated)).first()
     assert funnel.total_visitors == len({r.session_id for r in shop if r.user_id not in flagged})
+
+
+@pytest.fixture
+def widest_stage(spark, request):
+    """A function that gives the most tasks of any stage that this test has run."""
+    tracker = spark.sparkContext.statusTracker()
+
+    def tasks():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        stages = (tracker.getStageInfo(number) for job in jobs if job for number in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", request.node.name)
+    yield tasks
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def scraped_shop():
+    scraper = [Event("scraper", f"s{n}", event_at=OPENING + n * SECOND) for n in range(2000)]
+    return [*scraper, *(Event(f"u{n}", f"own{n}") for n in range(500))]
+
+
+def test_a_scrapers_pace_is_measured_in_tasks_of_bounded_size(configure, widest_stage):
+    configure({HOT_KEY_ROWS.setting: "100", TASK_ROWS.setting: "50"})
+    flagged = bots.bot_likelihood(events(scraped_shop())).where("is_bot")
+    assert_rows(flagged.select("user_id", "events", "events_per_minute"), [("scraper", 2000, 60)])
+    assert widest_stage() >= 2500 / 50
