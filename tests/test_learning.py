@@ -222,3 +222,12 @@ def test_a_scrapers_pace_is_measured_in_tasks_of_bounded_size(configure, widest_
     flagged = bots.bot_likelihood(events(scraped_shop())).where("is_bot")
     assert_rows(flagged.select("user_id", "events", "events_per_minute"), [("scraper", 2000, 60)])
     assert widest_stage() >= 2500 / 50
+
+
+def test_a_scraper_leaves_the_funnel_in_tasks_of_bounded_size(
+    spark, tmp_path, configure, widest_stage
+):
+    configure({HOT_KEY_ROWS.setting: "100", TASK_ROWS.setting: "50"})
+    funnel = human_funnel(spark, write_tables(tmp_path, event_history=scraped_shop())).first()
+    assert funnel.total_visitors == 500
+    assert widest_stage() >= 2500 / 50
