@@ -1,12 +1,13 @@
 """Scoring users for automated behaviour, so that funnels can leave them out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwake.functions.times import DAY, HOUR, slot
 from cartwake.operators.staging import known
 from cartwake.operators.users import peak_pace
 from cartwake.plans.lineage import lookup, materialize
+from cartwake.plans.skew import Counted, aggregate_by, split_and_count
 
 # The signs of automation: pace, breadth and hours.
 SIGNS = ("events_per_minute", "skus_per_day", "hours_per_day")
@@ -41,15 +42,41 @@ def without_bots(events: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _signs(events: DataFrame) -> DataFrame:
+    """One row per user, from tasks set by rows: a user's events seldom share a day and SKU."""
     hour_of_day = F.pmod(slot("event_at", HOUR), F.lit(DAY // HOUR)).cast("int")
-    daily_peaks = (
-        known(events, "user_id", "event_at")
-        .groupBy("user_id", slot("event_at", DAY).alias("day"), "sku")
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), hour_of_day)).alias("hours"))
-        .groupBy("user_id", "day")
-        .agg(F.count("*").alias("skus"), F.bit_count(F.bit_or("hours")).alias("hours"))
-        .groupBy("user_id")
-        .agg(F.max("skus").alias("skus_per_day"), F.max("hours").alias("hours_per_day"))
+    activity = known(events, "user_id", "event_at").select(
+        "user_id",
+        slot("event_at", DAY).alias("day"),
+        "sku",
+        F.call_function("shiftleft", F.lit(1), hour_of_day).alias("hours"),
     )
+    ordinary, hot = split_and_count(activity, ["user_id"])
+    peaks = Counted(_daily_peaks(_sorted_days(ordinary.by_hash("user_id"))), ordinary.size)
+    if hot:
+        hot_peaks = _daily_peaks(_grouped_days(hot.rows))
+        peaks = Counted(peaks.rows.unionByName(hot_peaks), ordinary.size + hot.size)
     pace = peak_pace(events).selectExpr("user_id", "events", "peak_events AS events_per_minute")
-    return pace.join(daily_peaks, "user_id")
+    return Counted(pace, peaks.size).by_hash("user_id").join(peaks.by_hash("user_id"), "user_id")
+
+
+def _sorted_days(activity: DataFrame) -> DataFrame:
+    """The distinct ``skus`` and the ``hours`` so far in each user's day, by one sort."""
+    so_far = Window.partitionBy("user_id", "day").orderBy("sku")
+    return activity.select(
+        "user_id",
+        F.dense_rank().over(so_far).cast("long").alias("skus"),
+        F.bit_or("hours").over(so_far).alias("hours"),
+    )
+
+
+def _grouped_days(activity: DataFrame) -> DataFrame:
+    """The distinct ``skus`` and the ``hours`` of days that may be too busy for one task."""
+    hours = F.bit_or("hours").alias("hours")
+    by_sku = aggregate_by(activity, ["user_id", "day", "sku"], hours)
+    return by_sku.groupBy("user_id", "day").agg(F.count("*").alias("skus"), hours)
+
+
+def _daily_peaks(days: DataFrame) -> DataFrame:
+    return days.groupBy("user_id").agg(
+        F.max("skus").alias("skus_per_day"), F.max(F.bit_count("hours")).alias("hours_per_day")
+    )

@@ -139,18 +139,17 @@ def peak_pace(events: DataFrame, span: timedelta = MINUTE) -> DataFrame:
         both = rows.select(*identity).distinct().withColumn("change", F.explode(F.lit([1, -1])))
         return both.select("user_id", at.alias("at"), change)
 
-    timed = known(events, "user_id", "event_at").select(*identity)
-    peak = F.max(F.struct("pace", (-F.unix_micros("at")).alias("earliness")))
-    return (
-        along_timelines(timed, ["user_id"], "at", changes, pace=Running("sum", change))
-        .where(change > 0)
-        .groupBy("user_id")
-        .agg(
+    def peaks(rows: DataFrame) -> DataFrame:
+        peak = F.max(F.struct("pace", (-F.unix_micros("at")).alias("earliness")))
+        entering = rows.where(change > 0)
+        return entering.groupBy("user_id").agg(
             F.sum(change).alias("events"),
             peak["pace"].alias("peak_events"),
             F.timestamp_micros(-peak["earliness"]).alias("peak_at"),
         )
-    )
+
+    timed = known(events, "user_id", "event_at").select(*identity)
+    return along_timelines(timed, ["user_id"], "at", changes, peaks, pace=Running("sum", change))
 
 
 def burst_users(events: DataFrame, threshold: int = 10, span: timedelta = MINUTE) -> DataFrame:

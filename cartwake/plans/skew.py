@@ -61,6 +61,16 @@ def split_and_count(rows: DataFrame, keys: Sequence[str]) -> tuple[Counted, Coun
     return Counted(rows.where(~is_hot), total - hot_size), Counted(rows.where(is_hot), hot_size)
 
 
+def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy`` and ``agg`` for nearly as many keys as rows, of which no task holds too many.
+
+    Ordinary keys get tasks by their rows. Those of a hot key are combined before they are shuffled.
+    """
+    ordinary, hot = split_and_count(rows, keys)
+    result = ordinary.by_hash(*keys).groupBy(*keys).agg(*aggregates)
+    return result.union(hot.rows.groupBy(*keys).agg(*aggregates)) if hot else result
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A scan that leaves most cores idle, dealt out to more tasks ahead of costly work per row.
 

@@ -81,19 +81,21 @@ def along_timelines(
     keys: Sequence[str],
     at: str,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     **values: Running | Following,
 ) -> DataFrame:
     """Add to each row the named values from its key's whole timeline, and its number of ``copies``.
 
     Equal rows of a hot key become one before anything is sorted, so count by ``copies``.
     ``prepare`` is a last step before the windows; what it groups within a key needs no new shuffle.
+    The same holds for ``summarize``, a first step after them.
     """
     ordinary, hot = split_and_count(rows, keys)
     whole = prepare(ordinary.by_hash(*keys).withColumn("copies", F.lit(1).cast("long")))
     windows = {name: value.over(keys, F.col("_micros")) for name, value in values.items()}
     result = whole.withColumn("_micros", F.unix_micros(at)).withColumns(windows).drop("_micros")
     if hot is None:
-        return result
+        return summarize(result)
     folded = prepare(hot.rows.groupBy(rows.columns).agg(F.count("*").alias("copies")))
     running = {name: value for name, value in values.items() if isinstance(value, Running)}
     if running:
@@ -101,7 +103,7 @@ def along_timelines(
     for name in values.keys() - running.keys():
         value = values[name]
         folded = _in_ranges(Counted(folded, hot.size), keys, value.order, {name: value})
-    return result.unionByName(folded)
+    return summarize(result).unionByName(summarize(folded))
 
 
 def in_chunks(

@@ -42,7 +42,7 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.cartwake.broadcastBytes", 32 * 2**20)
 # A key with no more rows than this may be sorted by one task.
 HOT_KEY_ROWS = Limit("spark.cartwake.hotKeyRows", 50_000)
-# Timelines are sorted in as many tasks as give each about this many rows at most.
+# Timelines and aggregates of many keys get as many tasks as give each about this many rows at most.
 TASK_ROWS = Limit("spark.cartwake.taskRows", 500_000)
 
 

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cartwake.functions.times import DAY, HOUR, MINUTE, SECOND, WEEK
 from cartwake.learning import (
@@ -231,3 +232,33 @@ def test_a_scraper_leaves_the_funnel_in_tasks_of_bounded_size(
     funnel = human_funnel(spark, write_tables(tmp_path, event_history=scraped_shop())).first()
     assert funnel.total_visitors == 500
     assert widest_stage() >= 2500 / 50
+
+
+def test_users_are_scored_in_tasks_of_bounded_size(configure):
+    configure({HOT_KEY_ROWS.setting: "100", TASK_ROWS.setting: "100"})
+    scores = bots.bot_likelihood(events(scraped_shop()))
+    sizes = [size for _, size in scores.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 501 and max(sizes) <= 100
+
+
+@pytest.mark.parametrize("hot_key_rows", ["5", "100", "10000"])
+def test_breadth_and_hours_equal_brute_force_whoever_is_hot(configure, hot_key_rows):
+    configure({HOT_KEY_ROWS.setting: hot_key_rows, TASK_ROWS.setting: "200"})
+    random = Random(0)
+    rows = [
+        Event(
+            random.choice(("busy", f"u{random.randrange(30)}")),
+            sku=random.choice((None, "SKU-0", f"SKU-{random.randrange(40)}")),
+            event_at=OPENING + random.randrange(2000) * MINUTE,
+        )
+        for _ in range(1200)
+    ]
+    expected = []
+    for user in {row.user_id for row in rows}:
+        own = [row for row in rows if row.user_id == user]
+        dates = {row.event_at.date() for row in own}
+        days = [[row for row in own if row.event_at.date() == date] for date in dates]
+        skus = max(len({row.sku for row in day}) for day in days)
+        expected.append((user, skus, max(len({row.event_at.hour for row in day}) for day in days)))
+    scores = bots.bot_likelihood(events([*rows, *rows[:100], Event(None), Event(event_at=None)]))
+    assert_rows(scores.select("user_id", "skus_per_day", "hours_per_day"), expected)
