@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartwake.functions.rates import percent, step_rates
 from cartwake.functions.times import DAY, shifted, utc_date
 from cartwake.operators.staging import is_type, known
+from cartwake.plans.skew import aggregate_by
 from cartwake.plans.timelines import Running, along_timelines
 from cartwake.schema import EVENT_TYPES
 
@@ -54,13 +55,18 @@ def conversion_funnel(
     key: str = "user_id",
     steps: Sequence[str] = EVENT_TYPES,
     by: Sequence[str] = (),
+    many_keys: bool = False,
 ) -> DataFrame:
     """Exact distinct keys per step and the rates between them, overall or ``by`` some columns.
 
     Flagging and then summing shuffles one small row per key and task, where three distinct counts
     would triple every event first. No events at all give one row of nulls.
+
+    ``many_keys`` suits keys with few events each, such as sessions: for one more pass over the
+    events, no task holds more than a fixed number of them. It changes costs, never results.
     """
-    journeys = events.groupBy(*by, key).agg(*step_flags(steps))
+    keys, flags = [*by, key], step_flags(steps)
+    journeys = aggregate_by(events, keys, *flags) if many_keys else events.groupBy(keys).agg(*flags)
     return with_rates(journeys.groupBy(*by).agg(*step_totals()))
 
 

@@ -19,7 +19,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel counted in sessions instead of users."""
-    return funnels.conversion_funnel(history(spark, data_dir), key="session_id")
+    return funnels.conversion_funnel(history(spark, data_dir), key="session_id", many_keys=True)
 
 
 def daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,4 +70,4 @@ def human_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session funnel without the users who look automated, whose sessions rarely convert."""
     events = history(spark, data_dir)
     people = bots.without_bots(events, bots.bot_likelihood(events))
-    return funnels.conversion_funnel(people, key="session_id")
+    return funnels.conversion_funnel(people, key="session_id", many_keys=True)

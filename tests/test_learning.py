@@ -19,6 +19,7 @@ from cartwake.learning import (
     segments,
 )
 from cartwake.learning.reports import read_quality
+from cartwake.queries.funnels import session_funnel
 from cartwake.queries.predictions import human_funnel
 from cartwake.schema import ADD, EVENT_TYPES, ORDER, VIEW
 from cartwake.session import HOT_KEY_ROWS, TASK_ROWS
@@ -262,3 +263,17 @@ def test_breadth_and_hours_equal_brute_force_whoever_is_hot(configure, hot_key_r
         expected.append((user, skus, max(len({row.event_at.hour for row in day}) for day in days)))
     scores = bots.bot_likelihood(events([*rows, *rows[:100], Event(None), Event(event_at=None)]))
     assert_rows(scores.select("user_id", "skus_per_day", "hours_per_day"), expected)
+
+
+@pytest.mark.parametrize("query", [human_funnel, session_funnel])
+def test_sessions_are_counted_in_tasks_of_bounded_size(spark, tmp_path, configure, request, query):
+    configure({HOT_KEY_ROWS.setting: "100", TASK_ROWS.setting: "50"})
+    own = [Event(f"u{n}", f"own{n}") for n in range(1000)]
+    shared = [
+        Event(f"u{n}", session, EVENT_TYPES[n % 3]) for session in (None, "0") for n in range(200)
+    ]
+    funnel = query(spark, write_tables(tmp_path, event_history=own + shared))
+    # The users have been scored by now, so only the funnel's own stages are watched.
+    widest_stage = request.getfixturevalue("widest_stage")
+    assert funnel.first()[:3] == (1002, 2, 2)
+    assert widest_stage() >= 1000 / 50
