@@ -1,4 +1,4 @@
-"""Cutting texts into fragments so that equal windows of bytes fall under equal anchors.
+"""Cutting texts into fragments so that equal windows of bytes or words fall under equal anchors.
 
 A window's anchor is its substring of a given length with the smallest hash, as in Schleimer,
 Wilkerson and Aiken, "Winnowing" (2003). It depends only on the window's own bytes, and neighbouring
@@ -14,26 +14,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cartwake.llm.arrays import changes, scrambled, values_of
+from cartwake.llm.units import Window
 from cartwake.llm.workers import Batches, map_batches
 
 _WINDOWS_AT_ONCE = 2**16
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
-def cut_fragments(texts: DataFrame, window: int, anchor_length: int) -> DataFrame:
+def cut_fragments(texts: DataFrame, window: Window, anchor_length: int) -> DataFrame:
     """Where each fragment of each ``source``'s ``data`` lies, without its bytes.
 
-    A row has the ``source`` and its ``copies``, the fragment's ``start`` and ``length``, the hash
-    of its ``anchor`` and a 128-bit ``digest`` of its bytes. Every window lies in one fragment, and
-    no fragment holds the same window twice.
+    A row has the ``source`` and its ``copies``, the fragment's ``start`` and ``length`` in the
+    window's units, its ``size`` in bytes, the hash of its ``anchor`` and a 128-bit ``digest`` of
+    its bytes. Every window lies in one fragment, and no fragment holds the same window twice.
     """
 
     def cut(batches: Batches) -> Batches:
         for batch in batches:
             data, offsets = values_of(batch["data"])
-            view = memoryview(data)
-            for rows, starts, stops, anchors in _fragments(data, offsets, window, anchor_length):
-                bounds = zip(starts.tolist(), stops.tolist())
+            view, units = memoryview(data), window.units(data)
+            offsets = units.numbers(offsets)
+            stretches = _fragments(units.hashes(), offsets, window.length, anchor_length)
+            for rows, starts, stops, anchors in stretches:
+                lows, highs = units.positions(starts), units.positions(stops)
+                bounds = zip(lows.tolist(), highs.tolist())
                 digests = [blake2b(view[low:high], digest_size=16).digest() for low, high in bounds]
                 yield pa.record_batch(
                     {
@@ -41,21 +45,22 @@ def cut_fragments(texts: DataFrame, window: int, anchor_length: int) -> DataFram
                         "copies": batch["copies"].take(rows),
                         "start": (starts - offsets[rows]).astype(np.int32),
                         "length": (stops - starts).astype(np.int32),
+                        "size": (highs - lows).astype(np.int32),
                         "anchor": anchors.view(np.int64),
                         "digest": pa.array(digests, pa.binary()),
                     }
                 )
 
     source = texts.schema["source"].dataType.simpleString()
-    schema = f"source {source}, copies long, start int, length int, anchor long, digest binary"
-    return map_batches(texts, cut, schema)
+    fragment = "start int, length int, size int, anchor long, digest binary"
+    return map_batches(texts, cut, f"source {source}, copies long, {fragment}")
 
 
 def _fragments(
     data: np.ndarray, offsets: np.ndarray, window: int, anchor_length: int
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows, starts, stops and anchors of fragments, for one stretch of the bytes at a time."""
-    # A text's windows begin at its start and end where too few bytes are left.
+    """The rows, starts, stops and anchors of fragments, for one stretch of the units at a time."""
+    # A text's windows begin at its start and end where too few units are left.
     edges = np.union1d(offsets, offsets - window + 1)
     for base in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
         hashes = _rolling_hashes(data[base : base + _WINDOWS_AT_ONCE + window - 1], anchor_length)
@@ -71,7 +76,7 @@ def _fragments(
 
 
 def _rolling_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A polynomial hash, modulo 2 ** 64, of every ``length`` consecutive bytes."""
+    """A polynomial hash, modulo 2 ** 64, of every ``length`` consecutive units."""
     powers, inverses = _powers(1 << len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * powers[: len(data)], out=sums[1:])

@@ -108,14 +108,19 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur elsewhere."""
-    cut = repeated_spans.remove_repeated_spans(_table(spark, data_dir, "documents"))
+    """What is left of each document without the strings of 400 bytes that occur elsewhere.
+
+    ``n_repeated_words`` counts its words in repeated passages of 50 words or more, removed or not.
+    """
+    docs = _table(spark, data_dir, "documents")
+    cut = repeated_spans.remove_repeated_spans(docs, passage_words=50)
     return cut.selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, run) -> total + run.stop - run.start) AS n_repeated_words",
     )
 
 

@@ -6,11 +6,13 @@ the array is built in shards of bounded size, and no task holds more than one:
 
 1. ``anchors`` cuts the texts into fragments, so that equal windows fall under the same anchor.
 2. An anchor that occurs once has no repeats, so its bytes stay where they are. Of equal fragments,
-   one stands for all.
+   one stands for all, and needs no sorting if its anchor has no other.
 3. The rest are dealt to shards by anchor, where ``suffix_sort`` orders them a bucket at a time.
 
 An anchor with more text than fits a shard, as in boilerplate, has its fragments cut again by longer
 anchors. In the last resort an anchor is the whole window, and has only one distinct fragment.
+
+Passages of whole words are found in the same way, among the suffixes that begin with a word.
 """
 
 import math
@@ -25,8 +27,9 @@ from cartwake.llm.anchors import cut_fragments
 from cartwake.llm.arrays import each_value, ranges, values_of
 from cartwake.llm.documents import folded, identified
 from cartwake.llm.suffix_sort import SuffixSorter
+from cartwake.llm.units import Bytes, Window, Words
 from cartwake.llm.workers import Batches, map_batches
-from cartwake.plans.lineage import lookup, write_out
+from cartwake.plans.lineage import lookup, materialize, write_out
 
 # The lengths of successive anchors, as shares of a window.
 _ANCHOR_SHARES = (1 / 3, 0.96, 1)
@@ -36,7 +39,10 @@ _SPANS = "array<struct<start: int, stop: int>>"
 
 
 def remove_repeated_spans(
-    docs: DataFrame, min_length: int = 400, shard_bytes: int = 2**22
+    docs: DataFrame,
+    min_length: int = 400,
+    shard_bytes: int = 2**22,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, removed ``spans`` and the UTF-8 bytes that are ``kept``.
 
@@ -44,27 +50,48 @@ def remove_repeated_spans(
     the input, the same document included. Every occurrence goes, and none crosses documents. Spans
     are maximal, from ``start`` up to ``stop``, and may cut through a character.
 
+    Many short words can repeat in fewer bytes than that. With ``passage_words``, a last column
+    ``passages`` lists what is covered by runs of that many words that also start anywhere else,
+    however they are spaced. These spans count words from 0, and have no effect on what is kept.
+
     A null text is empty, and texts of any length are searched whole. A repeated row is another
     occurrence of its text. Null ids get results like any other, and an empty table gives none.
     ``shard_bytes`` changes costs, never results.
     """
     if min_length < 2:
         raise ValueError("A repeated string has at least two bytes")
-    data = F.make_valid_utf8("text").cast("binary").alias("data")
-    sources = folded(docs).select(F.col("doc").alias("source"), data, "copies")
-    anchor_lengths = sorted({math.ceil(min_length * share) for share in _ANCHOR_SHARES})
-    covered = _covered(sources, min_length, anchor_lengths, shard_bytes)
+    windows = {"spans": Window(min_length, Bytes)}
+    schema = f"doc_id long, n_bytes long, spans {_SPANS}, kept binary"
+    if passage_words is not None:
+        if passage_words < 2:
+            raise ValueError("A repeated passage has at least two words")
+        windows["passages"] = Window(passage_words, Words)
+        schema += f", passages {_SPANS}"
+    distinct, marked = folded(docs), identified(docs)
+    for name, window in windows.items():
+        found = _repeated(distinct, window, shard_bytes).toDF("doc", name)
+        marked = marked.join(lookup(found), "doc", "left")
+    spans = (F.coalesce(name, F.array()).alias(name) for name in windows)
+    return map_batches(marked.select("doc.doc_id", _data(Bytes), *spans), _cut_out, schema)
+
+
+def _data(units: type[Bytes] | type[Words]) -> Column:
+    return units.data_of(F.make_valid_utf8("text")).alias("data")
+
+
+def _repeated(docs: DataFrame, window: Window, shard_bytes: int) -> DataFrame:
+    """Each ``doc`` that has repeated windows, with the maximal ``spans`` that they cover."""
+    sources = docs.select(F.col("doc").alias("source"), _data(window.units), "copies")
+    anchor_lengths = sorted({math.ceil(window.length * share) for share in _ANCHOR_SHARES})
+    covered = _covered(sources, window, anchor_lengths, shard_bytes)
     gathered = covered.groupBy(F.col("source").alias("doc")).agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")
     )
-    spans = lookup(gathered.withColumn("spans", _merged(F.col("spans"))))
-    marked = identified(docs).join(spans, "doc", "left").select("doc.doc_id", data, "spans")
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array()))
-    return map_batches(marked, _cut_out, f"doc_id long, n_bytes long, spans {_SPANS}, kept binary")
+    return gathered.withColumn("spans", _merged(F.col("spans")))
 
 
 def _covered(
-    texts: DataFrame, window: int, anchor_lengths: list[int], shard_bytes: int
+    texts: DataFrame, window: Window, anchor_lengths: list[int], shard_bytes: int
 ) -> DataFrame:
     """Each ``source``'s stretches, from ``start`` up to ``stop``, of windows that are repeated."""
     anchor_length, *longer = anchor_lengths
@@ -72,17 +99,20 @@ def _covered(
     met = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
     shared = places.join(lookup(met.select("anchor")), "anchor", "left_semi")
     places = write_out(shared, replacing=places)
-    fragments = places.groupBy("anchor", "digest", "length").agg(
+    fragments = places.groupBy("anchor", "digest", "length", "size").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("source", "start")).alias("first")
     )
     fragments = write_out(fragments.select("*", "first.*").drop("first"))
 
-    loads = fragments.groupBy("anchor").agg(F.sum("length").alias("load"))
+    loads = fragments.groupBy("anchor").agg(F.sum("size").alias("load"), F.count("*").alias("n"))
+    loads = materialize(loads.where("n > 1"))
+    varied = lookup(loads.select("anchor"))
+    whole = fragments.join(varied, "anchor", "left_anti").selectExpr("digest", "0", "length")
     is_crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer))
     crowded = lookup(loads.where(is_crowded).select("anchor"))
     total = loads.where(~is_crowded).agg(F.sum("load")).first()[0] or 0
     shards = max(math.ceil(total / shard_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-    fetched = _with_bytes(texts, fragments)
+    fetched = _with_bytes(texts, fragments.join(varied, "anchor", "left_semi"), window)
     if crowded.isEmpty():
         repeats = _sort_shards(fetched, window, shards)
     else:
@@ -90,13 +120,13 @@ def _covered(
         repeats = _sort_shards(fetched.join(crowded, "anchor", "left_anti"), window, shards)
         recut = fetched.join(crowded, "anchor").selectExpr("digest AS source", "data", "copies")
         repeats = repeats.union(_covered(recut, window, longer, shard_bytes))
-    repeats = lookup(repeats.toDF("digest", "low", "high"))
+    repeats = lookup(repeats.union(whole).toDF("digest", "low", "high"))
     return places.join(repeats, "digest").selectExpr(
         "source", "start + low AS start", "start + high AS stop"
     )
 
 
-def _with_bytes(texts: DataFrame, fragments: DataFrame) -> DataFrame:
+def _with_bytes(texts: DataFrame, fragments: DataFrame, window: Window) -> DataFrame:
     """The fragments with their ``data``, each cut from the one place that stands for it."""
 
     def fetch(batches: Batches) -> Batches:
@@ -104,8 +134,10 @@ def _with_bytes(texts: DataFrame, fragments: DataFrame) -> DataFrame:
             data, offsets = values_of(batch["data"])
             wanted = pa.RecordBatch.from_struct_array(batch["wanted"].flatten())
             owners = batch["wanted"].value_parent_indices().to_numpy()
-            starts = offsets[owners] + wanted["start"].to_numpy()
-            bounds = np.column_stack([starts, starts + wanted["length"].to_numpy()])
+            units = window.units(data)
+            starts = units.numbers(offsets)[owners] + wanted["start"].to_numpy()
+            stops = starts + wanted["length"].to_numpy()
+            bounds = units.positions(np.column_stack([starts, stops]))
             for first in range(0, len(wanted), _FRAGMENTS_AT_ONCE):
                 some = slice(first, first + _FRAGMENTS_AT_ONCE)
                 pieces = pa.array([data[low:high].tobytes() for low, high in bounds[some].tolist()])
@@ -118,7 +150,7 @@ def _with_bytes(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     return map_batches(holders.join(listed, "source").select("data", "wanted"), fetch, schema)
 
 
-def _sort_shards(fragments: DataFrame, window: int, shards: int) -> DataFrame:
+def _sort_shards(fragments: DataFrame, window: Window, shards: int) -> DataFrame:
     """The ``digest``, ``start`` and ``stop`` of the fragments' stretches of repeated windows."""
 
     def find_repeats(shard: pa.Table) -> pa.Table:
@@ -129,16 +161,19 @@ def _sort_shards(fragments: DataFrame, window: int, shards: int) -> DataFrame:
     return dealt.drop("anchor").groupBy("shard").applyInArrow(find_repeats, schema)
 
 
-def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
+def _repeats_in_shard(shard: pa.Table, window: Window) -> pa.Table:
     """A window repeats if its suffix stands for several, or a neighbour in the array shares it."""
     text, offsets = values_of(shard["data"])
+    units = window.units(text)
+    offsets = units.numbers(offsets)
     lengths = np.diff(offsets)
     has_copies = np.repeat(shard["copies"].to_numpy() > 1, lengths)
-    is_repeated = np.zeros(len(text), bool)
+    is_repeated = np.zeros(len(units.symbols), bool)
     suffixes = np.empty(0, np.int64)
-    for bucket in SuffixSorter(text).buckets(ranges(offsets[:-1], lengths - window + 1)):
+    positions = units.positions(ranges(offsets[:-1], lengths - window.length + 1))
+    for bucket in map(units.numbers, SuffixSorter(text).buckets(positions)):
         suffixes = np.append(suffixes[-1:], bucket)
-        twins = _equal_neighbours(text, suffixes, window)
+        twins = _equal_neighbours(units.symbols, suffixes, window.length)
         is_repeated[bucket] = has_copies[bucket]
         is_repeated[suffixes[twins]] = is_repeated[suffixes[twins + 1]] = True
     starts, stops = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
@@ -147,16 +182,16 @@ def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
         {
             "digest": shard["digest"].take(owners),
             "start": (starts - offsets[owners]).astype(np.int32),
-            "stop": (stops - offsets[owners] + window - 1).astype(np.int32),
+            "stop": (stops - offsets[owners] + window.length - 1).astype(np.int32),
         }
     )
 
 
 def _equal_neighbours(text: np.ndarray, suffixes: np.ndarray, window: int) -> np.ndarray:
-    """The places in ``suffixes`` whose first ``window`` bytes are also those of the next."""
+    """The places in ``suffixes`` whose first ``window`` units are also those of the next."""
     windows = sliding_window_view(text, window)
-    last_bytes = text[suffixes + window - 1]
-    places = np.flatnonzero(last_bytes[:-1] == last_bytes[1:])
+    last_units = text[suffixes + window - 1]
+    places = np.flatnonzero(last_units[:-1] == last_units[1:])
     parts = np.array_split(places, len(places) * window // _COMPARED_BYTES + 1)
     return np.concatenate(
         [some[(windows[suffixes[some]] == windows[suffixes[some + 1]]).all(1)] for some in parts]
@@ -182,11 +217,12 @@ def _cut_out(batches: Batches) -> Batches:
             stops = [*(span["start"] for span in spans), len(text)]
             kept.append(b"".join(text[start:stop] for start, stop in zip(starts, stops)))
             sizes.append(len(text))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(sizes, pa.int64()),
-                "spans": batch["spans"],
-                "kept": pa.array(kept, pa.binary()),
-            }
-        )
+        columns = {
+            "doc_id": batch["doc_id"],
+            "n_bytes": pa.array(sizes, pa.int64()),
+            "spans": batch["spans"],
+            "kept": pa.array(kept, pa.binary()),
+        }
+        if "passages" in batch.column_names:
+            columns["passages"] = batch["passages"]
+        yield pa.record_batch(columns)

@@ -6,6 +6,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow.parquet
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from cartwake.llm import queries, repeated_spans
 from cartwake.llm.repeated_spans import remove_repeated_spans
 from cartwake.llm.suffix_sort import COVER, PERIOD, SuffixSorter
+from tests.builders import arrow_table
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows
 
@@ -31,6 +33,22 @@ def brute_force(rows, length):
         yield doc_id, len(text), spans, bytes(byte for byte, gone in zip(text, marks) if not gone)
 
 
+def brute_force_passages(rows, length):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    counts = Counter(one[at : at + length] for one in texts for at in range(len(one) - length + 1))
+    for words in texts:
+        marks = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if counts[words[at : at + length]] > 1:
+                marks[at : at + length] = b"x" * length
+        yield [{"start": run.start(), "stop": run.end()} for run in re.finditer(b"x+", marks)]
+
+
+def with_passages(rows, length, words):
+    both = zip(brute_force(rows, length), brute_force_passages(rows, words))
+    return [(*cut, passages) for cut, passages in both]
+
+
 def test_the_cover_has_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -82,11 +100,42 @@ def test_an_empty_table_has_no_repeats(no_docs):
     assert remove_repeated_spans(no_docs).collect() == []
 
 
+def test_passages_of_odd_rows_equal_brute_force(odd_docs, as_if_large):
+    assert_rows(remove_repeated_spans(odd_docs, passage_words=2), with_passages(ODD_ROWS, 400, 2))
+
+
+def test_words_in_every_document_are_split_over_shards_without_loss():
+    random, passage = Random(0), prose("boilerplate", 60).split()
+
+    def noise():
+        return random.choices(["a", "aa", "a\x01", "\ta\n"], k=random.randrange(30))
+
+    texts = (noise() + passage[: random.choice((30, 48, 60))] + noise() for _ in range(200))
+    rows = list(enumerate(map(" ".join, texts)))
+    found = remove_repeated_spans(documents(rows), 1000, 600, passage_words=50)
+    assert_rows(found, with_passages(rows, 1000, 50))
+
+
+def test_an_empty_table_has_no_passages(no_docs):
+    assert remove_repeated_spans(no_docs, passage_words=50).collect() == []
+
+
+def test_the_query_reports_a_passage_of_50_words_that_is_too_short_to_remove(spark, tmp_path):
+    enough, short = (" ".join(f"{n}-{at}" for at in range(n)) for n in (50, 49))
+    texts = [f"one {enough} two", enough.replace(" ", "\r\n"), f"{short} end", f"{short} ends"]
+    table = arrow_table("doc_id LONG, text STRING", list(enumerate(texts)))
+    pyarrow.parquet.write_table(table, tmp_path / "documents.parquet")
+    found = queries.removed_repeats(spark, str(tmp_path))
+    expected = [(0, 0, 50), (1, 0, 50), (2, 0, 0), (3, 0, 0)]
+    assert_rows(found.select("doc_id", "n_removed", "n_repeated_words"), expected)
+
+
 def test_the_query_equals_brute_force_on_the_sample_documents(spark, data_root):
     folder = str(data_root / "sf0.001")
-    found = brute_force(sample_rows(folder, "documents", "doc_id", "text"), 400)
+    found = with_passages(sample_rows(folder, "documents", "doc_id", "text"), 400, 50)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in found
+        + (sum(run["stop"] - run["start"] for run in passages),)
+        for doc_id, size, spans, kept, passages in found
     ]
     assert_rows(queries.removed_repeats(spark, folder), expected)
